@@ -1,25 +1,23 @@
-"""Settings of the jobs, from a TOML file or from the Spark session."""
+"""The settings of the jobs, read from a TOML file."""
 
 from __future__ import annotations
 
-import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tsquality.jobs.load import Load, LoadSettings, Quarantine
-from tsquality.sources.jdbc_table import Database
+from tsquality.jobs.ingest import Quarantine
+from tsquality.jobs.load import Load, LoadSettings
+from tsquality.operators.anomalies import AnomalyRule
+from tsquality.sources.database import Database
 from tsquality.sources.store import Store
 
-DATABASE_SETTING_PREFIX = "spark.tsquality.database."
-
 
 @dataclass(frozen=True)
 class Config:
-    """`series` and `summaries` are folders, or table names if there is a `database`."""
+    """Where a load reads and writes. `series` and `summaries` are folders, or tables if there is a `database`."""
 
     source: str
     series: str
@@ -27,39 +25,26 @@ class Config:
     quarantine: str
     database: Database | None = None
     cleaning: LoadSettings = LoadSettings()
-    spark: Mapping[str, str] = field(default_factory=dict)
+    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def read(cls, path: str) -> Config:
+        """Raises `ValueError` for a setting that is missing, unknown or out of range."""
         with open(path, "rb") as file:
             settings = tomllib.load(file)
-        if "database" in settings:
-            settings["database"] = _database(settings["database"])
-        settings["cleaning"] = LoadSettings(**settings.get("cleaning", {}))
-        return cls(**settings)
+        try:
+            if "database" in settings:
+                settings["database"] = Database.from_settings(settings["database"])
+            rule = AnomalyRule(**settings.pop("anomalies", {}))
+            settings["cleaning"] = LoadSettings(**settings.get("cleaning", {}), anomalies=rule)
+            return cls(**settings)
+        except TypeError as error:
+            raise ValueError(f"{path}: {error}") from error
 
     def store(self, spark: SparkSession) -> Store:
+        """The two target tables."""
         return Store.at(spark, self.series, self.summaries, self.database)
 
     def load(self, spark: SparkSession) -> Load:
+        """The load that these settings describe."""
         return Load(self.source, self.store(spark), Quarantine.at(spark, self.quarantine), self.cleaning)
-
-
-def database_from_session(spark: SparkSession) -> Database:
-    """The database that `spark.tsquality.database.url` and its sibling settings name, else an embedded one."""
-    settings = {
-        name.removeprefix(DATABASE_SETTING_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(DATABASE_SETTING_PREFIX)
-    }
-    return _database(settings) if settings else Database.embedded()
-
-
-def _database(settings: Mapping[str, Any]) -> Database:
-    """Settings that `Database` does not know are JDBC properties. `password_env` names the password's variable."""
-    properties = dict(settings)
-    if "password_env" in properties:
-        properties["password"] = os.environ[properties.pop("password_env")]
-    own = {name: properties.pop(name) for name in ("url", "instant_type", "column_names") if name in properties}
-    own |= {name: int(properties.pop(name)) for name in ("connections", "batch_size") if name in properties}
-    return Database(properties={name: str(value) for name, value in properties.items()}, **own)

@@ -1,6 +1,26 @@
-"""Column names inside SQL expressions."""
+"""Naming columns, and giving expressions either as columns or as SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# New columns by name, each given as a column or as an SQL expression.
+Expressions = Mapping[str, Column | str]
 
 
 def quoted(name: str) -> str:
     """`name` as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def as_columns(expressions: Expressions) -> dict[str, Column]:
+    """The expressions in the form that `withColumns` takes."""
+    return {name: F.expr(value) if isinstance(value, str) else value for name, value in expressions.items()}
+
+
+def named(expressions: Expressions) -> list[Column]:
+    """The expressions in the form that `select` and `agg` take."""
+    return [column.alias(name) for name, column in as_columns(expressions).items()]

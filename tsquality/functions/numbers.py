@@ -41,6 +41,7 @@ def overflows(name: str) -> Column:
 
 
 def total(terms: Iterable[Column]) -> Column:
+    """The sum of several columns."""
     return reduce(add, terms)
 
 

@@ -1,4 +1,7 @@
-"""UTC calendar arithmetic on epoch microseconds, independent of the session's and the host's zone."""
+"""UTC calendar arithmetic on epoch microseconds, independent of the session's and the host's zone.
+
+Arguments given as text are SQL expressions, most often just a column's name.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,17 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import quoted
-
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
 def micros(duration: timedelta) -> int:
+    """The duration in microseconds."""
     return duration // timedelta(microseconds=1)
 
 
 def _floor_micros(time: str, step: timedelta) -> str:
-    instant = f"unix_micros({quoted(time)})"
-    return f"({instant} - pmod({instant}, {micros(step)}L))"
+    return f"(unix_micros({time}) - pmod(unix_micros({time}), {micros(step)}L))"
 
 
 def floor_time(time: str, step: timedelta) -> Column:
@@ -32,38 +33,41 @@ def step_number(time: str, step: timedelta) -> Column:
     return F.expr(f"{_floor_micros(time, step)} div {micros(step)}L")
 
 
-def step_start(number: Column, step: timedelta) -> Column:
+def step_start(number: str, step: timedelta) -> Column:
     """The instant at which the interval with this `step_number` starts."""
-    return F.timestamp_micros(number.cast("long") * micros(step))
+    return F.expr(f"timestamp_micros(({number}) * {micros(step)}L)")
 
 
-def add_steps(time: str, count: Column, step: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + count.cast("long") * micros(step))
+def add_steps(time: str, count: str | int, step: timedelta) -> Column:
+    """The instant `count` steps later."""
+    return F.expr(f"timestamp_micros(unix_micros({time}) + ({count}) * {micros(step)}L)")
 
 
 def micros_between(start: str, end: str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
+    """The time from `start` to `end` in microseconds."""
+    return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def whole_steps(length_micros: Column, step: timedelta) -> Column:
-    """How many whole steps fit in a non-negative length of time."""
-    return F.call_function("div", length_micros, F.lit(micros(step)))
+def steps_between(start: str, end: str, step: timedelta) -> Column:
+    """How many whole steps fit between `start` and a later `end`."""
+    return F.expr(f"(unix_micros({end}) - unix_micros({start})) div {micros(step)}L")
 
 
 def utc_date(time: str) -> Column:
+    """The UTC date of the instant."""
     return F.expr(f"date_from_unix_date(int({_floor_micros(time, DAY)} div {micros(DAY)}L))")
 
 
-def midnight(date: str | Column) -> Column:
+def midnight(date: str) -> Column:
     """The instant at which a UTC date starts."""
-    return step_start(F.unix_date(date), DAY)
+    return step_start(f"unix_date({date})", DAY)
 
 
 def week_start(date: str | Column) -> Column:
-    """The Monday of the date's week."""
+    """The Monday of the week that holds the date in this column."""
     return F.trunc(date, "week")
 
 
 def hour_bit(time: str) -> Column:
     """The UTC clock hour as one bit of 24, so that `bit_or` gives the set of a day's hours."""
-    return F.expr(f"shiftleft(1, int(pmod(unix_micros({quoted(time)}), {micros(DAY)}L) div {micros(HOUR)}L))")
+    return F.expr(f"shiftleft(1, int(pmod(unix_micros({time}), {micros(DAY)}L) div {micros(HOUR)}L))")

@@ -10,7 +10,8 @@ from tsquality.functions.time import utc_date
 from tsquality.operators.anomalies import AnomalyRule, flag_by_summaries
 from tsquality.operators.cleaning import clean_series
 from tsquality.operators.columns import finite_values
-from tsquality.operators.fill import bridge_gaps
+from tsquality.operators.fill import bridge_gaps, with_next_reading
+from tsquality.operators.incremental import compare_with_stored
 from tsquality.operators.summary import summarise_days
 from tsquality.series import MEASURES, TURBINES
 from tsquality.sources.layouts import SUMMARIES
@@ -18,25 +19,13 @@ from tsquality.sources.store import KeyedTable, Store
 from tsquality.workspace import materialize
 
 
-def compare_with_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `stored_<measure>` and a `status` to readings that have the stored types.
-
-    It is 'absent' for an unknown key, 'different' if a non-null measure departs from the stored one,
-    else 'same'.
-    """
-    before = stored.selectExpr(*TURBINES.identity, "true AS _known", *(f"{name} AS stored_{name}" for name in MEASURES))
-    departs = " OR ".join(f"NOT coalesce({name}, stored_{name}) <=> stored_{name}" for name in MEASURES)
-    status = F.expr(f"CASE WHEN _known IS NULL THEN 'absent' WHEN {departs} THEN 'different' ELSE 'same' END")
-    return readings.join(before.hint("merge"), TURBINES.identity, "left").withColumn("status", status).drop("_known")
-
-
 def merge_corrections(series: KeyedTable, readings: DataFrame) -> DataFrame:
     """Merge readings of any age into the series and return the rows changed, with their `outcome`.
 
     A non-null measure replaces the stored one and a null leaves it. A changed row loses its flag,
     which was set for the old values.
     """
-    compared = compare_with_stored(readings, series.read_near(readings))
+    compared = compare_with_stored(readings, series.read_near(readings), TURBINES)
     changes = materialize(
         compared.where("status != 'same'").selectExpr(
             *TURBINES.identity,
@@ -56,7 +45,8 @@ def refresh_summaries(summaries: KeyedTable, stored: DataFrame, readings: DataFr
     """
     incoming = readings.where("power_output IS NOT NULL").selectExpr(*TURBINES.identity, "power_output AS incoming")
     before = stored.selectExpr(*TURBINES.identity, "power_output AS stored")
-    merged = incoming.join(before, TURBINES.identity, "full").selectExpr("*", "coalesce(incoming, stored) AS power_output")
+    merged = incoming.join(before, TURBINES.identity, "full")
+    merged = merged.selectExpr("*", "coalesce(incoming, stored) AS power_output")
     days = summarise_days(merged, TURBINES, "power_output", F.expr("any(NOT power_output <=> stored) AS changed"))
     existing = summaries.read_near(readings.select(utc_date("ts").alias("stat_date")))
     existing = existing.selectExpr(*SUMMARIES.key, "'replaced' AS outcome")
@@ -66,22 +56,35 @@ def refresh_summaries(summaries: KeyedTable, stored: DataFrame, readings: DataFr
     return refreshed
 
 
+def apply_corrections(store: Store, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`merge_corrections` and `refresh_summaries` together. Returns the results of both.
+
+    The series is written last: until then the readings still differ from it, so a run that stopped
+    finds the same changes again.
+    """
+    readings = materialize(readings)
+    summaries = refresh_summaries(store.summaries, store.series.read_near(readings), readings)
+    return merge_corrections(store.series, readings), summaries
+
+
 def repair_gaps(series: KeyedTable) -> DataFrame:
     """Insert the hours missing between stored rows, and return them before storage rounding."""
-    created = materialize(bridge_gaps(finite_values(series.read(), MEASURES), TURBINES))
+    pairs = with_next_reading(finite_values(series.read(), MEASURES), TURBINES)
+    created = materialize(bridge_gaps(pairs, TURBINES))
     series.append(created.withColumn("is_anomaly", F.lit(None)))
     return created
 
 
-def reclean_history(store: Store) -> DataFrame:
+def reclean_history(store: Store, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """Clean and flag the whole stored series again, and rebuild both tables from the result.
 
     The old series stays readable until the new one is complete. Returns the new one before storage
     rounding, with the number of `filled_values` in each row.
     """
-    cleaned = clean_series(store.series.read(), TURBINES, F.max)
+    cleaned = clean_series(store.series.read(), TURBINES, merge=None)
     filled = count_true(_was_filled(name) for name in MEASURES)
-    rebuilt = materialize(cleaned.flag(cleaned.with_origins().select(*TURBINES.columns, filled.alias("filled_values"))))
+    steps = cleaned.with_origins().select(*TURBINES.columns, filled.alias("filled_values"))
+    rebuilt = materialize(cleaned.flag(steps, rule))
     store.summaries.replace_all(summarise_days(rebuilt, TURBINES, "power_output"))
     store.series.replace_all(rebuilt)
     return rebuilt

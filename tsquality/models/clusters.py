@@ -6,17 +6,15 @@ centres. The result is repeatable, and never worse than that simple cut.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tsquality.operators.groups import within_groups
-from tsquality.operators.joins import Lookup
-from tsquality.operators.quantiles import percentile, ranked_values, value_counts
-from tsquality.workspace import materialize_with
+from tsquality.operators.groups import Groups
+from tsquality.operators.quantiles import by_value, percentile, ranked_values
+from tsquality.workspace import checkpoint_with
 
 PERCENTS = (25, 50, 75, 90)
 _AXES = [f"p{percent}" for percent in PERCENTS]
@@ -30,42 +28,45 @@ Point = Sequence[float]
 def cluster_turbines(readings: DataFrame, clusters: int = 4) -> DataFrame:
     """Per turbine with power values: its percentiles, its `cluster_id`, and its `distance` from that group's mean."""
     values = readings.where("power_output IS NOT NULL").selectExpr("turbine_id", "power_output AS value")
-    ranked = ranked_values(values, ["turbine_id"]).groupBy("turbine_id")
-    points = ranked.agg(*(percentile(percent).alias(axis) for percent, axis in zip(PERCENTS, _AXES)))
-    points, fleet = materialize_with(points.withColumn("fleet", F.lit(0)), size=F.count("*"))
+    ranked = ranked_values(by_value(values, ["turbine_id"])).rows
+    points = ranked.groupBy("turbine_id").agg(*(percentile(percent).alias(f"p{percent}") for percent in PERCENTS))
+    points, fleet = checkpoint_with(points, size="count(*)")
     if not fleet["size"]:
-        return points.selectExpr("turbine_id", *_AXES, "0 AS cluster_id", "0D AS distance")
+        return points.selectExpr("*", "0 AS cluster_id", "0D AS distance")
+    assigned, groups = _improve(points, _equal_group_means(points, fleet["size"], clusters), clusters)
+    costs = " ".join(f"WHEN {group.cluster_id} THEN {_squared_distance(group.mean)}" for group in groups)
+    return assigned.selectExpr(*points.columns, "cluster_id", f"sqrt(CASE cluster_id {costs} END) AS distance")
 
-    centres = _equal_group_means(points, fleet["size"], clusters)
+
+def _equal_group_means(points: DataFrame, size: int, clusters: int) -> list[Point]:
+    """Cut the turbines, ordered by p75 and then by id, into equal groups. Earlier groups take one extra."""
+    fleet = Groups.of(points.selectExpr("*", "0 AS fleet"), ["fleet"], ["p75", "turbine_id"], largest=size)
+    starts = [number * (size // clusters) + min(number, size % clusters) for number in range(clusters)]
+    group = F.expr(" + ".join(f"int(place >= {start})" for start in starts))
+    return [mean for _, mean in sorted(fleet.numbered("place").rows.groupBy(group).agg(_mean_point()).collect())]
+
+
+def _improve(points: DataFrame, centres: list[Point], clusters: int) -> tuple[DataFrame, list[Row]]:
+    """Lloyd's iterations until they gain little. A group that runs empty starts again at a far-off point."""
     previous_cost = math.inf
-    for iteration in itertools.count(1):
+    for iteration in range(1, 2 * _MOST_ITERATIONS):
         assigned = _assign(points, centres)
         groups = _describe(assigned)
         centres = [group.mean for group in groups]
         cost = sum(group.cost for group in groups)
         divisible = [group for group in groups if group.is_divisible]
-        if len(groups) < clusters and divisible and iteration < 2 * _MOST_ITERATIONS:
+        if len(groups) < clusters and divisible:
             centres.append(max(divisible, key=lambda group: group.cost).farthest)
         elif iteration >= _MOST_ITERATIONS or cost >= previous_cost * (1 - _LEAST_GAIN):
             break
         previous_cost = cost
-
-    distance = F.coalesce(*(F.when(F.col("cluster_id") == group.cluster_id, F.expr(f"sqrt({_squared_distance(group.mean)})")) for group in groups))
-    return assigned.select("turbine_id", *_AXES, "cluster_id", distance.alias("distance"))
-
-
-def _equal_group_means(points: DataFrame, size: int, clusters: int) -> list[Point]:
-    """Cut the turbines, ordered by p75 and then by id, into equal groups. Earlier groups take one extra."""
-    levels = ranked_values(value_counts(points.selectExpr("fleet", "p75 AS value"), ["fleet"]), ["fleet"], sizes=size)
-    tied = within_groups(points, ["p75"], ["turbine_id"], lambda part, ties: ties.sum_before(part, {"ahead": F.lit(1)}), sizes=size)
-    placed = Lookup.of(levels.selectExpr("value AS p75", "below"), ["p75"]).join(tied)
-    starts = [number * (size // clusters) + min(number, size % clusters) for number in range(clusters)]
-    group = F.expr(" + ".join(f"int(below + ahead >= {start})" for start in starts))
-    return [mean for _, mean in sorted(placed.groupBy(group).agg(_mean_point()).collect())]
+    return assigned, groups
 
 
 def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    choices = ", ".join(f"struct({_squared_distance(centre)} AS cost, {number} AS cluster_id)" for number, centre in enumerate(centres))
+    choices = ", ".join(
+        f"struct({_squared_distance(centre)} AS cost, {number} AS cluster_id)" for number, centre in enumerate(centres)
+    )
     return points.selectExpr("*", f"array_min(array({choices})) AS nearest").select("*", "nearest.*")
 
 

@@ -7,10 +7,10 @@ of coefficients for these two effects is fitted to the whole fleet by least squa
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.time import HOUR, step_number
+from tsquality.functions.time import HOUR, add_steps
 from tsquality.models.holdout import Predictions
 from tsquality.operators.grid import step_means
 from tsquality.series import POWER
@@ -28,17 +28,18 @@ def forecast_next_hour(readings: DataFrame, test_start: Column) -> Predictions:
     A forecast uses only earlier hours. The baseline is the previous hour itself. Both errors are
     root mean squared errors.
     """
-    is_training = F.col("hour_ts") < test_start
-    terms = [*_FEATURES, "(actual_power - previous_power)"]
-    products = F.array(*(F.expr(f"sum(if(is_training, {a} * {b}, 0))") for a in terms for b in terms))
-    examples, seen = observed(
-        _examples(readings).withColumn("is_training", is_training), count=F.count_if("is_training"), products=products
+    terms = [*_FEATURES, "change"]
+    examples, training = observed(
+        _examples(readings).withColumn("is_training", F.col("hour_ts") < test_start),
+        count="count_if(is_training)",
+        products=F.array(*(F.expr(f"sum(if(is_training, {a} * {b}, 0))") for a in terms for b in terms)),
     )
     tested = materialize(examples.where("NOT is_training"))
-    weights = _fit(seen.get["count"], seen.get["products"])
-    change = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, _FEATURES))
+    weights = _fit(**training.get)
+    expected_change = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, _FEATURES))
+    forecast = f"previous_power + {expected_change} AS predicted_power"
     return Predictions.scored(
-        tested.selectExpr("turbine_id", "hour_ts", "actual_power", "previous_power", f"previous_power + {change} AS predicted_power"),
+        tested.selectExpr("turbine_id", "hour_ts", "actual_power", "previous_power", forecast),
         "root mean squared error of power one hour ahead",
         "sqrt(avg(pow(predicted_power - actual_power, 2)))",
         "sqrt(avg(pow(previous_power - actual_power, 2)))",
@@ -46,25 +47,24 @@ def forecast_next_hour(readings: DataFrame, test_start: Column) -> Predictions:
 
 
 def _examples(readings: DataFrame) -> DataFrame:
-    """The hours that follow a known hour, with their features. A window holds one row per clock hour."""
-    history = Window.partitionBy("turbine_id").orderBy("ts")
-    hours = step_means(readings, POWER).withColumn("hour", step_number("ts", HOUR))
-
-    def hours_ago(count: int) -> Column:
-        return F.when(F.col("hour") - F.lag("hour", count).over(history) == count, F.lag("power_output", count).over(history))
-
-    usual = F.avg("power_output").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        hours.withColumns({"previous_power": hours_ago(1), "earlier_power": hours_ago(2), "usual": usual})
-        .where("previous_power IS NOT NULL")
-        .selectExpr(
-            "turbine_id",
-            "ts AS hour_ts",
-            "power_output AS actual_power",
-            "previous_power",
-            "previous_power - usual AS above_usual",
-            "coalesce(previous_power - earlier_power, 0) AS last_change",
-        )
+    """The hours that follow a known hour, with their `change` from it and features from earlier hours only."""
+    follows_known_hour = add_steps("ts_before", 1, HOUR) == F.col("ts")
+    hours = (
+        step_means(readings, POWER)
+        .sum_before({"power_so_far": "power_output", "hours_so_far": "1"})
+        .neighbours("ts", "power_output")
+        .with_columns({"previous_power": F.when(follows_known_hour, F.col("power_output_before"))})
+        .with_columns({"change": "coalesce(power_output - previous_power, 0)"})
+        .neighbours("change")
+    )
+    return hours.rows.where("previous_power IS NOT NULL").selectExpr(
+        "turbine_id",
+        "ts AS hour_ts",
+        "power_output AS actual_power",
+        "previous_power",
+        "change",
+        "previous_power - power_so_far / hours_so_far AS above_usual",
+        "change_before AS last_change",
     )
 
 

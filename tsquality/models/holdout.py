@@ -27,12 +27,12 @@ class Predictions:
     @classmethod
     def scored(cls, rows: DataFrame, title: str, model_error: str, baseline_error: str) -> Predictions:
         """Materialize `rows` and report both errors, which are given as SQL aggregates."""
-        rows, errors = materialize_with(rows, model_error=F.expr(model_error), baseline_error=F.expr(baseline_error))
+        rows, errors = materialize_with(rows, model_error=model_error, baseline_error=baseline_error)
         logger.info("%s: model %s, baseline %s", title, errors["model_error"], errors["baseline_error"])
         return cls(rows, **errors)
 
 
 def last_week_start(readings: DataFrame) -> Column:
     """The instant at which the seven UTC dates that end with the latest reading begin."""
-    last_day = readings.agg(F.max(step_number("ts", DAY))).first()[0]
-    return step_start(F.lit(last_day) - (TEST_DAYS - 1), DAY)
+    last_day = readings.agg(F.zeroifnull(step_number("max(ts)", DAY))).first()[0]
+    return step_start(f"{last_day - TEST_DAYS + 1}L", DAY)

@@ -35,6 +35,7 @@ def mahalanobis_scores(readings: DataFrame) -> DataFrame:
     return (
         Lookup.of(fits, ["turbine_id"])
         .join(pairs, "left")
-        .selectExpr("*", "(wind_speed - speed_mean) / speed_deviation AS x", "(power_output - power_mean) / power_deviation AS y")
+        .selectExpr("*", "(wind_speed - speed_mean) / speed_deviation AS x")
+        .selectExpr("*", "(power_output - power_mean) / power_deviation AS y")
         .selectExpr(*readings.columns, "x * x + (y - r * x) * (y - r * x) / (1 - r * r) AS score")
     )

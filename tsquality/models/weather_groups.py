@@ -1,4 +1,4 @@
-"""Rebuilding long outages from the turbines that stand in the same weather.
+"""Learning which turbines stand in the same weather.
 
 Nothing says where a turbine stands, and comparing all pairs would not scale. Instead each turbine's
 wind of each week is reduced to a few random-hyperplane signatures (Charikar, 2002), which series
@@ -9,18 +9,17 @@ signatures they have in common. A turbine is only ever compared with its group's
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import as_columns, named
 from tsquality.functions.time import DAY, step_number
-from tsquality.operators.fill import bridge_gaps
 from tsquality.operators.grid import step_means
 from tsquality.operators.joins import Lookup
 from tsquality.series import WIND_AND_POWER
-from tsquality.workspace import materialize, materialize_with
-
-LONG_OUTAGE_HOURS = 6
+from tsquality.workspace import checkpoint, materialize_with
 
 # A group stands in for a turbine only after this many shared hours with this correlation of wind.
 LEAST_SHARED_HOURS = 24
@@ -31,101 +30,85 @@ _VOTES = 3
 _VALUES = WIND_AND_POWER.values
 
 
-def rebuild_outages(readings: DataFrame, long_outage_hours: int = LONG_OUTAGE_HOURS) -> DataFrame:
-    """One row per turbine and clock hour of an outage, with its estimated `wind_speed` and `power_output`.
+@dataclass(frozen=True)
+class WeatherGroups:
+    """What was learned from the `hours`, the turbines' hourly means, of which none has more than `most_hours`.
 
-    An outage is a run of `gap_hours` hours without either measure between two hours with one.
-    `method` is 'weather_group' where `peers` of the turbine's group reported in that hour and its wind
-    has followed theirs (`correlation`); otherwise it is 'straight_line'.
+    `weather` holds per group and hour the `<measure>_sum` and `<measure>_count` of its turbines'
+    standardised values. `members` holds the turbines that demonstrably follow their `weather_group`,
+    each with the line (`<measure>_intercept`, `<measure>_slope`) from the group's mean to its own values.
     """
-    hours, fleet = materialize_with(
-        _standardised(step_means(readings, WIND_AND_POWER)), turbines=F.count_if("is_first"), longest=F.expr("coalesce(max(hours), 0)")
-    )
-    members = Lookup.of(find_weather_groups(hours, fleet["turbines"]), ["turbine_id"])
-    grouped = members.join(hours)
-    weather = Lookup.of(
-        grouped.groupBy("weather_group", "ts").agg(
-            *(F.expr(f"{total}({name}_z) AS {name}_{total}") for name in _VALUES for total in ("sum", "count"))
-        ),
-        ["weather_group", "ts"],
-    )
-    fits = Lookup.of(_fit_to_peers(weather.join(grouped)), ["turbine_id"])
-
-    outages = bridge_gaps(hours, WIND_AND_POWER, fleet["longest"]).where(F.col("gap_rows") >= long_outage_hours)
-    estimates = []
-    for name in _VALUES:
-        line = f"{name}_intercept + {name}_slope * try_divide({name}_sum, {name}_count)"
-        estimates.append(f"if({line} IS NULL, {name}, least(greatest({line}, {name}_min), {name}_max)) AS {name}")
-    # A turbine without a fit looks up a group of its own, so that such turbines do not pile up on one key.
-    outages = members.join(fits.join(outages, "left"), "left").withColumn("weather_group", F.coalesce("weather_group", "turbine_id"))
-    return weather.join(outages, "left").selectExpr(
-        "turbine_id",
-        "ts AS hour_ts",
-        "gap_rows AS gap_hours",
-        *estimates,
-        "if(correlation IS NULL, 0, coalesce(greatest(wind_speed_count, power_output_count), 0)) AS peers",
-        "correlation",
-        "if(peers > 0, 'weather_group', 'straight_line') AS method",
-    )
 
+    hours: DataFrame
+    most_hours: int
+    weather: Lookup
+    members: Lookup
 
-def find_weather_groups(hours: DataFrame, turbines: int) -> DataFrame:
-    """Each turbine's `weather_group`, named after one of its members.
 
-    Every signature takes the smallest label among its turbines, and every turbine then the most
-    frequent label among its signatures. The majority outvotes signatures shared by chance.
-    """
-    signatures = materialize(_signatures(hours, turbines))
-    labelled = signatures.selectExpr("*", "turbine_id AS weather_group")
-    for _ in range(_VOTES):
-        shared = labelled.groupBy("signature").agg(F.expr("min(weather_group) AS label"), F.expr("count(*) AS size"))
-        votes = Lookup.of(shared.where("size > 1").drop("size"), ["signature"]).join(signatures)
-        labels = votes.groupBy("turbine_id").agg(F.mode("label", deterministic=True).alias("weather_group"))
-        labelled = signatures.join(labels, "turbine_id")
-    return labels
+def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
+    """Group the turbines by their wind speeds, and fit each to the other turbines of its group."""
+    hours, fleet = materialize_with(
+        _standardised_hours(readings), turbines="count_if(ts = first_ts)", most_hours="coalesce(max(hours), 0)"
+    )
+    grouped = Lookup.of(_vote(_signatures(hours, fleet["turbines"])), ["turbine_id"]).join(hours)
+    totals = {f"{name}_{total}": f"{total}({name}_z)" for name in _VALUES for total in ("sum", "count")}
+    weather = Lookup.of(grouped.groupBy("weather_group", "ts").agg(*named(totals)), ["weather_group", "ts"])
+    members = Lookup.of(_fit_to_peers(weather.join(grouped)), ["turbine_id"])
+    return WeatherGroups(hours, fleet["most_hours"], weather, members)
 
 
-def _standardised(hours: DataFrame) -> DataFrame:
-    """Add each value's distance from its turbine's mean in deviations. A window holds one row per clock hour."""
-    turbine = Window.partitionBy("turbine_id")
-    scores = {f"{name}_z": F.try_divide(F.col(name) - F.avg(name).over(turbine), F.stddev(name).over(turbine)) for name in _VALUES}
-    return hours.withColumns({**scores, "hours": F.count("*").over(turbine), "is_first": F.col("ts") == F.min("ts").over(turbine)})
+def _standardised_hours(readings: DataFrame) -> DataFrame:
+    """The hourly means, and as `<measure>_z` their distance from the turbine's mean in deviations."""
+    moments = {f"{name}_{moment}": f"{moment}({name})" for name in _VALUES for moment in ("avg", "stddev")}
+    hours = step_means(readings, WIND_AND_POWER).aggregate({**moments, "hours": "count(*)", "first_ts": "min(ts)"})
+    scores = {f"{name}_z": f"try_divide({name} - {name}_avg, {name}_stddev)" for name in _VALUES}
+    return hours.with_columns(scores).rows.drop(*moments)
 
 
 def _signatures(hours: DataFrame, turbines: int) -> DataFrame:
-    """A few signatures per turbine and week. They lengthen with the fleet, so that chance matches stay rare."""
+    """A few signatures per turbine and week. They lengthen with the fleet, so that chance matches stay rare.
+
+    A hash of the hour tells, bit by bit, on which side of each plane that hour's axis lies.
+    """
     bits = min(max(math.ceil(math.log2(turbines + 1)) + 2, 10), _PLANES)
     weeks = (
         hours.where("wind_speed_z IS NOT NULL")
         .select("turbine_id", "wind_speed_z", step_number("ts", 7 * DAY).alias("week"), F.xxhash64("ts").alias("sides"))
         .groupBy("turbine_id", "week")
     )
-    signs = " + ".join(f"shiftleft(bigint(2 * sum(wind_speed_z * getbit(sides, {plane})) > sum(wind_speed_z)), {plane})" for plane in range(_PLANES))
-    return (
-        weeks.agg(F.expr(f"{signs} AS signs"), F.expr("count(*) AS hours"))
+    signs = " + ".join(
+        f"shiftleft(bigint(2 * sum(wind_speed_z * getbit(sides, {plane})) > sum(wind_speed_z)), {plane})"
+        for plane in range(_PLANES)
+    )
+    return checkpoint(
+        weeks.agg(*named({"signs": signs, "hours": "count(*)"}))
         .where(F.col("hours") >= LEAST_SHARED_HOURS)
         .selectExpr("*", f"explode(sequence(0, {_PLANES - bits}, {bits // 2})) AS start")
         .selectExpr("turbine_id", f"xxhash64(week, start, shiftright(signs, start) & {2**bits - 1}) AS signature")
     )
 
 
+def _vote(signatures: DataFrame) -> DataFrame:
+    """Each turbine's `weather_group`, named after one of the turbines.
+
+    Every signature takes the smallest label among its turbines, and every turbine then the most
+    frequent label among its signatures. The majority outvotes signatures shared by chance.
+    """
+    labelled = signatures.selectExpr("*", "turbine_id AS weather_group")
+    for _ in range(_VOTES):
+        shared = labelled.groupBy("signature").agg(*named({"label": "min(weather_group)", "size": "count(*)"}))
+        votes = Lookup.of(shared.where("size > 1").drop("size"), ["signature"]).join(signatures)
+        labels = votes.groupBy("turbine_id").agg(F.mode("label", deterministic=True).alias("weather_group"))
+        labelled = signatures.join(labels, "turbine_id")
+    return labels
+
+
 def _fit_to_peers(hours: DataFrame) -> DataFrame:
-    """Per trusted turbine, a line from the mean of its group's other members to each of its own measures."""
-    peers = {f"{name}_peers": F.expr(f"try_divide({name}_sum - {name}_z, {name}_count - 1)") for name in _VALUES}
-    lines = [
-        F.expr(f"{aggregate} AS {name}_{part}")
-        for name in _VALUES
-        for part, aggregate in (
-            ("slope", f"regr_slope({name}, {name}_peers)"),
-            ("intercept", f"regr_intercept({name}, {name}_peers)"),
-            ("min", f"min({name})"),
-            ("max", f"max({name})"),
-        )
-    ]
-    return (
-        hours.withColumns(peers)
-        .groupBy("turbine_id")
-        .agg(*lines, F.expr("count(wind_speed_peers) AS shared"), F.expr("sqrt(regr_r2(wind_speed, wind_speed_peers)) AS correlation"))
-        .where(f"shared >= {LEAST_SHARED_HOURS} AND wind_speed_slope > 0 AND correlation >= {LEAST_CORRELATION}")
-        .drop("shared")
-    )
+    """Per trusted turbine, a line from the mean of its group's other turbines to each of its own measures."""
+    peers = {f"{name}_peers": f"try_divide({name}_sum - {name}_z, {name}_count - 1)" for name in _VALUES}
+    fit = {"shared_hours": "count(wind_speed_peers)", "correlation": "sqrt(regr_r2(wind_speed, wind_speed_peers))"}
+    for name in _VALUES:
+        fit |= {f"{name}_{part}": f"regr_{part}({name}, {name}_peers)" for part in ("slope", "intercept")}
+        fit |= {f"{name}_{end}": f"{end}({name})" for end in ("min", "max")}
+    trusted = f"shared_hours >= {LEAST_SHARED_HOURS} AND wind_speed_slope > 0 AND correlation >= {LEAST_CORRELATION}"
+    return hours.withColumns(as_columns(peers)).groupBy("turbine_id", "weather_group").agg(*named(fit)).where(trusted)

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import quoted
 from tsquality.functions.numbers import exceeds
 from tsquality.functions.time import DAY, micros, step_number
-from tsquality.operators.groups import Groups, within_groups
+from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
+from tsquality.operators.keys import Readings, by_day
 from tsquality.operators.summary import DATE, with_date
 from tsquality.series import SeriesSpec
 
@@ -36,55 +36,46 @@ class AnomalyRule:
         if not self.factor > 0:
             raise ValueError(f"factor must be positive, not {self.factor}")
 
-    def threshold(self, mean: Column, deviation: Column) -> Column:
-        return mean + deviation * self.factor
+    def threshold(self, mean: str, deviation: str) -> Column:
+        """The value above which a reading is anomalous. With decimal statistics it is exact."""
+        return F.expr(f"{mean} + {self.factor} * {deviation}")
 
-    def holds(self, mean: Column, deviation: Column) -> Column:
+    def holds(self, mean: str, deviation: str) -> Column:
         """Whether the row is anomalous; false where the value or a statistic is null."""
         value = F.col(self.target)
         if self.side == "high":
             return exceeds(value, self.threshold(mean, deviation))
-        low = exceeds(mean - deviation * self.factor, value)
+        low = exceeds(F.expr(f"{mean} - {self.factor} * {deviation}"), value)
         return low if self.side == "low" else low | exceeds(value, self.threshold(mean, deviation))
 
 
-def with_day_moments(rows: DataFrame, spec: SeriesSpec, target: str, sizes: DataFrame | int | None = None) -> DataFrame:
+def with_day_moments(readings: Readings, spec: SeriesSpec, target: str) -> DataFrame:
     """Add `day_mean` and `day_deviation` of `target` over the row's series and UTC day."""
+    moments = _moments(target)
+    rows = by_day(readings, spec).aggregate(moments).rows
+    return rows.selectExpr("*", "_mean AS day_mean", f"{_DEVIATION} AS day_deviation").drop(DATE, *moments)
 
-    def add(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.aggregate(part, _moments(F.col(target)))
-        return part.select(*rows.columns, F.expr("_mean AS day_mean"), F.expr(f"{_DEVIATION} AS day_deviation"))
 
-    return within_groups(with_date(rows, spec), [*spec.keys, DATE], [], add, sizes=_dated(sizes, spec))
-
-
-def flag_within_day(
-    rows: DataFrame, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule(), sizes: DataFrame | int | None = None
-) -> DataFrame:
+def flag_within_day(readings: Readings, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """Judge each value by its own day, of which it is part.
 
     No value among n can lie more than (n - 1) / sqrt(n) deviations from their mean, so at factor 2
     a day of five values or fewer never flags.
     """
-    flag = rule.holds(F.col("day_mean"), F.col("day_deviation"))
-    return with_day_moments(rows, spec, rule.target, sizes).withColumn(rule.flag, flag).drop("day_mean", "day_deviation")
+    rows = with_day_moments(readings, spec, rule.target)
+    return rows.withColumn(rule.flag, rule.holds("day_mean", "day_deviation")).drop("day_mean", "day_deviation")
 
 
-def flag_by_summaries(rows: DataFrame, summaries: DataFrame, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
+def flag_by_summaries(
+    rows: DataFrame, summaries: DataFrame, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule()
+) -> DataFrame:
     """Judge each value by the given daily summaries. Rows without a summary are not flagged."""
     keys, mean, deviation = [*spec.keys, DATE], f"avg_{rule.target}", f"stddev_{rule.target}"
     joined = Lookup.of(summaries.select(*keys, mean, deviation), keys).join(with_date(rows, spec), "left")
-    flag = rule.holds(F.col(mean), F.col(deviation))
-    return joined.select(*rows.drop(rule.flag).columns, flag.alias(rule.flag))
+    return joined.select(*rows.drop(rule.flag).columns, rule.holds(mean, deviation).alias(rule.flag))
 
 
-def clip_days(
-    rows: DataFrame,
-    spec: SeriesSpec,
-    rule: AnomalyRule = AnomalyRule(),
-    passes: int = 5,
-    sizes: DataFrame | int | None = None,
-) -> DataFrame:
+def clip_days(readings: Readings, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule(), passes: int = 5) -> DataFrame:
     """Repeat the daily test for high values without those already flagged (sigma clipping).
 
     Returns the flagged readings with the pass that found them (`round_no`) and its `threshold`.
@@ -92,81 +83,80 @@ def clip_days(
     """
     if rule.side != "high":
         raise ValueError("clipping tests the high side only")
-    value = F.col(rule.target)
-    moments = _moments(F.when(F.isnull("round_no"), value))
-    limit = rule.threshold(F.col("_mean"), F.expr(_DEVIATION))
-    flagged = exceeds(value, limit)
+    moments = _moments(f"if(round_no IS NULL, {rule.target}, NULL)")
+    limit = rule.threshold("_mean", _DEVIATION)
+    flagged = exceeds(F.col(rule.target), limit)
     still_needed = F.isnotnull("round_no") | exceeds(F.col("_peak"), limit)
 
-    def clip(part: DataFrame, groups: Groups) -> DataFrame:
-        part = part.selectExpr("*", "int(NULL) AS round_no", "double(NULL) AS threshold")
-        for number in range(1, passes + 1):
-            found = {
-                "round_no": F.coalesce("round_no", F.when(flagged, number)),
-                "threshold": F.coalesce("threshold", F.when(flagged, limit)),
-            }
-            part = groups.aggregate(part, moments).where(still_needed).withColumns(found).drop(*moments)
-        return part.where("round_no IS NOT NULL").select(*spec.identity, rule.target, "round_no", "threshold")
-
-    values = with_date(rows.where(value.isNotNull()).select(*spec.identity, rule.target), spec)
-    return within_groups(values, [*spec.keys, DATE], [], clip, sizes=_dated(sizes, spec))
+    days = by_day(readings, spec).where(f"{rule.target} IS NOT NULL")
+    days = days.with_columns({"round_no": "int(NULL)", "threshold": "double(NULL)"})
+    for number in range(1, passes + 1):
+        found = {
+            "round_no": F.coalesce("round_no", F.when(flagged, number)),
+            "threshold": F.coalesce("threshold", F.when(flagged, limit)),
+        }
+        days = days.aggregate(moments).where(still_needed).with_columns(found)
+        days = days.transform(lambda rows: rows.drop(*moments))
+    return days.rows.where("round_no IS NOT NULL").select(*spec.identity, rule.target, "round_no", "threshold")
 
 
 def flag_by_preceding_day(rows: DataFrame, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """Judge each non-null value by its series' values from 24 hours earlier up to just before it.
 
-    A sliding window costs the square of a series' rate. Here each baseline is put together from
-    the start of the row's own day and the end of the day before, two running sums that cost the
-    same at any rate. Each sum is centred on one of its own values and nothing is ever subtracted
-    from it, so a constant baseline has exactly no deviation.
+    A sliding window costs the square of a series' rate. Here every value enters twice, in its own
+    day and as a value of `yesterday` in the next. A baseline is then the start of today plus the end
+    of yesterday: two running sums that cost the same at any rate. Each sum is centred on one of its
+    own values and nothing is ever subtracted from it, so a constant baseline has exactly no deviation.
     """
-    value = quoted(rule.target)
-    entries = (
-        rows.where(F.isnotnull(rule.target))
-        .select(*spec.identity, rule.target, F.expr("explode(array(0, 1)) AS _age"))
-        .withColumn("_day", step_number(spec.time, DAY) + F.col("_age"))
-        .withColumn("_clock", F.pmod(F.unix_micros(spec.time), F.lit(micros(DAY))))
+    value = rule.target
+    entries = rows.where(f"{value} IS NOT NULL").selectExpr("*", "explode(array(true, false)) AS _is_today")
+    entries = entries.select(
+        *spec.identity,
+        value,
+        "_is_today",
+        (step_number(spec.time, DAY) + F.expr("int(NOT _is_today)")).alias("_day"),
+        F.expr(f"2 * pmod(unix_micros({spec.time}), {micros(DAY)}L) + int(NOT _is_today) AS _clock"),
     )
-
-    def sums(age: int) -> dict[str, Column]:
-        centred = f"CASE WHEN _age = {age} THEN {value} - _pivot{age} END"
-        return {
-            f"_n{age}": F.expr(f"int(_age = {age})"),
-            f"_sum{age}": F.expr(centred),
-            f"_squares{age}": F.expr(f"{centred} * {centred}"),
-        }
-
-    def add_sums(part: DataFrame, groups: Groups) -> DataFrame:
-        pivots = {
-            "_pivot0": F.expr(f"min_by({value}, CASE WHEN _age = 0 THEN _clock END)"),
-            "_pivot1": F.expr(f"max_by({value}, CASE WHEN _age = 1 THEN _clock END)"),
-        }
-        part = groups.sum_before(groups.aggregate(part, pivots), sums(1), descending=True)
-        return groups.sum_before(part.where("_age = 0"), sums(0))
-
-    baselines = (
-        within_groups(entries, [*spec.keys, "_day"], ["_clock", "_age"], add_sums)
-        .selectExpr(
+    centres = {
+        "_today_centre": f"min_by({value}, if(_is_today, _clock, NULL))",
+        "_yesterday_centre": f"max_by({value}, if(_is_today, NULL, _clock))",
+    }
+    backwards = Groups.of(entries, [*spec.keys, "_day"], ["_clock"]).reversed().aggregate(centres)
+    backwards = backwards.sum_before(_centred_terms("_yesterday", f"if(_is_today, NULL, {value})"))
+    summed = backwards.where("_is_today").reversed().sum_before(_centred_terms("_today", value))
+    flag = rule.holds("baseline_mean", "baseline_deviation")
+    baselines = _pooled(summed.rows, "_today", "_yesterday")
+    return baselines.select(*spec.identity, value, "baseline_count", "baseline_mean", flag.alias(rule.flag))
+
+
+def _centred_terms(part: str, value: str) -> dict[str, str]:
+    distance = f"({value} - {part}_centre)"
+    return {f"{part}_n": f"int({value} IS NOT NULL)", f"{part}_sum": distance, f"{part}_squares": f"pow({distance}, 2)"}
+
+
+def _pooled(sums: DataFrame, first: str, second: str) -> DataFrame:
+    """The count, mean and deviation of two sets together, from their summed `_centred_terms` (Chan et al., 1979)."""
+    for part in (first, second):
+        sums = sums.selectExpr(
             "*",
-            "_n0 + _n1 AS baseline_count",
-            *(f"_pivot{age} + try_divide(_sum{age}, _n{age}) AS _mean{age}" for age in (0, 1)),
-            *(f"greatest(_squares{age} - try_divide(_sum{age} * _sum{age}, _n{age}), 0) AS _spread{age}" for age in (0, 1)),
-        )
-        .selectExpr("*", "try_divide((_mean1 - _mean0) * _n1, baseline_count) AS _shift")
-        .selectExpr(
-            "*",
-            "coalesce(_mean0 + _shift, _mean0, _mean1) AS baseline_mean",
-            "_spread0 + _spread1 + coalesce((_mean1 - _mean0) * _shift * _n0, 0) AS _spread",
+            f"{part}_centre + try_divide({part}_sum, {part}_n) AS {part}_mean",
+            f"greatest({part}_squares - try_divide({part}_sum * {part}_sum, {part}_n), 0) AS {part}_spread",
         )
+    count, apart = f"({first}_n + {second}_n)", f"({second}_mean - {first}_mean)"
+    shift = f"try_divide({apart} * {second}_n, {count})"
+    spread = f"{first}_spread + {second}_spread + coalesce({apart} * {shift} * {first}_n, 0)"
+    return sums.selectExpr(
+        "*",
+        f"{count} AS baseline_count",
+        f"coalesce({first}_mean + {shift}, {first}_mean, {second}_mean) AS baseline_mean",
+        f"CASE WHEN {count} > 1 THEN sqrt(({spread}) / ({count} - 1)) END AS baseline_deviation",
     )
-    deviation = F.expr("CASE WHEN baseline_count > 1 THEN sqrt(_spread / (baseline_count - 1)) END")
-    flag = rule.holds(F.col("baseline_mean"), deviation)
-    return baselines.select(*spec.identity, rule.target, "baseline_count", "baseline_mean", flag.alias(rule.flag))
-
-
-def _moments(value: Column) -> dict[str, Column]:
-    return {"_mean": F.avg(value), "_deviation": F.stddev(value), "_least": F.min(value), "_peak": F.max(value)}
 
 
-def _dated(sizes: DataFrame | int | None, spec: SeriesSpec) -> DataFrame | int | None:
-    return with_date(sizes, spec) if isinstance(sizes, DataFrame) else sizes
+def _moments(value: str) -> dict[str, str]:
+    return {
+        "_mean": f"avg({value})",
+        "_deviation": f"stddev({value})",
+        "_least": f"min({value})",
+        "_peak": f"max({value})",
+    }

@@ -9,61 +9,89 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import quoted
+from tsquality.functions.names import named
 from tsquality.functions.time import DAY, step_number
 from tsquality.operators.anomalies import AnomalyRule, flag_within_day
 from tsquality.operators.columns import finite_values
 from tsquality.operators.fill import interpolate
-from tsquality.operators.grid import merge_with_grid, span_steps
-from tsquality.operators.keys import Merge, keyed
+from tsquality.operators.grid import readings_on_steps, with_absent_steps
+from tsquality.operators.groups import Groups
+from tsquality.operators.keys import AVERAGE, Merge, by_day, by_series
 from tsquality.operators.outliers import Fence, FenceFinder, Fences, exact_fences, remove_outliers
 from tsquality.series import SeriesSpec
-from tsquality.workspace import materialize, observed
+from tsquality.workspace import materialize_with
+
+
+def clean_series(
+    rows: DataFrame,
+    spec: SeriesSpec,
+    merge: Merge | None = AVERAGE,
+    find_fences: FenceFinder = exact_fences,
+    largest: int | None = None,
+) -> CleanedSeries:
+    """Grid the readings and take fences from the steps of all series together.
+
+    Rows without key or time are skipped, and NaN and infinities count as null. `merge` makes one
+    row of a repeated key; pass None if keys are unique. `largest` is a known bound on a series' rows.
+    """
+    series = by_series(finite_values(rows, spec.values), spec, merge, largest)
+    on_steps, seen = materialize_with(readings_on_steps(series, spec), longest="coalesce(max(step_count), 0)")
+    return CleanedSeries(spec, on_steps, find_fences(on_steps, spec.values), seen["longest"])
 
 
 @dataclass(frozen=True)
 class CleanedSeries:
-    """A materialized `grid` and its `fences`, from which the cleaned rows follow lazily.
+    """The stored readings `on_steps` and their `fences`, from which the cleaned rows follow lazily.
 
-    `input_rows` and `input_nulls` count the merged readings before gridding and their null values.
     No series has more than `longest` steps.
     """
 
     spec: SeriesSpec
-    grid: DataFrame
+    on_steps: DataFrame
     fences: Fences
-    input_rows: int
-    input_nulls: int
     longest: int
 
-    @property
-    def steps_per_day(self) -> int:
-        return math.ceil(DAY / self.spec.step)
-
-    def clean(self, grid: DataFrame) -> DataFrame:
-        """Remove the outliers and fill the nulls of the grid, which may have gained further columns."""
-        position = step_number(self.spec.time, self.spec.step)
-        return interpolate(remove_outliers(grid, self.fences), self.spec, position=position, sizes=self.longest)
+    @cached_property
+    def grid(self) -> DataFrame:
+        """One row per series and step with the values as they came, and whether the step was `observed`."""
+        return with_absent_steps(self.on_steps, self.spec)
 
     @cached_property
     def rows(self) -> DataFrame:
         """One row per series and step with the cleaned values and no other columns."""
-        return self.clean(self.grid.select(*self.spec.columns))
+        return self.clean(self.grid.drop("observed"))
 
     def with_origins(self) -> DataFrame:
         """`rows` with a column `<value>_origin` that tells each value's state before filling."""
         origins = {
-            f"{name}_origin": F.when(F.expr("row_count = 0"), "missing_row")
+            f"{name}_origin": F.when(F.expr("NOT observed"), "missing_row")
             .when(F.isnull(name), "missing_value")
-            .when(self.fences.get(name, Fence()).admits(F.col(name)), "observed")
+            .when(self.fence(name).admits(name), "observed")
             .otherwise("outlier")
             for name in self.spec.values
         }
-        return self.clean(self.grid.withColumns(origins).drop("row_count"))
+        return self.clean(self.grid.withColumns(origins).drop("observed"))
+
+    def clean(self, grid: DataFrame) -> DataFrame:
+        """Remove the outliers and fill the nulls of the `grid`, which may have gained further columns."""
+        position = step_number(self.spec.time, self.spec.step)
+        return interpolate(self.series(remove_outliers(grid, self.fences)), self.spec, position=position)
+
+    def flag(self, steps: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
+        """Judge cleaned steps by their day. This reuses the shuffle that filled them."""
+        return flag_within_day(self.days(steps), self.spec, rule)
 
-    def flag(self, rows: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
-        """Judge cleaned rows by their day. This reuses the shuffle that filled them."""
-        return flag_within_day(rows, self.spec, rule, sizes=self.steps_per_day)
+    def fence(self, name: str) -> Fence:
+        """The fence of a value column. One that has none admits everything."""
+        return self.fences.get(name, Fence())
+
+    def series(self, steps: DataFrame) -> Groups:
+        """Rows of this grid, grouped by series."""
+        return by_series(steps, self.spec, largest=self.longest)
+
+    def days(self, steps: DataFrame) -> Groups:
+        """Rows of this grid, grouped by series and day."""
+        return by_day(steps, self.spec, largest=math.ceil(DAY / self.spec.step))
 
     def stage_counts(self) -> DataFrame:
         """`row_count` and `null_cells` at the chain's four stages.
@@ -71,39 +99,19 @@ class CleanedSeries:
         Filling leaves exactly the series without any value null, so it need not run to be counted.
         """
         names = self.spec.values
-        kept = {f"_kept{number}": self.fences.get(name, Fence()).admits(F.col(name)) for number, name in enumerate(names)}
-        series = self.grid.groupBy(*self.spec.keys).agg(
-            F.expr("count(*) AS _steps"),
-            F.expr(" + ".join(f"count({quoted(name)})" for name in names) + " AS _present"),
-            *(F.count_if(admitted).alias(column) for column, admitted in kept.items()),
+        series = self.on_steps.groupBy(*self.spec.keys).agg(
+            *named({name: f"max({name})" for name in ("step_count", "input_rows", "input_nulls")}),
+            *named({f"_present_{name}": f"count({name})" for name in names}),
+            *named({f"_kept_{name}": F.count_if(self.fence(name).admits(name)) for name in names}),
         )
-        nulls = {
-            "gridded": f"_steps * {len(names)} - _present",
-            "outliers_removed": " + ".join(f"_steps - {column}" for column in kept),
-            "filled": " + ".join(f"if({column} = 0, _steps, 0)" for column in kept),
+        stages = {
+            "input": ("input_rows", ["input_nulls"]),
+            "gridded": ("step_count", [f"step_count - _present_{name}" for name in names]),
+            "outliers_removed": ("step_count", [f"step_count - _kept_{name}" for name in names]),
+            "filled": ("step_count", [f"if(_kept_{name} = 0, step_count, 0)" for name in names]),
         }
-        totals = series.selectExpr(
-            "coalesce(sum(_steps), 0) AS steps", *(f"coalesce(sum({count}), 0) AS {stage}" for stage, count in nulls.items())
+        cells = ", ".join(
+            f"'{stage}', coalesce(sum({rows}), 0), coalesce(sum({' + '.join(nulls)}), 0)"
+            for stage, (rows, nulls) in stages.items()
         )
-        stages = [f"'input', {self.input_rows}L, {self.input_nulls}L", *(f"'{stage}', steps, {stage}" for stage in nulls)]
-        return totals.selectExpr(f"stack(4, {', '.join(stages)}) AS (stage, row_count, null_cells)")
-
-
-def clean_series(
-    rows: DataFrame, spec: SeriesSpec, merge: Merge = F.avg, find_fences: FenceFinder = exact_fences
-) -> CleanedSeries:
-    """Grid the readings and take fences from the steps of all series together.
-
-    Rows without key or time are skipped, NaN and infinities count as null, and `merge` makes one
-    row of a repeated key.
-    """
-    nulls = " + ".join(f"count_if(row_count > 0 AND {quoted(name)} IS NULL)" for name in spec.values)
-    merged, metrics = observed(
-        merge_with_grid(finite_values(keyed(rows, spec), spec.values), spec, merge),
-        rows=F.expr("count_if(row_count > 0)"),
-        nulls=F.expr(nulls),
-        longest=span_steps(spec),
-    )
-    grid = materialize(merged.where("on_grid").drop("on_grid"))
-    seen = metrics.get
-    return CleanedSeries(spec, grid, find_fences(grid, spec.values), seen["rows"], seen["nulls"], seen["longest"])
+        return series.agg(F.expr(f"stack({len(stages)}, {cells}) AS (stage, row_count, null_cells)"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import Expressions, named
 from tsquality.functions.numbers import finite, to_stored
 
 
@@ -25,13 +26,6 @@ def one_row_per_value(rows: DataFrame, ids: Sequence[str], names: Sequence[str])
     return rows.unpivot(list(ids), list(names), "measure_name", "value").where("value IS NOT NULL")
 
 
-def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+def labelled_rows(label: str, rows: Mapping[str, Expressions]) -> Column:
     """A generator that makes one row per entry, with the entry's name in the column `label`."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(name).alias(label), *(value.alias(field) for field, value in fields.items()))
-                for name, fields in rows.items()
-            )
-        )
-    )
+    return F.inline(F.array(*(F.struct(F.lit(name).alias(label), *named(fields)) for name, fields in rows.items())))

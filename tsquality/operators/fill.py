@@ -1,7 +1,4 @@
-"""Filling missing values and missing rows from their neighbours in the same series.
-
-All functions expect one row per key and time. `sizes` is passed on to `within_groups`.
-"""
+"""Filling missing values and missing rows from their neighbours in the same series."""
 
 from __future__ import annotations
 
@@ -10,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import named
 from tsquality.functions.numbers import TOLERANCE
-from tsquality.functions.time import add_steps, micros, micros_between, step_number, step_start, whole_steps
+from tsquality.functions.time import add_steps, micros_between, step_number, step_start, steps_between
 from tsquality.operators.grid import repeat_rows
-from tsquality.operators.groups import Groups, within_groups
+from tsquality.operators.keys import Readings, by_series
 from tsquality.series import SeriesSpec
 
 # The value `done` out of `length` of the way from `start` to `end`.
@@ -21,6 +19,7 @@ Blend = Callable[[Column, Column, Column, Column], Column]
 
 
 def straight_line(start: Column, end: Column, done: Column, length: Column) -> Column:
+    """For ordinary numbers: even steps from one to the other."""
     return start + (end - start) * done / length
 
 
@@ -32,92 +31,84 @@ def shorter_arc(start: Column, end: Column, done: Column, length: Column) -> Col
     return F.when(direction >= 360 - TOLERANCE, 0.0).otherwise(direction)
 
 
-def _between(start: Column, end: Column, done: Column, length: Column, blend: Blend = straight_line) -> Column:
-    """The blend of both ends, or the only one there is."""
-    return F.coalesce(blend(start, end, done, length), start, end)
-
-
 def interpolate(
-    rows: DataFrame,
-    spec: SeriesSpec,
-    *,
-    position: Column | None = None,
-    blend: Blend = straight_line,
-    sizes: DataFrame | int | None = None,
+    readings: Readings, spec: SeriesSpec, *, position: Column | None = None, blend: Blend = straight_line
 ) -> DataFrame:
-    """Fill the nulls of all value columns in one sort.
+    """Fill the nulls of all value columns in one sort. Other columns are kept.
 
     Nulls between two values take even steps from one to the other, nulls at either end take the
     nearest value, and a series without values stays null. Distance is counted in rows, unless
     `position` gives each row's place.
     """
-    anchors = {name: f"_anchor{number}" for number, name in enumerate(spec.values)}
-
-    def fill(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.sum_before(part, {"_at": F.lit(1)}) if position is None else part.withColumn("_at", position)
-        known = {anchors[name]: F.when(F.isnotnull(name), F.struct("_at", F.col(name).alias("value"))) for name in anchors}
-        part = groups.neighbours(part.withColumns(known), list(known))
-        filled = {}
-        for name, anchor in anchors.items():
-            start, end = F.expr(f"{anchor}_before.value"), F.expr(f"{anchor}_after.value")
-            done, length = F.expr(f"_at - {anchor}_before._at"), F.expr(f"{anchor}_after._at - {anchor}_before._at")
-            filled[name] = F.coalesce(name, _between(start, end, done, length, blend))
-        return part.withColumns(filled).select(*rows.columns)
-
-    return within_groups(rows, spec.keys, [spec.time], fill, sizes=sizes)
-
-
-def _with_next_row(rows: DataFrame, spec: SeriesSpec, sizes: DataFrame | int | None) -> DataFrame:
-    """The series' columns and, in the struct `_next`, the time and values of the following row."""
+    series = by_series(readings, spec)
+    placed = series.numbered("_at") if position is None else series.with_columns({"_at": position})
+    anchors = {f"_{name}": f"if({name} IS NULL, NULL, struct(_at, {name} AS value))" for name in spec.values}
+    filled = {}
+    for name in spec.values:
+        before, after = f"_{name}_before", f"_{name}_after"
+        start, end = F.expr(f"{before}.value"), F.expr(f"{after}.value")
+        between = blend(start, end, F.expr(f"_at - {before}._at"), F.expr(f"{after}._at - {before}._at"))
+        filled[name] = F.coalesce(name, between, start, end)
+    return placed.with_columns(anchors).neighbours(*anchors).rows.withColumns(filled).select(*series.columns)
+
+
+def fill_directions(readings: Readings, spec: SeriesSpec, name: str) -> DataFrame:
+    """Fill a column of compass directions along the shorter arc, and tell which row `was_filled`.
+
+    360 degrees means 0, and a value outside [0, 360] counts as missing.
+    """
+    valid = f"if({name} BETWEEN 0 AND 360, abs({name}) % 360, NULL)"
+    series = by_series(readings, spec).with_columns({name: valid, "was_filled": f"{valid} IS NULL"})
+    filled = interpolate(series, spec.with_values(name), blend=shorter_arc)
+    return filled.withColumn("was_filled", F.expr(f"was_filled AND {name} IS NOT NULL"))
 
-    def look_ahead(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.neighbours(part.withColumn("_row", F.struct(spec.time, *spec.values)), ["_row"])
-        return part.select(*spec.columns, F.col("_row_after").alias("_next"))
 
-    paired = within_groups(rows, spec.keys, [spec.time], look_ahead, sizes=sizes)
-    return paired.withColumn("_next_time", F.col("_next")[spec.time])
+def with_next_reading(readings: Readings, spec: SeriesSpec) -> DataFrame:
+    """The series' columns, and the following reading's as `next_time` and `next_<value>`."""
+    following = {"next_time": spec.time, **{f"next_{name}": name for name in spec.values}}
+    series = by_series(readings, spec).with_columns({"_reading": F.struct(*named(following))})
+    return series.neighbours("_reading").rows.select(*spec.columns, "_reading_after.*")
 
 
-def bridge_gaps(rows: DataFrame, spec: SeriesSpec, sizes: DataFrame | int | None = None) -> DataFrame:
-    """Create the rows missing between consecutive rows, at whole steps after the earlier one.
+def bridge_gaps(pairs: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Create the rows missing within the pairs of `with_next_reading`, at whole steps after the earlier reading.
 
-    Values are linear in time between the two rows; `gap_rows` counts the rows created in a gap.
+    Values are linear in time between the two readings; `gap_rows` counts the rows created in a gap.
     """
-    length = micros_between(spec.time, "_next_time")
-    gaps = _with_next_row(rows, spec, sizes).withColumn("gap_rows", whole_steps(length - 1, spec.step))
-    steps = F.expr("_index + 1")
-    done = steps * micros(spec.step)
-    return repeat_rows(gaps, F.col("gap_rows"), "_index").select(
-        *spec.keys,
-        add_steps(spec.time, steps, spec.step).alias(spec.time),
-        *(_between(F.col(name), F.col("_next")[name], done, length).alias(name) for name in spec.values),
-        "gap_rows",
+    gaps = pairs.withColumn("gap_rows", steps_between(spec.time, _just_before("next_time"), spec.step))
+    steps = repeat_rows(gaps, F.col("gap_rows"), "_index")
+    return steps.withColumn("_step", add_steps(spec.time, "_index + 1", spec.step)).select(
+        *spec.keys, F.expr(f"_step AS {spec.time}"), *_values_at_step(spec), "gap_rows"
     )
 
 
-def sample_at_clock_steps(rows: DataFrame, spec: SeriesSpec, sizes: DataFrame | int | None = None) -> DataFrame:
-    """Estimate the values at every full UTC step within a series' span, linear in time.
+def sample_at_clock_steps(pairs: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Estimate the values at every full UTC step from the pairs of `with_next_reading`, linear in time.
 
     `prev_ts` and `next_ts` are the readings used; both are the step itself if a reading lies on it.
     """
     # Each reading answers for the steps from its own time up to just before the next reading.
-    reach = {
-        "_before": F.timestamp_micros(F.unix_micros(spec.time) - 1),
-        "_until": F.coalesce(F.timestamp_micros(F.unix_micros("_next_time") - 1), spec.time),
-    }
-    passed = step_number("_before", spec.step)
-    paired = _with_next_row(rows, spec, sizes).withColumns(reach)
-    steps = repeat_rows(paired, step_number("_until", spec.step) - passed, "_index")
-    steps = steps.withColumn("_step", step_start(passed + F.expr("_index + 1"), spec.step))
-    done, length = micros_between(spec.time, "_step"), micros_between(spec.time, "_next_time")
-    on_step = done == 0
-    return steps.select(
+    passed = step_number(_just_before(spec.time), spec.step)
+    reached = step_number(f"coalesce({_just_before('next_time')}, {spec.time})", spec.step)
+    steps = repeat_rows(pairs.withColumn("_passed", passed), reached - passed, "_index")
+    return steps.withColumn("_step", step_start("_passed + _index + 1", spec.step)).select(
         *spec.keys,
-        F.col("_step").alias(spec.time),
-        *(
-            F.when(on_step, F.col(name)).otherwise(_between(F.col(name), F.col("_next")[name], done, length)).alias(name)
-            for name in spec.values
-        ),
-        F.col(spec.time).alias("prev_ts"),
-        F.when(on_step, F.col("_step")).otherwise(F.col("_next_time")).alias("next_ts"),
+        F.expr(f"_step AS {spec.time}"),
+        *_values_at_step(spec),
+        F.expr(f"{spec.time} AS prev_ts"),
+        F.expr(f"if(_step = {spec.time}, _step, next_time) AS next_ts"),
     )
+
+
+def _values_at_step(spec: SeriesSpec) -> list[Column]:
+    """The values at the instant `_step` within a pair of readings. If one of the two is null, the other."""
+    done, length = micros_between(spec.time, "_step"), micros_between(spec.time, "next_time")
+    values = []
+    for name in spec.values:
+        start, end = F.expr(name), F.expr(f"next_{name}")
+        values.append(F.coalesce(F.when(done > 0, straight_line(start, end, done, length)), start, end).alias(name))
+    return values
+
+
+def _just_before(time: str) -> str:
+    return f"timestamp_micros(unix_micros({time}) - 1)"

@@ -1,83 +1,92 @@
-"""The time grid: one step after another from a series' earliest reading up to its latest."""
+"""The time grid: one step after another from a series' earliest reading up to its latest.
+
+No grid is built and joined. Each reading on a step learns how many steps are absent after it, and
+those are generated in place, so gridding needs no shuffle beyond the one that groups the series.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.time import add_steps, floor_time, micros, micros_between, whole_steps
-from tsquality.operators.groups import parallelism
+from tsquality.functions.names import Expressions
+from tsquality.functions.time import add_steps, floor_time, micros, micros_between
+from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
-from tsquality.operators.keys import Merge
+from tsquality.operators.keys import AVERAGE, Merge, Readings, by_series, merge_times
 from tsquality.series import SeriesSpec
 
-# Steps are generated this many at a time, so that no span has to fit in one array or one task.
+# Steps are generated this many at a time, so that no gap has to fit in one array.
 _CHUNK = 8192
 
 
-def repeat_rows(rows: DataFrame, count: Column, index: str, spread: bool = False) -> DataFrame:
-    """Repeat each row `count` times, numbering the copies from 0 in the column `index`.
-
-    `spread` deals the chunks out to all tasks first, for few rows that turn into many.
-    """
-    chunks = (
+def repeat_rows(rows: DataFrame, count: Column, index: str) -> DataFrame:
+    """Repeat each row `count` times, numbering the copies from 0 in the column `index`."""
+    chunks = f"if(_count <= {_CHUNK}, array(0L), sequence(0L, _count - 1, {_CHUNK}))"
+    copies = f"if(_count = 1, array(0L), sequence(_from, least(_from + {_CHUNK}, _count) - 1))"
+    return (
         rows.withColumn("_count", count)
         .where("_count > 0")
-        .withColumn("_from", F.expr(f"explode(sequence(0L, _count - 1, {_CHUNK}))"))
+        .selectExpr("*", f"explode({chunks}) AS _from")
+        .selectExpr("* EXCEPT (_count, _from)", f"explode({copies}) AS {index}")
     )
-    if spread:
-        chunks = chunks.repartition(parallelism(rows.sparkSession))
-    copies = F.expr(f"explode(sequence(_from, least(_from + {_CHUNK}, _count) - 1))")
-    return chunks.withColumn(index, copies).drop("_count", "_from")
 
 
-def span_steps(spec: SeriesSpec) -> Column:
-    """The aggregate that counts the steps from the earliest time up to the latest, 0 without rows."""
-    instant = F.unix_micros(spec.time)
-    return F.coalesce(whole_steps(F.max(instant) - F.min(instant), spec.step) + 1, F.lit(0))
+def readings_on_steps(readings: Readings, spec: SeriesSpec) -> DataFrame:
+    """The readings that lie on a step of their series, each with the number of `absent_steps` after it.
 
+    A series' first reading also tells the series' `step_count`, and its `input_rows` and their
+    `input_nulls` before the off-step ones dropped out. These three are null in the other rows.
+    """
+    instant, step = f"unix_micros({spec.time})", f"{micros(spec.step)}L"
+    totals = {
+        "_first": f"min({instant})",
+        "_last": f"max({instant})",
+        "_rows": "count(*)",
+        "_nulls": "sum({})".format(" + ".join(f"int({name} IS NULL)" for name in spec.values) or "0"),
+    }
+    on_steps = by_series(readings, spec).aggregate(totals).where(f"({instant} - _first) % {step} = 0")
+    return on_steps.neighbours(spec.time).rows.selectExpr(
+        *spec.columns,
+        f"(coalesce(unix_micros({spec.time}_after) - 1, _last) - {instant}) div {step} AS absent_steps",
+        f"if({instant} = _first, (_last - _first) div {step} + 1, NULL) AS step_count",
+        f"if({instant} = _first, _rows, NULL) AS input_rows",
+        f"if({instant} = _first, _nulls, NULL) AS input_nulls",
+    )
 
-def time_grid(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """The keys and times of all steps. Nothing is created after a series' latest reading."""
-    spans = rows.groupBy(*spec.keys).agg(F.min(spec.time).alias("_first"), span_steps(spec).alias("_steps"))
-    steps = repeat_rows(spans, F.col("_steps"), "_step", spread=True)
-    return steps.select(*spec.keys, add_steps("_first", F.col("_step"), spec.step).alias(spec.time))
 
+def with_absent_steps(on_steps: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Complete `readings_on_steps` to the whole grid. Absent steps hold nulls and are not `observed`."""
+    return repeat_rows(on_steps, F.expr("absent_steps + 1"), "_later").select(
+        *spec.keys,
+        add_steps(spec.time, "_later", spec.step).alias(spec.time),
+        *(F.expr(f"if(_later = 0, {name}, NULL) AS {name}") for name in spec.values),
+        F.expr("_later = 0 AS observed"),
+    )
 
-def merge_with_grid(rows: DataFrame, spec: SeriesSpec, merge: Merge = F.avg) -> DataFrame:
-    """One row per time that is a step (`on_grid`), has readings (`row_count`), or both.
 
-    Readings and steps meet in a single aggregate on key and time. That merges repeated keys on the
-    way, needs no sort, and spreads the rows of a fast logger over all tasks.
-    """
-    steps = time_grid(rows, spec).withColumn("_is_step", F.lit(True))
-    return (
-        rows.withColumn("_is_step", F.lit(False))
-        .unionByName(steps, allowMissingColumns=True)
-        .groupBy(*spec.identity)
-        .agg(
-            *(merge(name).alias(name) for name in spec.values),
-            F.expr("count_if(NOT _is_step) AS row_count"),
-            F.expr("max(_is_step) AS on_grid"),
-        )
-    )
+def align_to_grid(readings: Readings, spec: SeriesSpec) -> DataFrame:
+    """One row per step, and whether it was `observed`. Off-step readings drop out; no step follows the latest."""
+    return with_absent_steps(readings_on_steps(readings, spec), spec)
 
 
-def align_to_grid(rows: DataFrame, spec: SeriesSpec, merge: Merge = F.avg) -> DataFrame:
-    """One row per step. Absent steps hold nulls and a `row_count` of 0; off-step readings drop out."""
-    return merge_with_grid(rows, spec, merge).where("on_grid").drop("on_grid")
+def per_clock_step(readings: Readings, spec: SeriesSpec, aggregates: Expressions) -> Groups:
+    """One row of `aggregates` per series and UTC clock interval that holds a reading, timed at its start."""
+    floored = by_series(readings, spec).with_columns({spec.time: floor_time(spec.time, spec.step)})
+    return merge_times(floored, aggregates)
 
 
-def resample(rows: DataFrame, spec: SeriesSpec, merge: Merge = F.avg) -> DataFrame:
-    """One row per UTC clock interval, merging the readings within it, so that none is lost."""
-    return align_to_grid(rows.withColumn(spec.time, floor_time(spec.time, spec.step)), spec, merge)
+def resample(readings: Readings, spec: SeriesSpec, merge: Merge = AVERAGE) -> DataFrame:
+    """One row per UTC clock interval, empty ones included. It merges `row_count` readings, so that none is lost."""
+    intervals = per_clock_step(readings, spec, {**merge.of(spec.values), "row_count": "count(*)"})
+    grid = align_to_grid(intervals, spec.with_values(*spec.values, "row_count"))
+    return grid.selectExpr(*spec.columns, "coalesce(row_count, 0) AS row_count")
 
 
-def step_means(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+def step_means(readings: Readings, spec: SeriesSpec) -> Groups:
     """The mean values of the UTC clock intervals that have any. Empty intervals get no row."""
-    known = rows.dropna("all", subset=list(spec.values))
-    intervals = known.groupBy(*spec.keys, floor_time(spec.time, spec.step).alias(spec.time))
-    return intervals.agg(*(F.avg(name).alias(name) for name in spec.values))
+    known = by_series(readings, spec).where(" OR ".join(f"{name} IS NOT NULL" for name in spec.values))
+    return per_clock_step(known, spec, AVERAGE.of(spec.values))
 
 
 def off_grid(rows: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -1,196 +1,170 @@
 """Window operations that stay parallel when one group holds a large share of the rows.
 
-A Spark window gives each group to a single task. `within_groups` therefore counts the groups first.
-Ordinary groups get plain windows. Hot groups are cut into slices of about equal size along their
-order; each slice is worked on by its own task, and what it needs from the other slices (a sum, the
-nearest value) comes from a table with one row per slice.
-
-A group is hot if it holds more than one `_most_hot_groups`-th of all rows. The number of hot groups
-and slices, and so the size of everything broadcast here, is bounded by the session's parallelism
-and does not grow with the data.
+A Spark window gives each group to a single task. `Groups` therefore sets the hot groups apart.
+Ordinary groups get plain windows, which all share one shuffle. Hot groups are cut into slices of
+about equal size along their order; each slice is a window of its own, and what it needs from the
+other slices (a sum, the nearest value) comes from a table with one row per slice. Both ways give
+the same result.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import quoted
-from tsquality.workspace import materialize
+from tsquality.functions.names import Expressions, as_columns, named
+from tsquality.operators.skew import find_hot_groups
+from tsquality.workspace import checkpoint, materialize
 
-# Groups up to this many rows are never worth splitting.
-MIN_SLICE_ROWS_SETTING = "spark.tsquality.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+Step = Callable[[DataFrame], DataFrame]
+Combine = Callable[[Column, Column], Column]
 
-_SLICES_PER_TASK = 2
 _SLICE = "_slice"
 
 
+@dataclass(frozen=True)
 class Groups:
-    """Adds to each row what the other rows of its group hold. Each group is one window partition."""
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.order = list(order)
-
-    def _window(self, descending: bool = False) -> WindowSpec:
-        return _ordered(self.keys, self.order, descending)
-
-    def aggregate(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Add aggregates over the whole group."""
+    """Rows in groups of equal, non-null `keys`, ordered by `order`. Every method returns new `Groups`."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    slices: int = 1
+    descending: bool = False
+    hot_is_stored: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), largest: int | None = None) -> Groups:
+        """Group `rows`. This counts the groups, unless `largest` vouches that all are small."""
+        found = find_hot_groups(rows, keys, largest)
+        if found is None:
+            return cls(tuple(keys), tuple(order), rows)
+        return cls(tuple(keys), tuple(order), rows.where(~found.condition), rows.where(found.condition), found.slices)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.ordinary.columns
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
+
+    def transform(self, step: Step, hot_step: Step | None = None) -> Groups:
+        """Apply a step that keeps the keys and the order. `hot_step` is its pre-aggregating form for hot groups."""
+        changed = replace(self, ordinary=step(self.ordinary))
+        if self.hot is None:
+            return changed
+        if hot_step is None:
+            return replace(changed, hot=step(self.hot))
+        return replace(changed, hot=hot_step(self.hot), hot_is_stored=False)
+
+    def where(self, condition: Column | str) -> Groups:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def with_columns(self, expressions: Expressions) -> Groups:
+        columns = as_columns(expressions)
+        return self.transform(lambda rows: rows.withColumns(columns))
+
+    def subdivide(self, keys: Sequence[str], order: Sequence[str]) -> Groups:
+        """Split each group by further `keys`, which needs neither a new count nor a new shuffle."""
+        unsliced = self.transform(lambda rows: rows.drop(_SLICE))
+        return replace(unsliced, keys=(*self.keys, *keys), order=tuple(order))
+
+    def reversed(self) -> Groups:
+        """The same groups in the opposite order."""
+        return replace(self, descending=not self.descending)
+
+    def aggregate(self, aggregates: Expressions) -> Groups:
+        """Add aggregates over the row's whole group."""
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
-
-    def sum_before(self, rows: DataFrame, terms: Mapping[str, Column], descending: bool = False) -> DataFrame:
-        """Add sums over the earlier rows (the later ones if `descending`), 0 where there are none."""
-        earlier = self._window(descending).rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns({name: F.coalesce(F.sum(term).over(earlier), F.lit(0)) for name, term in terms.items()})
-
-    def neighbours(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add `<name>_before` and `<name>_after`: the nearest non-null values in other rows."""
-        window = self._window()
-        return rows.withColumns(
-            {
-                f"{name}_{side}": F.expr(f"{function}({quoted(name)}) IGNORE NULLS").over(window)
-                for name in names
-                for side, function in (("before", "lag"), ("after", "lead"))
-            }
-        )
-
-
-class _SlicedGroups(Groups):
-    """The same operations on hot groups, where each slice is one window partition."""
-
-    def _window(self, descending: bool = False) -> WindowSpec:
-        return _ordered([*self.keys, _SLICE], self.order, descending)
-
-    def aggregate(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        return _join_bounded(rows, _aggregated(rows, self.keys, aggregates), self.keys)
-
-    def sum_before(self, rows: DataFrame, terms: Mapping[str, Column], descending: bool = False) -> DataFrame:
-        slices = self._per_slice(rows, {name: F.sum(term) for name, term in terms.items()})
-        carried = {f"_carried_{name}": F.col(name) for name in terms}
-        carries = Groups(self.keys, [_SLICE]).sum_before(slices, carried, descending).drop(*terms)
-        joined = _join_bounded(super().sum_before(rows, terms, descending), carries, [*self.keys, _SLICE])
-        return joined.withColumns({name: F.col(name) + F.col(f"_carried_{name}") for name in terms}).drop(*carried)
-
-    def neighbours(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        ends, carried = {}, {}
-        for name in names:
-            place = F.when(F.col(name).isNotNull(), F.struct(*self.order))
-            ends |= {f"_last_{name}": F.max_by(name, place), f"_first_{name}": F.min_by(name, place)}
-            carried |= {f"{name}_before": f"_last_{name}_before", f"{name}_after": f"_first_{name}_after"}
-        carries = Groups(self.keys, [_SLICE]).neighbours(self._per_slice(rows, ends), list(ends))
-        carries = carries.select(*self.keys, _SLICE, *carried.values())
-        joined = _join_bounded(super().neighbours(rows, names), carries, [*self.keys, _SLICE])
-        nearest = {name: F.coalesce(name, carry) for name, carry in carried.items()}
-        return joined.withColumns(nearest).drop(*carried.values())
-
-    def _per_slice(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        return _aggregated(rows, [*self.keys, _SLICE], aggregates)
-
-
-@dataclass(frozen=True)
-class HotGroups:
-    """The keys of the groups too large for one task, and the number of slices the largest needs."""
-
-    keys: DataFrame
-    largest: int
-    slices: int
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-
-    def exclude(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
-
-
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Count the groups in one pre-aggregated pass over the key columns. None if all are ordinary."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    largest, total = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").first()
-    limit = max(_min_slice_rows(spark), total // _most_hot_groups(spark))
-    if largest <= limit:
-        return None
-    hot = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
-    return HotGroups(hot, largest, math.ceil(_SLICES_PER_TASK * largest / limit))
-
-
-def within_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    compute: Callable[[DataFrame, Groups], DataFrame],
-    *,
-    sizes: DataFrame | int | None = None,
-    condense: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Apply `compute(rows, groups)` to the ordinary and the hot groups, and unite the results.
-
-    Slices are cut along the first `order` column, which must be a number, a date or a timestamp.
-
-    `sizes` makes the count cheaper. It is either a known upper bound on the rows of a group, or a
-    frame that is cheaper to read than `rows` and has groups of about the same sizes, such as the
-    same readings before deduplication. `condense` pre-aggregates hot groups before they are cut.
-    """
-    if isinstance(sizes, int) and sizes <= _min_slice_rows(rows.sparkSession):
-        hot = None
-    else:
-        hot = find_hot_groups(sizes if isinstance(sizes, DataFrame) else rows, keys)
-    if hot is None:
-        return compute(rows, Groups(keys, order))
-    hot_rows = hot.select(rows)
-    hot_rows = materialize(condense(hot_rows) if condense else hot_rows)
-    if order:
-        hot_rows = _with_slices(hot_rows, keys, order[0], hot)
-    sliced = compute(hot_rows, _SlicedGroups(keys, order)).drop(_SLICE)
-    return compute(hot.exclude(rows), Groups(keys, order)).unionByName(sliced)
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: str, hot: HotGroups) -> DataFrame:
-    """Number each row's slice. The cuts are estimated quantiles: they affect balance, never results."""
-    fractions = [number / hot.slices for number in range(1, hot.slices)]
-    place = F.col(order)
-    cuts = rows.groupBy(*keys).agg(
-        F.percentile_approx(place, fractions, 20 * hot.slices).alias("_cuts"),
-        F.expr(f"greatest({hot.largest}L div count(*), 1) AS _stride"),
-    )
-    cuts = cuts.select(*keys, F.expr("filter(_cuts, (cut, i) -> (i + 1) % _stride = 0) AS _cuts"))
-    rows = _join_bounded(rows, cuts, keys).withColumn(_SLICE, F.lit(0))
-    # A binary search of the cuts, one halving per projection.
-    for power in reversed(range(len(fractions).bit_length())):
-        further = F.col(_SLICE) + 2**power
-        rows = rows.withColumn(_SLICE, F.when(F.try_element_at("_cuts", further) < place, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts")
-
-
-def _ordered(partition: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if descending else order))
-
-
-def _aggregated(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-
-
-def _join_bounded(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a table that has one row per hot group or slice."""
-    return rows.join(F.broadcast(materialize(per_slice)), list(keys))
-
-
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-
-
-def _most_hot_groups(spark: SparkSession) -> int:
-    return _SLICES_PER_TASK * parallelism(spark)
-
-
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks among which the session divides a shuffle."""
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        ordinary = self.ordinary.withColumns(_over(aggregates, whole))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        hot = self.hot if self.hot_is_stored else materialize(self.hot)
+        per_group = hot.groupBy(*self.keys).agg(*named(aggregates))
+        return replace(self, ordinary=ordinary, hot=_attach(hot, per_group, self.keys), hot_is_stored=True)
+
+    def sum_before(self, terms: Expressions) -> Groups:
+        """Add sums over the earlier rows of the group, 0 where there are none."""
+        summed = self._accumulate(terms, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+        return summed.with_columns({name: F.zeroifnull(name) for name in terms})
+
+    def max_before(self, terms: Expressions) -> Groups:
+        """Add the greatest values among the earlier rows of the group, null where there are none."""
+        return self._accumulate(terms, F.max, F.greatest)
+
+    def numbered(self, name: str) -> Groups:
+        """Add the row's place in its group, from 0."""
+        return self.sum_before({name: "1"})
+
+    def neighbours(self, *names: str) -> Groups:
+        """Add `<name>_before` and `<name>_after`: the nearest non-null values in other rows of the group."""
+        before = {f"{name}_before": name for name in names}
+        after = {f"{name}_after": name for name in names}
+        ordinary = self._nearest(before, after)
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        within = self._sliced()._nearest(before, after)
+        # A slice hands its last value to the later slices, and its first to the earlier ones.
+        ends = {f"{name}_before": f"if({name}_after IS NULL, {name}, NULL)" for name in names}
+        ends |= {f"{name}_after": f"if({name}_before IS NULL, {name}, NULL)" for name in names}
+        end_rows = within.select(*self.keys, _SLICE, *named(ends)).dropna("all", subset=list(ends))
+        per_slice = self._per_slice(end_rows, {name: F.max(name) for name in ends})
+        across = per_slice._nearest({name: name for name in before}, {name: name for name in after})
+        return self._with_carries(ordinary, within, across, ends, F.coalesce)
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*(map(F.desc, self.order) if self.descending else self.order))
+
+    def _nearest(self, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+        lookups = {name: f"lag({source}) IGNORE NULLS" for name, source in before.items()}
+        lookups |= {name: f"lead({source}) IGNORE NULLS" for name, source in after.items()}
+        return self.ordinary.withColumns(_over(lookups, self._window()))
+
+    def _accumulate(self, terms: Expressions, aggregate: Callable[[Column], Column], combine: Combine) -> Groups:
+        totals = {name: aggregate(term) for name, term in as_columns(terms).items()}
+        earlier = self._window().rowsBetween(Window.unboundedPreceding, -1)
+        ordinary = self.ordinary.withColumns(_over(totals, earlier))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        sliced = self._sliced()
+        within = sliced._accumulate(terms, aggregate, combine)
+        across = self._per_slice(sliced.rows, totals)._accumulate({name: name for name in terms}, aggregate, combine)
+        return self._with_carries(ordinary, within.rows, across.rows, terms, combine)
+
+    def _sliced(self) -> Groups:
+        """The slices of the hot groups as ordinary groups. They are cut once, and stored so that they stay fixed."""
+        rows = self.hot
+        if _SLICE not in rows.columns:
+            ranges = rows.repartitionByRange(self.slices, *self.keys, *self.order)
+            in_order = ranges.sortWithinPartitions(*self.keys, *self.order)
+            rows = materialize(in_order.withColumn(_SLICE, F.spark_partition_id()))
+        return Groups((*self.keys, _SLICE), self.order, rows, descending=self.descending)
+
+    def _per_slice(self, rows: DataFrame, aggregates: Expressions) -> Groups:
+        """Each hot group as an ordinary group with one row per slice."""
+        slices = rows.groupBy(*self.keys, _SLICE).agg(*named(aggregates))
+        return Groups(self.keys, (_SLICE,), slices, descending=self.descending)
+
+    def _with_carries(
+        self, ordinary: DataFrame, within: DataFrame, across: DataFrame, names: Collection[str], combine: Combine
+    ) -> Groups:
+        """Combine what each hot row found `within` its slice with what its slice found `across` the others."""
+        link = (*self.keys, _SLICE)
+        joined = _attach(within, across.select(*link, F.struct(*names).alias("_carried")), link)
+        hot = joined.withColumns({name: combine(F.expr(name), F.expr(f"_carried.{name}")) for name in names})
+        return replace(self, ordinary=ordinary, hot=hot.drop("_carried"), hot_is_stored=True)
+
+
+def _over(expressions: Expressions, window: WindowSpec) -> dict[str, Column]:
+    return {name: column.over(window) for name, column in as_columns(expressions).items()}
+
+
+def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a table with one row per hot group or slice. The session's parallelism bounds its size."""
+    return rows.join(F.broadcast(checkpoint(bounded)), list(keys))

@@ -1,8 +1,8 @@
-"""Marks: each series' latest stored time, from which the next load continues."""
+"""Telling new readings from stored ones. A series' mark is its latest stored time, from which a load continues."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.operators.joins import Lookup
@@ -17,12 +17,28 @@ def latest_times(rows: DataFrame, spec: SeriesSpec, with_values: bool = False) -
     return rows.groupBy(*spec.keys).agg(F.max(spec.time).alias(MARK), *values)
 
 
+def is_after_mark(spec: SeriesSpec) -> Column:
+    """For a row joined to its series' mark: whether it is strictly later, or there is no mark."""
+    return F.expr(f"{MARK} IS NULL OR {spec.time} > {MARK}")
+
+
 def after_marks(rows: DataFrame, marks: Lookup, spec: SeriesSpec) -> DataFrame:
     """The rows strictly after their series' mark, and all rows of series that have none."""
-    is_new = F.isnull(MARK) | (F.col(spec.time) > F.col(MARK))
-    return marks.join(rows, "left").where(is_new).select(*rows.columns)
+    return marks.join(rows, "left").where(is_after_mark(spec)).select(*rows.columns)
 
 
 def behind_marks(rows: DataFrame, marks: Lookup, spec: SeriesSpec) -> DataFrame:
     """The rows at or before their series' mark, which a load passes over, together with that mark."""
     return marks.join(rows).where(F.col(spec.time) <= F.col(MARK))
+
+
+def compare_with_stored(readings: DataFrame, stored: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Add `stored_<value>` and a `status` to readings with unique keys and the stored types.
+
+    It is 'absent' for an unknown key, 'different' if a non-null value departs from the stored one,
+    else 'same'.
+    """
+    before = stored.selectExpr(*spec.identity, "true AS _known", *(f"{name} AS stored_{name}" for name in spec.values))
+    departs = " OR ".join(f"NOT coalesce({name}, stored_{name}) <=> stored_{name}" for name in spec.values)
+    status = F.expr(f"CASE WHEN _known IS NULL THEN 'absent' WHEN {departs} THEN 'different' ELSE 'same' END")
+    return readings.join(before.hint("merge"), spec.identity, "left").withColumn("status", status).drop("_known")

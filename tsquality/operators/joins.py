@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import quoted
-from tsquality.operators.groups import find_hot_groups
-from tsquality.workspace import materialize_with
+from tsquality.operators.skew import find_hot_groups
+from tsquality.workspace import checkpoint_with
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A materialized table of measured size, such as one row per series or per series and day."""
+    """A checkpointed table of measured size, such as one row per series or per series and day."""
 
     rows: DataFrame
     keys: list[str]
@@ -25,13 +25,13 @@ class Lookup:
     metrics: dict[str, Any]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], **metrics: Column) -> Lookup:
-        """Compute `rows` now. `metrics` are aggregates to take in the same pass."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], **metrics: Column | str) -> Lookup:
+        """Compute `rows`, whose columns must be scalars, now. `metrics` are aggregates to take in the same pass."""
         widths = [
             f"8 + coalesce(octet_length({quoted(name)}), 0)" if kind in ("string", "binary") else "8"
             for name, kind in rows.dtypes
         ]
-        rows, measured = materialize_with(rows, _bytes=F.expr(f"sum({' + '.join(widths)})"), **metrics)
+        rows, measured = checkpoint_with(rows, _bytes=f"sum({' + '.join(widths)})", **metrics)
         return cls(rows, list(keys), measured.pop("_bytes") or 0, measured)
 
     @property
@@ -43,16 +43,23 @@ class Lookup:
 
         The table is broadcast if it is within the session's broadcast threshold. Beyond that both
         sides are shuffled, except for the rows of hot keys: they stay where they are, and only
-        their few partners are broadcast.
+        their partners, one per hot key, are broadcast.
         """
+        table = self._keyed_like(rows)
         if self.size_bytes <= _broadcast_threshold(rows.sparkSession):
-            return rows.join(F.broadcast(self.rows), self.keys, how)
-        shuffled = self.rows.hint("merge")
+            return rows.join(F.broadcast(table), self.keys, how)
         hot = find_hot_groups(rows, self.keys)
         if hot is None:
-            return rows.join(shuffled, self.keys, how)
-        in_place = hot.select(rows).join(F.broadcast(hot.select(self.rows)), self.keys, how)
-        return hot.exclude(rows).join(shuffled, self.keys, how).unionByName(in_place)
+            return rows.join(table.hint("merge"), self.keys, how)
+        shuffled = rows.where(~hot.condition).join(table.hint("merge"), self.keys, how)
+        in_place = rows.where(hot.condition).join(F.broadcast(table.where(hot.condition)), self.keys, how)
+        return shuffled.unionByName(in_place)
+
+    def _keyed_like(self, rows: DataFrame) -> DataFrame:
+        """The table with its keys in the types that they have in `rows`. A key that does not fit matches nothing."""
+        own, wanted = dict(self.rows.dtypes), dict(rows.dtypes)
+        casts = {name: F.col(name).try_cast(wanted[name]) for name in self.keys if own[name] != wanted[name]}
+        return self.rows.withColumns(casts) if casts else self.rows
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -1,26 +1,47 @@
-"""Rows without a key, and keys with several rows."""
+"""Arranging readings by key: rows without a key, keys with several rows, and series as ordered groups."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import quoted
-from tsquality.operators.joins import Lookup
+from tsquality.functions.names import Expressions, as_columns, named
+from tsquality.operators.groups import Groups
+from tsquality.operators.summary import DATE, with_date
 from tsquality.series import SeriesSpec
 
-# Given a value column's name, the aggregate that makes one value of a repeated key's rows.
-Merge = Callable[[str], Column]
+# One row per key and time: either a plain DataFrame, or what `by_series` or `by_day` made of one.
+Readings = DataFrame | Groups
 
 
 class RepeatedKeyError(ValueError):
     """Rows that must be unique share a key."""
 
 
-def _has_key(spec: SeriesSpec) -> str:
-    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in spec.identity)
+@dataclass(frozen=True)
+class Merge:
+    """How rows that share a key and time become one: `aggregate` is applied to each value column.
+
+    `version` is set if that aggregate just picks the row in which this column is highest.
+    """
+
+    aggregate: Callable[[str], Column]
+    version: str | None = None
+
+    def of(self, names: Sequence[str]) -> dict[str, Column]:
+        return {name: self.aggregate(name) for name in names}
+
+
+AVERAGE = Merge(F.avg)
+GREATEST = Merge(F.max)
+
+
+def newest(version: str) -> Merge:
+    """Take the values of the row with the highest `version`, even nulls. Equal versions must be copies."""
+    return Merge(lambda name: F.max_by(name, version), version)
 
 
 def keyed(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -30,48 +51,82 @@ def keyed(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 def unkeyed(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The other rows, with a `reason` that names the first column they lack."""
-    reason = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in spec.identity))
-    return rows.where(f"NOT ({_has_key(spec)})").withColumn("reason", reason)
+    reasons = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in spec.identity)
+    return rows.where(f"NOT ({_has_key(spec)})").selectExpr("*", f"CASE {reasons} END AS reason")
 
 
-def newest(version: str) -> Merge:
-    """Take the value of the row with the highest `version`, even a null. Equal versions must be copies."""
-    return lambda name: F.max_by(name, version)
+def _has_key(spec: SeriesSpec) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in spec.identity)
 
 
-def merge_repeats(rows: DataFrame, spec: SeriesSpec, merge: Merge) -> DataFrame:
-    """One row per key and time, with the merged values and the `row_count` behind it.
+def by_series(rows: Readings, spec: SeriesSpec, merge: Merge | None = None, largest: int | None = None) -> Groups:
+    """The keyed rows as one group per series, in time order. `largest` is a known bound on a series' rows.
 
-    This is a hash aggregate, so any number of copies collapses before the shuffle.
+    `merge` makes one row of a repeated key and keeps only the series' columns. It shares the shuffle
+    and the sort of whatever is done with the groups next.
     """
-    return rows.groupBy(*spec.identity).agg(
-        *(merge(name).alias(name) for name in spec.values), F.expr("count(*) AS row_count")
-    )
+    if isinstance(rows, DataFrame):
+        rows = Groups.of(keyed(rows, spec), spec.keys, [spec.time], largest)
+    return rows if merge is None else merge_times(rows, merge.of(spec.values), merge.version)
+
 
+def by_day(rows: Readings, spec: SeriesSpec, merge: Merge | None = None, largest: int | None = None) -> Groups:
+    """`by_series` with one group per series and UTC day, which is added as `stat_date`."""
+    if isinstance(rows, DataFrame):
+        rows = Groups.of(with_date(keyed(rows, spec), spec), [*spec.keys, DATE], [spec.time], largest)
+    elif DATE not in rows.keys:
+        rows = rows.transform(lambda part: with_date(part, spec)).subdivide([DATE], [spec.time])
+    return by_series(rows, spec, merge)
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys held by more than one row, with their `row_count`."""
-    return rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+
+def merge_times(series: Groups, aggregates: Expressions, version: str | None = None) -> Groups:
+    """One row per series and time, holding `aggregates` over the rows that it replaces.
+
+    In an ordinary series the last of such rows stays; ordered by a `version`, it is the result
+    already. Hot series are hash aggregated, so any number of copies collapses before the shuffle.
+    """
+    (time,) = series.order
+    identity = [*series.keys, time]
+
+    def keep_last(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*series.keys).orderBy([time, version] if version else [time])
+        rows = rows.withColumn("_following", F.lead(time).over(in_order))
+        if version is None:
+            same_time = Window.partitionBy(*identity)
+            rows = rows.withColumns({name: value.over(same_time) for name, value in as_columns(aggregates).items()})
+        return rows.where(f"_following IS DISTINCT FROM {time}").select(*identity, *aggregates)
+
+    return series.transform(keep_last, hot_step=lambda rows: rows.groupBy(*identity).agg(*named(aggregates)))
+
+
+def merge_repeats(rows: DataFrame, spec: SeriesSpec, merge: Merge) -> DataFrame:
+    """One row per key and time, with the merged values and the `row_count` behind it.
+
+    The result is partitioned by key and time, which suits a join on both.
+    """
+    return rows.groupBy(*spec.identity).agg(*named({**merge.of(spec.values), "row_count": "count(*)"}))
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise `RepeatedKeyError`, naming an example, if any key repeats."""
-    example = repeated_keys(rows, key).agg(F.min(F.struct("*"))).first()[0]
+    repeated = rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+    example = repeated.agg(F.min(F.struct("*"))).first()[0]
     if example is not None:
         raise RepeatedKeyError(f"a key repeats: {example.asDict()}")
 
 
 def key_conflicts(rows: DataFrame, spec: SeriesSpec, version: str) -> DataFrame:
-    """Per repeated key: its `row_count`, its distinct `version`s and its distinct combinations of values.
+    """Per repeated key: its `row_count`, its distinct `version`s and its distinct combinations of values."""
 
-    Repeated keys are found on the key columns alone; only their rows enter the distinct counts.
-    """
-    repeated = Lookup.of(repeated_keys(rows, spec.identity), spec.identity)
-    return (
-        repeated.join(rows)
-        .groupBy(*spec.identity, "row_count")
-        .agg(
-            F.count_distinct(version).alias(f"{version}s"),
-            F.count_distinct(F.struct(*spec.values)).alias("versions"),
-        )
-    )
+    def repeated_only(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*spec.keys).orderBy(spec.time)
+        around = {"_previous": F.lag(spec.time).over(in_order), "_following": F.lead(spec.time).over(in_order)}
+        return part.withColumns(around).where(f"{spec.time} IN (_previous, _following)")
+
+    def per_combination(part: DataFrame) -> DataFrame:
+        copies = part.groupBy(*spec.columns, version).count()
+        return copies.groupBy(*spec.columns).agg(*named({"_rows": "sum(count)", "_versions": "count(*)"}))
+
+    combinations = by_series(rows, spec).transform(lambda part: per_combination(repeated_only(part)), per_combination)
+    counts = {"row_count": "sum(_rows)", f"{version}s": "sum(_versions)", "versions": "count(*)"}
+    return combinations.rows.groupBy(*spec.identity).agg(*named(counts)).where("row_count > 1")

@@ -36,9 +36,9 @@ class Fence:
     def upper(self) -> float:
         return self.q3 + FENCE_FACTOR * (self.q3 - self.q1) if self.value_count else math.inf
 
-    def admits(self, value: Column) -> Column:
-        """Whether the value lies between the fences or on one; null for a null."""
-        return value.between(self.lower - TOLERANCE, self.upper + TOLERANCE)
+    def admits(self, name: str) -> Column:
+        """Whether the column's value lies between the fences or on one; null for a null."""
+        return F.col(name).between(self.lower - TOLERANCE, self.upper + TOLERANCE)
 
 
 Fences = Mapping[str, Fence]
@@ -55,9 +55,9 @@ def estimated_fences(rows: DataFrame, names: Sequence[str], rank_error: float =
     """Fences from quartiles whose rank is off by at most `rank_error`, always in a single pass."""
     # Merging the summaries of many partitions costs accuracy, so they are kept finer than asked.
     accuracy = math.ceil(10 / rank_error)
-    found = rows.agg(
-        *(F.struct(F.count(name), F.percentile_approx(F.col(name).cast("double"), [0.25, 0.75], accuracy)) for name in names)
-    ).first()
+    values = [F.col(name).cast("double") for name in names]
+    estimates = [F.struct(F.count(value), F.percentile_approx(value, [0.25, 0.75], accuracy)) for value in values]
+    found = rows.agg(*estimates).first()
     return {name: Fence(count, *(quartiles or ())) for name, (count, quartiles) in zip(names, found)}
 
 
@@ -68,7 +68,7 @@ def no_fences(rows: DataFrame, names: Sequence[str]) -> Fences:
 
 def remove_outliers(rows: DataFrame, fences: Fences) -> DataFrame:
     """Replace the values outside their column's fences by null."""
-    return rows.withColumns({name: F.when(fence.admits(F.col(name)), F.col(name)) for name, fence in fences.items()})
+    return rows.withColumns({name: F.when(fence.admits(name), F.col(name)) for name, fence in fences.items()})
 
 
 def with_bounds(quartiles: DataFrame) -> DataFrame:
@@ -90,10 +90,6 @@ def fence_table(spark: SparkSession, fences: Fences) -> DataFrame:
     return with_bounds(spark.range(1, numPartitions=1).select(labelled_rows("measure_name", rows)))
 
 
-def with_group_bounds(values: DataFrame, keys: Sequence[str], sizes: DataFrame | int | None = None) -> DataFrame:
+def with_group_bounds(groups: Groups) -> DataFrame:
     """`ranked_values` with the bounds that each group's own quartiles give."""
-
-    def add_quartiles(ranked: DataFrame, groups: Groups) -> DataFrame:
-        return groups.aggregate(ranked, {"q1": percentile(25), "q3": percentile(75)})
-
-    return with_bounds(ranked_values(values, keys, add_quartiles, sizes))
+    return with_bounds(ranked_values(groups).aggregate({"q1": percentile(25), "q3": percentile(75)}).rows)

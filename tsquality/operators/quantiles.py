@@ -6,19 +6,21 @@ interpolated. Values must be finite or null; nulls are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import quoted
-from tsquality.operators.groups import Groups, within_groups
+from tsquality.operators.groups import Groups
 
 _REFINEMENT_BUCKETS = 65_536
 
 
 class ColumnQuantiles(NamedTuple):
+    """A column's number of values and the percentiles asked for, which are None without values."""
+
     value_count: int
     values: tuple[float | None, ...]
 
@@ -31,6 +33,10 @@ class _Bracket(NamedTuple):
     rank: int
 
 
+# The searches under way, by column name and percent.
+_Brackets = dict[tuple[str, int], _Bracket]
+
+
 def column_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) -> dict[str, ColumnQuantiles]:
     """Percentiles of whole columns, found by narrowing histograms.
 
@@ -48,7 +54,7 @@ def column_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[i
     )
     holds_a_rank = " OR ".join(f"{_rank_sql(percent)} BETWEEN below + 1 AND below + copies" for percent in percents)
     counts = dict.fromkeys(names, 0)
-    brackets: dict[tuple[str, int], _Bracket] = {}
+    brackets: _Brackets = {}
     for bucket in _histogram(first_pass, "short", "side").where(holds_a_rank).collect():
         name = names[bucket.search]
         counts[name] = bucket.value_count
@@ -64,7 +70,7 @@ def column_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[i
     }
 
 
-def _narrow(rows: DataFrame, brackets: Mapping[tuple[str, int], _Bracket]) -> dict[tuple[str, int], _Bracket]:
+def _narrow(rows: DataFrame, brackets: _Brackets) -> _Brackets:
     """Split each bracket into equal buckets and keep the one that holds its rank."""
     candidates = []
     for search, ((name, _), (low, high, _)) in enumerate(brackets.items()):
@@ -102,31 +108,22 @@ def _rank_sql(percent: int) -> str:
     return f"(value_count * {percent} + 99) div 100"
 
 
-def ranked_values(
-    values: DataFrame,
-    keys: Sequence[str],
-    then: Callable[[DataFrame, Groups], DataFrame] | None = None,
-    sizes: DataFrame | int | None = None,
-) -> DataFrame:
-    """Rank the non-null column `value` within groups of any number and size.
+def by_value(values: DataFrame, keys: Sequence[str], largest: int | None = None) -> Groups:
+    """Rows with a non-null column `value`, as one group per `keys` in ascending order."""
+    return Groups.of(values, keys, ["value"], largest)
+
+
+def ranked_values(groups: Groups) -> Groups:
+    """Rank the values within groups of any number and size that are ordered by `value`.
 
     Each row stands for `copies` equal values (1 unless the column is given) that take the ranks
-    after `below`, out of the group's `value_count`. `then` goes on within the same groups.
+    after `below`, out of the group's `value_count`.
     """
-
-    def rank(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.sum_before(part, {"below": F.col("copies")})
-        part = groups.aggregate(part, {"value_count": F.sum("copies")})
-        return then(part, groups) if then else part
-
-    return within_groups(
-        _with_copies(values).select(*keys, "value", "copies"),
-        keys,
-        ["value"],
-        rank,
-        sizes=sizes,
-        condense=lambda hot: value_counts(hot, keys),
+    counted = groups.transform(
+        lambda values: _with_copies(values).select(*groups.keys, "value", "copies"),
+        hot_step=lambda values: value_counts(values, groups.keys),
     )
+    return counted.sum_before({"below": "copies"}).aggregate({"value_count": "sum(copies)"})
 
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:

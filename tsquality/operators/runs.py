@@ -8,14 +8,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import quoted
 from tsquality.functions.time import DAY, HOUR, floor_time, hour_bit, micros, micros_between, step_number, step_start
 from tsquality.operators.columns import labelled_rows
-from tsquality.operators.groups import Groups, within_groups
+from tsquality.operators.groups import Groups
+from tsquality.operators.keys import Readings, by_series
 from tsquality.series import SeriesSpec
 
+_WHOLE_DAY = 2**24 - 1
 
-def describe_null_runs(rows: DataFrame, spec: SeriesSpec, name: str, sizes: DataFrame | int | None = None) -> DataFrame:
+
+def describe_null_runs(readings: Readings, spec: SeriesSpec, name: str) -> DataFrame:
     """Add the columns that explain how the nulls of column `name` are filled.
 
     `prev_value`, `next_value`, `diff`: the values around the row; at a series' ends both are the nearest.
@@ -24,73 +26,65 @@ def describe_null_runs(rows: DataFrame, spec: SeriesSpec, name: str, sizes: Data
     `cum_sum`: the row's place in its run of nulls. `step`: the increase per row within that run.
     A null is filled with `prev_value + step * cum_sum`.
     """
-    value = quoted(name)
-
-    def describe(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.aggregate(groups.sum_before(part, {"_at": F.lit(1)}), {"_length": F.count("*")})
-        known = F.expr(f"CASE WHEN {value} IS NOT NULL THEN struct(_at, {value} AS value) END")
-        part = groups.neighbours(part.withColumn("_known", known), ["_known"]).selectExpr(
-            "*",
-            f"coalesce({value}, _known_before.value, _known_after.value) AS prev_value",
-            f"coalesce({value}, _known_after.value, _known_before.value) AS next_value",
-            f"int({value} IS NULL) AS missing_seq",
-            "coalesce(_known_before._at, -1) AS _opened",
-            "coalesce(_known_after._at, _length) AS _closed",
-        )
-        part = part.selectExpr("*", "int((missing_seq = 1) != (_opened < _at - 1)) AS change")
-        return groups.sum_before(part, {"_changes": F.col("change")}).selectExpr(
-            *map(quoted, rows.columns),
-            "prev_value",
-            "next_value",
-            "next_value - prev_value AS diff",
-            "missing_seq",
-            "change",
-            "_changes + change AS group_identifier",
-            "missing_seq * (_at - _opened) AS cum_sum",
-            "(next_value - prev_value) / (_closed - _opened) AS step",
-        )
-
-    return within_groups(rows, spec.keys, [spec.time], describe, sizes=sizes)
-
-
-def constant_runs(rows: DataFrame, spec: SeriesSpec, sizes: DataFrame | int | None = None) -> DataFrame:
+    series = by_series(readings, spec)
+    described = (
+        series.numbered("_at")
+        .aggregate({"_length": "count(*)"})
+        .with_columns({"_known": f"if({name} IS NULL, NULL, struct(_at, {name} AS value))"})
+        .neighbours("_known")
+        .with_columns({"_opened": "coalesce(_known_before._at, -1)", "_closed": "coalesce(_known_after._at, _length)"})
+        .with_columns({"change": f"int(({name} IS NULL) != (_opened < _at - 1))"})
+        .sum_before({"_changes": "change"})
+    )
+    before = f"coalesce({name}, _known_before.value, _known_after.value)"
+    after = f"coalesce({name}, _known_after.value, _known_before.value)"
+    return described.rows.selectExpr(
+        *series.columns,
+        f"{before} AS prev_value",
+        f"{after} AS next_value",
+        f"{after} - {before} AS diff",
+        f"int({name} IS NULL) AS missing_seq",
+        "change",
+        "_changes + change AS group_identifier",
+        f"if({name} IS NULL, _at - _opened, 0) AS cum_sum",
+        f"({after} - {before}) / (_closed - _opened) AS step",
+    )
+
+
+def constant_runs(readings: Readings, spec: SeriesSpec) -> DataFrame:
     """The runs of two or more consecutive rows with equal non-null values, per `measure_name`.
 
-    Each has its `start_ts`, `end_ts`, `reading_count` and `value`. All columns share one sort.
+    Each has its `start_ts`, `end_ts`, `reading_count` and `value`. All columns share one sort, and
+    only the rows that open or close a run go on to be paired up.
     """
-    time = quoted(spec.time)
-
-    def find(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.sum_before(part.withColumn("_row", F.struct(*spec.values)), {"_at": F.lit(1)})
-        opens, closes, runs = {}, {}, {}
-        for number, name in enumerate(spec.values):
-            as_before, as_after = (f"({quoted(name)} = _row_{side}.{quoted(name)})" for side in ("before", "after"))
-            opens[f"_open{number}"] = F.expr(f"CASE WHEN {as_after} AND {as_before} IS NOT TRUE THEN struct(_at, {time}) END")
-            closes[f"_close{number}"] = F.expr(f"CASE WHEN {as_before} AND {as_after} IS NOT TRUE THEN {time} END")
-            runs[name] = {
-                "start_ts": F.expr(f"_open{number}_before.{time}"),
-                "end_ts": F.col(f"_close{number}"),
-                "reading_count": F.expr(f"_at - _open{number}_before._at + 1"),
-                "value": F.col(name),
-            }
-        borders = groups.neighbours(part, ["_row"]).withColumns(opens | closes).dropna("all", subset=[*opens, *closes])
-        return groups.neighbours(borders, list(opens)).select(*spec.keys, labelled_rows("measure_name", runs))
-
-    return within_groups(rows, spec.keys, [spec.time], find, sizes=sizes).where("end_ts IS NOT NULL")
-
-
-def consecutive_steps(
-    steps: DataFrame, spec: SeriesSpec, *aggregates: Column, sizes: DataFrame | int | None = None
-) -> DataFrame:
-    """Merge chosen grid steps into unbroken runs with `start_ts`, `end_ts`, `step_count` and `aggregates`."""
+    opens, closes, runs = {}, {}, {}
+    for name in spec.values:
+        as_before, as_after = (f"({name} = _values_{side}.{name})" for side in ("before", "after"))
+        opens[f"_open_{name}"] = f"if({as_after} AND {as_before} IS NOT TRUE, struct(_at, {spec.time}), NULL)"
+        closes[f"_close_{name}"] = f"if({as_before} AND {as_after} IS NOT TRUE, {spec.time}, NULL)"
+        runs[name] = {
+            "start_ts": f"_open_{name}_before.{spec.time}",
+            "end_ts": f"_close_{name}",
+            "reading_count": f"_at - _open_{name}_before._at + 1",
+            "value": name,
+        }
+    borders = (
+        by_series(readings, spec)
+        .with_columns({"_values": F.struct(*spec.values)})
+        .neighbours("_values")
+        .numbered("_at")
+        .with_columns(opens | closes)
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in opens | closes))
+    )
+    paired = borders.neighbours(*opens).rows
+    return paired.select(*spec.keys, labelled_rows("measure_name", runs)).where("end_ts IS NOT NULL")
 
-    def number_runs(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.sum_before(part, {"_at": F.lit(1)})
-        return part.withColumn("_run", step_number(spec.time, spec.step) - F.col("_at"))
 
+def consecutive_steps(steps: Readings, spec: SeriesSpec, *aggregates: Column) -> DataFrame:
+    """Merge chosen grid steps into unbroken runs with `start_ts`, `end_ts`, `step_count` and `aggregates`."""
+    numbered = by_series(steps, spec).numbered("_at").rows
     return (
-        within_groups(steps, spec.keys, [spec.time], number_runs, sizes=sizes)
-        .groupBy(*spec.keys, "_run")
+        numbered.groupBy(*spec.keys, (step_number(spec.time, spec.step) - F.col("_at")).alias("_run"))
         .agg(*_first_and_last(spec.time, spec.time), F.expr("count(*) AS step_count"), *aggregates)
         .drop("_run")
     )
@@ -99,23 +93,24 @@ def consecutive_steps(
 def silent_hours(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The runs of UTC clock hours without a row between two hours with one.
 
-    Rows are first reduced to one bit mask per series and day, so the window holds at most 366 rows
-    per year however fast a series logs.
+    Rows are first reduced to one bit mask of hours per series and day, so the window holds at most
+    366 rows per year however fast a series logs. A mask's length in binary is its last hour plus one.
     """
-    days = rows.groupBy(*spec.keys, step_number(spec.time, DAY).alias("_day")).agg(F.bit_or(hour_bit(spec.time)).alias("_mask"))
-    days = days.selectExpr("*", "_day * 24 + length(bin(_mask)) - 1 AS _last_hour")
-    days = days.withColumn("_carried", F.lag("_last_hour").over(Window.partitionBy(*spec.keys).orderBy("_day")))
+    days = rows.groupBy(*spec.keys, step_number(spec.time, DAY).alias("_day"))
+    days = days.agg(F.bit_or(hour_bit(spec.time)).alias("_mask"))
+    in_order = Window.partitionBy(*spec.keys).orderBy("_day")
     resumptions = (
-        days.where(f"_mask != {2**24 - 1} OR _carried < _day * 24 - 1")
+        days.withColumn("_silent_since", F.lag(F.expr("_day * 24 + length(bin(_mask))")).over(in_order))
+        .where(f"_mask != {_WHOLE_DAY} OR _silent_since < _day * 24")
         .selectExpr("*", "explode(sequence(0, 23)) AS _hour")
-        .where("getbit(_mask, _hour) = 1")
+        .where("getbit(_mask & ~shiftleft(_mask, 1), _hour) = 1")
         .selectExpr("*", "_day * 24 + _hour AS _resumed", "_mask & (shiftleft(1, _hour) - 1) AS _earlier")
-        .selectExpr("*", "if(_earlier = 0, _carried + 1, _day * 24 + length(bin(_earlier))) AS _stopped")
+        .selectExpr("*", "if(_earlier = 0, _silent_since, _day * 24 + length(bin(_earlier))) AS _stopped")
     )
     return resumptions.where("_stopped < _resumed").select(
         *spec.keys,
-        step_start(F.col("_stopped"), HOUR).alias("gap_start"),
-        step_start(F.expr("_resumed - 1"), HOUR).alias("gap_end"),
+        step_start("_stopped", HOUR).alias("gap_start"),
+        step_start("_resumed - 1", HOUR).alias("gap_end"),
         F.expr("_resumed - _stopped AS missing_hours"),
     )
 
@@ -126,21 +121,17 @@ def short_periods(rows: DataFrame, spec: SeriesSpec, pause: timedelta) -> DataFr
     return periods.agg(*_first_and_last(spec.time, spec.time)).drop("_interval")
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    """Join the periods that overlap or lie at most `pause` apart.
-
-    Given `short_periods` and its own earlier results, the calendar bounds the size of each window.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
-    reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.count_if(micros_between("_reached", "start_ts") > micros(pause)).over(in_order)
-    return (
-        periods.withColumn("_reached", reached)
-        .withColumn("_period", breaks)
-        .groupBy(*keys, "_period")
-        .agg(*_first_and_last("start_ts", "end_ts"))
-        .drop("_period")
+def merge_periods(periods: DataFrame, keys: Sequence[str], pause: timedelta, largest: int | None = None) -> DataFrame:
+    """Join the periods that overlap or lie at most `pause` apart. No key has more than `largest`, if given."""
+    numbered = (
+        Groups.of(periods, keys, ["start_ts", "end_ts"], largest)
+        .max_before({"_reached": "end_ts"})
+        .where("_reached IS NULL OR end_ts > _reached")
+        .with_columns({"_break": F.when(micros_between("_reached", "start_ts") > micros(pause), 1).otherwise(0)})
+        .sum_before({"_breaks": "_break"})
     )
+    merged = numbered.rows.groupBy(*keys, F.expr("_breaks + _break AS _period"))
+    return merged.agg(*_first_and_last("start_ts", "end_ts")).drop("_period")
 
 
 def _first_and_last(start: str, end: str) -> tuple[Column, Column]:

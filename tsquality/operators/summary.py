@@ -14,6 +14,7 @@ STATISTICS = ("min", "max", "avg", "stddev")
 
 
 def statistic_names(target: str) -> list[str]:
+    """The names of the four statistics of `target`."""
     return [f"{statistic}_{target}" for statistic in STATISTICS]
 
 
@@ -31,6 +32,7 @@ def statistics(target: str) -> list[Column]:
 
 
 def with_date(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Add the UTC date of each row's time as `stat_date`."""
     return rows.withColumn(DATE, utc_date(spec.time))
 
 

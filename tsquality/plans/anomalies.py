@@ -2,38 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tsquality.functions.time import utc_date, week_start
-from tsquality.operators.anomalies import AnomalyRule, clip_days, flag_by_preceding_day, flag_within_day, with_day_moments
-from tsquality.operators.joins import Lookup
-from tsquality.operators.runs import consecutive_steps
-from tsquality.operators.summary import deviation, with_date
+from tsquality.operators.anomalies import AnomalyRule, clip_days, flag_by_preceding_day, flag_within_day
 from tsquality.plans.inputs import cleaned_messages, keyed_messages, plausible_readings
+from tsquality.reports.anomalies import compare_days_with_fleet, episodes, flag_both_sides, weekly_ranking
+from tsquality.reports.cleaning import compare_outlier_policies
 from tsquality.series import POWER, TURBINES
-from tsquality.sources.messages import current_readings
-from tsquality.workspace import materialize
+from tsquality.sources.messages import current_days
 
 
 def anomaly_flags(spark: SparkSession, data_dir: str, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """Measured power flagged where it lies more than two deviations above its turbine's daily mean."""
     spec = TURBINES.with_values(rule.target)
-    messages = keyed_messages(spark, data_dir)
-    return flag_within_day(current_readings(messages, spec), spec, rule, sizes=messages)
+    return flag_within_day(current_days(keyed_messages(spark, data_dir), spec), spec, rule)
 
 
 def anomaly_flags_two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned hourly power flagged where it lies more than two deviations from its daily mean, on either side."""
-    cleaned = cleaned_messages(spark, data_dir, POWER)
-    steps = with_day_moments(cleaned.rows, POWER, "power_output", cleaned.steps_per_day)
-    return steps.withColumn("is_anomaly", AnomalyRule(side="both").holds(F.col("day_mean"), F.col("day_deviation"))).selectExpr(
-        *POWER.columns,
-        "CASE WHEN NOT is_anomaly THEN 'none' WHEN power_output > day_mean THEN 'high' ELSE 'low' END AS side",
-        "is_anomaly",
-    )
+    return flag_both_sides(cleaned_messages(spark, data_dir, POWER))
 
 
 def rolling_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,54 +30,24 @@ def rolling_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily test repeated five times without the values already flagged, to uncover those they masked."""
-    messages = keyed_messages(spark, data_dir)
-    return clip_days(current_readings(messages, POWER), POWER, sizes=messages)
+    return clip_days(current_days(keyed_messages(spark, data_dir), POWER), POWER)
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive anomalous hours of the cleaned series merged into episodes, with their peak power."""
-    cleaned = cleaned_messages(spark, data_dir, POWER)
-    anomalous = cleaned.flag(cleaned.rows).where("is_anomaly")
-    return consecutive_steps(anomalous, POWER, F.expr("max(power_output) AS peak_power"), sizes=cleaned.longest)
+    return episodes(cleaned_messages(spark, data_dir, POWER))
 
 
-def top_anomalous_turbines(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Each week's ten turbines with the most anomalous hours. Every task passes on only its own ten."""
-    cleaned = cleaned_messages(spark, data_dir, POWER)
-    ranking = Window.partitionBy("week_start").orderBy(F.desc("anomaly_count"), "turbine_id")
-    return (
-        cleaned.flag(cleaned.rows)
-        .where("is_anomaly")
-        .groupBy(week_start(utc_date("ts")).alias("week_start"), "turbine_id")
-        .agg(F.expr("count(*) AS anomaly_count"))
-        .select("week_start", F.row_number().over(ranking).alias("place"), "turbine_id", "anomaly_count")
-        .where(F.col("place") <= places)
-    )
+def top_anomalous_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's ten turbines with the most anomalous hours, for inspection."""
+    return weekly_ranking(cleaned_messages(spark, data_dir, POWER))
 
 
 def outlier_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine, how removing outliers before filling changes the anomaly flags compared with keeping them."""
-    cleaned = cleaned_messages(spark, data_dir, POWER)
-    outlier = ~cleaned.fences["power_output"].admits(F.col("power_output"))
-    # The copy has no fences of its own, so one pass fills the series with and without its outliers.
-    both = replace(cleaned, spec=POWER.with_values("power_output", "unfenced"))
-    steps = both.clean(cleaned.grid.withColumns({"unfenced": F.col("power_output"), "outlier": outlier}))
-    steps = both.flag(both.flag(steps, AnomalyRule("unfenced", flag="kept")), AnomalyRule(flag="removed"))
-    return steps.groupBy("turbine_id").agg(
-        F.expr("count_if(outlier) AS outliers"),
-        F.expr("count_if(kept) AS flags_kept"),
-        F.expr("count_if(removed) AS flags_removed"),
-        F.expr("count_if(kept != removed) AS flags_changed"),
-    )
+    return compare_outlier_policies(cleaned_messages(spark, data_dir, POWER))
 
 
 def fleet_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine-days whose mean power lies far from the fleet's, which a test within one day cannot see."""
-    readings = with_date(plausible_readings(spark, data_dir, POWER).where("power_output IS NOT NULL"), POWER)
-    days = materialize(readings.groupBy("turbine_id", "stat_date").agg(F.expr("avg(power_output) AS avg_power_output")))
-    fleet = days.groupBy("stat_date").agg(
-        F.expr("avg(avg_power_output) AS fleet_mean"), deviation("avg_power_output").alias("fleet_stddev")
-    )
-    flag = AnomalyRule("avg_power_output", side="both").holds(F.col("fleet_mean"), F.expr("nullif(fleet_stddev, 0)"))
-    compared = Lookup.of(fleet, ["stat_date"]).join(days)
-    return compared.select(*days.columns, "fleet_mean", "fleet_stddev", flag.alias("is_anomaly"))
+    return compare_days_with_fleet(plausible_readings(spark, data_dir, POWER))

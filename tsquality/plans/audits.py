@@ -2,35 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tsquality.functions.numbers import TOLERANCE
-from tsquality.functions.time import DAY, HOUR, hour_bit, micros, micros_between, step_number, whole_steps
-from tsquality.jobs.maintenance import compare_with_stored
-from tsquality.operators.columns import finite_values, stored_values
-from tsquality.operators.grid import off_grid, resample
-from tsquality.operators.incremental import MARK, behind_marks, latest_times
-from tsquality.operators.joins import Lookup
+from pyspark.sql import DataFrame, SparkSession
+
+from tsquality.operators.grid import off_grid
+from tsquality.operators.incremental import latest_times
 from tsquality.operators.keys import key_conflicts, require_unique
 from tsquality.operators.profile import profile_nulls, require_balance
-from tsquality.operators.runs import constant_runs, silent_hours
-from tsquality.operators.summary import statistic_names, summarise_days, with_date
-from tsquality.plans.inputs import keyed_messages
+from tsquality.operators.runs import silent_hours
+from tsquality.plans.inputs import keyed_messages, message_series
+from tsquality.reports import consistency, coverage
 from tsquality.series import MEASURES, POWER, TURBINES
-from tsquality.sources.layouts import SUMMARIES
-from tsquality.sources.messages import current_readings, newest_messages, quarantine_messages
+from tsquality.sources.messages import newest_messages, quarantine_messages
 from tsquality.sources.snapshot import read_table
 from tsquality.workspace import concurrently, materialize_with, new_folder
 
-# A stored statistic may differ from its readings by this much through rounding alone.
-ROUNDING_ALLOWANCE = 0.01
-
-SILENCE_LIMIT = DAY
-FROZEN_LIMIT = 6 * HOUR
-
 
 def latest_per_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's latest stored time, from which the next load continues."""
@@ -40,11 +25,7 @@ def latest_per_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that a load drops as old: harmless repeats, corrections, and data absent from the table."""
     stored = read_table(spark, data_dir, "stored_readings")
-    marks = Lookup.of(latest_times(stored, TURBINES), TURBINES.keys)
-    late = newest_messages(behind_marks(keyed_messages(spark, data_dir), marks, TURBINES), "reading_id", MARK, *MEASURES)
-    return compare_with_stored(stored_values(late, MEASURES), stored).selectExpr(
-        *TURBINES.identity, "reading_id", f"(unix_micros({MARK}) - unix_micros(ts)) div 1000000 AS seconds_behind", "status"
-    )
+    return consistency.readings_behind_marks(keyed_messages(spark, data_dir), stored)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +47,11 @@ def key_violations(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest message per turbine and time. Those without a key are quarantined, and all are accounted for."""
     messages = read_table(spark, data_dir, "turbine_readings")
-    newest = newest_messages(messages, "reading_id", *MEASURES).selectExpr("* EXCEPT (row_count)", "row_count - 1 AS dropped_rows")
+    newest = newest_messages(messages, "reading_id", *MEASURES)
+    newest = newest.selectExpr("* EXCEPT (row_count)", "row_count - 1 AS dropped_rows")
     (kept, counts), quarantined, received = concurrently(
         spark,
-        lambda: materialize_with(newest, kept=F.count("*"), dropped=F.expr("coalesce(sum(dropped_rows), 0)")),
+        lambda: materialize_with(newest, kept="count(*)", dropped="coalesce(sum(dropped_rows), 0)"),
         lambda: quarantine_messages(messages, new_folder(spark, "quarantine")).read().count(),
         messages.count,
     )
@@ -80,28 +62,14 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real readings that the hourly grid loses, each with the step before it."""
     lost = newest_messages(off_grid(keyed_messages(spark, data_dir), TURBINES), "reading_id", "offset_micros")
-    return lost.selectExpr(
-        *TURBINES.identity, "reading_id", "timestamp_micros(unix_micros(ts) - offset_micros) AS step_ts", "offset_micros"
-    )
+    step = "timestamp_micros(unix_micros(ts) - offset_micros) AS step_ts"
+    return lost.selectExpr(*TURBINES.identity, "reading_id", step, "offset_micros")
 
 
 def summary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the two stored tables disagree: missing, orphaned and stale summaries."""
-    names = statistic_names("power_output")
-    stored = read_table(spark, data_dir, "stored_readings")
-    actual = summarise_days(stored, TURBINES, "power_output", F.expr("count(*) AS hour_rows"))
-    recorded = read_table(spark, data_dir, "stored_summaries").select(*SUMMARIES.key, F.struct(*names).alias("recorded"))
-    differs = " OR ".join(
-        f"isnull({name}) != isnull(recorded.{name}) OR abs({name} - recorded.{name}) > {ROUNDING_ALLOWANCE + TOLERANCE}D"
-        for name in names
-    )
-    problem = f"""CASE WHEN recorded IS NULL THEN 'missing_summary' WHEN hour_rows IS NULL THEN 'orphan_summary'
-        WHEN {differs} THEN 'mismatch' END"""
-    return (
-        actual.join(recorded, list(SUMMARIES.key), "full")
-        .selectExpr(*SUMMARIES.key, f"{problem} AS problem", "coalesce(hour_rows, 0) AS hour_rows")
-        .where("problem IS NOT NULL")
-    )
+    series, summaries = (read_table(spark, data_dir, name) for name in ("stored_readings", "stored_summaries"))
+    return consistency.reconcile_summaries(series, summaries)
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,56 +79,24 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine and day, the hours reported and complete, and when the day's last reading arrived."""
-    newest = finite_values(newest_messages(keyed_messages(spark, data_dir), "received_at", *MEASURES), MEASURES)
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MEASURES))
-    hours = newest.withColumns({"reported": hour_bit("ts"), "complete": F.when(is_complete, hour_bit("ts"))})
-    merges = {"reported": F.bit_or("reported"), "complete": F.bit_or("complete"), "received_at": F.max("received_at")}
-    days = resample(hours, replace(TURBINES, values=tuple(merges), step=DAY), merges.get)
-    return with_date(days, TURBINES).selectExpr(
-        *SUMMARIES.key,
-        "coalesce(bit_count(reported), 0) AS hours_reported",
-        "coalesce(bit_count(complete), 0) AS hours_complete",
-        "bit_count(reported) <=> 24 AS whole_day",
-        "received_at AS last_received_at",
-    )
+    return coverage.day_completeness(keyed_messages(spark, data_dir))
 
 
 def stopped_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbines silent for more than a day before the fleet's latest reading, with their last power."""
-    turbines = (
-        current_readings(keyed_messages(spark, data_dir), POWER)
-        .groupBy("turbine_id")
-        .agg(F.expr("max(ts) AS last_ts"), F.expr("max_by(power_output, if(isnull(power_output), NULL, ts)) AS last_power_output"))
-    )
-    turbines, fleet = materialize_with(turbines, present=F.max(F.unix_micros("last_ts")))
-    silence = F.lit(fleet["present"]) - F.unix_micros("last_ts")
-    return turbines.where(silence > micros(SILENCE_LIMIT)).select(
-        "turbine_id", "last_ts", whole_steps(silence, HOUR).alias("silent_hours"), "last_power_output"
-    )
+    return coverage.silent_turbines(message_series(spark, data_dir, POWER).rows)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen sensors: a value other than zero that repeats unchanged for six hours or more."""
-    messages = keyed_messages(spark, data_dir)
-    runs = constant_runs(current_readings(messages), TURBINES, sizes=messages)
-    frozen = runs.where("value != 0").where(micros_between("start_ts", "end_ts") >= micros(FROZEN_LIMIT))
-    return frozen.withColumnRenamed("value", "stuck_value")
+    return coverage.frozen_sensors(message_series(spark, data_dir))
 
 
 def coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, estimates of how many turbines and turbine-hours reported, from one pass and no large shuffle."""
-    turbine_hour = F.xxhash64("turbine_id", step_number("ts", HOUR))
-    return (
-        with_date(keyed_messages(spark, data_dir), TURBINES)
-        .groupBy("stat_date")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            _estimate_distinct(F.col("turbine_id")).alias("turbines"),
-            _estimate_distinct(turbine_hour).alias("turbine_hours"),
-        )
-    )
+    """Per day, estimates of how many turbines and turbine-hours reported, as a cheap check before loading."""
+    return coverage.estimate_coverage(keyed_messages(spark, data_dir))
 
 
-def _estimate_distinct(value: Column) -> Column:
-    """Exact up to 2^14 distinct values, then with a standard error of 0.8 %, whatever the rows' order."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(value, 14))
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long after its end its readings arrived, to choose how long a load should wait."""
+    return coverage.delay_percentiles(keyed_messages(spark, data_dir))

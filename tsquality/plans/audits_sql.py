@@ -1,6 +1,6 @@
 """The results of the audit queries, stated for DuckDB."""
 
-from tsquality.plans.inputs_sql import READINGS, STATISTICS, STORED, each, long_form
+from tsquality.plans.inputs_sql import READINGS, STATISTICS, STORED, at_rank, each, long_form
 
 LATEST_PER_TURBINE = f"WITH {STORED} SELECT turbine_id, mark AS latest_timestamp FROM marks"
 
@@ -73,3 +73,12 @@ runs AS (
     FROM ({long_form("numbered")}) WHERE value != 0)
 SELECT turbine_id, measure_name, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS reading_count, value AS stuck_value
 FROM runs GROUP BY turbine_id, measure_name, value, run HAVING max(ts) >= min(ts) + INTERVAL 6 HOUR"""
+
+ARRIVAL_DELAYS = f"""WITH {READINGS},
+delays AS (
+    SELECT ts::DATE AS stat_date,
+        greatest(ceil((epoch_us(min(received_at)) - epoch_us(ts::DATE + 1)) / 3600000000), 0)::BIGINT AS hours
+    FROM messages GROUP BY turbine_id, ts)
+SELECT stat_date, count(*) AS reading_count, {at_rank("hours", 50)} AS p50_hours, {at_rank("hours", 90)} AS p90_hours,
+    {at_rank("hours", 99)} AS p99_hours, max(hours) AS max_hours
+FROM delays GROUP BY stat_date"""

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tsquality.functions.time import floor_time
 from tsquality.operators.anomalies import AnomalyRule
 from tsquality.operators.cleaning import clean_series
-from tsquality.operators.columns import finite_values, labelled_rows
-from tsquality.operators.fill import interpolate, sample_at_clock_steps, shorter_arc
+from tsquality.operators.fill import fill_directions, interpolate, sample_at_clock_steps, with_next_reading
 from tsquality.operators.grid import align_to_grid, resample
-from tsquality.operators.groups import Groups, within_groups
-from tsquality.operators.outliers import estimated_fences, remove_outliers
+from tsquality.operators.keys import GREATEST
+from tsquality.operators.outliers import estimated_fences
 from tsquality.operators.runs import describe_null_runs
-from tsquality.plans.inputs import cleaned_messages, keyed_messages
+from tsquality.plans.inputs import cleaned_messages, message_series
+from tsquality.reports.cleaning import backtest_fills
 from tsquality.series import MEASURES, POWER, TURBINES, SeriesSpec
-from tsquality.sources.messages import NEWEST_MESSAGE, current_readings
 from tsquality.sources.snapshot import read_table
 
 EVENTS = SeriesSpec(keys=("user_id",), time="ts", values=("value",))
@@ -24,43 +23,35 @@ EVENTS = SeriesSpec(keys=("user_id",), time="ts", values=("value",))
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every hour from each turbine's first reading to its last, with nulls where none came."""
-    grid = align_to_grid(keyed_messages(spark, data_dir), TURBINES, NEWEST_MESSAGE)
-    return finite_values(grid, MEASURES).selectExpr(*TURBINES.columns, "row_count > 0 AS observed")
+    return align_to_grid(message_series(spark, data_dir), TURBINES)
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings averaged into clock hours, so that fast or badly timed loggers lose nothing."""
-    hours = resample(current_readings(keyed_messages(spark, data_dir)), TURBINES)
+    hours = resample(message_series(spark, data_dir), TURBINES)
     return hours.selectExpr("turbine_id", "ts AS hour_ts", "row_count AS reading_count", *MEASURES)
 
 
 def null_run_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, the run of missing power values it belongs to and how that run is filled."""
-    messages = keyed_messages(spark, data_dir)
-    return describe_null_runs(current_readings(messages, POWER), POWER, "power_output", sizes=messages).drop("power_output")
+    return describe_null_runs(message_series(spark, data_dir, POWER), POWER, "power_output").drop("power_output")
 
 
 def interpolate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with missing measures filled in even steps between their neighbours."""
-    messages = keyed_messages(spark, data_dir)
-    return interpolate(current_readings(messages), TURBINES, sizes=messages)
+    return interpolate(message_series(spark, data_dir), TURBINES)
 
 
 def interpolate_to_clock_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine's power at the same full hours, estimated from readings at any times."""
-    messages = keyed_messages(spark, data_dir)
-    readings = current_readings(messages, POWER).where("power_output IS NOT NULL")
-    return sample_at_clock_steps(readings, POWER, sizes=messages).withColumnRenamed("ts", "hour_ts")
+    known = message_series(spark, data_dir, POWER).where("power_output IS NOT NULL")
+    return sample_at_clock_steps(with_next_reading(known, POWER), POWER).withColumnRenamed("ts", "hour_ts")
 
 
 def fill_direction_circular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing wind directions filled along the shorter arc: between 350 and 10 lies 0, not 180."""
     spec = TURBINES.with_values("wind_direction")
-    messages = keyed_messages(spark, data_dir)
-    valid = F.expr("CASE WHEN wind_direction BETWEEN 0 AND 360 THEN abs(wind_direction) % 360 END")
-    directions = current_readings(messages, spec).withColumns({"wind_direction": valid, "missing": F.isnull(valid)})
-    filled = interpolate(directions, spec, blend=shorter_arc, sizes=messages)
-    return filled.selectExpr(*spec.columns, "missing AND wind_direction IS NOT NULL AS was_filled")
+    return fill_directions(message_series(spark, data_dir, spec), spec, "wind_direction")
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +67,7 @@ def clean_series_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power series cleaned with estimated fences, beside the raw values and the quartiles used."""
     cleaned = cleaned_messages(spark, data_dir, POWER, estimated_fences)
-    fence = cleaned.fences["power_output"]
+    fence = cleaned.fence("power_output")
     return cleaned.clean(cleaned.grid.selectExpr(*POWER.columns, "power_output AS raw_power")).select(
         *POWER.identity,
         "raw_power",
@@ -88,28 +79,13 @@ def clean_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a straight line recovers known hourly values, against carrying the last value forward."""
-    cleaned = cleaned_messages(spark, data_dir)
-
-    def look_around(part: DataFrame, groups: Groups) -> DataFrame:
-        return groups.neighbours(part.withColumn("step", F.struct(*MEASURES)), ["step"])
-
-    steps = remove_outliers(cleaned.grid, cleaned.fences)
-    steps = within_groups(steps, TURBINES.keys, ["ts"], look_around, sizes=cleaned.longest)
-    errors = {}
-    for name in MEASURES:
-        linear = f"abs({name} - (step_before.{name} + step_after.{name}) / 2)"
-        errors[name] = {
-            "trials": F.expr(f"count({linear})"),
-            "linear_error": F.expr(f"avg({linear})"),
-            "carry_error": F.expr(f"avg(abs({name} - step_before.{name})) FILTER (WHERE step_after.{name} IS NOT NULL)"),
-        }
-    return steps.groupBy("turbine_id").agg(labelled_rows("measure_name", errors)).where("trials > 0")
+    return backtest_fills(cleaned_messages(spark, data_dir))
 
 
 def event_series_quality(spark: SparkSession, data_dir: str, spec: SeriesSpec = EVENTS) -> DataFrame:
     """The same cleaning and flagging on another kind of series: each user's greatest event value per hour."""
     events = read_table(spark, data_dir, "events").withColumn(spec.time, floor_time(spec.time, spec.step))
-    cleaned = clean_series(events, spec, F.max)
+    cleaned = clean_series(events, spec, GREATEST)
     target = spec.values[0]
     flagged = cleaned.flag(cleaned.rows, AnomalyRule(target))
     return flagged.withColumnsRenamed({spec.time: "hour_ts", target: "hourly_value"})

@@ -5,13 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tsquality.functions.time import hour_bit, utc_date
-from tsquality.operators.groups import within_groups
 from tsquality.operators.profile import require_balance
 from tsquality.plans.inputs import delivery_folder
-from tsquality.sources.csv_feed import accepted, archived_lines, infer_types, parse_lines, read_lines, rejected
+from tsquality.reports.deliveries import audit_deliveries, infer_column_types
+from tsquality.sources import csv_feed
 from tsquality.sources.snapshot import read_table
 from tsquality.workspace import concurrently, materialize_with, write_table
 
@@ -21,63 +19,31 @@ logger = logging.getLogger(__name__)
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All well-formed lines of the delivery folder as one typed table. The malformed ones are counted."""
     folder = delivery_folder(read_table(spark, data_dir, "feed_files"))
-    parsed = parse_lines(read_lines(spark, folder), require_key=False).drop("source_file", "line_text")
-    lines, counts = materialize_with(parsed, malformed=F.count("reason"))
+    parsed = csv_feed.parse_lines(csv_feed.read_lines(spark, folder), require_key=False)
+    lines, counts = materialize_with(parsed.drop("source_file", "line_text"), malformed="count(reason)")
     logger.info("passed over %d malformed lines", counts["malformed"])
-    return accepted(lines)
+    return csv_feed.accepted(lines)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the deliveries into a typed table and a quarantine, and return the latter with place and reason."""
-    parsed = parse_lines(archived_lines(read_table(spark, data_dir, "feed_files")))
-    parsed = parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
-    lines, counts = materialize_with(parsed, data_lines=F.count("*"))
-    good, bad = concurrently(
-        spark, lambda: write_table(accepted(lines), "accepted"), lambda: write_table(rejected(lines), "quarantine")
+    parsed = csv_feed.parse_lines(csv_feed.archived_lines(read_table(spark, data_dir, "feed_files")))
+    lines, counts = materialize_with(csv_feed.without_accepted_text(parsed), data_lines="count(*)")
+    accepted, rejected = concurrently(
+        spark,
+        lambda: write_table(csv_feed.accepted(lines), "accepted"),
+        lambda: write_table(csv_feed.rejected(lines), "quarantine"),
     )
-    good_count, bad_count = concurrently(spark, good.count, bad.count)
-    require_balance(counts["data_lines"], accepted=good_count, rejected=bad_count)
-    return bad.select("file_id", "line_no", "reason", "line_text")
+    accepted_count, rejected_count = concurrently(spark, accepted.count, rejected.count)
+    require_balance(counts["data_lines"], accepted=accepted_count, rejected=rejected_count)
+    return rejected.select("file_id", "line_no", "reason", "line_text")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types, to find the deliveries that would change an inferred schema."""
-    return infer_types(read_table(spark, data_dir, "feed_files"))
+    return infer_column_types(read_table(spark, data_dir, "feed_files"))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: its usable lines, whether it holds whole days, and the earlier file it copies, if any."""
-    deliveries = read_table(spark, data_dir, "feed_files")
-    lines = parse_lines(archived_lines(deliveries)).selectExpr(
-        "file_id", "if(reason IS NULL, turbine_id, NULL) AS turbine_id", "if(reason IS NULL, ts, NULL) AS ts"
-    )
-    turbine_days = lines.groupBy("file_id", "turbine_id", utc_date("ts")).agg(
-        F.expr("count(*) AS data_lines"),
-        F.expr("count(ts) AS usable_lines"),
-        F.expr("min(ts) AS first_ts"),
-        F.expr("max(ts) AS last_ts"),
-        F.bit_count(F.bit_or(hour_bit("ts"))).alias("hours"),
-    )
-    files = turbine_days.unionByName(_copies(deliveries), allowMissingColumns=True).groupBy("file_id")
-    return files.agg(
-        F.expr("coalesce(sum(data_lines), 0) AS data_lines"),
-        F.expr("coalesce(sum(usable_lines), 0) AS usable_lines"),
-        F.expr("count(DISTINCT turbine_id) AS turbines"),
-        F.expr("min(first_ts) AS first_ts"),
-        F.expr("max(last_ts) AS last_ts"),
-        F.expr("min(hours) <=> 24 AS whole_days"),
-        F.expr("min(copy_of) AS copy_of"),
-    )
-
-
-def _copies(deliveries: DataFrame) -> DataFrame:
-    """Every file with the first one of equal content. Contents are compared by digest, so none is shuffled."""
-    digests, counts = materialize_with(deliveries.selectExpr("file_id", "sha2(content, 256) AS digest"), files=F.count("*"))
-    originals = within_groups(
-        digests,
-        ["digest"],
-        [],
-        lambda part, groups: groups.aggregate(part, {"original": F.min("file_id")}),
-        sizes=counts["files"],
-    )
-    return originals.selectExpr("file_id", "nullif(original, file_id) AS copy_of")
+    return audit_deliveries(read_table(spark, data_dir, "feed_files"))

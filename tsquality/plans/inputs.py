@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tsquality.jobs.ingest import Quarantine
 from tsquality.operators.cleaning import CleanedSeries, clean_series
+from tsquality.operators.groups import Groups
 from tsquality.operators.keys import keyed
 from tsquality.operators.outliers import FenceFinder, exact_fences, remove_outliers
 from tsquality.series import TURBINES, SeriesSpec
 from tsquality.sources.csv_feed import unpack_deliveries
 from tsquality.sources.layouts import SERIES, SUMMARIES, Layout
-from tsquality.sources.messages import NEWEST_MESSAGE, current_readings
+from tsquality.sources.messages import NEWEST_MESSAGE, current_series
 from tsquality.sources.parquet_table import ParquetTable
 from tsquality.sources.snapshot import read_table
 from tsquality.workspace import materialize, new_folder
@@ -21,17 +23,26 @@ def keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed(read_table(spark, data_dir, "turbine_readings"), TURBINES)
 
 
+def message_series(spark: SparkSession, data_dir: str, spec: SeriesSpec = TURBINES) -> Groups:
+    """The newest finite values per turbine and time, grouped by turbine."""
+    return current_series(read_table(spark, data_dir, "turbine_readings"), spec)
+
+
 def cleaned_messages(
     spark: SparkSession, data_dir: str, spec: SeriesSpec = TURBINES, find_fences: FenceFinder = exact_fences
 ) -> CleanedSeries:
     """The newest messages, put through the cleaning chain."""
-    messages = keyed_messages(spark, data_dir).select("reading_id", *spec.columns)
-    return clean_series(messages, spec, NEWEST_MESSAGE, find_fences)
+    return clean_series(read_table(spark, data_dir, "turbine_readings"), spec, NEWEST_MESSAGE, find_fences)
 
 
 def plausible_readings(spark: SparkSession, data_dir: str, spec: SeriesSpec) -> DataFrame:
     """The newest readings at their own times, with null for values outside the fleet's fences."""
-    readings = materialize(current_readings(keyed_messages(spark, data_dir), spec))
+    return within_fences(message_series(spark, data_dir, spec), spec)
+
+
+def within_fences(series: Groups, spec: SeriesSpec) -> DataFrame:
+    """The series' rows with null for the values outside the fences of all of them together."""
+    readings = materialize(series.rows)
     return remove_outliers(readings, exact_fences(readings, spec.values))
 
 
@@ -42,11 +53,18 @@ def delivery_folder(deliveries: DataFrame) -> str:
     return folder
 
 
+def new_quarantine(spark: SparkSession) -> Quarantine:
+    """An empty quarantine in the shared folder."""
+    return Quarantine.at(spark, new_folder(spark, "quarantine"))
+
+
 def copy_of_series(spark: SparkSession, data_dir: str) -> ParquetTable:
+    """A working copy of the stored series."""
     return _working_copy(spark, data_dir, "stored_readings", SERIES)
 
 
 def copy_of_summaries(spark: SparkSession, data_dir: str) -> ParquetTable:
+    """A working copy of the stored summaries."""
     return _working_copy(spark, data_dir, "stored_summaries", SUMMARIES)
 
 

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import named
 from tsquality.functions.time import utc_date, week_start
-from tsquality.jobs.load import Batch, Load, LoadSettings, NewReadings, Quarantine, clean_new, ingest
+from tsquality.jobs.ingest import NewReadings, ingest
+from tsquality.jobs.load import Batch, Load, LoadSettings, clean_new
 from tsquality.operators.incremental import latest_times
-from tsquality.plans.inputs import copy_of_series, copy_of_summaries, delivery_folder
+from tsquality.plans.inputs import copy_of_series, copy_of_summaries, delivery_folder, new_quarantine
 from tsquality.series import TURBINES
 from tsquality.sources.csv_feed import unpack_deliveries
 from tsquality.sources.snapshot import read_table
@@ -57,13 +59,8 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.at(spark, new_folder(spark, "series"), new_folder(spark, "summaries"))
     deliveries = read_table(spark, data_dir, "feed_files")
     source, _ = concurrently(spark, lambda: delivery_folder(deliveries), store.create)
-    Load(source, store, _new_quarantine(spark)).run()
-    counts = store.row_counts(
-        ["turbine_id"],
-        F.expr("min(ts) AS first_ts"),
-        F.expr("max(ts) AS last_ts"),
-        F.expr("count_if(is_anomaly) AS anomaly_rows"),
-    )
+    Load(source, store, new_quarantine(spark)).run()
+    counts = store.row_counts(["turbine_id"], first_ts="min(ts)", last_ts="max(ts)", anomaly_rows="count_if(is_anomaly)")
     return counts.select("turbine_id", "first_ts", "last_ts", "hour_rows", "summary_rows", "anomaly_rows")
 
 
@@ -72,7 +69,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _load_on_copies(spark, data_dir)
     load.write_summaries(load.next_batch())
     load.run()
-    return load.store.row_counts(["turbine_id", "stat_date"], F.expr("max(ts) AS last_ts"))
+    return load.store.row_counts(["turbine_id", "stat_date"], last_ts="max(ts)")
 
 
 def load_reruns(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -126,24 +123,16 @@ def _load_on_copies(
         lambda: copy_of_summaries(spark, data_dir),
         lambda: delivery_folder(deliveries),
     )
-    return Load(source, Store(series, summaries), _new_quarantine(spark), settings)
+    return Load(source, Store(series, summaries), new_quarantine(spark), settings)
 
 
 def _ingest(spark: SparkSession, data_dir: str, require_key: bool) -> NewReadings:
     source = delivery_folder(read_table(spark, data_dir, "feed_files"))
     latest = latest_times(read_table(spark, data_dir, "stored_readings"), TURBINES)
-    return ingest(source, latest, _new_quarantine(spark), require_key)
-
-
-def _new_quarantine(spark: SparkSession) -> Quarantine:
-    return Quarantine.at(spark, new_folder(spark, "quarantine"))
+    return ingest(source, latest, new_quarantine(spark), require_key)
 
 
 def _work_per_turbine(batch: Batch) -> DataFrame:
     lines_and_steps = batch.new_rows.select("turbine_id").unionByName(batch.series, allowMissingColumns=True)
-    return lines_and_steps.groupBy("turbine_id").agg(
-        F.expr("count_if(ts IS NULL) AS new_lines"),
-        F.expr("count(ts) AS appended_rows"),
-        F.expr("min(ts) AS first_ts"),
-        F.expr("max(ts) AS last_ts"),
-    )
+    work = {"new_lines": "count_if(ts IS NULL)", "appended_rows": "count(ts)"}
+    return lines_and_steps.groupBy("turbine_id").agg(*named({**work, "first_ts": "min(ts)", "last_ts": "max(ts)"}))

@@ -9,22 +9,21 @@ from tsquality.models.clusters import cluster_turbines
 from tsquality.models.forecast import forecast_next_hour
 from tsquality.models.holdout import last_week_start
 from tsquality.models.joint_spread import mahalanobis_scores
-from tsquality.models.offsets import fit_offsets
+from tsquality.models.offsets import WIND, fit_offsets
+from tsquality.models.outages import rebuild_outages
 from tsquality.models.power_model import predict_power
-from tsquality.models.weather_groups import rebuild_outages
-from tsquality.operators.outliers import exact_fences, remove_outliers
-from tsquality.plans.inputs import keyed_messages, plausible_readings
-from tsquality.series import POWER, TURBINES, WIND_AND_POWER
-from tsquality.sources.messages import current_readings
+from tsquality.models.weather_groups import learn_weather_groups
+from tsquality.plans.inputs import keyed_messages, plausible_readings, within_fences
+from tsquality.series import POWER, WIND_AND_POWER
+from tsquality.sources.messages import current_series
 from tsquality.sources.snapshot import read_table
-from tsquality.workspace import materialize
 
 _OLDER_THAN_ANY_MESSAGE = -(2**63)
 
 
 def turbine_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's steady wind speed offset from the fleet's hourly weather, to spot biased sensors."""
-    return fit_offsets(plausible_readings(spark, data_dir, TURBINES.with_values("wind_speed")))
+    return fit_offsets(plausible_readings(spark, data_dir, WIND))
 
 
 def power_model_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +48,19 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return mahalanobis_scores(plausible_readings(spark, data_dir, WIND_AND_POWER))
 
 
+def weather_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turbines whose winds rise and fall together, and how closely each follows the rest of its group."""
+    members = learn_weather_groups(_whole_history(spark, data_dir)).members
+    return members.rows.select("turbine_id", "weather_group", "shared_hours", "correlation")
+
+
 def long_gap_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wind speed and power for outages of six hours or more, from the turbines that share the weather.
+    """Wind speed and power for outages of six hours or more, from the turbines that share the weather."""
+    return rebuild_outages(learn_weather_groups(_whole_history(spark, data_dir)))
+
 
-    Stored rows and messages form one history, in which a message supersedes the stored row.
-    """
+def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows and messages together, without outliers. A message supersedes the stored row of its time."""
     stored = read_table(spark, data_dir, "stored_readings").withColumn("reading_id", F.lit(_OLDER_THAN_ANY_MESSAGE))
     history = keyed_messages(spark, data_dir).unionByName(stored, allowMissingColumns=True)
-    readings = materialize(current_readings(history, WIND_AND_POWER))
-    return rebuild_outages(remove_outliers(readings, exact_fences(readings, WIND_AND_POWER.values)))
+    return within_fences(current_series(history, WIND_AND_POWER), WIND_AND_POWER)

@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tsquality.functions.numbers import count_true, exceeds, finite
-from tsquality.functions.time import week_start
-from tsquality.operators.columns import finite_values, labelled_rows, one_row_per_value
-from tsquality.operators.joins import Lookup
-from tsquality.operators.outliers import estimated_fences, exact_fences, fence_table, remove_outliers, with_group_bounds
-from tsquality.operators.quantiles import ranked_values, value_counts
-from tsquality.operators.summary import with_date
-from tsquality.plans.inputs import keyed_messages
-from tsquality.series import MEASURES, TURBINES
-from tsquality.sources.messages import current_readings
+from pyspark.sql import DataFrame, SparkSession
+
+from tsquality.functions.numbers import count_true
+from tsquality.operators.columns import finite_values
+from tsquality.operators.outliers import estimated_fences, exact_fences, fence_table, remove_outliers
+from tsquality.plans.inputs import message_series
+from tsquality.reports import distributions
+from tsquality.series import MEASURES
 from tsquality.sources.snapshot import read_table
-from tsquality.workspace import materialize, materialize_with, write_table
-
-# The size of the daily quantile sketches: a few kilobytes each, with a rank error below 0.01.
-DIGEST_SIZE = 400
+from tsquality.workspace import materialize, write_table
 
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's exact quartiles and fences for each measure."""
-    return fence_table(spark, exact_fences(current_readings(keyed_messages(spark, data_dir)), MEASURES))
+    return fence_table(spark, exact_fences(message_series(spark, data_dir).rows, MEASURES))
 
 
 def outlier_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,86 +27,35 @@ def outlier_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with null for the values outside the fleet's fences, and how many each row lost."""
-    readings = materialize(current_readings(keyed_messages(spark, data_dir)))
+    readings = materialize(message_series(spark, data_dir).rows)
     fences = exact_fences(readings, MEASURES)
-    removed = count_true(~fence.admits(F.col(name)) for name, fence in fences.items())
+    removed = count_true(~fence.admits(name) for name, fence in fences.items())
     return remove_outliers(readings.withColumn("removed_values", removed), fences)
 
 
 def outlier_bounds_per_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's own fences, and how many of its values they reject compared with the fleet's."""
-    readings = materialize(current_readings(keyed_messages(spark, data_dir)).drop("ts"))
-    fleet = exact_fences(readings, MEASURES)
-    fleet_admits = F.coalesce(
-        *(F.when(F.col("measure_name") == name, fence.admits(F.col("value"))) for name, fence in fleet.items())
-    )
-    group = ["turbine_id", "measure_name"]
-    return _count_per_group(
-        with_group_bounds(one_row_per_value(readings, ["turbine_id"], MEASURES), group),
-        group,
-        own_outliers=_too_low() | _too_high(),
-        fleet_outliers=~fleet_admits,
-    )
+    readings = materialize(message_series(spark, data_dir).rows.drop("ts"))
+    return distributions.turbine_fences(readings, exact_fences(readings, MEASURES))
 
 
 def outlier_bounds_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences that each day's readings would get as a batch of their own, and what they would remove."""
-    readings = with_date(current_readings(keyed_messages(spark, data_dir)), TURBINES)
-    group = ["stat_date", "measure_name"]
-    counts = materialize(value_counts(one_row_per_value(readings, ["stat_date"], MEASURES), group))
-    return _count_per_group(with_group_bounds(counts, group), group, low_outliers=_too_low(), high_outliers=_too_high())
+    return distributions.daily_fences(message_series(spark, data_dir).rows)
 
 
 def distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Kolmogorov-Smirnov distance between each turbine's values and the fleet's, per measure.
-
-    A turbine's distribution is flat between its own values while the fleet's rises, so the two lie
-    furthest apart at one of those values or just below it.
-    """
-    readings = materialize(current_readings(keyed_messages(spark, data_dir)).drop("ts"))
-    values = one_row_per_value(readings, ["turbine_id"], MEASURES)
-    counts, distinct = materialize_with(value_counts(values, ["measure_name"]), values=F.count("*"))
-    fleet = ranked_values(counts, ["measure_name"], sizes=distinct["values"]).selectExpr(
-        "measure_name", "value", "below / value_count AS fleet_below", "(below + copies) / value_count AS fleet_up_to"
-    )
-    own = ranked_values(values, ["turbine_id", "measure_name"])
-    gap = "greatest((below + copies) / value_count - fleet_up_to, fleet_below - below / value_count)"
-    return (
-        Lookup.of(fleet, ["measure_name", "value"])
-        .join(own)
-        .groupBy("turbine_id", "measure_name", "value_count")
-        .agg(F.expr(f"max({gap}) AS distance"))
-    )
+    """How far each turbine's values are from being distributed like the fleet's, as fleet-wide fences assume."""
+    return distributions.distance_from_fleet(materialize(message_series(spark, data_dir).rows.drop("ts")))
+
+
+def suspected_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible values that several turbines report digit for digit, and that their loggers must mean as codes."""
+    readings = materialize(message_series(spark, data_dir).rows)
+    return distributions.recurring_outliers(readings, exact_fences(readings, MEASURES))
 
 
 def quantile_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power quartiles per day, per week and overall, all derived from one stored digest per day."""
-    messages = read_table(spark, data_dir, "turbine_readings")
-    values = with_date(messages.where(F.isnotnull("ts") & F.isnotnull(finite("power_output"))), TURBINES)
-    digests = values.groupBy("stat_date").agg(F.kll_sketch_agg_double("power_output", DIGEST_SIZE).alias("digest"))
-    periods = {"day": F.col("stat_date"), "week": week_start("stat_date"), "all": F.lit(None).cast("date")}
-    return (
-        write_table(digests, "daily_digests")
-        .select("*", labelled_rows("grain", {grain: {"period": start} for grain, start in periods.items()}))
-        .groupBy("grain", "period")
-        .agg(F.expr("min(stat_date) AS first_date"), F.kll_merge_agg_double("digest", DIGEST_SIZE).alias("digest"))
-        .selectExpr(
-            "grain",
-            "coalesce(period, first_date) AS period_start",
-            "kll_sketch_get_n_double(digest) AS value_count",
-            *(f"kll_sketch_get_quantile_double(digest, {number / 4}D) AS q{number}" for number in (1, 2, 3)),
-        )
-    )
-
-
-def _too_low() -> Column:
-    return exceeds(F.col("lower_bound"), F.col("value"))
-
-
-def _too_high() -> Column:
-    return exceeds(F.col("value"), F.col("upper_bound"))
-
-
-def _count_per_group(bounded: DataFrame, group: list[str], **conditions: Column) -> DataFrame:
-    counts = (F.sum(F.when(condition, F.col("copies")).otherwise(0)).alias(name) for name, condition in conditions.items())
-    return bounded.groupBy(*group, "value_count", "lower_bound", "upper_bound").agg(*counts)
+    digests = distributions.daily_digests(read_table(spark, data_dir, "turbine_readings"))
+    return distributions.quartiles_from_digests(write_table(digests, "daily_digests"))

@@ -41,3 +41,10 @@ shares AS (
     SELECT *, sum(coalesce(copies, 0)) OVER (PARTITION BY turbine_id, measure_name ORDER BY value) / value_count AS own_share
     FROM sizes JOIN fleet USING (measure_name) LEFT JOIN own USING (turbine_id, measure_name, value))
 SELECT turbine_id, measure_name, value_count, max(abs(own_share - fleet_share)) AS distance FROM shares GROUP BY ALL"""
+
+SUSPECTED_ERROR_CODES = f"""WITH {_VALUES}
+SELECT measure_name, value AS code, count(*) AS reading_count, count(DISTINCT turbine_id) AS turbines,
+    min(ts) AS first_ts, max(ts) AS last_ts
+FROM measured JOIN ({_bounds("measure_name")}) USING (measure_name)
+WHERE value NOT BETWEEN lower_bound - (upper_bound - lower_bound) AND upper_bound + (upper_bound - lower_bound)
+GROUP BY ALL HAVING turbines >= 2"""

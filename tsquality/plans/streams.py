@@ -110,5 +110,7 @@ def _replay(job: StreamJob, archive: DataFrame, arrival: str, deliver: Callable[
 
 
 def _replay_messages(job: StreamJob, data_dir: str) -> None:
-    messages = read_table(job.spark, data_dir, "turbine_readings")
-    _replay(job, messages, "received_at", lambda rows, inbox: rows.write.mode("append").parquet(inbox))
+    def deliver(messages: DataFrame, inbox: str) -> None:
+        messages.select(*job.message_columns).write.mode("append").parquet(inbox)
+
+    _replay(job, read_table(job.spark, data_dir, "turbine_readings"), "received_at", deliver)

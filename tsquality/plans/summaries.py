@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tsquality.functions.time import HOUR, floor_time, utc_date, week_start
 from tsquality.operators.columns import finite_values
-from tsquality.operators.joins import Lookup
-from tsquality.operators.quantiles import percentile, ranked_values
-from tsquality.operators.summary import deviation, statistic_names, statistics, summarise_days
-from tsquality.plans.inputs import cleaned_messages, keyed_messages, plausible_readings
+from tsquality.operators.summary import summarise_days
+from tsquality.plans.inputs import cleaned_messages, keyed_messages, message_series, plausible_readings
+from tsquality.reports import production
 from tsquality.series import POWER, TURBINES, WIND_AND_POWER
-from tsquality.sources.messages import current_readings
 from tsquality.sources.snapshot import read_table
-from tsquality.workspace import materialize
 
 
 def daily_summary(spark: SparkSession, data_dir: str, target: str = "power_output") -> DataFrame:
@@ -24,55 +19,24 @@ def daily_summary(spark: SparkSession, data_dir: str, target: str = "power_outpu
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored power statistics per turbine and week, per turbine, per week, and for the whole fleet."""
-    values = read_table(spark, data_dir, "stored_readings").where("power_output IS NOT NULL")
-    grain = "array('turbine_week', 'turbine', 'fleet_week', 'fleet')[int(grouping_id())]"
-    return (
-        finite_values(values, ["power_output"])
-        .withColumn("week_start", week_start(utc_date("ts")))
-        .cube("turbine_id", "week_start")
-        .agg(F.expr(f"{grain} AS grain"), F.expr("count(*) AS value_count"), *statistics("power_output"))
-        .select("grain", "turbine_id", "week_start", "value_count", *statistic_names("power_output"))
-    )
+    return production.roll_up_power(read_table(spark, data_dir, "stored_readings"))
 
 
 def fleet_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's cleaned power per clock hour, and how much of it rests on filled values."""
-    steps = cleaned_messages(spark, data_dir, POWER).with_origins().where("power_output IS NOT NULL")
-    return steps.groupBy(floor_time("ts", HOUR).alias("hour_ts")).agg(
-        F.expr("count(*) AS turbines"),
-        F.expr("sum(power_output) AS total_power"),
-        F.expr("count_if(power_output_origin != 'observed') AS filled_turbines"),
-        F.expr("sum(if(power_output_origin != 'observed', power_output, 0)) AS filled_power"),
-    )
+    return production.fleet_hours(cleaned_messages(spark, data_dir, POWER))
 
 
 def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's power by wind speed, in bins of 0.5 m/s and without outliers, beside the fleet's."""
-    readings = plausible_readings(spark, data_dir, WIND_AND_POWER).where("power_output IS NOT NULL AND wind_speed >= 0")
-    bins = materialize(
-        readings.groupBy("turbine_id", F.expr("floor(2 * wind_speed) AS speed_bin")).agg(
-            F.expr("count(*) AS reading_count"),
-            F.expr("avg(power_output) AS avg_power_output"),
-            deviation("power_output").alias("stddev_power_output"),
-        )
-    )
-    fleet = bins.groupBy("speed_bin").agg(F.expr("sum(reading_count * avg_power_output) / sum(reading_count) AS fleet_avg_power"))
-    return Lookup.of(fleet, ["speed_bin"]).join(bins).select(*bins.columns, "fleet_avg_power")
+    return production.power_curves(plausible_readings(spark, data_dir, WIND_AND_POWER))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how strongly the wind comes from each of twelve sectors at each turbine."""
+    return production.wind_roses(message_series(spark, data_dir))
 
-    def by_sector(rows: DataFrame) -> DataFrame:
-        return rows.where("wind_direction BETWEEN 0 AND 360 AND wind_speed >= 0").selectExpr(
-            "turbine_id", "int(floor((wind_direction + 15) / 30) % 12) AS sector", "wind_speed AS value"
-        )
 
-    messages = keyed_messages(spark, data_dir)
-    sectors = (
-        ranked_values(by_sector(current_readings(messages)), ["turbine_id", "sector"], sizes=by_sector(messages))
-        .groupBy("turbine_id", "sector")
-        .agg(F.expr("max(value_count) AS reading_count"), percentile(50).alias("median_speed"))
-    )
-    share = F.col("reading_count") / F.sum("reading_count").over(Window.partitionBy("turbine_id"))
-    return sectors.select("turbine_id", "sector", "reading_count", share.alias("share"), "median_speed")
+def standstill_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a turbine stood still in good wind, and the energy that this cost."""
+    return production.standstill_days(cleaned_messages(spark, data_dir, WIND_AND_POWER))

@@ -1,6 +1,6 @@
 """The results of the summary queries, stated for DuckDB."""
 
-from tsquality.plans.inputs_sql import POWER_ONLY, READINGS, STATISTICS, STORED, at_rank, cleaned, fenced
+from tsquality.plans.inputs_sql import POWER_ONLY, READINGS, STATISTICS, STORED, at_rank, cleaned, fenced, grid
 
 DAILY_SUMMARY = f"""WITH {READINGS}
 SELECT turbine_id, ts::DATE AS stat_date, {STATISTICS}
@@ -31,3 +31,12 @@ WIND_ROSE = f"""WITH {READINGS}
 SELECT turbine_id, floor((wind_direction + 15) / 30)::INTEGER % 12 AS sector, count(*) AS reading_count,
     count(*) / sum(count(*)) OVER (PARTITION BY turbine_id) AS share, {at_rank("wind_speed", 50)} AS median_speed
 FROM readings WHERE wind_direction BETWEEN 0 AND 360 AND wind_speed >= 0 GROUP BY turbine_id, sector"""
+
+STANDSTILL_LOSSES = f"""WITH {READINGS}, {grid("readings")}, {fenced("grid")},
+windy AS (
+    SELECT *, avg(power_output) FILTER (power_output > 0) OVER (PARTITION BY floor(2 * wind_speed)) AS expected
+    FROM fenced WHERE wind_speed >= 4 AND power_output IS NOT NULL)
+SELECT turbine_id, ts::DATE AS stat_date, count(*) AS windy_hours,
+    count(*) FILTER (power_output <= 0) AS standstill_hours,
+    coalesce(sum(expected) FILTER (power_output <= 0), 0) AS lost_energy
+FROM windy GROUP BY ALL HAVING standstill_hours > 0"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -26,6 +27,9 @@ class SeriesSpec:
             raise ValueError(f"the step must be positive, not {self.step}")
         if len(set(self.columns)) < len(self.columns):
             raise ValueError(f"a column has two roles in {self.columns}")
+        for name in self.columns:
+            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+                raise ValueError(f"a column name must be a letter followed by letters, digits or _, not {name!r}")
 
     @property
     def identity(self) -> list[str]:
@@ -34,9 +38,11 @@ class SeriesSpec:
 
     @property
     def columns(self) -> list[str]:
+        """Keys, time and values, in this order."""
         return [*self.identity, *self.values]
 
     def with_values(self, *values: str) -> SeriesSpec:
+        """The same series with other value columns."""
         return replace(self, values=values)
 
 

@@ -3,12 +3,12 @@
 Lines end at LF, with one optional CR before it. Empty lines and headers may stand anywhere and carry
 no data. Fields are split at commas, without quoting or trimming. Spark's CSV source would accept
 more than that (padded numbers, exponents, other date forms) and pass over blank lines, so files are
-read as lines and checked field by field against the declared schema.
+read as lines and checked against the declared schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.series import MEASURES
@@ -18,31 +18,16 @@ HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
 # The declared schema: the header's fields in order, under the names and types they are read as.
 FEED_SCHEMA = {"ts": "timestamp", "turbine_id": "bigint", **dict.fromkeys(MEASURES, "double")}
 
-# How fields must be spelled.
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-_ID = r"\d{1,18}"
+# How a field of each declared type must be spelled, and the reason given for a line that departs from it.
 _INTEGER = r"-?\d{1,18}"
-_NUMBER = rf"{_INTEGER}(?:\.\d+)?|NaN"
+_SPELLINGS = {
+    "timestamp": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+    "bigint": r"\d{1,18}",
+    "double": rf"{_INTEGER}(?:\.\d+)?|NaN",
+}
+_REASONS = {"timestamp": "bad_timestamp", "bigint": "bad_turbine", "double": "bad_measure"}
 
-# Per declared type: its spelling, and the reason given for a line that departs from it.
-_RULES = {"timestamp": (_TIME, "bad_timestamp"), "bigint": (_ID, "bad_turbine"), "double": (_NUMBER, "bad_measure")}
-
-
-def _spelled(field: str, pattern: str) -> str:
-    return rf"{field} RLIKE r'\A(?:{pattern})\z'"
-
-
-def _typed(field: str, kind: str) -> str:
-    """SQL for the field's value, null unless it is valid."""
-    text = f"concat({field}, 'Z')" if kind == "timestamp" else field
-    return f"CASE WHEN {_spelled(field, _RULES[kind][0])} THEN try_cast({text} AS {kind}) END"
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and headers, and the CR that ends a `line_text`."""
-    no_data = ["", "\r", HEADER, HEADER + "\r"]
-    without_cr = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
-    return lines.where(~F.col("line_text").isin(no_data)).withColumn("line_text", without_cr)
+_LINES_PER_BLOCK = 4096
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
@@ -53,9 +38,15 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **opti
 
 
 def archived_lines(deliveries: DataFrame) -> DataFrame:
-    """The data lines of files held as table rows: `file_id`, `line_no` from 1, and `line_text`."""
-    lines = deliveries.selectExpr("file_id", r"posexplode(split(content, '\n')) AS (place, line_text)")
-    return _data_lines(_spread(lines).selectExpr("file_id", "place + 1L AS line_no", "line_text"))
+    """The data lines of files held as table rows: `file_id`, `line_no` from 1, and `line_text`.
+
+    Files are cut into blocks of lines, so that several tasks can share a long one.
+    """
+    starts = f"sequence(0, size(lines) - 1, {_LINES_PER_BLOCK})"
+    cut = f"transform({starts}, start -> struct(start, slice(lines, start + 1, {_LINES_PER_BLOCK}) AS block))"
+    blocks = deliveries.selectExpr("file_id", r"split(content, '\n') AS lines").selectExpr("file_id", f"inline({cut})")
+    lines = _spread(blocks, "file_id", "start").selectExpr("*", "posexplode(block) AS (place, line_text)")
+    return _data_lines(lines.selectExpr("file_id", "start + place + 1L AS line_no", "line_text"))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -64,70 +55,91 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     Because headers may stand anywhere, each task writes its deliveries one after another into one
     large CSV file instead of thousands of small ones.
     """
-    _spread(deliveries.select(F.concat(F.lit(HEADER + "\n"), "content"))).write.mode("append").text(folder)
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Text compresses so well that a scan may have too few tasks for the parsing that follows."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+    texts = _spread(deliveries, "file_id").select(F.concat(F.lit(HEADER + "\n"), "content"))
+    texts.write.mode("append").text(folder)
 
 
 def parse_lines(lines: DataFrame, require_key: bool = True) -> DataFrame:
     """Add the typed columns of `FEED_SCHEMA` and a `reason`, which is null for the lines accepted.
 
     The first fault names the reason: 'field_count', 'bad_timestamp', 'bad_turbine', 'bad_measure',
-    and with `require_key` also 'missing_key'. Empty fields and NaN are null.
+    and with `require_key` also 'missing_key'. Empty fields and NaN are null. One pattern checks a
+    whole line; only the lines that are not plainly good are looked at field by field.
     """
-    fields = {name: f"_fields[{place}]" for place, name in enumerate(FEED_SCHEMA)}
-    complete = f"size(_fields) = {len(fields)}"
-    faults = [f"WHEN NOT {complete} THEN 'field_count'"]
-    faults += [f"WHEN {name} IS NULL AND {fields[name]} != '' THEN '{_RULES[kind][1]}'" for name, kind in FEED_SCHEMA.items()]
-    if require_key:
-        faults.append("WHEN ts IS NULL OR turbine_id IS NULL THEN 'missing_key'")
-    values = ", ".join(f"if({complete}, {_typed(fields[name], kind)}, NULL) AS {name}" for name, kind in FEED_SCHEMA.items())
-    # Coming out of a generator, the fields are parsed once, not again by every filter on them.
-    typed = _with_fields(lines).selectExpr("*", f"inline(array(struct({values})))")
-    return typed.selectExpr(
+    fields = {name: f"fields[{place}]" for place, name in enumerate(FEED_SCHEMA)}
+    whole_line = ",".join(f"(?:{_SPELLINGS[kind]})?" for kind in FEED_SCHEMA.values())
+    values = [f"if(_spelled, {_cast(fields[name], kind)}, NULL) AS {name}" for name, kind in FEED_SCHEMA.items()]
+    verdicts = [
+        "WHEN ts IS NOT NULL AND turbine_id IS NOT NULL THEN NULL",
+        f"WHEN size(fields) != {len(fields)} THEN 'field_count'",
+        *(
+            f"WHEN {fields[name]} != '' AND NOT {_is_valid(fields[name], kind)} THEN '{_REASONS[kind]}'"
+            for name, kind in FEED_SCHEMA.items()
+        ),
+        "ELSE 'missing_key'" if require_key else "ELSE NULL",
+    ]
+    checked = with_fields(lines).selectExpr("*", f"{_matches('line_text', whole_line)} AS _spelled")
+    # Coming out of a generator, the values are parsed once, not again by every filter on them.
+    return checked.selectExpr("*", f"inline(array(struct({', '.join(values)})))").selectExpr(
         *lines.columns,
         *(f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in FEED_SCHEMA.items()),
-        f"CASE {' '.join(faults)} END AS reason",
+        f"CASE {' '.join(verdicts)} END AS reason",
     )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The typed fields of the lines that `parse_lines` accepts."""
     return parsed.where("reason IS NULL").select(*FEED_SCHEMA)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The other lines, with their place and the reason."""
     return parsed.where("reason IS NOT NULL").drop(*FEED_SCHEMA)
 
 
-def infer_types(deliveries: DataFrame) -> DataFrame:
-    """Per `file_id` and `column_name`, the narrowest type that fits all its non-empty fields."""
-    names = HEADER.split(",")
-    fields = (
-        _with_fields(archived_lines(deliveries))
-        .selectExpr("file_id", f"posexplode(if(size(_fields) = {len(names)}, _fields, NULL)) AS (place, field)")
-        .where("field != ''")
-    )
-    all_columns = deliveries.selectExpr("file_id", f"explode(sequence(0, {len(names) - 1})) AS place", "string(NULL) AS field")
-    # Each field sets the bit of every type it fits: 1 integer, 2 double, 4 timestamp.
-    fits = f"""CASE WHEN {_spelled("field", _INTEGER)} THEN 3 WHEN {_spelled("field", _NUMBER)} THEN 2
-        WHEN {_typed("field", "timestamp")} IS NOT NULL THEN 4 WHEN field IS NOT NULL THEN 0 END"""
-    return (
-        fields.unionByName(all_columns)
-        .selectExpr("file_id", "place", f"{fits} AS fits")
-        .groupBy("file_id", "place")
-        .agg(F.expr("bit_and(fits) AS fits"), F.expr("count(fits) AS value_count"))
-        .select(
-            "file_id",
-            F.get(F.lit(names), "place").alias("column_name"),
-            F.expr("decode(fits, 3, 'integer', 2, 'double', 4, 'timestamp', 0, 'string', 'empty') AS inferred_type"),
-            "value_count",
-        )
-    )
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Blank the text and source of accepted lines, which only the rejected ones need, before storing both."""
+    bulky = {"source_file", "line_text"}.intersection(parsed.columns)
+    return parsed.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in bulky})
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", "split(line_text, ',') AS _fields")
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's array of `fields`."""
+    return lines.selectExpr("*", "split(line_text, ',') AS fields")
+
+
+def narrowest_type(field: str) -> str:
+    """SQL for the first of 'integer', 'double', 'timestamp' and 'string' that a non-empty field fits."""
+    return f"""CASE
+        WHEN {_matches(field, _INTEGER)} THEN 'integer'
+        WHEN {_matches(field, _SPELLINGS["double"])} THEN 'double'
+        WHEN {_is_valid(field, "timestamp")} THEN 'timestamp'
+        ELSE 'string' END"""
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
+
+def _cast(field: str, kind: str) -> str:
+    """SQL for a well-spelled field's value. Null if it is empty, or a time that does not exist."""
+    if kind != "timestamp":
+        return f"try_cast(nullif({field}, '') AS {kind})"
+    return f"timestamp_seconds(bigint({_cast(field, 'timestamp_ntz')} - TIMESTAMP_NTZ '1970-01-01'))"
+
+
+def _is_valid(field: str, kind: str) -> str:
+    return f"({_matches(field, _SPELLINGS[kind])} AND {_cast(field, kind)} IS NOT NULL)"
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Drop empty lines and headers, and the CR that ends a `line_text`."""
+    no_data = ["", "\r", HEADER, HEADER + "\r"]
+    without_cr = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    return lines.where(~F.col("line_text").isin(no_data)).withColumn("line_text", without_cr)
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Text compresses so well that a small archive is read by too few tasks for the work that follows."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *by) if rows.rdd.getNumPartitions() < tasks else rows

@@ -1,69 +1,28 @@
-"""A keyed table in a relational database, reached through JDBC."""
+"""A keyed table in a relational database, reached through JDBC.
+
+Spark commits a JDBC write task by task, and may run a task again whose rows are already committed.
+Changes therefore go to a staging table first, and from there to the table in one transaction.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
-from typing import Any
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.functions.time import midnight, utc_date
+from tsquality.sources.database import Database
 from tsquality.sources.layouts import Layout
 from tsquality.workspace import new_name
 
-# How a database may hold instants. BIGINT (microseconds since the epoch) serves databases without a
-# zoned type. A plain TIMESTAMP holds the JVM's local time, so the JVM must then run in UTC.
-INSTANT_TYPES = ("TIMESTAMP WITH TIME ZONE", "BIGINT", "TIMESTAMP")
+logger = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Database:
-    """Connection settings. `column_names` maps this library's names to those of existing tables."""
-
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    instant_type: str = "TIMESTAMP WITH TIME ZONE"
-    column_names: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 8
-    batch_size: int = 10_000
-
-    def __post_init__(self) -> None:
-        if self.instant_type not in INSTANT_TYPES:
-            raise ValueError(f"instant_type must be one of {INSTANT_TYPES}, not {self.instant_type!r}")
-
-    @classmethod
-    def embedded(cls) -> Database:
-        """A new in-memory Derby database, which only this process sees: for local sessions alone."""
-        return cls(
-            url=f"jdbc:derby:memory:{new_name('tsquality')};create=true",
-            properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
-            instant_type="BIGINT",
-        )
-
-    @contextmanager
-    def transaction(self, spark: SparkSession) -> Iterator[Any]:
-        """A JDBC connection whose statements take effect together or not at all."""
-        jvm = spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        if "driver" in self.properties:
-            connection = getattr(jvm, self.properties["driver"])().connect(self.url, properties)
-        else:
-            connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        if connection is None:
-            raise ValueError("the configured JDBC class does not accept the configured URL")
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+WRITE_MODES = ("append", "overwrite", "ignore", "error")
 
 
 @dataclass(frozen=True)
@@ -83,12 +42,14 @@ class JdbcTable:
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
             exists = catalog.getTables(None, fold(schema) or connection.getSchema(), fold(table), None).next()
         if not exists:
-            self._execute(f"CREATE TABLE {self.name} ({self._definitions}, PRIMARY KEY ({self._list(*self.layout.key)}))")
+            key = self._list(*self.layout.key)
+            self._execute(f"CREATE TABLE {self.name} ({self._definitions}, PRIMARY KEY ({key}))")
 
     def read(self) -> DataFrame:
         """All rows, fetched over several connections that each take a stretch of time."""
         time = self._list(self.layout.split_by)
-        low, high = self._reader(f"(SELECT MIN({time}) AS low, MAX({time}) AS high FROM {self.name}) span").load().first()
+        span = f"(SELECT MIN({time}) AS low, MAX({time}) AS high FROM {self.name}) span"
+        low, high = self._reader(span).load().first()
         reader = self._reader(self.name)
         if low != high:
             reader = reader.options(partitionColumn=time, lowerBound=str(low), upperBound=str(high))
@@ -98,73 +59,101 @@ class JdbcTable:
         """The stored rows from the first to the last day of `rows`. The database does the filtering."""
         name = self.layout.split_by
         is_instant = self.layout.columns[name] == "timestamp"
-        day = utc_date(name) if is_instant else F.col(name)
-        first, last = (F.lit(value).cast("date") for value in rows.agg(F.min(day), F.max(day)).first())
-        start, end = (self._to_database(name, midnight(day) if is_instant else day) for day in (first, F.date_add(last, 1)))
+        day = F.unix_date(utc_date(name) if is_instant else F.col(name))
+        first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+        dates = (f"date_from_unix_date({number})" for number in (first, last + 1))
+        start, end = (self._to_database(name, midnight(date) if is_instant else F.expr(date)) for date in dates)
         stored = F.col(self._stored_name(name))
         return self._from_database(self._reader(self.name).load().where((stored >= start) & (stored < end)))
 
     def read_latest(self) -> DataFrame:
         """Each series' latest row. The database finds them, so one row per series is transferred."""
-        *series, time = self.layout.key
-        latest = f"SELECT {self._list(*series)}, MAX({self._list(time)}) AS {self._list(time)} FROM {self.name} GROUP BY {self._list(*series)}"
+        series, time = self._list(*self.layout.key[:-1]), self._list(self.layout.key[-1])
+        latest = f"SELECT {series}, MAX({time}) AS {time} FROM {self.name} GROUP BY {series}"
         query = f"SELECT t.* FROM ({latest}) m JOIN {self.name} t ON {self._same_key('m', 't')}"
         return self._from_database(self._reader(f"({query}) latest").load())
 
+    def is_empty(self) -> bool:
+        """Whether the table holds no row."""
+        with self.database.transaction(self.spark) as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(1)
+            return not statement.executeQuery(f"SELECT 1 FROM {self.name}").next()
+
     def write(self, rows: DataFrame, mode: str = "append") -> None:
-        """Write straight to the table, one transaction per task. 'overwrite' keeps its definition."""
-        stored = self.layout.conform(rows).select(
-            *(self._to_database(name, F.col(name)).alias(self._stored_name(name)) for name in self.layout.columns)
-        )
-        stored.write.format("jdbc").options(**self._options, dbtable=self.name, truncate="true").mode(mode).save()
+        """Write in one of Spark's save modes, which apply if the table holds rows. Its definition is kept.
+
+        A row whose key is stored already makes an append fail.
+        """
+        if mode not in WRITE_MODES:
+            raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+        if self.is_empty():
+            self._fill(rows)
+        elif mode == "append":
+            self.append(rows)
+        elif mode == "overwrite":
+            self.replace_all(rows)
+        elif mode == "error":
+            raise ValueError(f"table {self.name} already holds rows")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows known to be new."""
+        with self._staged(rows) as staging:
+            self._execute(self._insert(staging))
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks, all at once or not at all."""
+        """Add the rows whose key the table lacks, so that sending them again adds nothing."""
+        known = f"EXISTS (SELECT 1 FROM {self.name} t WHERE {self._same_key('s', 't')})"
         with self._staged(rows) as staging:
-            self._execute(self._insert_new(staging))
-
-    append = append_new
+            self._execute(f"{self._insert(staging)} WHERE NOT {known}")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add the rows, replacing those stored under the same keys, all at once or not at all."""
+        """Add the rows, replacing those stored under the same keys."""
         with self._staged(rows) as staging:
+            self._execute(f"CREATE INDEX {new_name('staged')} ON {staging} ({self._list(*self.layout.key)})")
             replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key('s', self.name)})"
-            self._execute(f"DELETE FROM {self.name} WHERE {replaced}", self._insert_new(staging))
+            self._execute(f"DELETE FROM {self.name} WHERE {replaced}", self._insert(staging))
 
     def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
         with self._staged(rows) as staging:
-            self._execute(f"DELETE FROM {self.name}", self._insert_new(staging))
+            self._execute(f"DELETE FROM {self.name}", self._insert(staging))
+
+    def _fill(self, rows: DataFrame) -> None:
+        """An empty table has nothing to lose, so staging is only the second try, as after a repeated task."""
+        try:
+            self._send(rows, self.name)
+        except Py4JJavaError as error:
+            logger.warning("writing %s directly failed, trying through a staging table: %s", self.name, error.errmsg)
+            self.replace_all(rows)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Hold `rows` in a new table without a primary key, where a repeated task does no harm."""
-        staging = replace(self, name=new_name(self.name))
-        self._execute(f"CREATE TABLE {staging.name} ({self._definitions})")
+        staging = new_name(self.name)
+        self._execute(f"CREATE TABLE {staging} ({self._definitions})")
         try:
-            staging.write(rows)
-            self._execute(f"CREATE INDEX {new_name('staged')} ON {staging.name} ({self._list(*self.layout.key)})")
-            yield staging.name
+            self._send(rows, staging)
+            yield staging
         finally:
-            self._execute(f"DROP TABLE {staging.name}")
+            self._execute(f"DROP TABLE {staging}")
+
+    def _send(self, rows: DataFrame, table: str) -> None:
+        stored = (self._to_database(name, F.col(name)).alias(self._stored_name(name)) for name in self.layout.columns)
+        writer = self.layout.conform(rows).select(*stored).write.format("jdbc")
+        writer.options(**self.database.options, dbtable=table).mode("append").save()
 
-    def _insert_new(self, staging: str) -> str:
+    def _insert(self, staging: str) -> str:
         columns = self._list(*self.layout.columns)
-        known = f"EXISTS (SELECT 1 FROM {self.name} t WHERE {self._same_key('s', 't')})"
-        return f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s WHERE NOT {known}"
+        return f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s"
 
     def _execute(self, *statements: str) -> None:
         with self.database.transaction(self.spark) as connection:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
 
-    @property
-    def _options(self) -> dict[str, Any]:
-        database = self.database
-        sizes = {"numPartitions": database.connections, "batchsize": database.batch_size, "fetchsize": database.batch_size}
-        return {**sizes, **database.properties, "url": database.url}
-
     def _reader(self, relation: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options, dbtable=relation)
+        return self.spark.read.format("jdbc").options(**self.database.options, dbtable=relation)
 
     @property
     def _definitions(self) -> str:
@@ -190,6 +179,8 @@ class JdbcTable:
         return F.unix_micros(value) if self._is_micros(name) else value
 
     def _from_database(self, stored: DataFrame) -> DataFrame:
-        return stored.select(
-            *((F.timestamp_micros if self._is_micros(name) else F.col)(self._stored_name(name)).alias(name) for name in self.layout.columns)
-        )
+        def restored(name: str) -> Column:
+            value = F.col(self._stored_name(name))
+            return (F.timestamp_micros(value) if self._is_micros(name) else value).alias(name)
+
+        return self.layout.conform(stored.select(*map(restored, self.layout.columns)))

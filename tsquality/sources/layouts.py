@@ -14,6 +14,7 @@ from tsquality.series import MEASURES
 
 
 def schema_text(columns: Mapping[str, str]) -> str:
+    """The columns as a schema that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 

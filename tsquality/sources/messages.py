@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tsquality.operators.columns import finite_values, stored_values
-from tsquality.operators.keys import keyed, merge_repeats, newest, unkeyed
+from tsquality.operators.groups import Groups
+from tsquality.operators.keys import by_day, by_series, keyed, merge_repeats, newest, unkeyed
 from tsquality.series import MEASURES, TURBINES, SeriesSpec
-from tsquality.sources.layouts import Layout
+from tsquality.sources.layouts import Layout, schema_text
 from tsquality.sources.parquet_table import ParquetTable
 
 MESSAGE_COLUMNS = {
@@ -24,6 +25,11 @@ REJECTED_MESSAGES = Layout({**MESSAGE_COLUMNS, "reason": "string"}, key=("readin
 NEWEST_MESSAGE = newest("reading_id")
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages in a Parquet file or folder."""
+    return spark.read.schema(schema_text(MESSAGE_COLUMNS)).parquet(path)
+
+
 def message_log(spec: SeriesSpec) -> Layout:
     """An append-only table of messages by day. Readers drop repeats, so appending twice does no harm."""
     columns = {name: MESSAGE_COLUMNS[name] for name in ("reading_id", *spec.columns)}
@@ -35,9 +41,14 @@ def newest_messages(messages: DataFrame, *columns: str) -> DataFrame:
     return merge_repeats(keyed(messages, TURBINES), TURBINES.with_values(*columns), NEWEST_MESSAGE)
 
 
-def current_readings(messages: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
-    """The newest values per turbine and time, with NaN and infinities as null."""
-    return finite_values(newest_messages(messages, *spec.values).drop("row_count"), spec.values)
+def current_series(messages: DataFrame, spec: SeriesSpec = TURBINES) -> Groups:
+    """The newest values per turbine and time, with NaN and infinities as null, grouped by turbine."""
+    return by_series(finite_values(messages, spec.values), spec, NEWEST_MESSAGE)
+
+
+def current_days(messages: DataFrame, spec: SeriesSpec = TURBINES) -> Groups:
+    """The same values grouped by turbine and UTC day, which spreads even a fast logger over many tasks."""
+    return by_day(finite_values(messages, spec.values), spec, NEWEST_MESSAGE)
 
 
 def storable_readings(messages: DataFrame) -> DataFrame:

@@ -7,49 +7,54 @@ the old rows readable. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import named
 from tsquality.functions.time import utc_date
 from tsquality.sources.layouts import Layout, schema_text
-from tsquality.workspace import observed
+from tsquality.workspace import list_folder, observed
 
 
 @dataclass(frozen=True)
 class ParquetTable:
+    """The table of this `layout` in the folder `path`. Until it is first written, it reads as empty."""
+
     spark: SparkSession
     path: str
     layout: Layout
 
     def create(self) -> None:
-        """Create the folder, unless it exists. Until then the table reads as empty."""
-        self._writer(self._no_rows()).mode("ignore").save(self.path)
+        """Create the folder, unless it exists."""
+        self._writer(self._blank_rows([])).mode("ignore").save(self.path)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        rows = self._scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition_name).isin(*partitions))
-        return rows.drop(self._partition_name)
+        """All rows, or those of some partitions. The files of the others are not even listed."""
+        chosen = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        if not chosen:
+            return self._blank_rows([]).drop(self._partition_name)
+        folders = (f"{self.path}/{self._partition_name}={name}" for name in sorted(chosen))
+        rows = self.spark.read.schema(schema_text(self.layout.columns)).parquet(*folders)
+        return rows.where(F.isnotnull(self.layout.split_by or self.layout.key[0]))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
-        return self.read(self.partitions_of(rows) if self.layout.split_by else None)
+        return self.read(self.partitions_of(rows) if self.layout.split_by and self.partitions() else None)
 
     def partitions(self, since: date | None = None) -> set[str]:
         """The partitions present, or of a daily table those from a date on."""
-        folder = re.compile(f"/{self._partition_name}=([^/]+)/[^/]+$")
-        present = {folder.search(file)[1] for file in self._scan().inputFiles()}
+        prefix = f"{self._partition_name}="
+        present = {name.removeprefix(prefix) for name in list_folder(self.spark, self.path) if name.startswith(prefix)}
         return {name for name in present if since is None or name >= since.isoformat()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall in: for a daily table, one name per calendar day."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        distinct = rows.select(self._partition.alias("name")).distinct()
+        return {row[0] for row in distinct.selectExpr("string(name)").collect()}
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows known to be new. Without `rebalance` there is no shuffle, but more and smaller files."""
@@ -65,21 +70,26 @@ class ParquetTable:
         """Add the rows, replacing those stored under the same keys."""
         incoming = self.layout.conform(rows).withColumn("_version", F.lit(1))
         versions = self.read_near(rows).withColumn("_version", F.lit(0)).unionByName(incoming)
-        others = [name for name in self.layout.columns if name not in self.layout.key]
-        self.overwrite(versions.groupBy(*self.layout.key).agg(*(F.max_by(name, "_version").alias(name) for name in others)))
+        newest = {name: F.max_by(name, "_version") for name in self.layout.columns if name not in self.layout.key}
+        self.overwrite(versions.groupBy(*self.layout.key).agg(*named(newest)))
 
     def overwrite(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
-        """Replace the partitions that `rows` fall in, and empty the other partitions among `covering`."""
-        arranged = self._arranged(rows)
-        stale = self.partitions().intersection(covering) if covering else set()
-        if stale:
-            arranged, written = observed(arranged, partitions=F.collect_set(self._partition_name))
-        self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        if stale:
-            for name in stale.difference(written.get["partitions"]):
-                self._no_rows().drop(self._partition_name).write.mode("overwrite").parquet(f"{self.path}/{self._partition_name}={name}")
+        """Make `rows` the whole content of the partitions they fall in, and of those among `covering`.
+
+        Spark replaces only the partitions that receive a row. A covered partition that is left
+        without any therefore gets a single row of nulls, which `read` passes over.
+        """
+        covered = self.partitions().intersection(covering)
+        if not covered:
+            self._replace_partitions(self._arranged(rows))
+            return
+        arranged, written = observed(self._arranged(rows), names=f"collect_set({self._partition_name})")
+        self._replace_partitions(arranged)
+        if emptied := covered.difference(map(str, written.get["names"])):
+            self._replace_partitions(self._blank_rows(emptied))
 
     def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
         self.overwrite(rows, covering=self.partitions())
 
     @property
@@ -91,26 +101,21 @@ class ParquetTable:
         name = self.layout.split_by
         if name is None:
             return F.lit("all")
-        return (utc_date(name) if self.layout.columns[name] == "timestamp" else F.col(name)).cast("string")
-
-    def _scan(self) -> DataFrame:
-        schema = schema_text({**self.layout.columns, self._partition_name: "string"})
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self._no_rows()
+        return utc_date(name) if self.layout.columns[name] == "timestamp" else F.col(name)
 
-    def _no_rows(self) -> DataFrame:
-        columns = {**self.layout.columns, self._partition_name: "string"}
-        return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+    def _blank_rows(self, partitions: Collection[str]) -> DataFrame:
+        names = F.explode(F.lit(sorted(partitions)).cast("array<string>")).alias(self._partition_name)
+        nulls = {name: f"cast(NULL AS {kind})" for name, kind in self.layout.columns.items()}
+        return self.spark.range(1, numPartitions=1).select(*named(nulls), names).where(F.lit(bool(partitions)))
 
     def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rebalancing gathers each day's rows into files of a good size, and splits a large day."""
         rows = self.layout.conform(rows).withColumn(self._partition_name, self._partition)
-        return rows.hint("rebalance", self._partition_name) if rebalance and self.layout.is_daily else rows
+        return rows.hint("rebalance", self._partition_name) if rebalance else rows
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
         ordered = arranged.sortWithinPartitions(self._partition_name, *self.layout.key)
         return ordered.write.format("parquet").partitionBy(self._partition_name)
+
+    def _replace_partitions(self, arranged: DataFrame) -> None:
+        self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)

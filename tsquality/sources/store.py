@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tsquality.functions.names import named
 from tsquality.operators.incremental import latest_times
 from tsquality.operators.summary import with_date
 from tsquality.series import TURBINES
-from tsquality.sources.jdbc_table import Database, JdbcTable
+from tsquality.sources.database import Database
+from tsquality.sources.jdbc_table import JdbcTable
 from tsquality.sources.layouts import SERIES, SUMMARIES
 from tsquality.sources.parquet_table import ParquetTable
 
@@ -21,6 +22,8 @@ KeyedTable = ParquetTable | JdbcTable
 
 @dataclass(frozen=True)
 class Store:
+    """The hourly `series`, keyed by turbine and time, and the daily `summaries`, keyed by turbine and date."""
+
     series: KeyedTable
     summaries: KeyedTable
 
@@ -41,10 +44,11 @@ class Store:
         rows = self.series.read_latest() if isinstance(self.series, JdbcTable) else self.series.read()
         return latest_times(rows, TURBINES, with_values)
 
-    def row_counts(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    def row_counts(self, by: Sequence[str], **aggregates: str) -> DataFrame:
         """Read both tables and count their `hour_rows` and `summary_rows` by `turbine_id`, `stat_date` or both.
 
         `aggregates` may use the columns of either table.
         """
         both = with_date(self.series.read(), TURBINES).unionByName(self.summaries.read(), allowMissingColumns=True)
-        return both.groupBy(*by).agg(F.expr("count(ts) AS hour_rows"), F.expr("count_if(ts IS NULL) AS summary_rows"), *aggregates)
+        counts = {"hour_rows": "count(ts)", "summary_rows": "count_if(ts IS NULL)"}
+        return both.groupBy(*by).agg(*named(counts | aggregates))

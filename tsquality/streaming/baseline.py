@@ -11,7 +11,10 @@ from tsquality.series import MEASURES, TURBINES
 from tsquality.sources.layouts import Layout
 from tsquality.sources.parquet_table import ParquetTable
 
-FENCES = Layout({"measure_name": "string", "value_count": "bigint", "q1": "double", "q3": "double"}, key=("measure_name",))
+FENCES = Layout(
+    {"measure_name": "string", "value_count": "bigint", "q1": "double", "q3": "double"},
+    key=("measure_name",),
+)
 START_MARKS = Layout({"turbine_id": "bigint", MARK: "timestamp"}, key=("turbine_id",))
 
 

@@ -9,26 +9,26 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import named
 from tsquality.functions.time import DAY, HOUR, add_steps, floor_time, midnight, utc_date
 from tsquality.operators.cleaning import clean_series
 from tsquality.operators.columns import finite_values
-from tsquality.operators.fill import bridge_gaps
-from tsquality.operators.grid import span_steps, step_means
+from tsquality.operators.fill import bridge_gaps, with_next_reading
+from tsquality.operators.grid import step_means
 from tsquality.operators.incremental import after_marks
-from tsquality.operators.joins import Lookup
 from tsquality.operators.keys import keyed
 from tsquality.operators.runs import merge_periods, short_periods
-from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
+from tsquality.operators.summary import DATE, statistic_names, summarise_days
 from tsquality.series import MEASURES, POWER, TURBINES
 from tsquality.sources.layouts import Layout
-from tsquality.sources.messages import NEWEST_MESSAGE, current_readings, message_log, quarantine_messages
-from tsquality.sources.parquet_table import ParquetTable
+from tsquality.sources.messages import NEWEST_MESSAGE, current_series, message_log, quarantine_messages
 from tsquality.streaming.baseline import fixed_marks_and_fences
-from tsquality.streaming.runner import StreamJob
-from tsquality.workspace import concurrently, materialize, materialize_with
+from tsquality.streaming.rewind import Rewind
+from tsquality.streaming.runner import POWER_ONLY, TIMES_ONLY, StreamJob
+from tsquality.workspace import checkpoint, checkpoint_with, concurrently, materialize
 
 LIVE_SERIES = Layout(
     {"turbine_id": "bigint", "ts": "timestamp", **dict.fromkeys(MEASURES, "double"), "is_anomaly": "boolean"},
@@ -50,43 +50,18 @@ FILLS = Layout(
     key=("turbine_id", "hour_ts"),
     split_by="hour_ts",
 )
-LAST_KNOWN_HOURS = Layout({"turbine_id": "bigint", "hour_ts": "timestamp"}, key=("turbine_id", "hour_ts"), split_by="hour_ts")
+LAST_KNOWN_HOURS = Layout({"turbine_id": "bigint", "ts": "timestamp"}, key=("turbine_id", "ts"), split_by="ts")
 PERIODS = Layout(
-    {"turbine_id": "bigint", "start_ts": "timestamp", "end_ts": "timestamp"}, key=("turbine_id", "start_ts"), split_by="end_ts"
+    {"turbine_id": "bigint", "start_ts": "timestamp", "end_ts": "timestamp"},
+    key=("turbine_id", "start_ts"),
+    split_by="end_ts",
 )
 
 REPORTING_PAUSE = timedelta(minutes=90)
 
 
-class Rewind:
-    """For the turbines of a batch, the instant `resume_ts` from which their results are derived again."""
-
-    def __init__(self, turbines: DataFrame) -> None:
-        self._turbines = Lookup.of(turbines, ["turbine_id"], first_day=F.min(utc_date("resume_ts")))
-        self.first_day: date | None = self._turbines.metrics["first_day"]
-
-    def select(self, rows: DataFrame, condition: Column) -> DataFrame:
-        """The rows of these turbines that meet a condition on `resume_ts`."""
-        return self._turbines.join(rows).where(condition).drop("resume_ts")
-
-    def unsettled(self, table: ParquetTable) -> DataFrame:
-        return self.select(table.read(table.partitions(self.first_day)), _time(table) >= F.col("resume_ts"))
-
-    def replace(self, table: ParquetTable, rows: DataFrame) -> None:
-        """Put `rows` in place of the table's unsettled ones."""
-        days = table.partitions(self.first_day)
-        settled = F.isnull("resume_ts") | (_time(table) < F.col("resume_ts"))
-        kept = self._turbines.join(table.read(days), "left").where(settled).drop("resume_ts")
-        table.overwrite(kept.unionByName(table.layout.conform(rows)), covering=days)
-
-
-def _time(table: ParquetTable) -> Column:
-    name = table.layout.split_by
-    return midnight(name) if table.layout.columns[name] == "date" else F.col(name)
-
-
 class ContinuousLoad(StreamJob):
-    """Keeps a cleaned, flagged hourly series and its daily summaries current.
+    """Keeps a cleaned, flagged hourly `series` and its daily `summaries` current.
 
     It continues after the `stored` series' latest times and uses that series' fences, both as they
     were at the first start.
@@ -104,18 +79,15 @@ class ContinuousLoad(StreamJob):
         rewind, *_ = concurrently(
             self.spark,
             lambda: self._rewind(arrived),
-            lambda: self.log.append(arrived),
+            lambda: self.log.append(arrived, rebalance=False),
             lambda: quarantine_messages(batch, f"{self.folder}/quarantine"),
         )
         if rewind.first_day is None:
             return
-        # The last settled step keeps the grid's phase, and lies on the line to the next measured value.
-        recent = self.series.read(self.series.partitions(max(rewind.first_day, date.min + DAY) - DAY))
-        seeds = rewind.select(recent, (F.col("ts") < F.col("resume_ts")) & (add_steps("ts", F.lit(1), HOUR) >= F.col("resume_ts")))
-        readings = rewind.unsettled(self.log).unionByName(seeds.selectExpr(*TURBINES.columns, "0L AS reading_id"))
+        readings = rewind.unsettled(self.log).unionByName(self._last_settled_steps(rewind))
         cleaned = clean_series(readings, TURBINES, NEWEST_MESSAGE, lambda grid, names: self.fences)
-        steps = materialize(cleaned.flag(rewind.select(cleaned.with_origins(), F.expr("ts >= resume_ts"))))
-        measured = (F.expr(f"count_if({name}_origin = 'observed') AS measured_{name}") for name in MEASURES)
+        steps = materialize(cleaned.flag(rewind.select(cleaned.with_origins(), "ts >= resume_ts")))
+        measured = named({f"measured_{name}": f"count_if({name}_origin = 'observed')" for name in MEASURES})
         # The summaries tell a repeated batch where to resume, so they must change last.
         rewind.replace(self.series, steps)
         rewind.replace(self.summaries, summarise_days(steps, TURBINES, "power_output", *measured))
@@ -128,7 +100,7 @@ class ContinuousLoad(StreamJob):
         """
         changes = arrived.groupBy("turbine_id").agg(
             F.min(utc_date("ts")).alias("changed"),
-            *(F.count_if(self.fences[name].admits(F.col(name))).alias(f"new_{name}") for name in MEASURES),
+            *(F.count_if(self.fences[name].admits(name)).alias(f"new_{name}") for name in MEASURES),
         )
         days = ["changed", f"max({DATE}) FILTER (WHERE {DATE} < changed)"]
         days += [
@@ -137,11 +109,20 @@ class ContinuousLoad(StreamJob):
             for name in MEASURES
         ]
         turbines = changes.join(self.summaries.read(), "turbine_id", "left").groupBy("turbine_id", "changed")
-        return Rewind(turbines.agg(midnight(F.least(*map(F.expr, days))).alias("resume_ts")).drop("changed"))
+        return Rewind(turbines.agg(midnight(f"least({', '.join(days)})").alias("resume_ts")))
+
+    def _last_settled_steps(self, rewind: Rewind) -> DataFrame:
+        """As messages. Such a step keeps the grid's phase, and lies on the line to the next measured value."""
+        day_before = max(rewind.first_day, date.min + DAY) - DAY
+        is_last = F.expr("ts < resume_ts") & (add_steps("ts", 1, HOUR) >= F.col("resume_ts"))
+        steps = rewind.select(self.series.read(self.series.partitions(day_before)), is_last)
+        return steps.selectExpr(*TURBINES.columns, "0L AS reading_id")
 
 
 class GapFills(StreamJob):
-    """Keeps a power value for every clock hour between two known ones, revised as late rows arrive."""
+    """Keeps `fills`: a power value for every clock hour between two known ones, revised as late rows arrive."""
+
+    message_columns = POWER_ONLY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -151,39 +132,47 @@ class GapFills(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = keyed(batch, POWER)
-        rewind, _ = concurrently(self.spark, lambda: self._rewind(arrived), lambda: self.log.append(arrived))
+        rewind, _ = concurrently(
+            self.spark, lambda: self._rewind(arrived), lambda: self.log.append(arrived, rebalance=False)
+        )
         if rewind.first_day is None:
             return
-        known, span = materialize_with(
-            step_means(current_readings(rewind.unsettled(self.log), POWER), POWER), hours=span_steps(POWER)
-        )
-        fills = bridge_gaps(known, POWER, span["hours"]).withColumnsRenamed({"ts": "hour_ts", "gap_rows": "gap_hours"})
-        last_of_day = with_date(known, POWER).groupBy("turbine_id", DATE).agg(F.expr("max(ts) AS hour_ts"))
+        known = with_next_reading(step_means(current_series(rewind.unsettled(self.log), POWER), POWER), POWER)
+        ends_day = ~utc_date("next_time").eqNullSafe(utc_date("ts"))
+        borders = checkpoint(known.where(ends_day | (F.col("next_time") > add_steps("ts", 1, HOUR))))
+        fills = bridge_gaps(borders, POWER).withColumnsRenamed({"ts": "hour_ts", "gap_rows": "gap_hours"})
         concurrently(
-            self.spark, lambda: rewind.replace(self.fills, fills), lambda: rewind.replace(self.last_known_hours, last_of_day)
+            self.spark,
+            lambda: rewind.replace(self.fills, fills),
+            lambda: rewind.replace(self.last_known_hours, borders.where(ends_day)),
         )
 
     def _rewind(self, arrived: DataFrame) -> Rewind:
         """Resume each turbine at its last known hour before the first day that changed."""
         changes = arrived.groupBy("turbine_id").agg(F.min(floor_time("ts", DAY)).alias("changed"))
         turbines = changes.join(self.last_known_hours.read(), "turbine_id", "left").groupBy("turbine_id")
-        return Rewind(turbines.agg(F.expr("coalesce(max(hour_ts) FILTER (WHERE hour_ts < changed), min(changed)) AS resume_ts")))
+        return Rewind(turbines.agg(F.expr("coalesce(max(ts) FILTER (WHERE ts < changed), min(changed)) AS resume_ts")))
 
 
 class ReportingPeriods(StreamJob):
-    """Keeps each turbine's periods of reporting without a pause of more than 90 minutes."""
+    """Keeps each turbine's `periods` of reporting without a pause of more than 90 minutes."""
+
+    message_columns = TIMES_ONLY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.periods = self.table("periods", PERIODS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = short_periods(keyed(batch, TURBINES), TURBINES, REPORTING_PAUSE)
-        arrived = arrived.withColumn("reach", add_steps("start_ts", F.lit(-1), REPORTING_PAUSE))
-        arrived, reach = materialize_with(arrived, first_day=F.min(utc_date("reach")))
+        arrived, reach = checkpoint_with(
+            short_periods(keyed(batch, TURBINES), TURBINES, REPORTING_PAUSE),
+            first_day=utc_date("min(start_ts)"),
+            last_day=utc_date("max(end_ts)"),
+        )
         if reach["first_day"] is None:
             return
         # Periods are stored by the day they end, so those out of the batch's reach are never read.
-        days = self.periods.partitions(reach["first_day"])
-        periods = arrived.drop("reach").unionByName(self.periods.read(days))
-        self.periods.overwrite(merge_periods(periods, TURBINES.keys, REPORTING_PAUSE), covering=days)
+        days = self.periods.partitions(max(reach["first_day"], date.min + DAY) - DAY)
+        most_periods = (reach["last_day"] - reach["first_day"] + (1 + len(days)) * DAY) // REPORTING_PAUSE
+        periods = arrived.unionByName(self.periods.read(days))
+        self.periods.overwrite(merge_periods(periods, TURBINES.keys, REPORTING_PAUSE, most_periods), covering=days)

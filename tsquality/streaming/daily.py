@@ -14,8 +14,8 @@ from tsquality.operators.keys import keyed
 from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
 from tsquality.series import POWER
 from tsquality.sources.layouts import Layout
-from tsquality.sources.messages import current_readings, message_log
-from tsquality.streaming.runner import StreamJob
+from tsquality.sources.messages import current_days, message_log
+from tsquality.streaming.runner import POWER_ONLY, StreamJob
 from tsquality.workspace import concurrently
 
 TURBINE_DAY = ("turbine_id", DATE)
@@ -24,6 +24,7 @@ TURBINE_DAY = ("turbine_id", DATE)
 class PerDayJob(StreamJob):
     """Logs the messages, and derives `results` anew for the turbine-days that a batch touches."""
 
+    message_columns = POWER_ONLY
     layout: Layout
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,12 +41,12 @@ class PerDayJob(StreamJob):
         turbine_days = with_date(arrived, POWER).select(*TURBINE_DAY).distinct()
         touched, _ = concurrently(
             self.spark,
-            lambda: Lookup.of(turbine_days, TURBINE_DAY, days=F.expr(f"collect_set(string({DATE}))")),
-            lambda: self.log.append(arrived),
+            lambda: Lookup.of(turbine_days, TURBINE_DAY, days=F.collect_set(DATE)),
+            lambda: self.log.append(arrived, rebalance=False),
         )
         if touched.is_empty:
             return
-        days = touched.metrics["days"]
+        days = [day.isoformat() for day in touched.metrics["days"]]
         messages = touched.join(with_date(self.log.read(days), POWER), "left_semi").drop(DATE)
         earlier = self.results.read(days)
         kept = touched.join(earlier if DATE in earlier.columns else with_date(earlier, POWER), "left_anti")
@@ -56,7 +57,12 @@ class DailySummaries(PerDayJob):
     """Keeps the power statistics per turbine and day, counting a redelivered message once."""
 
     layout = Layout(
-        {"turbine_id": "bigint", DATE: "date", "value_count": "bigint", **dict.fromkeys(statistic_names("power_output"), "double")},
+        {
+            "turbine_id": "bigint",
+            DATE: "date",
+            "value_count": "bigint",
+            **dict.fromkeys(statistic_names("power_output"), "double"),
+        },
         key=TURBINE_DAY,
         split_by=DATE,
     )
@@ -77,6 +83,6 @@ class AnomalyAlerts(PerDayJob):
     rule = AnomalyRule()
 
     def derive(self, messages: DataFrame) -> DataFrame:
-        readings = with_day_moments(current_readings(messages, POWER), POWER, "power_output", sizes=messages)
-        moments = F.col("day_mean"), F.col("day_deviation")
-        return readings.where(self.rule.holds(*moments)).select(*POWER.columns, self.rule.threshold(*moments).alias("threshold"))
+        readings = with_day_moments(current_days(messages, POWER), POWER, self.rule.target)
+        alerts = readings.where(self.rule.holds("day_mean", "day_deviation"))
+        return alerts.select(*POWER.columns, self.rule.threshold("day_mean", "day_deviation").alias("threshold"))

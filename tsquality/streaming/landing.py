@@ -9,16 +9,18 @@ from tsquality.operators.columns import finite_values, labelled_rows
 from tsquality.operators.incremental import MARK, latest_times
 from tsquality.operators.keys import keyed
 from tsquality.series import MEASURES, TURBINES
-from tsquality.sources.csv_feed import FEED_SCHEMA, accepted, parse_lines, read_lines, rejected
+from tsquality.sources.csv_feed import FEED_SCHEMA, accepted, parse_lines, read_lines, rejected, without_accepted_text
 from tsquality.sources.layouts import Layout
 from tsquality.sources.messages import newest_messages, quarantine_messages
 from tsquality.streaming.baseline import fixed_fences
-from tsquality.streaming.runner import StreamJob
-from tsquality.workspace import concurrently, materialize
+from tsquality.streaming.runner import TIMES_ONLY, StreamJob
+from tsquality.workspace import checkpoint, concurrently, materialize
 
 LANDED_LINES = Layout({**FEED_SCHEMA, "batch_id": "bigint"}, key=(), split_by="batch_id")
 REJECTED_LINES = Layout(
-    {"source_file": "string", "line_text": "string", "reason": "string", "batch_id": "bigint"}, key=(), split_by="batch_id"
+    {"source_file": "string", "line_text": "string", "reason": "string", "batch_id": "bigint"},
+    key=(),
+    split_by="batch_id",
 )
 READINGS = Layout(
     {"turbine_id": "bigint", "ts": "timestamp", "reading_id": "bigint", **dict.fromkeys(MEASURES, "double")},
@@ -52,15 +54,12 @@ class FileIngest(StreamJob):
         return read_lines(self.spark, inbox, streaming=True, **options)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
-        try:
-            concurrently(
-                self.spark,
-                lambda: self.landed.overwrite(accepted(parsed).withColumn("batch_id", F.lit(batch_id))),
-                lambda: self.quarantine.overwrite(rejected(parsed).withColumn("batch_id", F.lit(batch_id))),
-            )
-        finally:
-            parsed.unpersist()
+        parsed = materialize(without_accepted_text(parse_lines(batch)))
+        concurrently(
+            self.spark,
+            lambda: self.landed.overwrite(accepted(parsed).withColumn("batch_id", F.lit(batch_id))),
+            lambda: self.quarantine.overwrite(rejected(parsed).withColumn("batch_id", F.lit(batch_id))),
+        )
 
 
 class NewestReadings(StreamJob):
@@ -82,6 +81,8 @@ class NewestReadings(StreamJob):
 class LatestMarks(StreamJob):
     """Keeps each turbine's latest known time, and whether the stream `advanced` it past the `stored` series."""
 
+    message_columns = TIMES_ONLY
+
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
         self.marks = self.table("marks", MARKS)
@@ -102,6 +103,8 @@ class LatestMarks(StreamJob):
 class OutlierAlerts(StreamJob):
     """Alerts once on each arriving value outside the fences that the `stored` series had at the first start."""
 
+    message_columns = ("reading_id", *TURBINES.columns)
+
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
         self.fences = fixed_fences(stored, folder)
@@ -110,9 +113,8 @@ class OutlierAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         verdicts = {}
         for name, fence in self.fences.items():
-            value = F.col(name)
-            side = F.when(~fence.admits(value), F.when(value < fence.lower, "low").otherwise("high"))
-            verdicts[name] = {"measured_value": value, "side": side}
+            side = F.when(F.col(name) < fence.lower, "low").otherwise("high")
+            verdicts[name] = {"measured_value": name, "side": F.when(~fence.admits(name), side)}
         values = finite_values(keyed(batch, TURBINES), MEASURES)
         judged = values.select("reading_id", *TURBINES.identity, labelled_rows("measure_name", verdicts))
-        self.alerts.append_new(materialize(judged.where("side IS NOT NULL").distinct()))
+        self.alerts.append_new(checkpoint(judged.where("side IS NOT NULL").distinct()))

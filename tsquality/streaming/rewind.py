@@ -1,0 +1,44 @@
+"""Deriving a turbine's results again from the instant up to which they are settled."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tsquality.functions.time import midnight, utc_date
+from tsquality.operators.joins import Lookup
+from tsquality.sources.parquet_table import ParquetTable
+
+
+class Rewind:
+    """For the turbines of a batch, the instant `resume_ts` from which their results are derived again.
+
+    `first_day` is the earliest date concerned, and None for a batch without turbines.
+    """
+
+    def __init__(self, turbines: DataFrame) -> None:
+        instants = turbines.select("turbine_id", "resume_ts")
+        self._turbines = Lookup.of(instants, ["turbine_id"], first_day=F.min(utc_date("resume_ts")))
+        self.first_day: date | None = self._turbines.metrics["first_day"]
+
+    def select(self, rows: DataFrame, condition: Column | str) -> DataFrame:
+        """The rows of these turbines that meet a condition on `resume_ts`."""
+        return self._turbines.join(rows).where(condition).drop("resume_ts")
+
+    def unsettled(self, table: ParquetTable) -> DataFrame:
+        """The table's rows from each turbine's `resume_ts` on. Earlier days are not read."""
+        return self.select(table.read(table.partitions(self.first_day)), _time(table) >= F.col("resume_ts"))
+
+    def replace(self, table: ParquetTable, rows: DataFrame) -> None:
+        """Put `rows` in place of the table's unsettled ones."""
+        days = table.partitions(self.first_day)
+        settled = F.isnull("resume_ts") | (_time(table) < F.col("resume_ts"))
+        kept = self._turbines.join(table.read(days), "left").where(settled).drop("resume_ts")
+        table.overwrite(kept.unionByName(table.layout.conform(rows)), covering=days)
+
+
+def _time(table: ParquetTable) -> Column:
+    name = table.layout.split_by
+    return midnight(name) if table.layout.columns[name] == "date" else F.col(name)

@@ -9,28 +9,39 @@ stream's checkpoint makes each row count exactly once across stops and failures.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tsquality.series import TURBINES
 from tsquality.sources.layouts import Layout, schema_text
 from tsquality.sources.messages import MESSAGE_COLUMNS
 from tsquality.sources.parquet_table import ParquetTable
+from tsquality.workspace import scratch_space
+
+# The columns of a message that jobs read, if they do not need all.
+TIMES_ONLY = tuple(TURBINES.identity)
+POWER_ONLY = ("reading_id", *TIMES_ONLY, "power_output")
 
 
 class StreamJob(ABC):
     """Keeps the tables in `folder` current. The stream's checkpoint lies there too."""
 
+    message_columns: Sequence[str] = tuple(MESSAGE_COLUMNS)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def table(self, name: str, layout: Layout) -> ParquetTable:
+        """One of the job's tables."""
         return ParquetTable(self.spark, f"{self.folder}/{name}", layout)
 
     def read_inbox(self, inbox: str, **options: str) -> DataFrame:
         """The stream of a folder in which Parquet files of messages appear."""
-        return self.spark.readStream.schema(schema_text(MESSAGE_COLUMNS)).options(**options).parquet(inbox)
+        schema = schema_text({name: MESSAGE_COLUMNS[name] for name in self.message_columns})
+        return self.spark.readStream.schema(schema).options(**options).parquet(inbox)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,9 +49,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run a batch every `interval`, or without one stop on catching up."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.foreachBatch(self._run).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox: str, **options: str) -> None:
         """Process what has arrived in `inbox` since the last run, and stop."""
         self.start(self.read_inbox(inbox, **options)).awaitTermination()
+
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(self.spark):
+            self.apply(batch, batch_id)

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tsquality.functions.names import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -35,36 +42,81 @@ def new_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{new_name(label)}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{new_name(label)}"
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder of any Hadoop file system. A missing folder has none."""
+    files, path = _on_file_system(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's `new_folder`s in one new folder, and remove that one when the block ends.
+
+    DataFrames built inside the block must not be used after it.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        files, path = _on_file_system(spark, folder)
+        files.delete(path, True)
+
 
+def _on_file_system(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
-def write_table(rows: DataFrame, label: str) -> DataFrame:
+
+def write_table(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Write `rows` to a new Parquet table in the shared folder and read it back."""
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and once. The result no longer depends on the tables it was read from."""
+    """Compute a large result now and once. It then no longer depends on the tables it was read from.
+
+    The table is encoded for speed: instants as plain numbers, and no dictionaries.
+    """
+    instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    plain = rows.withColumns({name: F.unix_micros(name) for name in instants})
+    stored = write_table(plain, "rows", **{"parquet.enable.dictionary": "false"})
+    return stored.withColumns({name: F.timestamp_micros(name) for name in instants})
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """`materialize` for results with a row per group. It is quicker to write, but slower to read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **metrics: Column | str) -> tuple[DataFrame, Observation]:
     """Have the next action on `rows` take these aggregates on its way."""
     observation = Observation()
-    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+    return rows.observe(observation, *named(metrics)), observation
 
 
-def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and take aggregates over them in the same pass."""
+def materialize_with(rows: DataFrame, /, **metrics: Column | str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, taking aggregates in the job's last stage, where a repeated task counts once."""
     rows, observation = observed(rows, **metrics)
     return materialize(rows), observation.get
 
 
+def checkpoint_with(rows: DataFrame, /, **metrics: Column | str) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, taking aggregates in the same way."""
+    rows, observation = observed(rows, **metrics)
+    return checkpoint(rows), observation.get
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results, or raise the first error."""
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
         return [future.result() for future in futures]
