@@ -1,9 +1,8 @@
-"""Comparing Spark results with DuckDB's, in any row order."""
+"""Comparing Spark results with expected rows or with DuckDB's, in any row order."""
 
 from __future__ import annotations
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -13,48 +12,59 @@ from pyspark.sql import DataFrame
 
 from tsquality.sources.snapshot import TABLES
 
+Result = DataFrame | pa.Table
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        return connection.sql(sql).to_arrow_table()
 
 
-def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+def table_of(result: Result) -> pa.Table:
     """Instants become zoneless UTC times, whatever the zone of the session or the host."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    fields = [pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
-def frame_of(result: DataFrame | pa.Table) -> pd.DataFrame:
-    return _as_arrow(result).to_pandas()
+def frame_of(result: Result) -> pd.DataFrame:
+    return table_of(result).to_pandas()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, sorted by their exact columns first."""
-    table = _as_arrow(result)
+def rows_of(result: Result) -> list[tuple]:
+    """The rows as tuples, sorted by their exact columns first. Nulls come last."""
+    table = table_of(result)
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     table = table.sort_by([(field.name, "ascending") for field in order])
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def column_of(result: DataFrame, name: str) -> list:
+    """One column of a turbine series, by turbine and time."""
+    return [row[-1] for row in rows_of(result.selectExpr("turbine_id", "ts", f"{name} AS wanted"))]
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    actual, expected = _as_arrow(actual), _as_arrow(expected)
+def assert_same(actual: Result, expected: Result) -> None:
+    actual, expected = table_of(actual), table_of(expected)
     assert actual.schema == expected.schema
-    assert actual.num_rows == expected.num_rows
-    different = [pair for pair in zip(rows_of(actual), rows_of(expected)) if pair[0] != pair[1] and not all(map(_same, *pair))]
+    assert_rows(actual, rows_of(expected))
+
+
+def assert_rows(actual: Result, expected: list[tuple]) -> None:
+    """`expected` must be in the order of `rows_of`. Doubles may differ by rounding."""
+    found = rows_of(actual)
+    assert len(found) == len(expected)
+    different = [(left, right) for left, right in zip(found, expected) if not _same_row(left, right)]
     assert not different, f"{len(different)} rows differ, among them {different[:3]}"
 
 
-def at(text: str) -> datetime:
-    """A zoneless UTC time; a bare 'HH:MM' is on 2024-03-01."""
-    return datetime.fromisoformat(text if "-" in text else f"2024-03-01 {text}")
+def _same_row(left: tuple, right: tuple) -> bool:
+    return left == right or (len(left) == len(right) and all(map(_same_value, left, right)))
+
+
+def _same_value(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, (int, float)):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+    return left == right

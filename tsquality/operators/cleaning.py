@@ -21,6 +21,8 @@ from tsquality.operators.outliers import Fence, FenceFinder, Fences, exact_fence
 from tsquality.series import SeriesSpec
 from tsquality.workspace import materialize_with
 
+ORIGINS = ("observed", "outlier", "missing_value", "missing_row")
+
 
 def clean_series(
     rows: DataFrame,
@@ -63,14 +65,16 @@ class CleanedSeries:
 
     def with_origins(self) -> DataFrame:
         """`rows` with a column `<value>_origin` that tells each value's state before filling."""
-        origins = {
-            f"{name}_origin": F.when(F.expr("NOT observed"), "missing_row")
-            .when(F.isnull(name), "missing_value")
-            .when(self.fence(name).admits(name), "observed")
-            .otherwise("outlier")
+        # Until the rows are filled, an origin travels as its place in `ORIGINS`, which keeps them narrow.
+        places = {
+            f"{name}_origin": F.when(self.fence(name).admits(name), ORIGINS.index("observed"))
+            .when(F.isnotnull(name), ORIGINS.index("outlier"))
+            .when(F.col("observed"), ORIGINS.index("missing_value"))
+            .otherwise(ORIGINS.index("missing_row"))
             for name in self.spec.values
         }
-        return self.clean(self.grid.withColumns(origins).drop("observed"))
+        filled = self.clean(self.grid.withColumns(places).drop("observed"))
+        return filled.withColumns({name: F.expr(f"array{ORIGINS}[{name}]") for name in places})
 
     def clean(self, grid: DataFrame) -> DataFrame:
         """Remove the outliers and fill the nulls of the `grid`, which may have gained further columns."""

@@ -42,14 +42,14 @@ def interpolate(
     """
     series = by_series(readings, spec)
     placed = series.numbered("_at") if position is None else series.with_columns({"_at": position})
-    anchors = {f"_{name}": f"if({name} IS NULL, NULL, struct(_at, {name} AS value))" for name in spec.values}
+    places = {f"_{name}_at": f"if({name} IS NULL, NULL, _at)" for name in spec.values}
     filled = {}
     for name in spec.values:
-        before, after = f"_{name}_before", f"_{name}_after"
-        start, end = F.expr(f"{before}.value"), F.expr(f"{after}.value")
-        between = blend(start, end, F.expr(f"_at - {before}._at"), F.expr(f"{after}._at - {before}._at"))
-        filled[name] = F.coalesce(name, between, start, end)
-    return placed.with_columns(anchors).neighbours(*anchors).rows.withColumns(filled).select(*series.columns)
+        start, end = F.expr(f"{name}_before"), F.expr(f"{name}_after")
+        done, length = F.expr(f"_at - _{name}_at_before"), F.expr(f"_{name}_at_after - _{name}_at_before")
+        filled[name] = F.coalesce(name, blend(start, end, done, length), start, end)
+    surrounded = placed.with_columns(places).neighbours(*spec.values, *places)
+    return surrounded.rows.withColumns(filled).select(*series.columns)
 
 
 def fill_directions(readings: Readings, spec: SeriesSpec, name: str) -> DataFrame:

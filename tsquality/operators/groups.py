@@ -22,7 +22,9 @@ from tsquality.workspace import checkpoint, materialize
 Step = Callable[[DataFrame], DataFrame]
 Combine = Callable[[Column, Column], Column]
 
+# The number of a hot row's slice, and a number that rises with the order within the slice.
 _SLICE = "_slice"
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Groups:
     @property
     def rows(self) -> DataFrame:
         """The rows of all groups."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE, _PLACE))
 
     def transform(self, step: Step, hot_step: Step | None = None) -> Groups:
         """Apply a step that keeps the keys and the order. `hot_step` is its pre-aggregating form for hot groups."""
@@ -72,7 +74,7 @@ class Groups:
 
     def subdivide(self, keys: Sequence[str], order: Sequence[str]) -> Groups:
         """Split each group by further `keys`, which needs neither a new count nor a new shuffle."""
-        unsliced = self.transform(lambda rows: rows.drop(_SLICE))
+        unsliced = self.transform(lambda rows: rows.drop(_SLICE, _PLACE))
         return replace(unsliced, keys=(*self.keys, *keys), order=tuple(order))
 
     def reversed(self) -> Groups:
@@ -109,14 +111,13 @@ class Groups:
         ordinary = self._nearest(before, after)
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        within = self._sliced()._nearest(before, after)
         # A slice hands its last value to the later slices, and its first to the earlier ones.
-        ends = {f"{name}_before": f"if({name}_after IS NULL, {name}, NULL)" for name in names}
-        ends |= {f"{name}_after": f"if({name}_before IS NULL, {name}, NULL)" for name in names}
-        end_rows = within.select(*self.keys, _SLICE, *named(ends)).dropna("all", subset=list(ends))
-        per_slice = self._per_slice(end_rows, {name: F.max(name) for name in ends})
-        across = per_slice._nearest({name: name for name in before}, {name: name for name in after})
-        return self._with_carries(ordinary, within, across, ends, F.coalesce)
+        first, last = ("max_by", "min_by") if self.descending else ("min_by", "max_by")
+        ends = {new: f"{last}({name}, if({name} IS NULL, NULL, {_PLACE}))" for new, name in before.items()}
+        ends |= {new: f"{first}({name}, if({name} IS NULL, NULL, {_PLACE}))" for new, name in after.items()}
+        sliced = self._sliced()
+        across = self._per_slice(sliced.rows, ends)._nearest({new: new for new in before}, {new: new for new in after})
+        return self._with_carries(ordinary, sliced._nearest(before, after), across, ends, F.coalesce)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*(map(F.desc, self.order) if self.descending else self.order))
@@ -143,7 +144,8 @@ class Groups:
         if _SLICE not in rows.columns:
             ranges = rows.repartitionByRange(self.slices, *self.keys, *self.order)
             in_order = ranges.sortWithinPartitions(*self.keys, *self.order)
-            rows = materialize(in_order.withColumn(_SLICE, F.spark_partition_id()))
+            numbers = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+            rows = materialize(in_order.withColumns(numbers))
         return Groups((*self.keys, _SLICE), self.order, rows, descending=self.descending)
 
     def _per_slice(self, rows: DataFrame, aggregates: Expressions) -> Groups:

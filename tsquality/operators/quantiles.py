@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tsquality.functions.names import quoted
 from tsquality.operators.groups import Groups
 
+# The power of ten that moves a value's first four digits before the point. Usual sizes skip the logarithm.
+_FOUR_DIGIT_SCALE = """CASE WHEN abs(value) < 10 THEN 1000 WHEN abs(value) < 100 THEN 100 WHEN abs(value) < 1000 THEN 10
+    ELSE pow(10, 3 - floor(log10(abs(value)))) END"""
+
 _REFINEMENT_BUCKETS = 65_536
 
 
@@ -41,14 +45,15 @@ def column_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[i
     """Percentiles of whole columns, found by narrowing histograms.
 
     Each pass reads `rows` once for all columns and shuffles only a histogram of bounded size. The
-    first gives every number of up to four significant digits a bucket of its own, which settles
-    ordinary sensor data. Further passes split only the buckets that hold a rank still sought.
+    first gives a bucket to every number of up to four digits and to every stretch between two of
+    them, which settles ordinary sensor data. Further passes split only the buckets that hold a rank
+    still sought.
     """
     values = ", ".join(f"double({quoted(name)})" for name in names)
     first_pass = (
         rows.selectExpr(f"posexplode(array({values})) AS (search, value)")
         .where("value IS NOT NULL")
-        .selectExpr("*", "pow(10, 3 - greatest(floor(log10(abs(value))), -300)) AS scale")
+        .selectExpr("*", f"{_FOUR_DIGIT_SCALE} AS scale")
         .selectExpr("search", "value", "rint(value * scale) / scale AS short")
         .selectExpr("*", "sign(value - short) AS side")
     )

@@ -30,14 +30,14 @@ def describe_null_runs(readings: Readings, spec: SeriesSpec, name: str) -> DataF
     described = (
         series.numbered("_at")
         .aggregate({"_length": "count(*)"})
-        .with_columns({"_known": f"if({name} IS NULL, NULL, struct(_at, {name} AS value))"})
-        .neighbours("_known")
-        .with_columns({"_opened": "coalesce(_known_before._at, -1)", "_closed": "coalesce(_known_after._at, _length)"})
+        .with_columns({"_known": f"if({name} IS NULL, NULL, _at)"})
+        .neighbours("_known", name)
+        .with_columns({"_opened": "coalesce(_known_before, -1)", "_closed": "coalesce(_known_after, _length)"})
         .with_columns({"change": f"int(({name} IS NULL) != (_opened < _at - 1))"})
         .sum_before({"_changes": "change"})
     )
-    before = f"coalesce({name}, _known_before.value, _known_after.value)"
-    after = f"coalesce({name}, _known_after.value, _known_before.value)"
+    before = f"coalesce({name}, {name}_before, {name}_after)"
+    after = f"coalesce({name}, {name}_after, {name}_before)"
     return described.rows.selectExpr(
         *series.columns,
         f"{before} AS prev_value",

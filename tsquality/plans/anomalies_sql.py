@@ -21,9 +21,11 @@ WINDOW w AS (PARTITION BY turbine_id ORDER BY epoch_us(ts) RANGE BETWEEN 8640000
 
 SIGMA_CLIPPED_ANOMALIES = f"""WITH RECURSIVE {READINGS},
 passes AS (
-    SELECT turbine_id, ts, power_output, 0 AS round_no, NULL::DOUBLE AS threshold FROM readings WHERE power_output IS NOT NULL
+    SELECT turbine_id, ts, power_output, 0 AS round_no, NULL::DOUBLE AS threshold FROM readings
+    WHERE power_output IS NOT NULL
     UNION ALL
-    SELECT turbine_id, ts, power_output, round_no + 1, avg(power_output) OVER w + 2 * nullif(stddev_samp(power_output) OVER w, 0)
+    SELECT turbine_id, ts, power_output, round_no + 1,
+        avg(power_output) OVER w + 2 * nullif(stddev_samp(power_output) OVER w, 0)
     FROM passes WHERE round_no < 5 AND (power_output > threshold + 1e-9) IS NOT TRUE
     WINDOW w AS (PARTITION BY turbine_id, ts::DATE))
 SELECT * FROM passes WHERE power_output > threshold + 1e-9"""
@@ -34,9 +36,12 @@ FROM (SELECT *, count(*) FILTER (NOT is_anomaly) OVER (PARTITION BY turbine_id O
 WHERE is_anomaly GROUP BY turbine_id, episode"""
 
 TOP_ANOMALOUS_TURBINES = f"""WITH {_CLEANED}
-SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY anomaly_count DESC, turbine_id))::INTEGER AS place,
+SELECT week_start,
+    (row_number() OVER (PARTITION BY week_start ORDER BY anomaly_count DESC, turbine_id))::INTEGER AS place,
     turbine_id, anomaly_count
-FROM (SELECT date_trunc('week', ts)::DATE AS week_start, turbine_id, count(*) AS anomaly_count FROM flagged WHERE is_anomaly GROUP BY ALL)
+FROM (
+    SELECT date_trunc('week', ts)::DATE AS week_start, turbine_id, count(*) AS anomaly_count FROM flagged
+    WHERE is_anomaly GROUP BY ALL)
 QUALIFY place <= 10"""
 
 OUTLIER_POLICY_IMPACT = f"""WITH {_CLEANED}, {filled("grid", POWER_ONLY, "unfenced")}, {flagged("unfenced", "kept")}

@@ -27,14 +27,18 @@ FROM messages GROUP BY ALL HAVING count(*) > 1"""
 
 DEDUPE_READINGS = f"""WITH {READINGS}
 SELECT turbine_id, ts, reading_id, {each("@")}, dropped_rows
-FROM newest JOIN (SELECT turbine_id, ts, count(*) - 1 AS dropped_rows FROM messages GROUP BY ALL) USING (turbine_id, ts)"""
+FROM newest
+JOIN (SELECT turbine_id, ts, count(*) - 1 AS dropped_rows FROM messages GROUP BY ALL) USING (turbine_id, ts)"""
 
 OFF_GRID_ROWS = f"""WITH {READINGS}
 SELECT turbine_id, ts, reading_id, ts - to_microseconds(offset_micros) AS step_ts, offset_micros
-FROM (SELECT *, (epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY turbine_id))) % 3600000000 AS offset_micros FROM newest)
+FROM (
+    SELECT *, (epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY turbine_id))) % 3600000000 AS offset_micros
+    FROM newest)
 WHERE offset_micros > 0"""
 
-_DIFFERS = "(a.@_power_output IS NULL) != (s.@_power_output IS NULL) OR abs(a.@_power_output - s.@_power_output) > 0.01 + 1e-9"
+_DIFFERS = """(a.@_power_output IS NULL) != (s.@_power_output IS NULL)
+    OR abs(a.@_power_output - s.@_power_output) > 0.01 + 1e-9"""
 
 SUMMARY_RECONCILE = f"""WITH {STORED},
 actual AS (SELECT turbine_id, ts::DATE AS stat_date, count(*) AS hour_rows, {STATISTICS} FROM stored GROUP BY ALL)
@@ -57,14 +61,16 @@ days AS (
 SELECT d.turbine_id, stat_date, count(DISTINCT hour(ts))::INTEGER AS hours_reported,
     (count(DISTINCT hour(ts)) FILTER ({each("@ IS NOT NULL", separator=" AND ")}))::INTEGER AS hours_complete,
     hours_reported = 24 AS whole_day, max(received_at) AS last_received_at
-FROM days d LEFT JOIN readings r ON d.turbine_id = r.turbine_id AND ts::DATE = stat_date GROUP BY d.turbine_id, stat_date"""
+FROM days d LEFT JOIN readings r ON d.turbine_id = r.turbine_id AND ts::DATE = stat_date
+GROUP BY d.turbine_id, stat_date"""
 
 STOPPED_TURBINES = f"""WITH {READINGS},
 turbines AS (
     SELECT turbine_id, max(ts) AS last_ts, epoch_us((SELECT max(ts) FROM readings)) - epoch_us(max(ts)) AS silence,
         arg_max(power_output, ts) FILTER (power_output IS NOT NULL) AS last_power_output
     FROM readings GROUP BY turbine_id)
-SELECT turbine_id, last_ts, silence // 3600000000 AS silent_hours, last_power_output FROM turbines WHERE silence > 86400000000"""
+SELECT turbine_id, last_ts, silence // 3600000000 AS silent_hours, last_power_output FROM turbines
+WHERE silence > 86400000000"""
 
 STUCK_SENSOR_RUNS = f"""WITH {READINGS},
 numbered AS (SELECT *, row_number() OVER (PARTITION BY turbine_id ORDER BY ts) AS place FROM readings),

@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tsquality.plans import anomalies, audits, cleaning, deliveries, loads, models, outliers, storage, streams, summaries
+from tsquality.plans import (
+    anomalies,
+    audits,
+    cleaning,
+    deliveries,
+    loads,
+    models,
+    outliers,
+    storage,
+    streams,
+    summaries,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

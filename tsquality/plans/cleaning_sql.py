@@ -16,7 +16,8 @@ marked AS (
     SELECT turbine_id, ts, (power_output IS NULL)::INTEGER AS missing_seq,
         last_value(power_output IGNORE NULLS) OVER back AS a, last_value(power_output IGNORE NULLS) OVER ahead AS b,
         ((power_output IS NULL) != lag(power_output IS NULL, 1, false) OVER back)::INTEGER AS change
-    FROM readings WINDOW back AS (PARTITION BY turbine_id ORDER BY ts), ahead AS (PARTITION BY turbine_id ORDER BY ts DESC)),
+    FROM readings
+    WINDOW back AS (PARTITION BY turbine_id ORDER BY ts), ahead AS (PARTITION BY turbine_id ORDER BY ts DESC)),
 runs AS (SELECT *, (sum(change) OVER (PARTITION BY turbine_id ORDER BY ts))::BIGINT AS group_identifier FROM marked)
 SELECT turbine_id, ts, coalesce(a, b) AS prev_value, coalesce(b, a) AS next_value, next_value - prev_value AS diff,
     missing_seq, change, group_identifier,
@@ -28,9 +29,11 @@ INTERPOLATE_READINGS = f"WITH {READINGS}, {filled('readings')} SELECT turbine_id
 
 INTERPOLATE_TO_CLOCK_HOURS = f"""WITH {READINGS},
 known AS (SELECT turbine_id, ts, power_output AS p FROM readings WHERE power_output IS NOT NULL),
-hours AS (SELECT turbine_id, {hours_from("date_trunc('hour', min(ts))", "max(ts)")} AS hour_ts FROM known GROUP BY turbine_id)
+hours AS (
+    SELECT turbine_id, {hours_from("date_trunc('hour', min(ts))", "max(ts)")} AS hour_ts FROM known GROUP BY turbine_id)
 SELECT h.turbine_id, hour_ts,
-    if(a.ts = b.ts, a.p, a.p + (b.p - a.p) * (epoch_us(hour_ts) - epoch_us(a.ts)) / (epoch_us(b.ts) - epoch_us(a.ts))) AS power_output,
+    if(a.ts = b.ts, a.p,
+        a.p + (b.p - a.p) * (epoch_us(hour_ts) - epoch_us(a.ts)) / (epoch_us(b.ts) - epoch_us(a.ts))) AS power_output,
     a.ts AS prev_ts, b.ts AS next_ts
 FROM hours h
 ASOF JOIN known a ON h.turbine_id = a.turbine_id AND hour_ts >= a.ts
@@ -57,13 +60,15 @@ SELECT 'outliers_removed', {_STAGE} FROM fenced UNION ALL SELECT 'filled', {_STA
 _ORIGIN = """CASE WHEN NOT observed THEN 'missing_row' WHEN raw_@ IS NULL THEN 'missing_value'
     WHEN raw_@ = @ THEN 'observed' ELSE 'outlier' END AS @_origin"""
 
-CLEAN_SERIES_LINEAGE = f"WITH {READINGS}, {cleaned('readings')} SELECT turbine_id, ts, {each('@')}, {each(_ORIGIN)} FROM filled"
+CLEAN_SERIES_LINEAGE = f"""WITH {READINGS}, {cleaned("readings")}
+SELECT turbine_id, ts, {each("@")}, {each(_ORIGIN)} FROM filled"""
 
 _TRIALS = """SELECT turbine_id, '@' AS measure_name, @ AS v, lag(@) OVER (PARTITION BY turbine_id ORDER BY ts) AS a,
     lead(@) OVER (PARTITION BY turbine_id ORDER BY ts) AS b FROM fenced"""
 
 INTERPOLATION_BACKTEST = f"""WITH {READINGS}, {grid("readings")}, {fenced("grid")}
-SELECT turbine_id, measure_name, count(*) AS trials, avg(abs(v - (a + b) / 2)) AS linear_error, avg(abs(v - a)) AS carry_error
+SELECT turbine_id, measure_name, count(*) AS trials, avg(abs(v - (a + b) / 2)) AS linear_error,
+    avg(abs(v - a)) AS carry_error
 FROM ({each(_TRIALS, separator=" UNION ALL ")}) WHERE v + a + b IS NOT NULL GROUP BY ALL"""
 
 EVENT_SERIES_QUALITY = f"""WITH hourly AS (

@@ -25,7 +25,8 @@ DELIVERY_AUDIT = f"""WITH {FEED},
 files AS (SELECT file_id, nullif(min(file_id) OVER (PARTITION BY content), file_id) AS copy_of FROM feed_files),
 sizes AS (SELECT file_id, count(*) AS data_lines FROM lines GROUP BY file_id),
 contents AS (
-    SELECT file_id, count(*) AS usable_lines, count(DISTINCT turbine_id) AS turbines, min(ts) AS first_ts, max(ts) AS last_ts,
+    SELECT file_id, count(*) AS usable_lines, count(DISTINCT turbine_id) AS turbines, min(ts) AS first_ts,
+        max(ts) AS last_ts,
         count(DISTINCT (turbine_id, date_trunc('hour', ts))) = 24 * count(DISTINCT (turbine_id, ts::DATE)) AS whole_days
     FROM usable GROUP BY file_id)
 SELECT file_id, {each("coalesce(@, 0) AS @", ("data_lines", "usable_lines", "turbines"))},

@@ -15,22 +15,27 @@ def each(template: str, names: Sequence[str] = MEASURES, separator: str = ", ")
 
 
 def utc(name: str) -> str:
+    """The instant as a zoneless UTC time, under its own name."""
     return f"make_timestamp(epoch_us({name})) AS {name}"
 
 
 def at_rank(value: str, percent: int) -> str:
+    """The aggregate that picks the non-null value at ascending rank ceil(n * percent / 100)."""
     return f"list_sort(list({value}) FILTER ({value} IS NOT NULL))[(count({value}) * {percent} + 99) // 100]"
 
 
 def hours_from(first: str, last: str) -> str:
+    """One row per hour from `first` up to `last`."""
     return f"unnest(generate_series({first}, {last}, INTERVAL 1 HOUR))"
 
 
 def outside(value: str, q1: str = "q1", q3: str = "q3") -> str:
+    """Whether the value lies beyond the fences of these quartiles."""
     return f"({value} < {q1} - 1.5 * ({q3} - {q1}) - 1e-9 OR {value} > {q3} + 1.5 * ({q3} - {q1}) + 1e-9)"
 
 
 def long_form(rows: str) -> str:
+    """One row per non-null measure, with `measure_name` and `value`."""
     return each(f"SELECT *, '@' AS measure_name, @ AS value FROM {rows} WHERE @ IS NOT NULL", separator=" UNION ALL ")
 
 
@@ -100,11 +105,14 @@ def cleaned(rows: str, names: Sequence[str] = MEASURES, basis: str | None = None
 
 
 def is_time(field: str) -> str:
+    """Whether a CSV field is a real time in the delivered spelling."""
     written = f"strftime(try_strptime({field}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')"
-    return rf"(regexp_full_match({field}, '\d{{4}}-.{{14}}') AND {field} >= '0001' AND {written} IS NOT DISTINCT FROM {field})"
+    has_year = rf"regexp_full_match({field}, '\d{{4}}-.{{14}}') AND {field} >= '0001'"
+    return f"({has_year} AND {written} IS NOT DISTINCT FROM {field})"
 
 
 def is_number(field: str) -> str:
+    """Whether a CSV field is a valid measure."""
     return rf"regexp_full_match({field}, 'NaN|-?\d{{1,18}}(\.\d+)?')"
 
 
@@ -124,7 +132,8 @@ lines AS (
     FROM all_lines WHERE line_text NOT IN ('', 'timestamp,turbine_id,wind_speed,wind_direction,power_output')),
 feed AS (
     SELECT file_id, arrived_at, try_cast(f[1] AS TIMESTAMP) AS ts, try_cast(f[2] AS BIGINT) AS turbine_id,
-        try_cast(nullif(f[3], 'NaN') AS DOUBLE) AS wind_speed, try_cast(nullif(f[4], 'NaN') AS DOUBLE) AS wind_direction,
+        try_cast(nullif(f[3], 'NaN') AS DOUBLE) AS wind_speed,
+        try_cast(nullif(f[4], 'NaN') AS DOUBLE) AS wind_direction,
         try_cast(nullif(f[5], 'NaN') AS DOUBLE) AS power_output
     FROM lines WHERE reason IS NULL OR reason = 'missing_key'),
 usable AS (SELECT * FROM feed WHERE ts IS NOT NULL AND turbine_id IS NOT NULL)"""

@@ -60,8 +60,8 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "feed_files")
     source, _ = concurrently(spark, lambda: delivery_folder(deliveries), store.create)
     Load(source, store, new_quarantine(spark)).run()
-    counts = store.row_counts(["turbine_id"], first_ts="min(ts)", last_ts="max(ts)", anomaly_rows="count_if(is_anomaly)")
-    return counts.select("turbine_id", "first_ts", "last_ts", "hour_rows", "summary_rows", "anomaly_rows")
+    held = store.row_counts(["turbine_id"], first_ts="min(ts)", last_ts="max(ts)", anomaly_rows="count_if(is_anomaly)")
+    return held.select("turbine_id", "first_ts", "last_ts", "hour_rows", "summary_rows", "anomaly_rows")
 
 
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

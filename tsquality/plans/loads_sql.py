@@ -38,7 +38,8 @@ LOAD_RESTART_AFTER_STOP = f"""WITH {_NEW}, {grid("averaged")},
 hours AS (
     SELECT turbine_id, ts::DATE AS stat_date, count(*) AS hour_rows, max(ts) AS last_ts
     FROM (SELECT turbine_id, ts FROM stored UNION ALL SELECT turbine_id, ts FROM grid) GROUP BY ALL),
-days AS (SELECT turbine_id, stat_date, 1 AS present FROM stored_summaries UNION SELECT turbine_id, ts::DATE, 1 FROM grid)
+days AS (
+    SELECT turbine_id, stat_date, 1 AS present FROM stored_summaries UNION SELECT turbine_id, ts::DATE, 1 FROM grid)
 SELECT turbine_id, stat_date, coalesce(hour_rows, 0) AS hour_rows, coalesce(present, 0)::BIGINT AS summary_rows, last_ts
 FROM hours FULL JOIN days USING (turbine_id, stat_date)"""
 

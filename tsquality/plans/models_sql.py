@@ -4,20 +4,23 @@ from tsquality.plans.inputs_sql import READINGS, fenced
 
 TURBINE_OFFSETS = f"""WITH RECURSIVE {READINGS}, {fenced("readings")},
 sweeps AS (
-    SELECT turbine_id, date_trunc('hour', ts) AS hour_ts, avg(wind_speed) AS cell, 0 AS sweep, 0::DOUBLE AS weather, 0::DOUBLE AS bias
+    SELECT turbine_id, date_trunc('hour', ts) AS hour_ts, avg(wind_speed) AS cell, 0 AS sweep, 0::DOUBLE AS weather,
+        0::DOUBLE AS bias
     FROM fenced WHERE wind_speed IS NOT NULL GROUP BY ALL
     UNION ALL
     SELECT *, avg(cell - weather) OVER (PARTITION BY turbine_id) FROM (
         SELECT turbine_id, hour_ts, cell, sweep + 1, avg(cell - bias) OVER (PARTITION BY hour_ts) AS weather
         FROM sweeps WHERE sweep < 10))
-SELECT turbine_id, count(*) AS cell_count, min(bias) AS speed_offset, sqrt(avg((cell - weather - bias) ** 2)) AS residual_rms
+SELECT turbine_id, count(*) AS cell_count, min(bias) AS speed_offset,
+    sqrt(avg((cell - weather - bias) ** 2)) AS residual_rms
 FROM sweeps WHERE sweep = 10 GROUP BY turbine_id"""
 
 MULTIVARIATE_ANOMALY_SCORES = f"""WITH {READINGS}, {fenced("readings")},
 pairs AS (
     SELECT turbine_id, ts, wind_speed, power_output, count(*) OVER w AS n,
         wind_speed - avg(wind_speed) OVER w AS x, power_output - avg(power_output) OVER w AS y,
-        var_samp(wind_speed) OVER w AS xx, var_samp(power_output) OVER w AS yy, covar_samp(wind_speed, power_output) OVER w AS xy
+        var_samp(wind_speed) OVER w AS xx, var_samp(power_output) OVER w AS yy,
+        covar_samp(wind_speed, power_output) OVER w AS xy
     FROM fenced WHERE wind_speed IS NOT NULL AND power_output IS NOT NULL WINDOW w AS (PARTITION BY turbine_id))
 SELECT turbine_id, ts, wind_speed, power_output,
     CASE WHEN n >= 3 AND xx > 0 AND yy > 0 AND xy * xy <= 0.999999 * xx * yy

@@ -16,7 +16,8 @@ SELECT * REPLACE (coalesce(value_count, 0) AS value_count)
 FROM (SELECT unnest([{each("'@'")}]) AS measure_name) LEFT JOIN ({_bounds("measure_name")}) USING (measure_name)"""
 
 OUTLIER_REMOVAL = f"""WITH {READINGS}, {fenced("readings")}
-SELECT turbine_id, ts, {each("@")}, {each("(raw_@ IS DISTINCT FROM @)::INTEGER", separator=" + ")} AS removed_values FROM fenced"""
+SELECT turbine_id, ts, {each("@")}, {each("(raw_@ IS DISTINCT FROM @)::INTEGER", separator=" + ")} AS removed_values
+FROM fenced"""
 
 OUTLIER_BOUNDS_PER_TURBINE = f"""WITH {_VALUES}
 SELECT turbine_id, measure_name, o.value_count, o.lower_bound, o.upper_bound,
@@ -27,18 +28,23 @@ JOIN ({_bounds("turbine_id, measure_name")}) o USING (turbine_id, measure_name)
 JOIN ({_bounds("measure_name")}) f USING (measure_name)
 GROUP BY ALL"""
 
-OUTLIER_BOUNDS_PER_DAY = f"""WITH {READINGS}, measured AS (SELECT *, ts::DATE AS stat_date FROM ({long_form("readings")}))
+OUTLIER_BOUNDS_PER_DAY = f"""WITH {READINGS},
+measured AS (SELECT *, ts::DATE AS stat_date FROM ({long_form("readings")}))
 SELECT stat_date, measure_name, value_count, lower_bound, upper_bound,
-    count(*) FILTER (value < lower_bound - 1e-9) AS low_outliers, count(*) FILTER (value > upper_bound + 1e-9) AS high_outliers
+    count(*) FILTER (value < lower_bound - 1e-9) AS low_outliers,
+    count(*) FILTER (value > upper_bound + 1e-9) AS high_outliers
 FROM measured JOIN ({_bounds("stat_date, measure_name")}) USING (stat_date, measure_name) GROUP BY ALL"""
 
 # Compares the two distributions at every value that occurs anywhere in the fleet.
 DISTRIBUTION_CHECK = f"""WITH {_VALUES},
 own AS (SELECT turbine_id, measure_name, value, count(*) AS copies FROM measured GROUP BY ALL),
 sizes AS (SELECT turbine_id, measure_name, count(*) AS value_count FROM measured GROUP BY ALL),
-fleet AS (SELECT DISTINCT measure_name, value, cume_dist() OVER (PARTITION BY measure_name ORDER BY value) AS fleet_share FROM measured),
+fleet AS (
+    SELECT DISTINCT measure_name, value, cume_dist() OVER (PARTITION BY measure_name ORDER BY value) AS fleet_share
+    FROM measured),
 shares AS (
-    SELECT *, sum(coalesce(copies, 0)) OVER (PARTITION BY turbine_id, measure_name ORDER BY value) / value_count AS own_share
+    SELECT *,
+        sum(coalesce(copies, 0)) OVER (PARTITION BY turbine_id, measure_name ORDER BY value) / value_count AS own_share
     FROM sizes JOIN fleet USING (measure_name) LEFT JOIN own USING (turbine_id, measure_name, value))
 SELECT turbine_id, measure_name, value_count, max(abs(own_share - fleet_share)) AS distance FROM shares GROUP BY ALL"""
 

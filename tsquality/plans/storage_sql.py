@@ -47,11 +47,13 @@ FROM created"""
 
 RECLEAN_STORED_HISTORY = f"""WITH {STORED}, {cleaned("stored_values")}
 SELECT turbine_id, ts, {each("@")},
-    {each("(raw_@ IS DISTINCT FROM @)::INTEGER * (@ IS NOT NULL)::INTEGER", separator=" + ")} AS filled_values, is_anomaly
+    {each("(raw_@ IS DISTINCT FROM @)::INTEGER * (@ IS NOT NULL)::INTEGER", separator=" + ")} AS filled_values,
+    is_anomaly
 FROM flagged"""
 
 ANOMALY_FLAG_BACKFILL = f"""WITH {STORED}
-SELECT r.turbine_id, ts, power_output, coalesce(power_output > avg_power_output + 2 * stddev_power_output, false) AS is_anomaly
+SELECT r.turbine_id, ts, power_output,
+    coalesce(power_output > avg_power_output + 2 * stddev_power_output, false) AS is_anomaly
 FROM stored r LEFT JOIN stored_summaries s ON r.turbine_id = s.turbine_id AND ts::DATE = stat_date"""
 
 EXPORT_BY_DATE = f"""WITH {STORED}
@@ -60,7 +62,8 @@ SELECT ts::DATE AS stat_date, count(*) AS hour_rows, count(DISTINCT turbine_id)
 FROM stored GROUP BY ALL"""
 
 DATABASE_ROUNDTRIP = f"""WITH {STORED}
-SELECT turbine_id, count(ts) AS hour_rows, count(stat_date) AS summary_rows, count(*) FILTER (is_anomaly) AS flagged_rows,
+SELECT turbine_id, count(ts) AS hour_rows, count(stat_date) AS summary_rows,
+    count(*) FILTER (is_anomaly) AS flagged_rows,
     max(ts) AS latest_timestamp, {_POWER_SUM}
 FROM (SELECT * FROM stored UNION ALL BY NAME SELECT * FROM stored_summaries) GROUP BY turbine_id"""
 

@@ -27,7 +27,8 @@ SELECT turbine_id, ts::DATE AS stat_date, count(*) AS line_count, count(power_ou
 FROM usable GROUP BY ALL"""
 
 STREAM_LATEST_MARKS = f"""WITH {READINGS}, {STORED}
-SELECT turbine_id, greatest(mark, latest) AS latest_timestamp, mark IS NULL OR coalesce(latest > mark, false) AS advanced
+SELECT turbine_id, greatest(mark, latest) AS latest_timestamp,
+    mark IS NULL OR coalesce(latest > mark, false) AS advanced
 FROM marks FULL JOIN (SELECT turbine_id, max(ts) AS latest FROM messages GROUP BY turbine_id) USING (turbine_id)"""
 
 STREAM_UPSERT_READINGS = f"WITH {READINGS} SELECT turbine_id, ts, reading_id, {each('@')} FROM readings"
@@ -36,9 +37,14 @@ STREAM_DAILY_SUMMARY = f"""WITH {_DISTINCT}
 SELECT turbine_id, ts::DATE AS stat_date, count(power_output) AS value_count, {STATISTICS} FROM once GROUP BY ALL"""
 
 STREAM_GAP_FILL = f"""WITH {READINGS},
-known AS (SELECT turbine_id, date_trunc('hour', ts) AS ts, avg(power_output) AS a FROM readings WHERE power_output IS NOT NULL GROUP BY ALL),
-pairs AS (SELECT *, lead(ts) OVER w AS next_ts, lead(a) OVER w AS b FROM known WINDOW w AS (PARTITION BY turbine_id ORDER BY ts))
-SELECT turbine_id, hour_ts, a + (b - a) * date_diff('hour', ts, hour_ts) / date_diff('hour', ts, next_ts) AS power_output,
+known AS (
+    SELECT turbine_id, date_trunc('hour', ts) AS ts, avg(power_output) AS a FROM readings
+    WHERE power_output IS NOT NULL GROUP BY ALL),
+pairs AS (
+    SELECT *, lead(ts) OVER w AS next_ts, lead(a) OVER w AS b FROM known
+    WINDOW w AS (PARTITION BY turbine_id ORDER BY ts))
+SELECT turbine_id, hour_ts,
+    a + (b - a) * date_diff('hour', ts, hour_ts) / date_diff('hour', ts, next_ts) AS power_output,
     date_diff('hour', ts, next_ts) - 1 AS gap_hours
 FROM (SELECT *, {hours_from("ts", "next_ts")} AS hour_ts FROM pairs) WHERE hour_ts > ts AND hour_ts < next_ts"""
 

@@ -22,10 +22,12 @@ SELECT date_trunc('hour', ts) AS hour_ts, count(*) AS turbines, sum(power_output
 FROM filled WHERE power_output IS NOT NULL GROUP BY ALL"""
 
 POWER_CURVE = f"""WITH {READINGS}, {fenced("readings")},
-binned AS (SELECT *, floor(2 * wind_speed)::BIGINT AS speed_bin FROM fenced WHERE power_output IS NOT NULL AND wind_speed >= 0)
+binned AS (
+    SELECT *, floor(2 * wind_speed)::BIGINT AS speed_bin FROM fenced WHERE power_output IS NOT NULL AND wind_speed >= 0)
 SELECT turbine_id, speed_bin, count(*) AS reading_count, avg(power_output) AS avg_power_output,
     stddev_samp(power_output) AS stddev_power_output, fleet_avg_power
-FROM binned JOIN (SELECT speed_bin, avg(power_output) AS fleet_avg_power FROM binned GROUP BY ALL) USING (speed_bin) GROUP BY ALL"""
+FROM binned JOIN (SELECT speed_bin, avg(power_output) AS fleet_avg_power FROM binned GROUP BY ALL) USING (speed_bin)
+GROUP BY ALL"""
 
 WIND_ROSE = f"""WITH {READINGS}
 SELECT turbine_id, floor((wind_direction + 15) / 30)::INTEGER % 12 AS sector, count(*) AS reading_count,

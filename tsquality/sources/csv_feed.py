@@ -31,7 +31,10 @@ _LINES_PER_BLOCK = 4096
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """The data lines of all files in and below `folder`: `source_file` and `line_text`."""
+    """The data lines of all files in and below `folder`: `source_file` and `line_text`.
+
+    A byte order mark at the start of a file belongs to its encoding and is not read as text.
+    """
     reader = spark.readStream if streaming else spark.read
     lines = reader.options(lineSep="\n", recursiveFileLookup="true", **options).text(folder)
     return _data_lines(lines.selectExpr("_metadata.file_path AS source_file", "value AS line_text"))

@@ -70,7 +70,8 @@ class NewestReadings(StreamJob):
         self.readings = self.table("readings", READINGS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        concurrently(self.spark, lambda: self._merge(batch), lambda: quarantine_messages(batch, f"{self.folder}/quarantine"))
+        quarantine = f"{self.folder}/quarantine"
+        concurrently(self.spark, lambda: self._merge(batch), lambda: quarantine_messages(batch, quarantine))
 
     def _merge(self, batch: DataFrame) -> None:
         arrived = READINGS.conform(finite_values(keyed(batch, TURBINES), MEASURES))
