@@ -20,6 +20,13 @@ from tsquality.sources.snapshot import TABLES
 START = datetime(2024, 3, 1)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Two turbines whose clocks are far off: around the epoch, and in days that the Gregorian reform skipped.
+_WRONG_CLOCKS = [
+    (turbine, start + timedelta(hours=number))
+    for turbine, start in ((10, datetime(1969, 12, 31, 21, 30)), (11, datetime(1582, 10, 9, 21)))
+    for number in (0, 1, 2, 5, 6)
+]
+
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -109,7 +116,7 @@ def write_odd_snapshot(folder: Path, seed: int = 7) -> str:
 def odd_messages(chance: random.Random) -> list[tuple]:
     """Messages that arrive in any order, with copies, corrections, and one message sent 150 times."""
     keys = [*_odd_keys(chance, 20, 110, fractions=True), (None, hour(30)), (1, None), (None, None), (8, None)]
-    keys += [(10, datetime(1969, 12, 31, 21, 30) + timedelta(hours=number)) for number in (0, 1, 2, 5, 6)]
+    keys += _WRONG_CLOCKS
     keys += chance.sample(keys, 60)
     rows = []
     for reading_id, (turbine, time) in enumerate(keys):
@@ -150,7 +157,7 @@ def _odd_stored_rows(chance: random.Random) -> list[tuple]:
 
     return [
         (turbine, time, *map(stored, _odd_measures(chance, turbine)), chance.choice([None, None, True, False]))
-        for turbine, time in _odd_keys(chance, -20, 26)
+        for turbine, time in _odd_keys(chance, -20, 26) + _WRONG_CLOCKS
         if turbine != 2
     ]
 

@@ -14,6 +14,9 @@ from tests.building import write_odd_snapshot, write_snapshot
 from tsquality import create_session
 from tsquality.operators.skew import SMALL_GROUP_SETTING
 
+# Tests run much code on few rows, where the JVM's optimising compiler costs more than it gains.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_START}",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

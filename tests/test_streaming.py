@@ -73,6 +73,22 @@ def test_marks_and_fences_stay_as_they_were_at_the_first_start(spark, folder, ar
     assert rows_of(spark.read.parquet(f"{folder}/quarantine").select("reading_id")) == [(5,)]
 
 
+@pytest.mark.parametrize("job_class", [ContinuousLoad, GapFills])
+def test_a_dead_sensor_rewrites_old_days_only_when_it_returns(spark, folder, arrive, tmp_path, job_class):
+    if job_class is GapFills:
+        job = GapFills(spark, folder)
+        table = job.fills
+    else:
+        job = ContinuousLoad(spark, folder, frame(spark, SERIES.columns, HISTORY))
+        table = job.series
+    arrive(job, (1, 1, 0, 1.0), (2, 1, 100, None))
+    first_day = set(tmp_path.glob("job/*/day=2024-03-01/*.parquet"))
+    arrive(job, (3, 1, 150, None))
+    assert set(tmp_path.glob("job/*/day=2024-03-01/*.parquet")) == first_day
+    arrive(job, (4, 1, 200, 3.0))
+    assert (1, hour(50), 1.5) in [row[:3] for row in rows_of(table.read().drop("wind_speed", "wind_direction"))]
+
+
 def test_a_file_lands_once_though_its_batch_is_repeated(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -34,7 +34,9 @@ def merge_corrections(series: KeyedTable, readings: DataFrame) -> DataFrame:
             "if(status = 'absent', 'inserted', 'updated') AS outcome",
         )
     )
-    series.upsert(changes)
+    # Only the days with an updated row need to be rewritten.
+    series.upsert(changes.where("outcome = 'updated'"))
+    series.append(changes.where("outcome = 'inserted'"))
     return changes
 
 

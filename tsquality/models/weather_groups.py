@@ -53,7 +53,7 @@ def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
     grouped = Lookup.of(_vote(_signatures(hours, fleet["turbines"])), ["turbine_id"]).join(hours)
     totals = {f"{name}_{total}": f"{total}({name}_z)" for name in _VALUES for total in ("sum", "count")}
     weather = Lookup.of(grouped.groupBy("weather_group", "ts").agg(*named(totals)), ["weather_group", "ts"])
-    members = Lookup.of(_fit_to_peers(weather.join(grouped)), ["turbine_id"])
+    members = Lookup.of(_fit_to_peers(weather.join(grouped, largest=fleet["turbines"])), ["turbine_id"])
     return WeatherGroups(hours, fleet["most_hours"], weather, members)
 
 

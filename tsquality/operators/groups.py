@@ -29,7 +29,12 @@ _PLACE = "_place"
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows in groups of equal, non-null `keys`, ordered by `order`. Every method returns new `Groups`."""
+    """Rows in groups of equal, non-null `keys`, ordered by `order`. Every method returns new `Groups`.
+
+    `ordinary` and `hot` hold the rows of the two kinds of group; `hot` is None if there is no hot
+    one. Its rows are cut into `slices` when an operation first needs their order. Once they are
+    stored, reading them twice repeats no shuffle.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]

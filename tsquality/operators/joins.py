@@ -38,17 +38,17 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", largest: int | None = None) -> DataFrame:
         """`rows.join(table, keys, how)` for an inner, left, semi or anti join.
 
         The table is broadcast if it is within the session's broadcast threshold. Beyond that both
         sides are shuffled, except for the rows of hot keys: they stay where they are, and only
-        their partners, one per hot key, are broadcast.
+        their partners, one per hot key, are broadcast. `largest` is a known bound on a key's rows.
         """
         table = self._keyed_like(rows)
         if self.size_bytes <= _broadcast_threshold(rows.sparkSession):
             return rows.join(F.broadcast(table), self.keys, how)
-        hot = find_hot_groups(rows, self.keys)
+        hot = find_hot_groups(rows, self.keys, largest)
         if hot is None:
             return rows.join(table.hint("merge"), self.keys, how)
         shuffled = rows.where(~hot.condition).join(table.hint("merge"), self.keys, how)

@@ -3,13 +3,15 @@
 Changes rewrite only the partitions they touch, through Spark's dynamic partition overwrite: the new
 files are staged and swapped in when the job commits, so a job that fails or loses executors leaves
 the old rows readable. A table takes one writer at a time.
+
+Days are always named by Spark's text for the date, since Java's and Python's date objects cannot
+hold every date that a faulty clock may send.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +47,11 @@ class ParquetTable:
         """The stored rows of the partitions that `rows` fall in."""
         return self.read(self.partitions_of(rows) if self.layout.split_by and self.partitions() else None)
 
-    def partitions(self, since: date | None = None) -> set[str]:
-        """The partitions present, or of a daily table those from a date on."""
+    def partitions(self, since: str | None = None) -> set[str]:
+        """The names of the partitions present, or of a daily table those from a day on."""
         prefix = f"{self._partition_name}="
         present = {name.removeprefix(prefix) for name in list_folder(self.spark, self.path) if name.startswith(prefix)}
-        return {name for name in present if since is None or name >= since.isoformat()}
+        return {name for name in present if since is None or _calendar_order(name) >= _calendar_order(since)}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall in: for a daily table, one name per calendar day."""
@@ -83,9 +85,10 @@ class ParquetTable:
         if not covered:
             self._replace_partitions(self._arranged(rows))
             return
-        arranged, written = observed(self._arranged(rows), names=f"collect_set({self._partition_name})")
+        names = F.collect_set(self._partition_name).cast("array<string>")
+        arranged, written = observed(self._arranged(rows), names=names)
         self._replace_partitions(arranged)
-        if emptied := covered.difference(map(str, written.get["names"])):
+        if emptied := covered.difference(written.get["names"]):
             self._replace_partitions(self._blank_rows(emptied))
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -119,3 +122,7 @@ class ParquetTable:
 
     def _replace_partitions(self, arranged: DataFrame) -> None:
         self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+
+def _calendar_order(day: str) -> list[int]:
+    return [int(part) for part in day.rsplit("-", 2)]

@@ -18,4 +18,5 @@ TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the snapshot's `TABLES`."""
     return spark.read.schema(schema_text(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")

@@ -7,13 +7,13 @@ only what follows.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
-from tsquality.functions.time import DAY, HOUR, add_steps, floor_time, midnight, utc_date
+from tsquality.functions.time import DAY, HOUR, add_steps, floor_time, midnight, steps_between, utc_date
 from tsquality.operators.cleaning import clean_series
 from tsquality.operators.columns import finite_values
 from tsquality.operators.fill import bridge_gaps, with_next_reading
@@ -84,7 +84,9 @@ class ContinuousLoad(StreamJob):
         )
         if rewind.first_day is None:
             return
-        readings = rewind.unsettled(self.log).unionByName(self._last_settled_steps(rewind))
+        # The last settled step keeps the grid's phase, and lies on the line to the next measured value.
+        anchors = rewind.last_settled_hour(self.series).selectExpr(*TURBINES.columns, "0L AS reading_id")
+        readings = rewind.unsettled(self.log).unionByName(anchors)
         cleaned = clean_series(readings, TURBINES, NEWEST_MESSAGE, lambda grid, names: self.fences)
         steps = materialize(cleaned.flag(rewind.select(cleaned.with_origins(), "ts >= resume_ts")))
         measured = named({f"measured_{name}": f"count_if({name}_origin = 'observed')" for name in MEASURES})
@@ -93,10 +95,11 @@ class ContinuousLoad(StreamJob):
         rewind.replace(self.summaries, summarise_days(steps, TURBINES, "power_output", *measured))
 
     def _rewind(self, arrived: DataFrame) -> Rewind:
-        """Resume each turbine on the last day before its changes by which every measure had a value.
+        """Resume each turbine on a day before its changes, early enough for the fills of every measure.
 
-        A measure without such a day sends the turbine back to its first day, whose leading nulls
-        depend on later values, unless the measure has no value there either.
+        Fills can change back to the measure's last value before the changes, or without one back to
+        the turbine's first day. They stay if no value follows either before or after this batch, so
+        a sensor that died long ago does not send every batch back to that day.
         """
         changes = arrived.groupBy("turbine_id").agg(
             F.min(utc_date("ts")).alias("changed"),
@@ -104,20 +107,13 @@ class ContinuousLoad(StreamJob):
         )
         days = ["changed", f"max({DATE}) FILTER (WHERE {DATE} < changed)"]
         days += [
-            f"""coalesce(max({DATE}) FILTER (WHERE {DATE} < changed AND measured_{name} > 0),
-                CASE WHEN max(measured_{name} + new_{name}) > 0 THEN min({DATE}) END)"""
+            f"""CASE WHEN any(new_{name} > 0 OR {DATE} >= changed AND measured_{name} > 0)
+                THEN coalesce(max({DATE}) FILTER (WHERE {DATE} < changed AND measured_{name} > 0), min({DATE})) END"""
             for name in MEASURES
         ]
         turbines = changes.join(self.summaries.read(), "turbine_id", "left").groupBy("turbine_id", "changed")
         return Rewind(turbines.agg(midnight(f"least({', '.join(days)})").alias("resume_ts")))
 
-    def _last_settled_steps(self, rewind: Rewind) -> DataFrame:
-        """As messages. Such a step keeps the grid's phase, and lies on the line to the next measured value."""
-        day_before = max(rewind.first_day, date.min + DAY) - DAY
-        is_last = F.expr("ts < resume_ts") & (add_steps("ts", 1, HOUR) >= F.col("resume_ts"))
-        steps = rewind.select(self.series.read(self.series.partitions(day_before)), is_last)
-        return steps.selectExpr(*TURBINES.columns, "0L AS reading_id")
-
 
 class GapFills(StreamJob):
     """Keeps `fills`: a power value for every clock hour between two known ones, revised as late rows arrive."""
@@ -131,7 +127,7 @@ class GapFills(StreamJob):
         self.last_known_hours = self.table("last_known_hours", LAST_KNOWN_HOURS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = keyed(batch, POWER)
+        arrived = finite_values(keyed(batch, POWER), POWER.values)
         rewind, _ = concurrently(
             self.spark, lambda: self._rewind(arrived), lambda: self.log.append(arrived, rebalance=False)
         )
@@ -148,10 +144,16 @@ class GapFills(StreamJob):
         )
 
     def _rewind(self, arrived: DataFrame) -> Rewind:
-        """Resume each turbine at its last known hour before the first day that changed."""
-        changes = arrived.groupBy("turbine_id").agg(F.min(floor_time("ts", DAY)).alias("changed"))
-        turbines = changes.join(self.last_known_hours.read(), "turbine_id", "left").groupBy("turbine_id")
-        return Rewind(turbines.agg(F.expr("coalesce(max(ts) FILTER (WHERE ts < changed), min(changed)) AS resume_ts")))
+        """Resume each turbine at its last known hour before the first day that changed.
+
+        If no power follows that hour either before or after this batch, no gap can end after it.
+        """
+        changes = arrived.groupBy("turbine_id").agg(
+            F.min(floor_time("ts", DAY)).alias("changed"), F.count("power_output").alias("new_values")
+        )
+        last_known = "CASE WHEN any(new_values > 0 OR ts >= changed) THEN max(ts) FILTER (WHERE ts < changed) END"
+        turbines = changes.join(self.last_known_hours.read(), "turbine_id", "left").groupBy("turbine_id", "changed")
+        return Rewind(turbines.agg(F.expr(f"coalesce({last_known}, changed) AS resume_ts")))
 
 
 class ReportingPeriods(StreamJob):
@@ -166,13 +168,13 @@ class ReportingPeriods(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, reach = checkpoint_with(
             short_periods(keyed(batch, TURBINES), TURBINES, REPORTING_PAUSE),
-            first_day=utc_date("min(start_ts)"),
-            last_day=utc_date("max(end_ts)"),
+            first_day=F.date_sub(utc_date("min(start_ts)"), 1).cast("string"),
+            whole_days=steps_between("min(start_ts)", "max(end_ts)", DAY),
         )
         if reach["first_day"] is None:
             return
         # Periods are stored by the day they end, so those out of the batch's reach are never read.
-        days = self.periods.partitions(max(reach["first_day"], date.min + DAY) - DAY)
-        most_periods = (reach["last_day"] - reach["first_day"] + (1 + len(days)) * DAY) // REPORTING_PAUSE
+        days = self.periods.partitions(reach["first_day"])
+        most_periods = (reach["whole_days"] + 2 + len(days)) * (DAY // REPORTING_PAUSE)
         periods = arrived.unionByName(self.periods.read(days))
         self.periods.overwrite(merge_periods(periods, TURBINES.keys, REPORTING_PAUSE, most_periods), covering=days)

@@ -41,12 +41,12 @@ class PerDayJob(StreamJob):
         turbine_days = with_date(arrived, POWER).select(*TURBINE_DAY).distinct()
         touched, _ = concurrently(
             self.spark,
-            lambda: Lookup.of(turbine_days, TURBINE_DAY, days=F.collect_set(DATE)),
+            lambda: Lookup.of(turbine_days, TURBINE_DAY, days=F.collect_set(DATE).cast("array<string>")),
             lambda: self.log.append(arrived, rebalance=False),
         )
         if touched.is_empty:
             return
-        days = [day.isoformat() for day in touched.metrics["days"]]
+        days = touched.metrics["days"]
         messages = touched.join(with_date(self.log.read(days), POWER), "left_semi").drop(DATE)
         earlier = self.results.read(days)
         kept = touched.join(earlier if DATE in earlier.columns else with_date(earlier, POWER), "left_anti")

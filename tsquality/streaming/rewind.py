@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.time import midnight, utc_date
+from tsquality.functions.time import HOUR, add_steps, midnight, utc_date
 from tsquality.operators.joins import Lookup
 from tsquality.sources.parquet_table import ParquetTable
 
@@ -15,13 +13,15 @@ from tsquality.sources.parquet_table import ParquetTable
 class Rewind:
     """For the turbines of a batch, the instant `resume_ts` from which their results are derived again.
 
-    `first_day` is the earliest date concerned, and None for a batch without turbines.
+    `first_day` names the earliest day concerned, and is None for a batch without turbines.
     """
 
     def __init__(self, turbines: DataFrame) -> None:
         instants = turbines.select("turbine_id", "resume_ts")
-        self._turbines = Lookup.of(instants, ["turbine_id"], first_day=F.min(utc_date("resume_ts")))
-        self.first_day: date | None = self._turbines.metrics["first_day"]
+        first = utc_date("min(resume_ts)")
+        days = {"first_day": first.cast("string"), "day_before": F.date_sub(first, 1).cast("string")}
+        self._turbines = Lookup.of(instants, ["turbine_id"], **days)
+        self.first_day: str | None = self._turbines.metrics["first_day"]
 
     def select(self, rows: DataFrame, condition: Column | str) -> DataFrame:
         """The rows of these turbines that meet a condition on `resume_ts`."""
@@ -31,6 +31,12 @@ class Rewind:
         """The table's rows from each turbine's `resume_ts` on. Earlier days are not read."""
         return self.select(table.read(table.partitions(self.first_day)), _time(table) >= F.col("resume_ts"))
 
+    def last_settled_hour(self, table: ParquetTable) -> DataFrame:
+        """The table's rows of the hour before each turbine's `resume_ts`."""
+        recent = table.read(table.partitions(self._turbines.metrics["day_before"]))
+        time = _time(table)
+        return self.select(recent, (time >= add_steps("resume_ts", -1, HOUR)) & (time < F.col("resume_ts")))
+
     def replace(self, table: ParquetTable, rows: DataFrame) -> None:
         """Put `rows` in place of the table's unsettled ones."""
         days = table.partitions(self.first_day)
