@@ -47,8 +47,8 @@ def test_only_one_trailing_cr_is_removed(spark, tmp_path):
 
 
 def test_line_numbers_run_through_a_long_file(spark):
-    lines = archived_lines(deliveries_of(spark, "\n".join([HEADER, "", *map(str, range(3, 10_001))])))
-    assert rows_of(lines) == [(0, number, str(number)) for number in range(3, 10_001)]
+    lines = archived_lines(deliveries_of(spark, "\n".join([HEADER, "", *map(str, range(3, 200_001))])))
+    assert rows_of(lines) == [(0, number, str(number)) for number in range(3, 200_001)]
 
 
 def test_types_are_inferred_per_file(spark):

@@ -1,6 +1,7 @@
 """The estimating queries, held to their error bounds by exact counts and ranks."""
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -62,11 +63,10 @@ def test_the_series_follows_from_the_reported_quartiles(spark, data_dir):
 
 def test_quartiles_from_daily_digests(spark, data_dir, raw):
     used = raw[raw.ts.notna() & np.isfinite(raw.power_output)]
-    day = used.ts.dt.normalize()
-    starts = {"day": day, "week": day - pd.to_timedelta(day.dt.weekday, "D"), "all": pd.Series(day.min(), day.index)}
-    periods = {
-        (grain, start.date()): values for grain in starts for start, values in used.power_output.groupby(starts[grain])
-    }
+    days = used.ts.dt.date
+    mondays = days.map(lambda day: day - timedelta(days=day.weekday()))
+    starts = {"day": days, "week": mondays, "all": pd.Series(days.min(), days.index)}
+    periods = {(grain, start): values for grain in starts for start, values in used.power_output.groupby(starts[grain])}
     result = frame_of(outliers.quantile_rollup_approx(spark, data_dir))
     assert sorted(zip(result.grain, result.period_start)) == sorted(periods)
     for row in result.itertuples():

@@ -56,6 +56,14 @@ def test_no_task_gets_a_whole_hot_group(strained):
     assert numbered.rows.where("key = -1 AND number != id / 3").isEmpty()
 
 
+def test_a_small_rest_of_a_hot_group_is_not_split(strained):
+    groups = Groups.of(strained.range(1000).selectExpr("0 AS key", "id"), ["key"], ["id"])
+    assert groups.where("id % 2 = 0").recount().slices > 1
+    rest = groups.where("id % 400 = 0").recount()
+    assert rest.slices == 1
+    assert rows_of(rest.neighbours("id").rows) == [(0, 0, None, 400), (0, 400, 0, 800), (0, 800, 400, None)]
+
+
 def test_only_groups_beyond_a_fair_share_are_hot(spark, strained):
     keys = "CASE WHEN id < 300 THEN NULL WHEN id < 600 THEN 7 ELSE id % 5 END AS key"
     rows = strained.range(1000).selectExpr(keys)

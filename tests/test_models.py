@@ -151,7 +151,7 @@ def test_held_out_outages_are_rebuilt_far_better_than_by_straight_lines(spark, d
     truth = rows[rows.held_out].dropna().reset_index(names="hour_ts")
     both = truth.merge(rebuilt, on=["turbine_id", "hour_ts"], suffixes=("", "_rebuilt"), validate="1:1")
     assert len(both) > 2000
-    assert (both.method == "weather_group").mean() > 0.75
+    assert (both.method == "weather_group").mean() > 0.85
     for name in WIND_AND_POWER.values:
         rebuilt_error, line_error = ((both[f"{name}_{way}"] - both[name]).abs().mean() for way in ("rebuilt", "line"))
         assert rebuilt_error < 0.5 * line_error

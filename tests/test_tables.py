@@ -13,7 +13,7 @@ from tests.comparing import column_of, rows_of
 from tsquality.functions.numbers import overflows, to_stored
 from tsquality.sources.database import DATABASE_SETTING_PREFIX, Database, embedded_database, session_database
 from tsquality.sources.jdbc_table import JdbcTable
-from tsquality.sources.layouts import SERIES
+from tsquality.sources.layouts import SERIES, SUMMARIES
 from tsquality.sources.parquet_table import ParquetTable
 
 STORED = [stored_row(1, 0, "1.5", True), stored_row(1, 30, None), stored_row(2, 0.123456, "-99999999.99", False)]
@@ -143,6 +143,15 @@ def test_an_existing_table_keeps_its_own_names_and_types(spark, database, rows):
     assert column_of(table.read_near(rows(STORED[1])), "ts") == [hour(30)]
 
 
+def test_summaries_can_be_kept_under_sql_dates(spark, database):
+    days = [(1, hour(24 * number).date(), None, None, Decimal(number), None) for number in range(20)]
+    with_dates = Database(database.url, database.properties, "TIMESTAMP")
+    table = filled(JdbcTable(spark, with_dates, "summaries", SUMMARIES), frame(spark, SUMMARIES.columns, days[:15]))
+    table.upsert(frame(spark, SUMMARIES.columns, days[10:]))
+    assert rows_of(table.read()) == days
+    assert rows_of(table.read_near(frame(spark, SUMMARIES.columns, days[3:5]))) == days[3:5]
+
+
 def test_a_failed_connection_is_an_error(spark):
     session = spark.newSession()
     session.conf.set(f"{DATABASE_SETTING_PREFIX}url", "jdbc:derby:memory:never_created")

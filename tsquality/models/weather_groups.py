@@ -1,9 +1,10 @@
 """Learning which turbines stand in the same weather.
 
 Nothing says where a turbine stands, and comparing all pairs would not scale. Instead each turbine's
-wind of each week is reduced to a few random-hyperplane signatures (Charikar, 2002), which series
-that rise and fall together tend to share. Turbines then vote themselves into groups through the
-signatures they have in common. A turbine is only ever compared with its group's mean.
+wind over each few days is reduced to a sketch: the sides on which it lies of 60 random planes
+(Charikar, 2002). Series that rise and fall together differ in few of these bits. Turbines that share a
+band of bits are compared with the first among them, and linked to it if their sketches agree over
+all the time that they have in common.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tsquality.functions.names import as_columns, named
 from tsquality.functions.time import DAY, step_number
 from tsquality.operators.grid import step_means
+from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
 from tsquality.series import WIND_AND_POWER
 from tsquality.workspace import checkpoint, materialize_with
@@ -25,8 +27,14 @@ from tsquality.workspace import checkpoint, materialize_with
 LEAST_SHARED_HOURS = 24
 LEAST_CORRELATION = 0.7
 
+_PERIOD = 3 * DAY
 _PLANES = 60
-_VOTES = 3
+
+# The bits in which two sketches may differ to suggest a link, and on average to confirm it. Of 60 bits,
+# unrelated series differ in about 30, and series with a correlation of 0.75 in about 14.
+_BITS_TO_SUGGEST = 10
+_BITS_TO_CONFIRM = 14
+
 _VALUES = WIND_AND_POWER.values
 
 
@@ -50,7 +58,9 @@ def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
     hours, fleet = materialize_with(
         _standardised_hours(readings), turbines="count_if(ts = first_ts)", most_hours="coalesce(max(hours), 0)"
     )
-    grouped = Lookup.of(_vote(_signatures(hours, fleet["turbines"])), ["turbine_id"]).join(hours)
+    sketches = _sketches(hours)
+    links = _confirmed_links(_suggested_links(sketches, fleet["turbines"]), sketches)
+    grouped = Lookup.of(_groups(links), ["turbine_id"]).join(hours, largest=fleet["most_hours"])
     totals = {f"{name}_{total}": f"{total}({name}_z)" for name in _VALUES for total in ("sum", "count")}
     weather = Lookup.of(grouped.groupBy("weather_group", "ts").agg(*named(totals)), ["weather_group", "ts"])
     members = Lookup.of(_fit_to_peers(weather.join(grouped, largest=fleet["turbines"])), ["turbine_id"])
@@ -65,42 +75,50 @@ def _standardised_hours(readings: DataFrame) -> DataFrame:
     return hours.with_columns(scores).rows.drop(*moments)
 
 
-def _signatures(hours: DataFrame, turbines: int) -> DataFrame:
-    """A few signatures per turbine and week. They lengthen with the fleet, so that chance matches stay rare.
-
-    A hash of the hour tells, bit by bit, on which side of each plane that hour's axis lies.
-    """
-    bits = min(max(math.ceil(math.log2(turbines + 1)) + 2, 10), _PLANES)
-    weeks = (
-        hours.where("wind_speed_z IS NOT NULL")
-        .select("turbine_id", "wind_speed_z", step_number("ts", 7 * DAY).alias("week"), F.xxhash64("ts").alias("sides"))
-        .groupBy("turbine_id", "week")
-    )
-    signs = " + ".join(
-        f"shiftleft(bigint(2 * sum(wind_speed_z * getbit(sides, {plane})) > sum(wind_speed_z)), {plane})"
+def _sketches(hours: DataFrame) -> DataFrame:
+    """A `sketch` per turbine and `period`. A hash of the hour tells, bit by bit, its sign in each plane's normal."""
+    winds = hours.where("wind_speed_z IS NOT NULL").withColumn("signs", F.xxhash64("ts"))
+    sketch = " + ".join(
+        f"shiftleft(bigint(2 * sum(wind_speed_z * getbit(signs, {plane})) > sum(wind_speed_z)), {plane})"
         for plane in range(_PLANES)
     )
-    return checkpoint(
-        weeks.agg(*named({"signs": signs, "hours": "count(*)"}))
-        .where(F.col("hours") >= LEAST_SHARED_HOURS)
-        .selectExpr("*", f"explode(sequence(0, {_PLANES - bits}, {bits // 2})) AS start")
-        .selectExpr("turbine_id", f"xxhash64(week, start, shiftright(signs, start) & {2**bits - 1}) AS signature")
+    periods = winds.groupBy("turbine_id", step_number("ts", _PERIOD).alias("period"))
+    sketches = periods.agg(*named({"sketch": sketch, "hours": "count(*)"}))
+    return checkpoint(sketches.where(F.col("hours") >= LEAST_SHARED_HOURS).drop("hours"))
+
+
+def _suggested_links(sketches: DataFrame, turbines: int) -> DataFrame:
+    """Turbines with the `leader`s whose sketch they came close to. Bands widen with the fleet, to stay selective."""
+    bits = min(max(math.ceil(math.log2(turbines + 1)) + 3, 10), _PLANES // 2)
+    bands = sketches.selectExpr("*", f"explode(sequence(0, {_PLANES - bits}, {bits // 2})) AS start").selectExpr(
+        "turbine_id", "sketch", f"xxhash64(period, start, shiftright(sketch, start) & {2**bits - 1}) AS band"
     )
+    first = {"leader": "min(turbine_id)", "leader_sketch": "min_by(sketch, turbine_id)"}
+    compared = Groups.of(bands, ["band"], largest=turbines).aggregate(first).rows
+    close = compared.where(f"turbine_id != leader AND bit_count(sketch ^ leader_sketch) <= {_BITS_TO_SUGGEST}")
+    return checkpoint(close.select("turbine_id", "leader").distinct())
+
 
+def _confirmed_links(suggested: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Per turbine, the smallest of its suggested leaders that it stays close to over their common periods."""
+    leaders = sketches.selectExpr("turbine_id AS leader", "period", "sketch AS leader_sketch")
+    return checkpoint(
+        Lookup.of(leaders, ["leader", "period"])
+        .join(suggested.join(sketches.hint("merge"), "turbine_id"))
+        .groupBy("turbine_id", "leader")
+        .agg(F.expr("avg(bit_count(sketch ^ leader_sketch)) AS different_bits"))
+        .where(F.col("different_bits") <= _BITS_TO_CONFIRM)
+        .groupBy("turbine_id")
+        .agg(F.expr("min(leader) AS leader"))
+    )
 
-def _vote(signatures: DataFrame) -> DataFrame:
-    """Each turbine's `weather_group`, named after one of the turbines.
 
-    Every signature takes the smallest label among its turbines, and every turbine then the most
-    frequent label among its signatures. The majority outvotes signatures shared by chance.
-    """
-    labelled = signatures.selectExpr("*", "turbine_id AS weather_group")
-    for _ in range(_VOTES):
-        shared = labelled.groupBy("signature").agg(*named({"label": "min(weather_group)", "size": "count(*)"}))
-        votes = Lookup.of(shared.where("size > 1").drop("size"), ["signature"]).join(signatures)
-        labels = votes.groupBy("turbine_id").agg(F.mode("label", deterministic=True).alias("weather_group"))
-        labelled = signatures.join(labels, "turbine_id")
-    return labels
+def _groups(links: DataFrame) -> DataFrame:
+    """Each linked turbine's `weather_group`, named after its leader, or its leader's leader if there is one."""
+    onward = Lookup.of(links.selectExpr("turbine_id AS leader", "leader AS next_leader"), ["leader"])
+    followers = onward.join(links, "left").selectExpr("turbine_id", "coalesce(next_leader, leader) AS weather_group")
+    with_leaders = followers.selectExpr("explode(array(turbine_id, weather_group)) AS turbine_id", "weather_group")
+    return with_leaders.groupBy("turbine_id").agg(F.expr("min(weather_group) AS weather_group"))
 
 
 def _fit_to_peers(hours: DataFrame) -> DataFrame:

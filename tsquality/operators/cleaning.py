@@ -43,7 +43,7 @@ def clean_series(
 
 @dataclass(frozen=True)
 class CleanedSeries:
-    """The stored readings `on_steps` and their `fences`, from which the cleaned rows follow lazily.
+    """The readings `on_steps` and their `fences`, from which the cleaned rows follow lazily.
 
     No series has more than `longest` steps.
     """

@@ -46,7 +46,7 @@ def readings_on_steps(readings: Readings, spec: SeriesSpec) -> DataFrame:
         "_nulls": "sum({})".format(" + ".join(f"int({name} IS NULL)" for name in spec.values) or "0"),
     }
     on_steps = by_series(readings, spec).aggregate(totals).where(f"({instant} - _first) % {step} = 0")
-    return on_steps.neighbours(spec.time).rows.selectExpr(
+    return on_steps.recount().neighbours(spec.time).rows.selectExpr(
         *spec.columns,
         f"(coalesce(unix_micros({spec.time}_after) - 1, _last) - {instant}) div {step} AS absent_steps",
         f"if({instant} = _first, (_last - _first) div {step} + 1, NULL) AS step_count",
@@ -73,7 +73,7 @@ def align_to_grid(readings: Readings, spec: SeriesSpec) -> DataFrame:
 def per_clock_step(readings: Readings, spec: SeriesSpec, aggregates: Expressions) -> Groups:
     """One row of `aggregates` per series and UTC clock interval that holds a reading, timed at its start."""
     floored = by_series(readings, spec).with_columns({spec.time: floor_time(spec.time, spec.step)})
-    return merge_times(floored, aggregates)
+    return merge_times(floored, aggregates).recount()
 
 
 def resample(readings: Readings, spec: SeriesSpec, merge: Merge = AVERAGE) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import Expressions, as_columns, named
-from tsquality.operators.skew import find_hot_groups
-from tsquality.workspace import checkpoint, materialize
+from tsquality.operators.skew import find_hot_groups, small_group_rows
+from tsquality.workspace import checkpoint, materialize, materialize_with
 
 Step = Callable[[DataFrame], DataFrame]
 Combine = Callable[[Column, Column], Column]
@@ -32,8 +32,8 @@ class Groups:
     """Rows in groups of equal, non-null `keys`, ordered by `order`. Every method returns new `Groups`.
 
     `ordinary` and `hot` hold the rows of the two kinds of group; `hot` is None if there is no hot
-    one. Its rows are cut into `slices` when an operation first needs their order. Once they are
-    stored, reading them twice repeats no shuffle.
+    one. Its rows are cut into `slices` when an operation first needs their order, and with a single
+    slice they get plain windows too. Once they are stored, reading them twice repeats no shuffle.
     """
 
     keys: tuple[str, ...]
@@ -86,15 +86,23 @@ class Groups:
         """The same groups in the opposite order."""
         return replace(self, descending=not self.descending)
 
+    def recount(self) -> Groups:
+        """After a step that may have left few hot rows: store and count them, and do not split a small rest."""
+        if self.slices == 1:
+            return self
+        hot, seen = materialize_with(self.hot, rows="count(*)")
+        is_small = seen["rows"] <= small_group_rows(hot.sparkSession)
+        return replace(self, hot=hot, slices=1 if is_small else self.slices, hot_is_stored=True)
+
     def aggregate(self, aggregates: Expressions) -> Groups:
         """Add aggregates over the row's whole group."""
+        groups = self if self.hot_is_stored else self.recount()
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ordinary = self.ordinary.withColumns(_over(aggregates, whole))
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        hot = self.hot if self.hot_is_stored else materialize(self.hot)
-        per_group = hot.groupBy(*self.keys).agg(*named(aggregates))
-        return replace(self, ordinary=ordinary, hot=_attach(hot, per_group, self.keys), hot_is_stored=True)
+        windowed = groups.with_columns(_over(aggregates, whole))
+        if groups.slices == 1:
+            return windowed
+        per_group = groups.hot.groupBy(*self.keys).agg(*named(aggregates))
+        return replace(windowed, hot=_attach(groups.hot, per_group, self.keys))
 
     def sum_before(self, terms: Expressions) -> Groups:
         """Add sums over the earlier rows of the group, 0 where there are none."""
@@ -113,35 +121,33 @@ class Groups:
         """Add `<name>_before` and `<name>_after`: the nearest non-null values in other rows of the group."""
         before = {f"{name}_before": name for name in names}
         after = {f"{name}_after": name for name in names}
-        ordinary = self._nearest(before, after)
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
+        windowed = self._nearest(before, after)
+        if self.slices == 1:
+            return windowed
         # A slice hands its last value to the later slices, and its first to the earlier ones.
         first, last = ("max_by", "min_by") if self.descending else ("min_by", "max_by")
         ends = {new: f"{last}({name}, if({name} IS NULL, NULL, {_PLACE}))" for new, name in before.items()}
         ends |= {new: f"{first}({name}, if({name} IS NULL, NULL, {_PLACE}))" for new, name in after.items()}
         sliced = self._sliced()
-        across = self._per_slice(sliced.rows, ends)._nearest({new: new for new in before}, {new: new for new in after})
-        return self._with_carries(ordinary, sliced._nearest(before, after), across, ends, F.coalesce)
+        across = self._per_slice(sliced, ends)._nearest({new: new for new in before}, {new: new for new in after})
+        return windowed._with_carries(sliced._nearest(before, after), across, ends, F.coalesce)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*(map(F.desc, self.order) if self.descending else self.order))
 
-    def _nearest(self, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+    def _nearest(self, before: dict[str, str], after: dict[str, str]) -> Groups:
         lookups = {name: f"lag({source}) IGNORE NULLS" for name, source in before.items()}
         lookups |= {name: f"lead({source}) IGNORE NULLS" for name, source in after.items()}
-        return self.ordinary.withColumns(_over(lookups, self._window()))
+        return self.with_columns(_over(lookups, self._window()))
 
     def _accumulate(self, terms: Expressions, aggregate: Callable[[Column], Column], combine: Combine) -> Groups:
         totals = {name: aggregate(term) for name, term in as_columns(terms).items()}
-        earlier = self._window().rowsBetween(Window.unboundedPreceding, -1)
-        ordinary = self.ordinary.withColumns(_over(totals, earlier))
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
+        windowed = self.with_columns(_over(totals, self._window().rowsBetween(Window.unboundedPreceding, -1)))
+        if self.slices == 1:
+            return windowed
         sliced = self._sliced()
-        within = sliced._accumulate(terms, aggregate, combine)
-        across = self._per_slice(sliced.rows, totals)._accumulate({name: name for name in terms}, aggregate, combine)
-        return self._with_carries(ordinary, within.rows, across.rows, terms, combine)
+        across = self._per_slice(sliced, totals)._accumulate({name: name for name in terms}, aggregate, combine)
+        return windowed._with_carries(sliced._accumulate(terms, aggregate, combine), across, terms, combine)
 
     def _sliced(self) -> Groups:
         """The slices of the hot groups as ordinary groups. They are cut once, and stored so that they stay fixed."""
@@ -153,19 +159,17 @@ class Groups:
             rows = materialize(in_order.withColumns(numbers))
         return Groups((*self.keys, _SLICE), self.order, rows, descending=self.descending)
 
-    def _per_slice(self, rows: DataFrame, aggregates: Expressions) -> Groups:
+    def _per_slice(self, sliced: Groups, aggregates: Expressions) -> Groups:
         """Each hot group as an ordinary group with one row per slice."""
-        slices = rows.groupBy(*self.keys, _SLICE).agg(*named(aggregates))
+        slices = sliced.ordinary.groupBy(*sliced.keys).agg(*named(aggregates))
         return Groups(self.keys, (_SLICE,), slices, descending=self.descending)
 
-    def _with_carries(
-        self, ordinary: DataFrame, within: DataFrame, across: DataFrame, names: Collection[str], combine: Combine
-    ) -> Groups:
-        """Combine what each hot row found `within` its slice with what its slice found `across` the others."""
-        link = (*self.keys, _SLICE)
-        joined = _attach(within, across.select(*link, F.struct(*names).alias("_carried")), link)
+    def _with_carries(self, within: Groups, across: Groups, names: Collection[str], combine: Combine) -> Groups:
+        """For the hot rows, combine what each found `within` its slice with what that found `across` the others."""
+        carries = across.ordinary.select(*within.keys, F.struct(*names).alias("_carried"))
+        joined = _attach(within.ordinary, carries, within.keys)
         hot = joined.withColumns({name: combine(F.expr(name), F.expr(f"_carried.{name}")) for name in names})
-        return replace(self, ordinary=ordinary, hot=hot.drop("_carried"), hot_is_stored=True)
+        return replace(self, hot=hot.drop("_carried"), hot_is_stored=True)
 
 
 def _over(expressions: Expressions, window: WindowSpec) -> dict[str, Column]:

@@ -76,7 +76,7 @@ def constant_runs(readings: Readings, spec: SeriesSpec) -> DataFrame:
         .with_columns(opens | closes)
         .where(" OR ".join(f"{name} IS NOT NULL" for name in opens | closes))
     )
-    paired = borders.neighbours(*opens).rows
+    paired = borders.recount().neighbours(*opens).rows
     return paired.select(*spec.keys, labelled_rows("measure_name", runs)).where("end_ts IS NOT NULL")
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tsquality.functions.names import quoted
 from tsquality.workspace import observed
 
-# Groups of up to this many rows are never split.
 SMALL_GROUP_SETTING = "spark.tsquality.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 100_000
 
@@ -41,11 +40,12 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], largest: int | None =
     hash of their keys; a collision only sends an ordinary group the way of the hot ones.
     """
     spark = rows.sparkSession
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
+    small = small_group_rows(spark)
     if largest is not None and largest <= small:
         return None
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sizes, seen = observed(rows.groupBy(F.expr(key_hash)).count(), rows="sum(count)")
+    # Fewer groups than tasks can exceed a fair share, so this misses none.
     candidates = dict(sizes.where(f"count > {small}").orderBy(F.desc("count")).take(_tasks(spark)))
     if not candidates:
         return None
@@ -57,6 +57,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], largest: int | None =
     return HotGroups(F.expr(f"{key_hash} IN ({', '.join(hot)})"), slices)
 
 
+def small_group_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is never split."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
+
+
 def _fair_share(spark: SparkSession, row_count: int) -> int:
     per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
     return max(math.ceil(row_count / _tasks(spark)), min(per_core, _QUICK_ROWS))

@@ -27,7 +27,7 @@ _SPELLINGS = {
 }
 _REASONS = {"timestamp": "bad_timestamp", "bigint": "bad_turbine", "double": "bad_measure"}
 
-_LINES_PER_BLOCK = 4096
+_LONG_FILE_BYTES = 1_000_000
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
@@ -43,13 +43,13 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **opti
 def archived_lines(deliveries: DataFrame) -> DataFrame:
     """The data lines of files held as table rows: `file_id`, `line_no` from 1, and `line_text`.
 
-    Files are cut into blocks of lines, so that several tasks can share a long one.
+    The lines of a very long file are dealt out to many tasks before anything is parsed.
     """
-    starts = f"sequence(0, size(lines) - 1, {_LINES_PER_BLOCK})"
-    cut = f"transform({starts}, start -> struct(start, slice(lines, start + 1, {_LINES_PER_BLOCK}) AS block))"
-    blocks = deliveries.selectExpr("file_id", r"split(content, '\n') AS lines").selectExpr("file_id", f"inline({cut})")
-    lines = _spread(blocks, "file_id", "start").selectExpr("*", "posexplode(block) AS (place, line_text)")
-    return _data_lines(lines.selectExpr("file_id", "start + place + 1L AS line_no", "line_text"))
+    is_long = F.octet_length("content") > _LONG_FILE_BYTES
+    numbered = ["file_id", r"posexplode(split(content, '\n')) AS (place, line_text)"]
+    short = _spread(deliveries.where(~is_long)).selectExpr(*numbered)
+    long = deliveries.where(is_long).selectExpr(*numbered).repartition("file_id", F.expr("place div 1000"))
+    return _data_lines(short.union(long).selectExpr("file_id", "place + 1L AS line_no", "line_text"))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -58,7 +58,7 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     Because headers may stand anywhere, each task writes its deliveries one after another into one
     large CSV file instead of thousands of small ones.
     """
-    texts = _spread(deliveries, "file_id").select(F.concat(F.lit(HEADER + "\n"), "content"))
+    texts = _spread(deliveries).select(F.concat(F.lit(HEADER + "\n"), "content"))
     texts.write.mode("append").text(folder)
 
 
@@ -142,7 +142,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_text").isin(no_data)).withColumn("line_text", without_cr)
 
 
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
+def _spread(deliveries: DataFrame) -> DataFrame:
     """Text compresses so well that a small archive is read by too few tasks for the work that follows."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *by) if rows.rdd.getNumPartitions() < tasks else rows
+    tasks = deliveries.sparkSession.sparkContext.defaultParallelism
+    return deliveries.repartition(tasks, "file_id") if deliveries.rdd.getNumPartitions() < tasks else deliveries

@@ -15,8 +15,9 @@ from tsquality.workspace import new_name
 
 DATABASE_SETTING_PREFIX = "spark.tsquality.database."
 
-# How a database may hold instants. BIGINT (microseconds since the epoch) serves databases without a
-# zoned type. A plain TIMESTAMP holds the JVM's local time, so the JVMs must then run in UTC.
+# How a database may hold instants. BIGINT serves databases without a zoned type: instants are then
+# microseconds and dates days since the epoch. A plain TIMESTAMP holds the JVM's local time, so the
+# JVMs must then run in UTC.
 INSTANT_TYPES = ("TIMESTAMP WITH TIME ZONE", "BIGINT", "TIMESTAMP")
 
 

@@ -24,6 +24,10 @@ logger = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
 
+# Instants as microseconds and dates as days since the epoch, and back.
+_TO_COUNT = {"timestamp": F.unix_micros, "date": F.unix_date}
+_FROM_COUNT = {"timestamp": F.timestamp_micros, "date": F.date_from_unix_date}
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -158,11 +162,14 @@ class JdbcTable:
     @property
     def _definitions(self) -> str:
         return ", ".join(
-            f"{self._list(name)} {self.database.instant_type if kind == 'timestamp' else kind.upper()}"
-            + (" NOT NULL" if name in self.layout.key else "")
-            for name, kind in self.layout.columns.items()
+            f"{self._list(name)} {self._stored_type(name)}{' NOT NULL' if name in self.layout.key else ''}"
+            for name in self.layout.columns
         )
 
+    def _stored_type(self, name: str) -> str:
+        kind = self.layout.columns[name]
+        return self.database.instant_type if kind == "timestamp" or self._is_counted(name) else kind.upper()
+
     def _stored_name(self, name: str) -> str:
         return self.database.column_names.get(name, name)
 
@@ -172,15 +179,15 @@ class JdbcTable:
     def _same_key(self, left: str, right: str) -> str:
         return " AND ".join(f"{left}.{self._list(name)} = {right}.{self._list(name)}" for name in self.layout.key)
 
-    def _is_micros(self, name: str) -> bool:
-        return self.layout.columns[name] == "timestamp" and self.database.instant_type == "BIGINT"
+    def _is_counted(self, name: str) -> bool:
+        return self.database.instant_type == "BIGINT" and self.layout.columns[name] in _TO_COUNT
 
     def _to_database(self, name: str, value: Column) -> Column:
-        return F.unix_micros(value) if self._is_micros(name) else value
+        return _TO_COUNT[self.layout.columns[name]](value) if self._is_counted(name) else value
 
     def _from_database(self, stored: DataFrame) -> DataFrame:
         def restored(name: str) -> Column:
             value = F.col(self._stored_name(name))
-            return (F.timestamp_micros(value) if self._is_micros(name) else value).alias(name)
+            return (_FROM_COUNT[self.layout.columns[name]](value) if self._is_counted(name) else value).alias(name)
 
         return self.layout.conform(stored.select(*map(restored, self.layout.columns)))

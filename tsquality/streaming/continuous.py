@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
 from tsquality.functions.time import DAY, HOUR, add_steps, floor_time, midnight, steps_between, utc_date
-from tsquality.operators.cleaning import clean_series
+from tsquality.operators.cleaning import CleanedSeries
 from tsquality.operators.columns import finite_values
 from tsquality.operators.fill import bridge_gaps, with_next_reading
-from tsquality.operators.grid import step_means
+from tsquality.operators.grid import readings_on_steps, step_means
 from tsquality.operators.incremental import after_marks
 from tsquality.operators.keys import keyed
 from tsquality.operators.runs import merge_periods, short_periods
 from tsquality.operators.summary import DATE, statistic_names, summarise_days
 from tsquality.series import MEASURES, POWER, TURBINES
 from tsquality.sources.layouts import Layout
-from tsquality.sources.messages import NEWEST_MESSAGE, current_series, message_log, quarantine_messages
+from tsquality.sources.messages import current_series, message_log, quarantine_messages
 from tsquality.streaming.baseline import fixed_marks_and_fences
 from tsquality.streaming.rewind import Rewind
 from tsquality.streaming.runner import POWER_ONLY, TIMES_ONLY, StreamJob
@@ -86,8 +86,8 @@ class ContinuousLoad(StreamJob):
             return
         # The last settled step keeps the grid's phase, and lies on the line to the next measured value.
         anchors = rewind.last_settled_hour(self.series).selectExpr(*TURBINES.columns, "0L AS reading_id")
-        readings = rewind.unsettled(self.log).unionByName(anchors)
-        cleaned = clean_series(readings, TURBINES, NEWEST_MESSAGE, lambda grid, names: self.fences)
+        on_steps = readings_on_steps(current_series(rewind.unsettled(self.log).unionByName(anchors)), TURBINES)
+        cleaned = CleanedSeries(TURBINES, on_steps, self.fences, rewind.metrics["most_steps"])
         steps = materialize(cleaned.flag(rewind.select(cleaned.with_origins(), "ts >= resume_ts")))
         measured = named({f"measured_{name}": f"count_if({name}_origin = 'observed')" for name in MEASURES})
         # The summaries tell a repeated batch where to resume, so they must change last.
@@ -102,7 +102,7 @@ class ContinuousLoad(StreamJob):
         a sensor that died long ago does not send every batch back to that day.
         """
         changes = arrived.groupBy("turbine_id").agg(
-            F.min(utc_date("ts")).alias("changed"),
+            *named({"changed": utc_date("min(ts)"), "last_changed": utc_date("max(ts)")}),
             *(F.count_if(self.fences[name].admits(name)).alias(f"new_{name}") for name in MEASURES),
         )
         days = ["changed", f"max({DATE}) FILTER (WHERE {DATE} < changed)"]
@@ -112,7 +112,11 @@ class ContinuousLoad(StreamJob):
             for name in MEASURES
         ]
         turbines = changes.join(self.summaries.read(), "turbine_id", "left").groupBy("turbine_id", "changed")
-        return Rewind(turbines.agg(midnight(f"least({', '.join(days)})").alias("resume_ts")))
+        span = {
+            "resume_ts": midnight(f"least({', '.join(days)})"),
+            "end_ts": midnight(f"greatest(max(last_changed), max({DATE})) + 1"),
+        }
+        return Rewind(turbines.agg(*named(span)), most_steps=F.max(steps_between("resume_ts", "end_ts", HOUR)))
 
 
 class GapFills(StreamJob):

@@ -14,18 +14,19 @@ class Rewind:
     """For the turbines of a batch, the instant `resume_ts` from which their results are derived again.
 
     `first_day` names the earliest day concerned, and is None for a batch without turbines.
+    `metrics` are further aggregates over the turbines.
     """
 
-    def __init__(self, turbines: DataFrame) -> None:
-        instants = turbines.select("turbine_id", "resume_ts")
+    def __init__(self, turbines: DataFrame, **metrics: Column) -> None:
         first = utc_date("min(resume_ts)")
         days = {"first_day": first.cast("string"), "day_before": F.date_sub(first, 1).cast("string")}
-        self._turbines = Lookup.of(instants, ["turbine_id"], **days)
-        self.first_day: str | None = self._turbines.metrics["first_day"]
+        self._turbines = Lookup.of(turbines, ["turbine_id"], **days, **metrics)
+        self.metrics = self._turbines.metrics
+        self.first_day: str | None = self.metrics["first_day"]
 
     def select(self, rows: DataFrame, condition: Column | str) -> DataFrame:
         """The rows of these turbines that meet a condition on `resume_ts`."""
-        return self._turbines.join(rows).where(condition).drop("resume_ts")
+        return self._turbines.join(rows).where(condition).select(*rows.columns)
 
     def unsettled(self, table: ParquetTable) -> DataFrame:
         """The table's rows from each turbine's `resume_ts` on. Earlier days are not read."""
@@ -33,7 +34,7 @@ class Rewind:
 
     def last_settled_hour(self, table: ParquetTable) -> DataFrame:
         """The table's rows of the hour before each turbine's `resume_ts`."""
-        recent = table.read(table.partitions(self._turbines.metrics["day_before"]))
+        recent = table.read(table.partitions(self.metrics["day_before"]))
         time = _time(table)
         return self.select(recent, (time >= add_steps("resume_ts", -1, HOUR)) & (time < F.col("resume_ts")))
 
@@ -41,7 +42,7 @@ class Rewind:
         """Put `rows` in place of the table's unsettled ones."""
         days = table.partitions(self.first_day)
         settled = F.isnull("resume_ts") | (_time(table) < F.col("resume_ts"))
-        kept = self._turbines.join(table.read(days), "left").where(settled).drop("resume_ts")
+        kept = self._turbines.join(table.read(days), "left").where(settled).select(*table.layout.columns)
         table.overwrite(kept.unionByName(table.layout.conform(rows)), covering=days)
 
 
