@@ -60,6 +60,13 @@ def test_a_day_in_the_life_of_the_tables(run, tmp_path):
     assert run("reclean") == {"series_rows": 6}
 
 
+def test_any_series_can_be_cleaned(run, tmp_path):
+    (tmp_path / "levels.csv").write_text("gauge,at,level\na,2024-03-01 00:00:00,1\na,2024-03-01 00:30:00,3")
+    columns = ["--keys", "gauge", "--time", "at", "--values", "level", "--step-minutes", 15]
+    run("clean-files", tmp_path / "levels.csv", *columns, "--output", tmp_path / "clean")
+    assert pq.read_table(tmp_path / "clean").sort_by("at")["level"].to_pylist() == [1, 2, 3]
+
+
 def test_a_query_is_written_but_never_over_existing_files(run, odd_dir, tmp_path):
     run("query", "null_profile", odd_dir, "--output", tmp_path / "result")
     run("query", "latest_per_turbine", odd_dir, "--output", tmp_path / "result", status=1)

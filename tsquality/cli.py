@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tsquality.config import Config
 from tsquality.jobs import maintenance
 from tsquality.jobs.load import clean_new
+from tsquality.operators.anomalies import AnomalyRule
+from tsquality.operators.cleaning import clean_series
 from tsquality.plans.catalog import all_queries
+from tsquality.series import SeriesSpec
 from tsquality.session import create_session
 from tsquality.sources.messages import quarantine_messages, read_messages, storable_readings
+from tsquality.sources.series_files import FILE_FORMATS, read_series
 from tsquality.streaming.continuous import ContinuousLoad, GapFills, ReportingPeriods
 from tsquality.streaming.daily import AnomalyAlerts, DailySummaries
 from tsquality.streaming.landing import FileIngest, LatestMarks, NewestReadings, OutlierAlerts
@@ -83,6 +88,15 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> Report:
     return {"new_lines": report.new_lines, "rejected_lines": report.rejected_lines, "null_cells": report.null_cells}
 
 
+def _clean_files(spark: SparkSession, arguments: argparse.Namespace) -> Report:
+    """Clean any keyed series from CSV or Parquet files, and flag its first value column."""
+    step = timedelta(minutes=arguments.step_minutes)
+    spec = SeriesSpec(tuple(arguments.keys), arguments.time, tuple(arguments.values), step)
+    cleaned = clean_series(read_series(spark, arguments.path, spec, arguments.format, arguments.schema), spec)
+    _put_out(cleaned.flag(cleaned.with_origins(), AnomalyRule(spec.values[0])), arguments.output)
+    return {"null_cells": cleaned.null_cells()}
+
+
 def _merge_corrections(spark: SparkSession, arguments: argparse.Namespace) -> Report:
     """Merge late and corrected messages into the series, and refresh the summaries of their days."""
     messages = read_messages(spark, arguments.messages)
@@ -157,6 +171,16 @@ def _parser() -> argparse.ArgumentParser:
     command("reclean", _reclean)
     command("backfill-flags", _backfill_flags)
 
+    files = command("clean-files", _clean_files, needs_config=False)
+    files.add_argument("path", help="a file or a folder")
+    files.add_argument("--keys", nargs="+", required=True, help="the columns that identify a series")
+    files.add_argument("--time", required=True, help="the time column")
+    files.add_argument("--values", nargs="+", required=True, help="the columns to clean")
+    files.add_argument("--step-minutes", type=float, default=60, help="the time from one reading to the next")
+    files.add_argument("--format", choices=FILE_FORMATS, default="csv")
+    files.add_argument("--schema", help="all columns with their SQL types; without it they are inferred")
+    files.add_argument("--output", **output)
+
     stream = command("stream", _stream, needs_config=False)
     stream.add_argument("job", choices=[*STREAMS, *STREAMS_FROM_STORED_SERIES])
     stream.add_argument("inbox", help="the folder to watch: CSV files for file-ingest, else Parquet files of messages")

@@ -97,6 +97,10 @@ class CleanedSeries:
         """Rows of this grid, grouped by series and day."""
         return by_day(steps, self.spec, largest=math.ceil(DAY / self.spec.step))
 
+    def null_cells(self) -> dict[str, int]:
+        """The null cells of `stage_counts`, by stage."""
+        return {row.stage: row.null_cells for row in self.stage_counts().collect()}
+
     def stage_counts(self) -> DataFrame:
         """`row_count` and `null_cells` at the chain's four stages.
 

@@ -1,116 +1,67 @@
-"""The stream jobs, fed with a snapshot's messages or files in the order in which they arrived.
-
-The arrivals are delivered to an inbox in three instalments. The stream stops after each and resumes
-from its checkpoint for the next.
-"""
+"""The stream jobs, fed with a snapshot's messages or files in the order in which they arrived."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tsquality.operators.summary import with_date
+from tsquality.functions.names import named
+from tsquality.operators.summary import DATE, with_date
 from tsquality.series import TURBINES
-from tsquality.sources.csv_feed import unpack_deliveries
 from tsquality.sources.snapshot import read_table
 from tsquality.streaming.continuous import ContinuousLoad, GapFills, ReportingPeriods
 from tsquality.streaming.daily import AnomalyAlerts, DailySummaries
 from tsquality.streaming.landing import FileIngest, LatestMarks, NewestReadings, OutlierAlerts
-from tsquality.streaming.runner import StreamJob
-from tsquality.workspace import new_folder
-
-INSTALMENTS = 3
+from tsquality.streaming.replay import replay
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load as a stream: the cleaned, flagged hourly series after the stored one, with the stored fences."""
-    job = ContinuousLoad(spark, new_folder(spark, "stream"), read_table(spark, data_dir, "stored_readings"))
-    _replay_messages(job, data_dir)
-    return job.series.read()
+    job = partial(ContinuousLoad, stored=read_table(spark, data_dir, "stored_readings"))
+    return replay(job, read_table(spark, data_dir, "turbine_readings")).series.read()
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every arriving CSV file's readings once, and count what landed per turbine and day."""
-    job = FileIngest(spark, new_folder(spark, "stream"))
-    _replay(job, read_table(spark, data_dir, "feed_files"), "arrived_at", unpack_deliveries)
-    return (
-        with_date(job.landed.read(), TURBINES)
-        .groupBy("turbine_id", "stat_date")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(power_output) AS power_values"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-        )
-    )
+    landed = replay(FileIngest, read_table(spark, data_dir, "feed_files"), arrival="arrived_at").landed.read()
+    counts = {"line_count": "count(*)", "power_values": "count(power_output)"}
+    span = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
+    return with_date(landed, TURBINES).groupBy("turbine_id", DATE).agg(*named(counts | span))
 
 
 def stream_latest_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's latest known time, started from the stored series and advanced by the stream."""
-    job = LatestMarks(spark, new_folder(spark, "stream"), read_table(spark, data_dir, "stored_readings"))
-    _replay_messages(job, data_dir)
-    return job.marks.read()
+    job = partial(LatestMarks, stored=read_table(spark, data_dir, "stored_readings"))
+    return replay(job, read_table(spark, data_dir, "turbine_readings")).marks.read()
 
 
 def stream_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading per turbine and time, kept from a stream with redeliveries and corrections."""
-    job = NewestReadings(spark, new_folder(spark, "stream"))
-    _replay_messages(job, data_dir)
-    return job.readings.read()
+    return replay(NewestReadings, read_table(spark, data_dir, "turbine_readings")).readings.read()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily power statistics per turbine, kept current as messages arrive."""
-    job = DailySummaries(spark, new_folder(spark, "stream"))
-    _replay_messages(job, data_dir)
-    return job.results.read()
+    return replay(DailySummaries, read_table(spark, data_dir, "turbine_readings")).results.read()
 
 
 def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power for the hours without any, filled as soon as the reading after the gap has arrived."""
-    job = GapFills(spark, new_folder(spark, "stream"))
-    _replay_messages(job, data_dir)
-    return job.fills.read()
+    return replay(GapFills, read_table(spark, data_dir, "turbine_readings")).fills.read()
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving value outside the fences of the stored series."""
-    job = OutlierAlerts(spark, new_folder(spark, "stream"), read_table(spark, data_dir, "stored_readings"))
-    _replay_messages(job, data_dir)
-    return job.alerts.read()
+    job = partial(OutlierAlerts, stored=read_table(spark, data_dir, "stored_readings"))
+    return replay(job, read_table(spark, data_dir, "turbine_readings")).alerts.read()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that stand out from their turbine's day, kept current while that day still arrives."""
-    job = AnomalyAlerts(spark, new_folder(spark, "stream"))
-    _replay_messages(job, data_dir)
-    return job.results.read()
+    return replay(AnomalyAlerts, read_table(spark, data_dir, "turbine_readings")).results.read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's unbroken reporting periods, between which its outages lie."""
-    job = ReportingPeriods(spark, new_folder(spark, "stream"))
-    _replay_messages(job, data_dir)
-    return job.periods.read()
-
-
-def _replay(job: StreamJob, archive: DataFrame, arrival: str, deliver: Callable[[DataFrame, str], None]) -> None:
-    """Run the job over an archive, cut into equally long stretches of its `arrival` time."""
-    first, last = archive.agg(F.min(F.unix_micros(arrival)), F.max(F.unix_micros(arrival))).first()
-    if first is None:
-        return
-    inbox = new_folder(job.spark, "inbox")
-    length = (last - first) // INSTALMENTS + 1
-    for start in range(first, last + 1, length):
-        stretch = (F.timestamp_micros(F.lit(instant)) for instant in (start, start + length - 1))
-        deliver(archive.where(F.col(arrival).between(*stretch)), inbox)
-        job.catch_up(inbox)
-
-
-def _replay_messages(job: StreamJob, data_dir: str) -> None:
-    def deliver(messages: DataFrame, inbox: str) -> None:
-        messages.select(*job.message_columns).write.mode("append").parquet(inbox)
-
-    _replay(job, read_table(job.spark, data_dir, "turbine_readings"), "received_at", deliver)
+    return replay(ReportingPeriods, read_table(spark, data_dir, "turbine_readings")).periods.read()

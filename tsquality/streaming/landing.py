@@ -9,7 +9,15 @@ from tsquality.operators.columns import finite_values, labelled_rows
 from tsquality.operators.incremental import MARK, latest_times
 from tsquality.operators.keys import keyed
 from tsquality.series import MEASURES, TURBINES
-from tsquality.sources.csv_feed import FEED_SCHEMA, accepted, parse_lines, read_lines, rejected, without_accepted_text
+from tsquality.sources.csv_feed import (
+    FEED_SCHEMA,
+    accepted,
+    parse_lines,
+    read_lines,
+    rejected,
+    unpack_deliveries,
+    without_accepted_text,
+)
 from tsquality.sources.layouts import Layout
 from tsquality.sources.messages import newest_messages, quarantine_messages
 from tsquality.streaming.baseline import fixed_fences
@@ -53,6 +61,9 @@ class FileIngest(StreamJob):
     def read_inbox(self, inbox: str, **options: str) -> DataFrame:
         return read_lines(self.spark, inbox, streaming=True, **options)
 
+    def deliver(self, arrivals: DataFrame, inbox: str) -> None:
+        unpack_deliveries(arrivals, inbox)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(without_accepted_text(parse_lines(batch)))
         concurrently(

@@ -43,6 +43,10 @@ class StreamJob(ABC):
         schema = schema_text({name: MESSAGE_COLUMNS[name] for name in self.message_columns})
         return self.spark.readStream.schema(schema).options(**options).parquet(inbox)
 
+    def deliver(self, arrivals: DataFrame, inbox: str) -> None:
+        """Add archived arrivals to an inbox, in the form that `read_inbox` reads."""
+        arrivals.select(*self.message_columns).write.mode("append").parquet(inbox)
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch."""
