@@ -73,20 +73,43 @@ def test_marks_and_fences_stay_as_they_were_at_the_first_start(spark, folder, ar
     assert rows_of(spark.read.parquet(f"{folder}/quarantine").select("reading_id")) == [(5,)]
 
 
-@pytest.mark.parametrize("job_class", [ContinuousLoad, GapFills])
-def test_a_dead_sensor_rewrites_old_days_only_when_it_returns(spark, folder, arrive, tmp_path, job_class):
-    if job_class is GapFills:
+@pytest.fixture(params=["series", "fills"])
+def filling(request, spark, folder):
+    """Each of the two jobs that fill, with a function that gives its power at an hour."""
+    if request.param == "fills":
         job = GapFills(spark, folder)
-        table = job.fills
     else:
         job = ContinuousLoad(spark, folder, frame(spark, SERIES.columns, HISTORY))
-        table = job.series
+
+    def power_at(number: int) -> float:
+        rows = rows_of(getattr(job, request.param).read().drop("wind_speed", "wind_direction"))
+        return {time: power for _, time, power, _ in rows}[hour(number)]
+
+    return job, power_at
+
+
+def files_of_day(tmp_path, number: int) -> set:
+    """The files of all the job's tables for the day that holds this hour."""
+    return set(tmp_path.glob(f"job/*/day={hour(number).date()}/*.parquet"))
+
+
+def test_a_dead_sensor_rewrites_old_days_only_when_it_returns(filling, arrive, tmp_path):
+    job, power_at = filling
     arrive(job, (1, 1, 0, 1.0), (2, 1, 100, None))
-    first_day = set(tmp_path.glob("job/*/day=2024-03-01/*.parquet"))
+    first_day = files_of_day(tmp_path, 0)
     arrive(job, (3, 1, 150, None))
-    assert set(tmp_path.glob("job/*/day=2024-03-01/*.parquet")) == first_day
+    assert first_day and files_of_day(tmp_path, 0) == first_day
     arrive(job, (4, 1, 200, 3.0))
-    assert (1, hour(50), 1.5) in [row[:3] for row in rows_of(table.read().drop("wind_speed", "wind_direction"))]
+    assert power_at(50) == 1.5
+
+
+def test_a_very_late_row_leaves_the_days_since_alone(filling, arrive, tmp_path):
+    job, power_at = filling
+    arrive(job, *((day, 1, 24 * day, 1.0) for day in range(12)))
+    between = files_of_day(tmp_path, 24 * 7)
+    arrive(job, (20, 1, 24 * 2, 3.0), (21, 1, 24 * 12, 5.0))
+    assert between and files_of_day(tmp_path, 24 * 7) == between
+    assert [power_at(24 * day + 12) for day in (1, 2, 3, 11)] == [2, 2, 1, 3]
 
 
 def test_a_file_lands_once_though_its_batch_is_repeated(spark, folder, tmp_path):
@@ -156,22 +179,33 @@ def test_every_job_survives_a_repeat_of_each_batch(spark, tmp_path):
             outcome.result()
 
 
-def test_the_continuous_load_survives_a_stop_between_its_two_tables(spark, folder, tmp_path, monkeypatch):
+def stop_before_writing(job, table: ParquetTable, tmp_path, monkeypatch) -> str:
+    """Run two batches, the second stopping once before it writes `table`. Returns a snapshot of all messages."""
     *earlier, last = sparse_batches(seed=10)
-    job = ContinuousLoad(spark, folder, frame(spark, SERIES.columns, HISTORY))
     send(job, tmp_path / "inbox", sum(earlier, []))
     overwrite = ParquetTable.overwrite
 
-    def stop_at_summaries(table, *arguments, **settings):
-        if table.path == job.summaries.path:
+    def overwrite_others(target, *arguments, **settings):
+        if target.path == table.path:
             raise RuntimeError("stopped")
-        overwrite(table, *arguments, **settings)
+        overwrite(target, *arguments, **settings)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(ParquetTable, "overwrite", stop_at_summaries)
+        patched.setattr(ParquetTable, "overwrite", overwrite_others)
         send(job, tmp_path / "inbox", last)
     job.catch_up(str(tmp_path / "inbox"))
-    snapshot = write_snapshot(tmp_path, turbine_readings=sum(earlier, last), stored_readings=HISTORY)
+    return write_snapshot(tmp_path, turbine_readings=sum(earlier, last), stored_readings=HISTORY)
+
+
+def test_the_continuous_load_survives_a_stop_between_its_two_tables(spark, folder, tmp_path, monkeypatch):
+    job = ContinuousLoad(spark, folder, frame(spark, SERIES.columns, HISTORY))
+    snapshot = stop_before_writing(job, job.summaries, tmp_path, monkeypatch)
     assert_same(job.series.read(), run_sql(streams_sql.STREAM_LOAD, snapshot))
     summaries = summarise_days(job.series.read(), TURBINES, "power_output")
     assert_same(job.summaries.read().select(*summaries.columns), summaries)
+
+
+def test_gap_fills_survive_a_stop_between_their_two_tables(spark, folder, tmp_path, monkeypatch):
+    job = GapFills(spark, folder)
+    snapshot = stop_before_writing(job, job.last_known_hours, tmp_path, monkeypatch)
+    assert_same(job.fills.read(), run_sql(streams_sql.STREAM_GAP_FILL, snapshot))

@@ -121,10 +121,13 @@ def short_periods(rows: DataFrame, spec: SeriesSpec, pause: timedelta) -> DataFr
     return periods.agg(*_first_and_last(spec.time, spec.time)).drop("_interval")
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str], pause: timedelta, largest: int | None = None) -> DataFrame:
+def merge_periods(
+    periods: DataFrame | Groups, keys: Sequence[str], pause: timedelta = timedelta(0), largest: int | None = None
+) -> DataFrame:
     """Join the periods that overlap or lie at most `pause` apart. No key has more than `largest`, if given."""
+    groups = periods if isinstance(periods, Groups) else Groups.of(periods, keys, largest=largest)
     numbered = (
-        Groups.of(periods, keys, ["start_ts", "end_ts"], largest)
+        groups.subdivide([], order=["start_ts", "end_ts"])
         .max_before({"_reached": "end_ts"})
         .where("_reached IS NULL OR end_ts > _reached")
         .with_columns({"_break": F.when(micros_between("_reached", "start_ts") > micros(pause), 1).otherwise(0)})

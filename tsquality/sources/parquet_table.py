@@ -55,7 +55,7 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall in: for a daily table, one name per calendar day."""
-        distinct = rows.select(self._partition.alias("name")).distinct()
+        distinct = rows.select(self.partition.alias("name")).distinct()
         return {row[0] for row in distinct.selectExpr("string(name)").collect()}
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
@@ -100,7 +100,8 @@ class ParquetTable:
         return "day" if self.layout.is_daily else "part"
 
     @property
-    def _partition(self) -> Column:
+    def partition(self) -> Column:
+        """The partition that a row falls in: for a daily table, its UTC date."""
         name = self.layout.split_by
         if name is None:
             return F.lit("all")
@@ -113,7 +114,7 @@ class ParquetTable:
 
     def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rebalancing gathers each day's rows into files of a good size, and splits a large day."""
-        rows = self.layout.conform(rows).withColumn(self._partition_name, self._partition)
+        rows = self.layout.conform(rows).withColumn(self._partition_name, self.partition)
         return rows.hint("rebalance", self._partition_name) if rebalance else rows
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:

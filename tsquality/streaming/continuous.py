@@ -1,19 +1,19 @@
 """Stream jobs whose results reach across days: the cleaned series, gap fills and reporting periods.
 
-A late row can change fills back to the value before it. Each job therefore finds, from a table with
-one row per turbine and day, the instant up to which a turbine's results are settled, and derives
-only what follows.
+A late or corrected value changes the fills from the value before it to the one after it. The jobs
+that fill find these two in a table with one row per turbine and day, and derive only what lies between.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
-from tsquality.functions.time import DAY, HOUR, add_steps, floor_time, midnight, steps_between, utc_date
+from tsquality.functions.time import DAY, HOUR, add_steps, midnight, steps_between, utc_date
 from tsquality.operators.cleaning import CleanedSeries
 from tsquality.operators.columns import finite_values
 from tsquality.operators.fill import bridge_gaps, with_next_reading
@@ -21,12 +21,12 @@ from tsquality.operators.grid import readings_on_steps, step_means
 from tsquality.operators.incremental import after_marks
 from tsquality.operators.keys import keyed
 from tsquality.operators.runs import merge_periods, short_periods
-from tsquality.operators.summary import DATE, statistic_names, summarise_days
+from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
 from tsquality.series import MEASURES, POWER, TURBINES
 from tsquality.sources.layouts import Layout
 from tsquality.sources.messages import current_series, message_log, quarantine_messages
 from tsquality.streaming.baseline import fixed_marks_and_fences
-from tsquality.streaming.rewind import Rewind
+from tsquality.streaming.revision import TURBINE_DAY, Revision, calendars, is_inside
 from tsquality.streaming.runner import POWER_ONLY, TIMES_ONLY, StreamJob
 from tsquality.workspace import checkpoint, checkpoint_with, concurrently, materialize
 
@@ -42,7 +42,7 @@ LIVE_SUMMARIES = Layout(
         **dict.fromkeys(statistic_names("power_output"), "double"),
         **{f"measured_{name}": "bigint" for name in MEASURES},
     },
-    key=("turbine_id", DATE),
+    key=TURBINE_DAY,
     split_by=DATE,
 )
 FILLS = Layout(
@@ -59,6 +59,10 @@ PERIODS = Layout(
 
 REPORTING_PAUSE = timedelta(minutes=90)
 
+# Each stretch of a revision is worked on as a series of its own.
+_STRETCHES = replace(TURBINES, keys=("turbine_id", "start_ts", "end_ts"))
+_CALENDAR_ENDS = {"first_day": f"min({DATE})", "last_day": f"max({DATE})"}
+
 
 class ContinuousLoad(StreamJob):
     """Keeps a cleaned, flagged hourly `series` and its daily `summaries` current.
@@ -76,47 +80,51 @@ class ContinuousLoad(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = finite_values(after_marks(keyed(batch, TURBINES), self.marks, TURBINES), MEASURES)
-        rewind, *_ = concurrently(
+        revision, *_ = concurrently(
             self.spark,
-            lambda: self._rewind(arrived),
+            lambda: self._revision(arrived),
             lambda: self.log.append(arrived, rebalance=False),
             lambda: quarantine_messages(batch, f"{self.folder}/quarantine"),
         )
-        if rewind.first_day is None:
+        if not revision.days:
             return
-        # The last settled step keeps the grid's phase, and lies on the line to the next measured value.
-        anchors = rewind.last_settled_hour(self.series).selectExpr(*TURBINES.columns, "0L AS reading_id")
-        on_steps = readings_on_steps(current_series(rewind.unsettled(self.log).unionByName(anchors)), TURBINES)
-        cleaned = CleanedSeries(TURBINES, on_steps, self.fences, rewind.metrics["most_steps"])
-        steps = materialize(cleaned.flag(rewind.select(cleaned.with_origins(), "ts >= resume_ts")))
+        # The steps next to a stretch keep the grid's phase, and lie on the lines to the values beyond them.
+        borders = revision.borders(self.series).selectExpr(*_STRETCHES.columns, "0L AS reading_id")
+        readings = current_series(revision.inside(self.log).unionByName(borders), _STRETCHES)
+        on_steps = readings_on_steps(readings, _STRETCHES)
+        cleaned = CleanedSeries(_STRETCHES, on_steps, self.fences, longest=revision.longest_hours + 2)
+        steps = materialize(cleaned.flag(cleaned.with_origins().where(is_inside(F.col("ts")))))
         measured = named({f"measured_{name}": f"count_if({name}_origin = 'observed')" for name in MEASURES})
-        # The summaries tell a repeated batch where to resume, so they must change last.
-        rewind.replace(self.series, steps)
-        rewind.replace(self.summaries, summarise_days(steps, TURBINES, "power_output", *measured))
+        # The summaries tell a repeated batch what to derive, so they must change last.
+        revision.replace(self.series, steps)
+        revision.replace(self.summaries, summarise_days(steps, TURBINES, "power_output", *measured))
 
-    def _rewind(self, arrived: DataFrame) -> Rewind:
-        """Resume each turbine on a day before its changes, early enough for the fills of every measure.
+    def _revision(self, arrived: DataFrame) -> Revision:
+        """The whole days that each changed day can affect.
 
-        Fills can change back to the measure's last value before the changes, or without one back to
-        the turbine's first day. They stay if no value follows either before or after this batch, so
-        a sensor that died long ago does not send every batch back to that day.
+        These are the day before it, from which the grid may now run on, and for each measure that has
+        or had a value on it, all up to the nearest other days with one. A change on or before a
+        turbine's first day may shift its whole grid. Its latest reading may lie on the day after its last step.
         """
-        changes = arrived.groupBy("turbine_id").agg(
-            *named({"changed": utc_date("min(ts)"), "last_changed": utc_date("max(ts)")}),
-            *(F.count_if(self.fences[name].admits(name)).alias(f"new_{name}") for name in MEASURES),
+        new_values = {f"new_{name}": F.count_if(self.fences[name].admits(name)) for name in MEASURES}
+        changed = with_date(arrived, TURBINES).groupBy(*TURBINE_DAY).agg(*named(new_values))
+        landmarks = {"stored": f"if(is_stored, {DATE}, NULL)"}
+        firsts, lasts = [DATE, f"{DATE}_before"], [DATE, "if(stored_before IS NULL, last_day, NULL)"]
+        for name in MEASURES:
+            landmarks[name] = f"if(measured_{name} > 0, {DATE}, NULL)"
+            has_value = f"new_{name} > 0 OR measured_{name} > 0"
+            firsts.append(f"if({has_value}, coalesce({name}_before, first_day), NULL)")
+            lasts.append(f"if({has_value}, coalesce({name}_after, last_day), NULL)")
+        reaches = (
+            calendars(self.summaries.read(), changed)
+            .with_columns(landmarks)
+            .neighbours(DATE, *landmarks)
+            .aggregate(_CALENDAR_ENDS)
+            .where("is_changing")
+            .with_columns({"earliest": f"least({', '.join(firsts)})", "latest": f"greatest({', '.join(lasts)})"})
+            .with_columns({"start_ts": midnight("earliest"), "end_ts": midnight("latest + 1 + int(latest = last_day)")})
         )
-        days = ["changed", f"max({DATE}) FILTER (WHERE {DATE} < changed)"]
-        days += [
-            f"""CASE WHEN any(new_{name} > 0 OR {DATE} >= changed AND measured_{name} > 0)
-                THEN coalesce(max({DATE}) FILTER (WHERE {DATE} < changed AND measured_{name} > 0), min({DATE})) END"""
-            for name in MEASURES
-        ]
-        turbines = changes.join(self.summaries.read(), "turbine_id", "left").groupBy("turbine_id", "changed")
-        span = {
-            "resume_ts": midnight(f"least({', '.join(days)})"),
-            "end_ts": midnight(f"greatest(max(last_changed), max({DATE})) + 1"),
-        }
-        return Rewind(turbines.agg(*named(span)), most_steps=F.max(steps_between("resume_ts", "end_ts", HOUR)))
+        return Revision(merge_periods(reaches, TURBINES.keys))
 
 
 class GapFills(StreamJob):
@@ -132,32 +140,30 @@ class GapFills(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = finite_values(keyed(batch, POWER), POWER.values)
-        rewind, _ = concurrently(
-            self.spark, lambda: self._rewind(arrived), lambda: self.log.append(arrived, rebalance=False)
+        revision, _ = concurrently(
+            self.spark, lambda: self._revision(arrived), lambda: self.log.append(arrived, rebalance=False)
         )
-        if rewind.first_day is None:
+        if not revision.days:
             return
-        known = with_next_reading(step_means(current_series(rewind.unsettled(self.log), POWER), POWER), POWER)
+        spec = _STRETCHES.with_values("power_output")
+        known = with_next_reading(step_means(current_series(revision.inside(self.log), spec), spec), spec)
         ends_day = ~utc_date("next_time").eqNullSafe(utc_date("ts"))
-        borders = checkpoint(known.where(ends_day | (F.col("next_time") > add_steps("ts", 1, HOUR))))
-        fills = bridge_gaps(borders, POWER).withColumnsRenamed({"ts": "hour_ts", "gap_rows": "gap_hours"})
-        concurrently(
-            self.spark,
-            lambda: rewind.replace(self.fills, fills),
-            lambda: rewind.replace(self.last_known_hours, borders.where(ends_day)),
-        )
-
-    def _rewind(self, arrived: DataFrame) -> Rewind:
-        """Resume each turbine at its last known hour before the first day that changed.
-
-        If no power follows that hour either before or after this batch, no gap can end after it.
-        """
-        changes = arrived.groupBy("turbine_id").agg(
-            F.min(floor_time("ts", DAY)).alias("changed"), F.count("power_output").alias("new_values")
-        )
-        last_known = "CASE WHEN any(new_values > 0 OR ts >= changed) THEN max(ts) FILTER (WHERE ts < changed) END"
-        turbines = changes.join(self.last_known_hours.read(), "turbine_id", "left").groupBy("turbine_id", "changed")
-        return Rewind(turbines.agg(F.expr(f"coalesce({last_known}, changed) AS resume_ts")))
+        ends = checkpoint(known.where(ends_day | (F.col("next_time") > add_steps("ts", 1, HOUR))))
+        fills = bridge_gaps(ends, spec).withColumnsRenamed({"ts": "hour_ts", "gap_rows": "gap_hours"})
+        # The known hours tell a repeated batch what to derive, so they must change last.
+        revision.replace(self.fills, fills)
+        revision.replace(self.last_known_hours, ends.where(ends_day))
+
+    def _revision(self, arrived: DataFrame) -> Revision:
+        """Around each changed day that has or had power: out to the last known hours of the nearest such days."""
+        changed = with_date(arrived, POWER).groupBy(*TURBINE_DAY).agg(F.expr("count(power_output) AS new_values"))
+        reach = {
+            "start_ts": F.coalesce("ts_before", midnight("first_day")),
+            "end_ts": F.coalesce(add_steps("ts_after", 1, HOUR), midnight("last_day + 1")),
+        }
+        days = calendars(with_date(self.last_known_hours.read(), POWER), changed).where("is_stored OR new_values > 0")
+        reaches = days.neighbours("ts").aggregate(_CALENDAR_ENDS).where("is_changing").with_columns(reach)
+        return Revision(merge_periods(reaches, TURBINES.keys))
 
 
 class ReportingPeriods(StreamJob):

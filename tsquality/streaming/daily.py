@@ -7,19 +7,18 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsquality.functions.time import DAY, add_steps, floor_time
 from tsquality.operators.anomalies import AnomalyRule, with_day_moments
 from tsquality.operators.columns import finite_values
-from tsquality.operators.joins import Lookup
 from tsquality.operators.keys import keyed
-from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
+from tsquality.operators.summary import DATE, statistic_names, summarise_days
 from tsquality.series import POWER
 from tsquality.sources.layouts import Layout
 from tsquality.sources.messages import current_days, message_log
+from tsquality.streaming.revision import TURBINE_DAY, Revision
 from tsquality.streaming.runner import POWER_ONLY, StreamJob
 from tsquality.workspace import concurrently
 
-TURBINE_DAY = ("turbine_id", DATE)
-
 
 class PerDayJob(StreamJob):
     """Logs the messages, and derives `results` anew for the turbine-days that a batch touches."""
@@ -38,19 +37,14 @@ class PerDayJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = keyed(batch, POWER)
-        turbine_days = with_date(arrived, POWER).select(*TURBINE_DAY).distinct()
-        touched, _ = concurrently(
+        days = arrived.select("turbine_id", floor_time("ts", DAY).alias("start_ts")).distinct()
+        revision, _ = concurrently(
             self.spark,
-            lambda: Lookup.of(turbine_days, TURBINE_DAY, days=F.collect_set(DATE).cast("array<string>")),
+            lambda: Revision(days.withColumn("end_ts", add_steps("start_ts", 1, DAY))),
             lambda: self.log.append(arrived, rebalance=False),
         )
-        if touched.is_empty:
-            return
-        days = touched.metrics["days"]
-        messages = touched.join(with_date(self.log.read(days), POWER), "left_semi").drop(DATE)
-        earlier = self.results.read(days)
-        kept = touched.join(earlier if DATE in earlier.columns else with_date(earlier, POWER), "left_anti")
-        self.results.overwrite(self.layout.conform(kept).unionByName(self.derive(messages)), covering=days)
+        if revision.days:
+            revision.replace(self.results, self.derive(revision.inside(self.log).drop("start_ts", "end_ts")))
 
 
 class DailySummaries(PerDayJob):
