@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tsquality.functions.names import quoted
 from tsquality.operators.skew import find_hot_groups
@@ -26,11 +27,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], **metrics: Column | str) -> Lookup:
-        """Compute `rows`, whose columns must be scalars, now. `metrics` are aggregates to take in the same pass."""
-        widths = [
-            f"8 + coalesce(octet_length({quoted(name)}), 0)" if kind in ("string", "binary") else "8"
-            for name, kind in rows.dtypes
-        ]
+        """Compute `rows` now. `metrics` are aggregates to take in the same pass."""
+        widths = [_width_sql(quoted(field.name), field.dataType) for field in rows.schema]
         rows, measured = checkpoint_with(rows, _bytes=f"sum({' + '.join(widths)})", **metrics)
         return cls(rows, list(keys), measured.pop("_bytes") or 0, measured)
 
@@ -62,6 +60,20 @@ class Lookup:
         return self.rows.withColumns(casts) if casts else self.rows
 
 
+def _width_sql(value: str, kind: DataType) -> str:
+    """The bytes that a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_width_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        items = f"aggregate({value}, 0L, (_sum, _item) -> _sum + {_width_sql('_item', kind.elementType)})"
+        return f"8 + coalesce({items}, 0)"
+    if isinstance(kind, MapType):
+        raise TypeError(f"the size of the map {value} cannot be measured")
+    return "8"
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
