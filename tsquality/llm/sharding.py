@@ -136,6 +136,7 @@ def _split(entries: DataFrame, depth: int, deepest: int, max_bytes: int) -> Data
         .agg(*totals)
         .selectExpr(
             "bucket",
+            "n_bytes",
             f"n_bytes > {max_bytes} AND rows > 1 AS overflows",
             f"n_bytes > {max_bytes} AND low < high AS splits",
             f"sum(n_bytes) {halves} > {max_bytes} AND min(low) {halves} < max(high) {halves} AS parent_splits",
