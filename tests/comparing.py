@@ -10,15 +10,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tsquality.sources.snapshot import TABLES
-
 Result = DataFrame | pa.Table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
