@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.llm.documents import SetAside, document_key, matching
-from tsquality.workspace import materialize, materialize_with
+from tsquality.operators.joins import Lookup
+from tsquality.workspace import materialize
 
 _WORD_CHARACTER = r"[\p{Alnum}\P{ASCII}]"
 _SEPARATOR = r"[\p{ASCII}&&\P{Alnum}]"
@@ -81,28 +82,30 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapR
 class _Index:
     """The benchmark's distinct windows (`hash`, `words`, `item_ids`), their lengths, and the blocks they need."""
 
-    windows: DataFrame
+    windows: Lookup
     lengths: list[int]
     blocks: int
 
     @classmethod
     def of(cls, benchmark: DataFrame, rule: OverlapRule) -> _Index:
         items = benchmark.select(F.expr("coalesce(string(item_id), '') AS item_id"), _words().alias("all_words"))
-        windows, measured = materialize_with(
+        windows = Lookup.of(
             _windows(items, F.expr(f"array(greatest(1, least(size(all_words), {rule.window_words})))"))
             .groupBy("hash", "length", _window_words().alias("words"))
             .agg(F.expr("collect_set(item_id) AS item_ids")),
+            ["length", "words"],
             windows="count(*)",
             lengths="collect_set(length)",
         )
-        blocks = max(1, math.ceil(measured["windows"] / rule.broadcast_windows))
-        return cls(windows, sorted(measured["lengths"]), blocks)
+        blocks = max(1, math.ceil(windows.metrics["windows"] / rule.broadcast_windows))
+        return cls(windows, sorted(windows.metrics["lengths"]), blocks)
 
     def hits(self, docs: DataFrame) -> DataFrame:
         """The stored `key`, `item_ids` and `spans` of the contaminated documents."""
         suspects = reduce(DataFrame.union, (self._suspects(docs, block) for block in range(self.blocks)))
-        verified = suspects.join(self.windows.select("words", "item_ids"), "words")
-        covered = "flatten(transform(collect_set(struct(first, length)), w -> sequence(w.first, w.first + w.length - 1)))"
+        # Joining on the words themselves weeds out the windows that only share a hash.
+        verified = self.windows.join(suspects)
+        covered = "flatten(collect_set(sequence(first, first + length - 1)))"
         return materialize(
             verified.groupBy("key")
             .agg(
@@ -120,7 +123,7 @@ class _Index:
 
     def _suspects(self, docs: DataFrame, block: int) -> DataFrame:
         """The documents' windows whose hash is in one block of the set. No other window leaves its task."""
-        hashes = self.windows.where(F.pmod("hash", F.lit(self.blocks)) == block).select("hash")
+        hashes = self.windows.rows.where(F.pmod("hash", F.lit(self.blocks)) == block).select("hash")
         texts = docs.select(document_key().alias("key"), _words().alias("all_words"))
         found = _windows(texts, F.lit(self.lengths).cast("array<int>")).join(F.broadcast(hashes), "hash", "semi")
         return materialize(found.select("key", "first", "length", _window_words().alias("words")))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tsquality.functions.names import named
 from tsquality.llm.documents import SetAside, seeded_hash
 from tsquality.operators.joins import Lookup
 from tsquality.operators.numbering import numbered
@@ -42,23 +43,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) ->
     every document twice, and once more the documents that come first in a seeded order, up to 0.4
     of its words. It so meets its target to within half a document.
 
-    Returns `docs` with `size` (words), its source's `source_size` and `target`, `copies`, and
-    `taken` (size times copies). These replace columns of the same names; others pass unchanged.
+    Returns one row per row of `docs`: `doc_id`, `source`, `size` (words), its source's `source_size`
+    and `target`, `copies`, and `taken` (size times copies). Other columns have no influence.
 
     A null or empty text has size 0, and null is a source like any other. A source without words or
     without a positive weight gives nothing. Repeated weights add up. Rows equal in id and text each
     count, and are drawn together as if they were one document. No rows give no rows.
     """
-    aside = SetAside.of(docs, "doc_id", "text", "source")
-    planned = _with_copies(aside.rows, weights, rule).withColumn("size", _size())
-    taken = planned.withColumn("taken", F.expr("size * copies"))
-    return aside.restore(taken, "size", "source_size", "target", "copies", "taken")
+    sizes = _sizes(docs, rule)
+    return _with_copies(sizes, _quotas(sizes, weights, rule)).selectExpr(
+        "doc_id", "origin.source", "size", "source_size", "target", "copies", "size * copies AS taken"
+    )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
-    aside = SetAside.of(docs, "doc_id", "text", "source")
-    planned = _with_copies(aside.rows, weights, rule)
+    aside = SetAside.of(docs, **_lots(rule))
+    planned = _with_copies(aside.rows, _quotas(_sizes(docs, rule), weights, rule))
     return aside.restore(planned.withColumn("copy", F.expr("explode(array_repeat(true, copies))")))
 
 
@@ -69,19 +70,26 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return sources.select("source", weight.alias("weight"))
 
 
-def _size() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+def _lots(rule: MixRule) -> dict[str, Column]:
+    """A document's source as a key that is never null, and its place in the seeded order."""
+    return {"origin": F.struct("source"), "draw": F.shiftrightunsigned(seeded_hash(rule.seed), 64 - _DRAW_BITS)}
+
+
+def _sizes(docs: DataFrame, rule: MixRule) -> DataFrame:
+    """The only pass that counts words. All sums are taken from this narrow table."""
+    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    return materialize(docs.select("doc_id", *named(_lots(rule)), size.alias("size")))
 
 
-def _with_copies(docs: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame:
-    """Only a narrow table of sizes is aggregated. The texts meet a table with one row per source."""
-    draw = F.shiftrightunsigned(seeded_hash(rule.seed), 64 - _DRAW_BITS)
-    drawn = docs.withColumns({"origin": F.struct("source"), "draw": draw})
-    sizes = materialize(drawn.select("origin", "draw", _size().alias("size")))
+def _quotas(sizes: DataFrame, weights: DataFrame, rule: MixRule) -> Lookup:
+    """Per source, its `whole` epochs and the `cutoff` of its fractional one."""
     targets = _targets(sizes, weights, rule).withColumn("whole", F.expr("int(target / greatest(source_size, 1))"))
     cutoffs = _cutoffs(sizes, targets.selectExpr("origin", "target - whole * source_size AS wanted"))
-    plan = Lookup.of(targets.join(cutoffs, "origin", "left"), ["origin"])
-    return plan.join(drawn).withColumn("copies", F.expr("whole + if(draw < cutoff, 1, 0)"))
+    return Lookup.of(targets.join(cutoffs, "origin", "left"), ["origin"])
+
+
+def _with_copies(rows: DataFrame, quotas: Lookup) -> DataFrame:
+    return quotas.join(rows).withColumn("copies", F.expr("whole + if(draw < cutoff, 1, 0)"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame:

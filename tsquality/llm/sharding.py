@@ -108,7 +108,7 @@ def _buckets(entries: DataFrame, max_bytes: int) -> DataFrame:
         needed = max(0, math.ceil(math.log2(measured["largest"] / max_bytes)))
         deepest = min(_ADDRESS_BITS, depth + needed + _SPARE_BITS)
         ends, measured = checkpoint_with(
-            _split(pending, depth, deepest, max_bytes), largest="max(n_bytes) FILTER (WHERE splits)"
+            _split(pending, depth, deepest, max_bytes), largest="max(if(splits, n_bytes, NULL))"
         )
         settled.append(ends.where("NOT splits").select("bucket", "overflows"))
         if measured["largest"] is None:
