@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.operators.joins import Lookup
-from tsquality.workspace import checkpoint
+from tsquality.workspace import checkpoint_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,11 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     null end make no difference.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = checkpoint(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS lower").distinct())
+    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS lower")
     while True:
+        edges, measured = checkpoint_with(edges.distinct(), edges="count(*)")
         # Large star: an edge's lower end moves on to its own lowest neighbour.
         onward = Lookup.of(edges.groupBy("node").agg(F.min("lower")).toDF("lower", "onward"), ["lower"])
-        lifted = onward.join(edges, "left").selectExpr("node", "coalesce(onward, lower) AS lower", "onward")
+        lifted = onward.join(edges, "left", measured["edges"]).withColumn("lower", F.coalesce("onward", "lower"))
         # Small star: a node and all its lower neighbours are tied to the lowest of them.
         per_node = lifted.groupBy("node").agg(
             F.expr("min(lower) AS component"), F.expr("count(onward) > 0 OR min(lower) < max(lower) AS moved")
@@ -34,5 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         members = lowest.rows.select("node", "component")
         if not lowest.metrics["moved"]:
             return members.union(members.selectExpr("component AS node", "component").distinct())
-        neighbours = lowest.join(lifted).where("lower != component").select("lower", "component")
-        edges = checkpoint(members.union(neighbours).toDF("node", "lower").distinct())
+        neighbours = lowest.join(lifted, largest=measured["edges"]).where("lower != component")
+        edges = members.union(neighbours.select("lower", "component")).toDF("node", "lower")

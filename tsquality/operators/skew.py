@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tsquality.functions.names import quoted
 from tsquality.workspace import observed
@@ -36,25 +37,29 @@ class HotGroups(NamedTuple):
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> HotGroups | None:
     """Count the groups in one pre-aggregated pass over the key columns. None if no group is hot.
 
-    `largest`, a known bound on the rows of a group, may save that pass. Groups are told apart by a
-    hash of their keys; a collision only sends an ordinary group the way of the hot ones.
+    `largest`, a known bound on the rows of a group, may save that pass. A single integer key is
+    compared as it is, so that the condition reaches the scan. Other groups are told apart by a hash
+    of their keys; a collision only sends an ordinary group the way of the hot ones.
     """
     spark = rows.sparkSession
     small = small_group_rows(spark)
     if largest is not None and largest <= small:
         return None
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes, seen = observed(rows.groupBy(F.expr(key_hash)).count(), rows="sum(count)")
+    is_number = len(keys) == 1 and isinstance(rows.select(*keys).schema[0].dataType, IntegralType)
+    label = quoted(keys[0]) if is_number else f"xxhash64({', '.join(map(quoted, keys))})"
+    sizes, seen = observed(rows.groupBy(F.expr(f"{label} AS label")).count(), rows="sum(count)")
     # Fewer groups than tasks can exceed a fair share, so this misses none.
     candidates = dict(sizes.where(f"count > {small}").orderBy(F.desc("count")).take(_tasks(spark)))
     if not candidates:
         return None
     limit = max(small, _fair_share(spark, seen.get["rows"]))
-    hot = {f"{group}L": size for group, size in candidates.items() if size > limit}
+    hot = {group: size for group, size in candidates.items() if size > limit}
     if not hot:
         return None
     slices = math.ceil(_SLICES_PER_TASK * sum(hot.values()) / limit)
-    return HotGroups(F.expr(f"{key_hash} IN ({', '.join(hot)})"), slices)
+    listed = ", ".join(f"{group}L" for group in hot if group is not None)
+    cases = [f"({label} IS NOT NULL AND {label} IN ({listed}))"] * bool(listed) + [f"{label} IS NULL"] * (None in hot)
+    return HotGroups(F.expr(" OR ".join(cases)), slices)
 
 
 def small_group_rows(spark: SparkSession) -> int:
