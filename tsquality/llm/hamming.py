@@ -36,15 +36,18 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
     # A wildcard of 0 stands for the segment as it is. Equal segments meet only there, not under every variant.
     wildcards = "array_append(transform(sequence(low, high), bit -> shiftleft(1L, bit)), 0L)"
     variants = blocks.withColumn("wildcard", F.explode(F.expr(wildcards))).selectExpr(
-        "value & ~wildcard AS rest", "wildcard", "low", "(value & wildcard) != 0 AS is_set", "block"
+        "xxhash64(value & ~wildcard, wildcard, low) AS signature",
+        "wildcard = 0 AS is_whole",
+        "(value & wildcard) != 0 AS is_set",
+        "block",
     )
-    left = variants.where("NOT is_set").selectExpr("rest", "wildcard", "low", "block AS a")
-    right = variants.where("is_set OR wildcard = 0").selectExpr("rest", "wildcard", "low", "block AS b")
+    left = variants.where("NOT is_set").selectExpr("signature", "is_whole", "block AS a")
+    right = variants.where("is_set OR is_whole").selectExpr("signature", "block AS b")
     # A bit that all of one block have and none of the other differs in every pair.
     sure_differences = "bit_count((a.in_all & ~b.in_any) | (b.in_all & ~a.in_any))"
     candidates = (
-        left.join(right.hint("merge"), ["rest", "wildcard", "low"])
-        .where("wildcard != 0 OR a.number < b.number OR (a.number = b.number AND size(a.members) > 1)")
+        left.join(right.hint("merge"), "signature")
+        .where("NOT is_whole OR a.number < b.number OR (a.number = b.number AND size(a.members) > 1)")
         .where(f"{sure_differences} <= {max_distance}")
         .selectExpr("a.members AS ones", "b.members AS others")
         .repartition(F.xxhash64("ones", "others"))

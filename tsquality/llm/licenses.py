@@ -77,7 +77,8 @@ def _with_notices(files: DataFrame) -> DataFrame:
 
     text = F.col("text")
     passages = F.filter(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_END)), has_cue)
-    whole = F.when(F.col("is_license_file"), text)
+    is_license_file = F.col("is_license_file")
+    notices = F.array_distinct(F.array_compact(F.array_append(passages, F.when(is_license_file, text))))
     return (
         files.selectExpr("doc_id", "path", "lower(text) AS text")
         .withColumn("parts", F.expr("array_remove(array_remove(split(path, '/'), ''), '.')"))
@@ -88,7 +89,7 @@ def _with_notices(files: DataFrame) -> DataFrame:
             "path",
             F.expr("array_join(slice(parts, 1, greatest(size(parts) - 1, 0)), '/') AS directory"),
             "is_license_file",
-            F.when(has_cue(text), F.array_distinct(F.array_compact(F.array_append(passages, whole)))).alias("notices"),
+            F.when(is_license_file | has_cue(text), notices).alias("notices"),
         )
     )
 

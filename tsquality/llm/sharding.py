@@ -54,14 +54,12 @@ def assign_shards(docs: DataFrame, rule: ShardRule = ShardRule()) -> DataFrame:
     aside = SetAside.of(docs, "doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ID_BYTES
     addressed = aside.rows.withColumns({"address": _address(rule), "n_bytes": n_bytes})
-    buckets = _buckets(addressed.select("address", "n_bytes"), rule.max_bytes)
-    directory = Lookup.of(
-        buckets, ["bucket"], depths="collect_set(length(bin(bucket)) - 1)", overflows="bool_or(overflows)"
-    )
-    # Of an address's prefixes at the depths in use, exactly one is in the directory.
-    prefixes = F.array(*map(_prefix, directory.metrics["depths"] or [0]))
-    placed = directory.join(addressed.withColumn("bucket", F.explode(prefixes))).withColumns(
-        {"shard_depth": F.expr("length(bin(bucket)) - 1"), "shard": F.expr("'h' || substr(bin(bucket), 2)")}
+    directory, slot_bits = _directory(addressed.select("address", "n_bytes"), rule.max_bytes)
+    own = f"filter(buckets, listed -> listed.bucket = shiftright(address, {_ADDRESS_BITS} - listed.shard_depth))"
+    placed = (
+        directory.join(addressed.withColumn("slot", _prefix(slot_bits)))
+        .selectExpr("* EXCEPT (buckets)", f"inline({own})")
+        .withColumn("shard", F.expr("'h' || substr(bin(bucket), 2)"))
     )
     if directory.metrics["overflows"]:
         page = F.expr(f"shard || '-' || string(copy div greatest(1, {rule.max_bytes} div n_bytes))")
@@ -96,6 +94,21 @@ def _prefix(depth: int) -> Column:
     return F.shiftright("address", _ADDRESS_BITS - depth)
 
 
+def _directory(entries: DataFrame, max_bytes: int) -> tuple[Lookup, int]:
+    """The few `buckets` of each `slot`, and the bits of a slot: as many as the shallowest bucket has.
+
+    One bucket that had to go very deep therefore adds only its own entries, and does not double the directory.
+    """
+    buckets, measured = checkpoint_with(
+        _buckets(entries, max_bytes).withColumn("shard_depth", F.expr("length(bin(bucket)) - 1")),
+        bits="coalesce(min(shard_depth), 0)",
+    )
+    slots = buckets.groupBy(F.expr(f"shiftright(bucket, shard_depth - {measured['bits']}) AS slot")).agg(
+        F.expr("collect_list(struct(bucket, shard_depth, overflows)) AS buckets")
+    )
+    return Lookup.of(slots, ["slot"], overflows="bool_or(array_max(buckets.overflows))"), measured["bits"]
+
+
 def _buckets(entries: DataFrame, max_bytes: int) -> DataFrame:
     """The buckets that are not split, and whether each `overflows` with repeated rows.
 
