@@ -13,6 +13,7 @@ from tsquality.workspace import materialize
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk-"
 
 # The kinds that are known by their shape, in order of precedence. Card numbers need no valid check digit,
@@ -22,13 +23,14 @@ _SHAPES = {
     "access_key": r"(?:AKIA|ASIA)[A-Z\d]{16}|(?:gh[pousr]_|xox[abprs]-|sk-)[\w-]{20,}+",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}|(?:{_HEXTET}:){{0,4}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}",
     "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
 }
 
 # The kinds whose separators are only layout, and the openings that identify nobody and stay as they are.
-_GROUPED = ("iban", "card", "ssn", "phone")
+_GROUPED = ("iban", "ipv6", "card", "ssn", "phone")
 _KEPT_OPENINGS = {"phone": r"\+(?:[17]|\d\d)", "access_key": _KEY_PREFIX}
 
 # The kinds that are known by their surroundings: names after a title or a given name, and assigned secrets.
@@ -47,7 +49,7 @@ _ASSIGNED_SECRET = (
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with surrogates in `text`, the number `n_replaced`, and the sorted `replaced_kinds`.
 
-    It finds e-mail and IPv4 addresses, phone, card, bank account and US social security numbers,
+    It finds e-mail and IP addresses, phone, card, bank account and US social security numbers,
     access keys, values assigned to words such as "password", and names that begin with a title or
     a common given name. A name or a secret found once is replaced throughout its document.
 
@@ -113,7 +115,7 @@ def _with_entities(mentions: DataFrame) -> DataFrame:
     mention, kind, rest = F.col("mention"), F.col("kind"), F.col("rest")
     kinds = [F.when(mention.rlike(f"^(?:{shape})$"), name) for name, shape in {**_SHAPES, "name": _NAME}.items()]
     openings = [
-        F.when(kind == name, F.regexp_extract(mention, f"^(?:{opening})", 0)) for name, opening in _KEPT_OPENINGS.items()
+        F.when(kind == name, F.regexp_extract(mention, f"^(?:{kept})", 0)) for name, kept in _KEPT_OPENINGS.items()
     ]
     value = (
         F.when(kind.isin(*_GROUPED), _without_separators(rest)).when(kind == "email", F.lower(rest)).otherwise(rest)

@@ -33,10 +33,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     taken, settled = waiting.selectExpr("value AS surrogate"), []
     first_claim = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")) == 1
     for attempt in range(_MOST_ATTEMPTS):
-        proposed = (
-            waiting.withColumn("digest", keyed_digest(F.concat_ws(":", F.lit(str(attempt)), "kind", "value"), key))
-            .select("kind", "value", _Proposal(attempt // _ATTEMPTS_PER_LENGTH).by_kind().alias("surrogate"))
-        )
+        seeded = waiting.withColumn("digest", keyed_digest(F.concat_ws(":", F.lit(str(attempt)), "kind", "value"), key))
+        proposal = _Proposal(extra=attempt // _ATTEMPTS_PER_LENGTH).by_kind()
+        proposed = seeded.select("kind", "value", proposal.alias("surrogate"))
         claims = proposed.unionByName(taken, allowMissingColumns=True).withColumn("granted", first_claim)
         judged, measured = materialize_with(claims.where("kind IS NOT NULL"), refused="count_if(NOT granted)")
         settled.append(judged.where("granted").drop("granted"))
