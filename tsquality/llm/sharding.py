@@ -74,7 +74,11 @@ def write_shards(docs: DataFrame, folder: str, rule: ShardRule = ShardRule()) ->
     The folder must not exist yet. Within a file the documents lie in the order of their hashes.
     """
     assigned = assign_shards(docs, rule)
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", _address(rule))
+    # Shards are dealt out by their numbers. A hash of their names would give some tasks several and others none.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = "bigint(conv(translate(split_part(shard, '-', 1), 'h', '1'), 2, 10))"
+    task = F.expr(f"int(({bucket} + bigint('0' || split_part(shard, '-', 2))) % {tasks})")
+    in_order = assigned.repartitionById(tasks, task).sortWithinPartitions("shard", _address(rule))
     in_order.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
 
