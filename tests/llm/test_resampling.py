@@ -20,7 +20,8 @@ def grams_of(text):
 
 
 def test_weights_are_the_log_ratio_of_the_two_models(spark):
-    texts, wanted, buckets = ["Good tidy words.", "words tidy good", "spam!! spam!!", "Ünï"], ["good tidy prose."], 2**18
+    texts, wanted = ["Good tidy words.", "words tidy good", "spam!! spam!!", "Ünï"], ["good tidy prose."]
+    buckets = 2**18
     raw, target = (Counter(gram for text in corpus for gram in grams_of(text)) for corpus in (texts, wanted))
 
     def log_ratio(gram):

@@ -90,13 +90,13 @@ def _closest_moments(points: DataFrame, features: Sequence[str], support: float)
     moments = {f"mean_{i}": name for i, name in enumerate(features)}
     moments |= {f"product_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in pairs}
     shell = F.floor(_SHELLS * F.log1p(squared_distance(features)))
-    inner = "sum(n) OVER (PARTITION BY group ORDER BY shell) - n"
+    room = f"{support}D * sum(n) OVER (PARTITION BY group) - (sum(n) OVER (PARTITION BY group ORDER BY shell) - n)"
     # Leaving out the far points shrinks a normal distribution's covariance by this factor.
     shrinkage = _chi_square_share(chi_square_quantile(support, size), size + 2) / support
     return (
         points.groupBy("group", F.col("log_determinant").alias("before"), shell.alias("shell"))
         .agg(F.expr("count(*) AS n"), *(F.expr(f"sum({value}) AS {name}") for name, value in moments.items()))
-        .selectExpr("*", f"least(1, greatest(0, {support}D * sum(n) OVER (PARTITION BY group) - ({inner})) / n) AS part")
+        .selectExpr("*", f"least(1, greatest(0, {room}) / n) AS part")
         .groupBy("group", "before")
         .agg(
             F.expr("sum(n) AS n_points"),
