@@ -1,12 +1,13 @@
 """The command line and its settings file."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import arrow_table, csv_line, message
+from tests.building import arrow_table, csv_line, hour, message
 from tsquality import cli
 from tsquality.config import Config
 from tsquality.plans.catalog import all_queries
@@ -73,6 +74,27 @@ def test_a_query_is_written_but_never_over_existing_files(run, odd_dir, tmp_path
     assert pq.read_table(tmp_path / "result").num_rows == 8
 
 
+def test_printed_rows_and_reports_are_in_order(run, settings, tmp_path, capsys):
+    (tmp_path / "source").mkdir()
+    keys = [(turbine, number) for turbine in (2, 10) for number in (23, 24)]
+    (tmp_path / "source" / "a.csv").write_text("\n".join(csv_line(*key, 1) for key in reversed(keys)))
+
+    def printed(*arguments) -> list[tuple[str, str]]:
+        assert cli.main([*map(str, arguments), "--config", str(settings)]) == 0
+        return re.findall(r"^\|(\d+) *\|(\d{4}-\d\d-\d\d[^|]*)", capsys.readouterr().out, re.MULTILINE)
+
+    cleaned = printed("clean")
+    assert len(cleaned) == 4 and cleaned == sorted(cleaned, key=lambda row: (int(row[0]), row[1]))
+    run("load")
+    days = [(str(turbine), str(hour(number).date())) for turbine, number in keys]
+    assert printed("report", "--output", tmp_path / "reports") == days + cleaned
+    (hourly,) = (tmp_path / "reports" / "hourly").glob("*.csv")
+    assert hourly.read_text().splitlines()[:2] == [
+        "turbine_id,ts,wind_speed,wind_direction,power_output,is_anomaly",
+        "2,2024-03-01 23:00:00.000000,8.00,180.00,1.00,false",
+    ]
+
+
 def test_a_missing_source_ends_with_an_error(run, tmp_path, caplog):
     run("load", status=1)
     assert "load failed" in caplog.text

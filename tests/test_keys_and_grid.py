@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame, hour, messages, power_rows
 from tests.comparing import assert_rows, column_of, rows_of
@@ -99,3 +100,13 @@ def test_keys_and_step_are_settings(spark):
         (1, hour(0.5), 3),
         (2, hour(1), 9),
     ]
+
+
+def test_a_gap_of_centuries_is_generated_whole_by_several_tasks(spark):
+    last = 300 * 8766
+    grid = align_to_grid(power_rows(spark, [(1, 0, 1.0), (1, last, 2.0)]), POWER)
+    number = f"(unix_seconds(ts) - unix_seconds(TIMESTAMP '{hour(0)}Z')) div 3600"
+    tasks = grid.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr(number))).collect()
+    _, steps, sums = zip(*tasks)
+    assert (sum(steps), sum(sums)) == (last + 1, last * (last + 1) // 2)
+    assert max(steps) < last / 4

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, hour, power_series
-from tests.comparing import assert_same, frame_of, rows_of, run_sql
+from tests.comparing import assert_rows, assert_same, frame_of, rows_of, run_sql
 from tsquality.models.clusters import cluster_turbines
+from tsquality.models.drift import wind_drift
 from tsquality.models.forecast import forecast_next_hour
 from tsquality.models.holdout import last_week_start
 from tsquality.models.offsets import WIND, fit_offsets
@@ -18,6 +19,7 @@ from tsquality.plans import models
 from tsquality.plans.inputs import plausible_readings
 from tsquality.plans.inputs_sql import READINGS, fenced
 from tsquality.series import WIND_AND_POWER
+from tsquality.workspace import materialize
 
 PAIRS = "turbine_id bigint, ts timestamp, wind_speed double, power_output double"
 AXES = ["p25", "p50", "p75", "p90"]
@@ -121,9 +123,59 @@ def test_there_are_fewer_clusters_only_with_fewer_points(session, levels, groups
     assert np.allclose(result.distance, 0)
 
 
-def test_offsets_are_the_same_packed_and_joined(sample_readings):
-    readings = sample_readings.select(*WIND.columns)
-    assert_same(fit_offsets(readings, sweeps=3, most_packed_hours=0), fit_offsets(readings, sweeps=3))
+def test_offsets_span_centuries_with_one_wrong_clock(session):
+    speeds = [(1, 0, 5.0), (2, 0, 7.0), (1, 8_000_000, 9.0), (2, 8_000_000, 11.0)]
+    readings = frame(session, PAIRS, [(turbine, hour(number), speed, None) for turbine, number, speed in speeds])
+    assert_rows(fit_offsets(readings.select(*WIND.columns), sweeps=2), [(1, 2, -1, 0), (2, 2, 1, 0)])
+
+
+def test_a_sensor_that_reads_ever_lower_has_a_negative_drift(spark):
+    drifting = [(1, hour(24 * day + at), 6 + at - day / 4, 1.0 + at) for day in (0, 1, 4) for at in range(3)]
+    others = [(2, hour(0), 6.0, 1.0), (3, hour(0), 6.0, 0.0), (1, hour(200), None, 1.0)]
+    assert_rows(wind_drift(frame(spark, PAIRS, drifting + others)), [(1, 3, -0.25), (2, 1, None)])
+
+
+@pytest.fixture(scope="module")
+def crowded_fleet(spark):
+    """A site whose last turbine reports every fourth hour, a chain of six, and 400 unrelated turbines."""
+    noise = np.random.default_rng(12)
+
+    def weather():
+        return np.convolve(noise.normal(size=731), np.ones(12), "valid") / 2
+
+    site, parts = weather(), [weather() for _ in range(13)]
+    winds = {1000 + member: site + noise.normal(scale=0.15, size=720) for member in range(4)}
+    # Neighbours in the chain share seven of their eight parts, its ends only three.
+    winds |= {2000 + place: sum(parts[place : place + 8]) for place in range(6)}
+    winds |= {turbine: weather() for turbine in range(400)}
+    rows = [
+        (turbine, hour(number), 20 + speed, None if turbine == 1000 and 100 <= number < 150 else 10 + speed / 2)
+        for turbine, speeds in winds.items()
+        for number, speed in enumerate(speeds)
+        if turbine != 1003 or number % 4 == 0
+    ]
+    return learn_weather_groups(materialize(frame(spark, PAIRS, rows))), winds
+
+
+def test_sites_and_chains_stay_whole_among_many_unrelated_turbines(crowded_fleet):
+    groups, winds = crowded_fleet
+    found = sorted(sorted(turbines) for _, turbines in frame_of(groups.turbines).groupby("weather_group").turbine_id)
+    assert np.corrcoef(winds[2000], winds[2005])[0, 1] < 0.6
+    assert found == [[1000, 1001, 1002, 1003], list(range(2000, 2006))]
+
+
+def test_an_outage_of_power_alone_is_rebuilt(crowded_fleet):
+    groups, winds = crowded_fleet
+    rebuilt = frame_of(rebuild_outages(groups)).sort_values("hour_ts")
+    kinds = rebuilt[["turbine_id", "measure_name", "gap_hours", "method"]].drop_duplicates()
+    assert kinds.values.tolist() == [[1000, "power_output", 50, "weather_group"]]
+    assert np.allclose(rebuilt.estimate, 10 + winds[1000][100:150] / 2, atol=0.4)
+
+
+def test_every_turbine_has_a_group_if_only_its_own(spark, odd_dir):
+    groups = frame_of(models.weather_groups(spark, odd_dir))
+    assert sorted(groups.turbine_id) == [1, 2, 3, 4, 5, 6, 9, 10, 11]
+    assert (groups.weather_group == groups.turbine_id).all() and groups.correlation.isna().all()
 
 
 def test_turbines_are_grouped_by_their_weather(session):
@@ -149,11 +201,11 @@ def test_held_out_outages_are_rebuilt_far_better_than_by_straight_lines(spark, d
         known = rows[name].where(~rows.held_out).groupby(rows.turbine_id.to_numpy())
         rows[f"{name}_line"] = known.transform(lambda series: series.interpolate("time")).to_numpy()
     truth = rows[rows.held_out].dropna().reset_index(names="hour_ts")
-    both = truth.merge(rebuilt, on=["turbine_id", "hour_ts"], suffixes=("", "_rebuilt"), validate="1:1")
-    assert len(both) > 2000
-    assert (both.method == "weather_group").mean() > 0.85
     for name in WIND_AND_POWER.values:
-        rebuilt_error, line_error = ((both[f"{name}_{way}"] - both[name]).abs().mean() for way in ("rebuilt", "line"))
+        both = truth.merge(rebuilt[rebuilt.measure_name == name], on=["turbine_id", "hour_ts"], validate="1:1")
+        assert len(both) > 2000
+        assert (both.method == "weather_group").mean() > 0.85
+        rebuilt_error, line_error = ((both[way] - both[name]).abs().mean() for way in ("estimate", f"{name}_line"))
         assert rebuilt_error < 0.5 * line_error
 
 

@@ -1,7 +1,9 @@
 """Stream jobs: late and corrected rows, and batches that fail half way."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from operator import attrgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,6 +128,43 @@ def test_a_file_lands_once_though_its_batch_is_repeated(spark, folder, tmp_path)
     assert job.quarantine.read().count() == 1
 
 
+@pytest.mark.parametrize(("job_class", "table"), [(FileIngest, "landed"), (NewestReadings, "readings")])
+def test_a_file_of_any_age_lands_exactly_once(spark, folder, tmp_path, job_class, table):
+    inbox, job = tmp_path / "inbox", job_class(spark, folder)
+    inbox.mkdir()
+    for number, age_days in enumerate([0, 30, 15_000]):
+        file = inbox / str(number)
+        if job_class is FileIngest:
+            file.write_text(csv_line(1, number, number))
+        else:
+            pq.write_table(arrow_table(MESSAGE_COLUMNS, [message(number, 1, number, number)]), file)
+        os.utime(file, (file.stat().st_mtime - age_days * 86_400,) * 2)
+        job.catch_up(str(inbox))
+    job.catch_up(str(inbox))
+    assert column_of(getattr(job, table).read(), "power_output") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("job_class", [ContinuousLoad, GapFills, ReportingPeriods])
+def test_a_batch_in_order_reads_no_old_day(spark, folder, arrive, tmp_path, job_class):
+    stored = [frame(spark, SERIES.columns, HISTORY)] if job_class is ContinuousLoad else []
+    job = job_class(spark, folder, *stored)
+    arrive(job, *((day, 1, 24 * day, 1.0) for day in range(8)))
+    old_files = [file for day in range(5) for file in files_of_day(tmp_path, 24 * day)]
+    for file in old_files:
+        file.write_text("deliberately unreadable")
+    arrive(job, (8, 1, 24 * 8, 2.0))
+    assert old_files and files_of_day(tmp_path, 24 * 8)
+
+
+def test_a_late_row_rewrites_only_the_days_of_the_periods_it_changes(spark, folder, arrive, tmp_path):
+    job = ReportingPeriods(spark, folder)
+    arrive(job, *((day, 1 + day % 2, 24 * day, None) for day in range(4)))
+    later = [files_of_day(tmp_path, 24 * day) for day in (1, 2, 3)]
+    arrive(job, (9, 1, 1, None))
+    assert all(later) and [files_of_day(tmp_path, 24 * day) for day in (1, 2, 3)] == later
+    assert rows_of(job.periods.read())[0] == (1, hour(0), hour(1))
+
+
 def stopping_after_each_batch(job_class):
     """The job, stopped when a batch's tables are written but the checkpoint does not know it yet."""
 
@@ -205,7 +244,8 @@ def test_the_continuous_load_survives_a_stop_between_its_two_tables(spark, folde
     assert_same(job.summaries.read().select(*summaries.columns), summaries)
 
 
-def test_gap_fills_survive_a_stop_between_their_two_tables(spark, folder, tmp_path, monkeypatch):
+@pytest.mark.parametrize("table", ["last_known_hours", "coverage.runs"])
+def test_gap_fills_survive_a_stop_between_their_tables(spark, folder, tmp_path, monkeypatch, table):
     job = GapFills(spark, folder)
-    snapshot = stop_before_writing(job, job.last_known_hours, tmp_path, monkeypatch)
+    snapshot = stop_before_writing(job, attrgetter(table)(job), tmp_path, monkeypatch)
     assert_same(job.fills.read(), run_sql(streams_sql.STREAM_GAP_FILL, snapshot))

@@ -1,6 +1,7 @@
 """Keyed tables, as Parquet folders and in an embedded database."""
 
 import math
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.building import frame, hour, power_series, stored_row
 from tests.comparing import column_of, rows_of
 from tsquality.functions.numbers import overflows, to_stored
+from tsquality.operators.keys import RepeatedKeyError
+from tsquality.sources import folders
 from tsquality.sources.database import DATABASE_SETTING_PREFIX, Database, embedded_database, session_database
 from tsquality.sources.jdbc_table import JdbcTable
 from tsquality.sources.layouts import SERIES, SUMMARIES
@@ -104,6 +107,66 @@ def test_overwriting_a_day_leaves_the_files_of_the_others(in_folder, rows, tmp_p
     assert written == [(4, 3), (5, 1), (5, 2)]
 
 
+def test_an_emptied_day_holds_no_row_for_any_reader(spark, in_folder, rows):
+    in_folder.overwrite(rows(STORED[1]), covering=in_folder.partitions())
+    assert rows_of(spark.read.parquet(in_folder.path).drop("day")) == [STORED[1]]
+    assert pq.read_table(in_folder.path).num_rows == 1
+
+
+def test_a_folder_refuses_repeated_and_null_keys(in_folder, rows):
+    with pytest.raises(RepeatedKeyError):
+        in_folder.append_new(rows(stored_row(3, 0, "1"), stored_row(3, 0, "2")))
+    with pytest.raises(Exception, match="turbine_id must not be null"):
+        in_folder.append(rows(stored_row(3, 0, "1"), stored_row(None, 0, "2")))
+    assert rows_of(in_folder.read()) == STORED
+
+
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_a_stop_at_any_point_of_a_switch_leaves_a_whole_table(spark, in_folder, rows, monkeypatch, renames_done):
+    rename, done, new = folders._rename, [], [stored_row(3, 50, "9")]
+
+    def rename_until_stopped(*arguments):
+        if len(done) == renames_done:
+            raise RuntimeError("stopped")
+        done.append(rename(*arguments))
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(folders, "_rename", rename_until_stopped)
+        in_folder.replace_all(rows(*new))
+    whole = new if renames_done == 2 else STORED
+    assert rows_of(in_folder.read()) == whole
+    in_folder.create()
+    assert rows_of(spark.read.parquet(in_folder.path).drop("day")) == whole
+
+
+def test_distant_days_are_fetched_over_several_connections_without_those_between(in_database, rows):
+    later = [stored_row(turbine, 24 * 400, "1") for turbine in range(3, 20)]
+    in_database.append(rows(*later))
+    near = in_database.read_near(rows(STORED[0], later[0]))
+    assert rows_of(near) == [STORED[0], STORED[2], *later]
+    assert near.select(F.spark_partition_id()).distinct().count() == in_database.database.connections
+
+
+def test_a_failed_write_leaves_an_empty_table_empty(spark, database, rows):
+    table = JdbcTable(spark, database, "series", SERIES)
+    table.create()
+    many = rows(*(stored_row(turbine, 0, "1") for turbine in range(400))).repartition(4)
+    with pytest.raises(Exception, match="stopped"):
+        table.write(many.withColumn("is_anomaly", F.expr("if(turbine_id = 399, raise_error('stopped'), true)")))
+    assert table.is_empty()
+
+
+def test_a_large_append_commits_whole_turbines_range_by_range(in_database, rows):
+    table = replace(in_database, database=replace(in_database.database, transaction_rows=4))
+    new = [stored_row(turbine, number, "1") for turbine in range(3, 9) for number in range(3)]
+    table.append(rows(new[-1]))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.append(rows(*new))
+    assert rows_of(table.read()) == [*STORED, *new[:12], new[-1]]
+    table.upsert(rows(*new))
+    assert rows_of(table.read()) == [*STORED, *new]
+
+
 def test_the_database_finds_each_turbines_latest_row(in_database):
     assert rows_of(in_database.read_latest()) == STORED[1:]
 

@@ -18,7 +18,8 @@ from tsquality.jobs.load import clean_new
 from tsquality.operators.anomalies import AnomalyRule
 from tsquality.operators.cleaning import clean_series
 from tsquality.plans.catalog import all_queries
-from tsquality.series import SeriesSpec
+from tsquality.reports.overview import overview, publish
+from tsquality.series import TURBINES, SeriesSpec
 from tsquality.session import create_session
 from tsquality.sources.messages import quarantine_messages, read_messages, storable_readings
 from tsquality.sources.series_files import FILE_FORMATS, read_series
@@ -31,6 +32,8 @@ logger = logging.getLogger("tsquality")
 
 Report = dict[str, Any]
 
+SHOWN_ROWS = 20
+
 STREAMS = {
     "file-ingest": FileIngest,
     "newest-readings": NewestReadings,
@@ -93,7 +96,7 @@ def _clean_files(spark: SparkSession, arguments: argparse.Namespace) -> Report:
     step = timedelta(minutes=arguments.step_minutes)
     spec = SeriesSpec(tuple(arguments.keys), arguments.time, tuple(arguments.values), step)
     cleaned = clean_series(read_series(spark, arguments.path, spec, arguments.format, arguments.schema), spec)
-    _put_out(cleaned.flag(cleaned.with_origins(), AnomalyRule(spec.values[0])), arguments.output)
+    _put_out(cleaned.flag(cleaned.with_origins(), AnomalyRule(spec.values[0])), arguments.output, spec.identity)
     return {"null_cells": cleaned.null_cells()}
 
 
@@ -122,6 +125,15 @@ def _backfill_flags(spark: SparkSession, arguments: argparse.Namespace) -> None:
     maintenance.backfill_flags(store.series, store.summaries.read(), arguments.config.cleaning.anomalies)
 
 
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Summarise and flag the stored series for people, ordered by turbine and time."""
+    reports = overview(arguments.config.store(spark).series.read(), arguments.config.cleaning.anomalies)
+    if arguments.output:
+        publish(reports, arguments.output)
+    for report in reports.values():
+        _show(report.rows, report.order, arguments.rows)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep a stream job's tables current with the files that appear in a folder."""
     if arguments.job in STREAMS:
@@ -144,11 +156,17 @@ def _list_queries() -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _put_out(rows: DataFrame, output: str | None) -> None:
+def _put_out(rows: DataFrame, output: str | None, order: Sequence[str] = tuple(TURBINES.identity)) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=False)
+        _show(rows, order)
+
+
+def _show(rows: DataFrame, order: Sequence[str], count: int = SHOWN_ROWS) -> None:
+    """Print the first rows by those columns of `order` that they have, and then by all others."""
+    leading = [name for name in order if name in rows.columns]
+    rows.orderBy(*dict.fromkeys([*leading, *rows.columns])).show(count, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -171,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     command("reclean", _reclean)
     command("backfill-flags", _backfill_flags)
 
+    report = command("report", _report)
+    report.add_argument("--output", help="a folder for the new CSV reports 'daily' and 'hourly'")
+    report.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many lines of each to print")
+
     files = command("clean-files", _clean_files, needs_config=False)
     files.add_argument("path", help="a file or a folder")
     files.add_argument("--keys", nargs="+", required=True, help="the columns that identify a series")

@@ -9,8 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from tsquality.jobs.ingest import Quarantine
+from tsquality.jobs.ledger import Ledger
 from tsquality.jobs.load import Load, LoadSettings
 from tsquality.operators.anomalies import AnomalyRule
+from tsquality.sources.csv_formats import CsvFormat
 from tsquality.sources.database import Database
 from tsquality.sources.store import Store
 
@@ -23,6 +25,7 @@ class Config:
     series: str
     summaries: str
     quarantine: str
+    ledger: str | None = None
     database: Database | None = None
     cleaning: LoadSettings = LoadSettings()
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -35,8 +38,8 @@ class Config:
         try:
             if "database" in settings:
                 settings["database"] = Database.from_settings(settings["database"])
-            rule = AnomalyRule(**settings.pop("anomalies", {}))
-            settings["cleaning"] = LoadSettings(**settings.get("cleaning", {}), anomalies=rule)
+            rule, csv = AnomalyRule(**settings.pop("anomalies", {})), CsvFormat(**settings.pop("csv", {}))
+            settings["cleaning"] = LoadSettings(**settings.get("cleaning", {}), anomalies=rule, csv=csv)
             return cls(**settings)
         except TypeError as error:
             raise ValueError(f"{path}: {error}") from error
@@ -47,4 +50,5 @@ class Config:
 
     def load(self, spark: SparkSession) -> Load:
         """The load that these settings describe."""
-        return Load(self.source, self.store(spark), Quarantine.at(spark, self.quarantine), self.cleaning)
+        ledger = Ledger.at(spark, self.ledger) if self.ledger else None
+        return Load(self.source, self.store(spark), Quarantine.at(spark, self.quarantine), self.cleaning, ledger)

@@ -43,6 +43,11 @@ def add_steps(time: str, count: str | int, step: timedelta) -> Column:
     return F.expr(f"timestamp_micros(unix_micros({time}) + ({count}) * {micros(step)}L)")
 
 
+def just_before(time: str) -> str:
+    """SQL for the instant one microsecond earlier."""
+    return f"timestamp_micros(unix_micros({time}) - 1)"
+
+
 def micros_between(start: str, end: str) -> Column:
     """The time from `start` to `end` in microseconds."""
     return F.expr(f"unix_micros({end}) - unix_micros({start})")

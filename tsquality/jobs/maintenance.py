@@ -80,8 +80,9 @@ def repair_gaps(series: KeyedTable) -> DataFrame:
 def reclean_history(store: Store, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """Clean and flag the whole stored series again, and rebuild both tables from the result.
 
-    The old series stays readable until the new one is complete. Returns the new one before storage
-    rounding, with the number of `filled_values` in each row.
+    Each table is switched to its new contents only when they are complete, the series last, so a
+    stop at any point leaves a whole series. Returns the new one before storage rounding, with the
+    number of `filled_values` in each row.
     """
     cleaned = clean_series(store.series.read(), TURBINES, merge=None)
     filled = count_true(_was_filled(name) for name in MEASURES)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
@@ -12,63 +10,33 @@ from tsquality.functions.time import HOUR, step_number
 from tsquality.operators.grid import step_means
 from tsquality.operators.joins import Lookup
 from tsquality.series import TURBINES
-from tsquality.workspace import checkpoint, materialize_with
+from tsquality.workspace import materialize
 
 WIND = TURBINES.with_values("wind_speed")
 
-# Up to this many hours, about five years, a turbine's cells fit in one row and all levels in the plan.
-MOST_PACKED_HOURS = 45_000
+_LEVEL = {"level": "avg(wind_speed - speed_offset)", "turbines": "count(*)"}
+_OFFSET = {
+    "cell_count": "count(*)",
+    "speed_offset": "avg(wind_speed - level)",
+    "residual_rms": "stddev_pop(wind_speed - level)",
+}
 
 
-def fit_offsets(readings: DataFrame, sweeps: int = 10, most_packed_hours: int = MOST_PACKED_HOURS) -> DataFrame:
+def fit_offsets(readings: DataFrame, sweeps: int = 10) -> DataFrame:
     """Per turbine: its number of hourly cells, its `speed_offset`, and the `residual_rms` left unexplained.
 
     A cell is a turbine's mean speed in one clock hour. Offsets start at 0. Each sweep sets every hour's
     level to the mean of cell minus offset, and then every offset to the mean of cell minus level.
+    Each half is one pre-aggregated pass over the stored cells, which look up the other half's result.
     """
     if sweeps < 1:
         raise ValueError(f"at least one sweep is needed, not {sweeps}")
-    cells = step_means(readings, WIND).rows.select("turbine_id", step_number("ts", HOUR).alias("hour"), "wind_speed")
-    cells, span = materialize_with(cells, first="coalesce(min(hour), 0)", last="coalesce(max(hour), 0)")
-    hours = range(span["first"], span["last"] + 1)
-    return _fit_packed(cells, hours, sweeps) if len(hours) <= most_packed_hours else _fit_by_joins(cells, sweeps)
-
-
-def _fit_packed(cells: DataFrame, hours: range, sweeps: int) -> DataFrame:
-    """With one row of at most `len(hours)` cells per turbine, a sweep shuffles only a partial sum per hour."""
-    cell = f"struct(int(hour - {hours.start}L) AS slot, wind_speed)"
-    turbines = checkpoint(cells.groupBy("turbine_id").agg(F.expr(f"collect_list({cell}) AS cells")))
-    fitted = turbines.selectExpr("*", "0D AS speed_offset")
-    for _ in range(sweeps):
-        unpacked = fitted.selectExpr("speed_offset", "inline(cells)")
-        levels = dict(unpacked.groupBy("slot").agg(F.expr("avg(wind_speed - speed_offset)")).collect())
-        fitted = turbines.withColumn("levels", _array_of([levels.get(slot) for slot in range(len(hours))]))
-        fitted = fitted.withColumn("speed_offset", _mean_over_cells("cell.wind_speed - levels[cell.slot]"))
-    squares = _mean_over_cells("pow(cell.wind_speed - levels[cell.slot] - speed_offset, 2)")
-    columns = {"cell_count": "bigint(size(cells))", "speed_offset": "speed_offset", "residual_rms": F.sqrt(squares)}
-    return fitted.select("turbine_id", *named(columns))
-
-
-def _fit_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    """For a span of any length: each half of a sweep joins the cells to the other half's result."""
-    fit = {
-        "cell_count": "count(*)",
-        "speed_offset": "avg(wind_speed - level)",
-        "residual_rms": "stddev_pop(wind_speed - level)",
-    }
-    with_offsets = cells.selectExpr("*", "0D AS speed_offset")
+    hours = step_means(readings, WIND).rows
+    cells = materialize(hours.select("turbine_id", step_number("ts", HOUR).alias("hour"), "wind_speed"))
+    with_offsets = cells.withColumn("speed_offset", F.lit(0.0))
     for _ in range(sweeps):
-        levels = with_offsets.groupBy("hour").agg(F.expr("avg(wind_speed - speed_offset) AS level"))
-        with_levels = Lookup.of(levels, ["hour"]).join(cells)
-        turbines = Lookup.of(with_levels.groupBy("turbine_id").agg(*named(fit)), ["turbine_id"])
-        with_offsets = turbines.join(cells)
+        levels = Lookup.of(with_offsets.groupBy("hour").agg(*named(_LEVEL)), ["hour"], largest="max(turbines)")
+        fitted = levels.join(cells, largest=levels.metrics["largest"]).groupBy("turbine_id").agg(*named(_OFFSET))
+        turbines = Lookup.of(fitted, ["turbine_id"], largest="max(cell_count)")
+        with_offsets = turbines.join(cells, largest=turbines.metrics["largest"])
     return turbines.rows
-
-
-def _mean_over_cells(term: str) -> Column:
-    return F.expr(f"aggregate(cells, 0D, (total, cell) -> total + ({term})) / size(cells)")
-
-
-def _array_of(values: list[float | None]) -> Column:
-    """One array constant, where `lit` would build an expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,28 @@ LONG_OUTAGE_HOURS = 6
 
 
 def rebuild_outages(groups: WeatherGroups, long_outage_hours: int = LONG_OUTAGE_HOURS) -> DataFrame:
-    """One row per turbine and clock hour of an outage, with its estimated `wind_speed` and `power_output`.
+    """One `estimate` per turbine, clock hour and `measure_name` (wind speed or power) of an outage.
 
-    An outage is a run of `gap_hours` hours without either measure between two hours with one.
-    `method` is 'weather_group' where `peers` of the turbine's group reported in that hour and its wind
-    has followed theirs (`correlation`); otherwise it is 'straight_line'. No estimate leaves the range
-    that the turbine itself has reported.
+    An outage is a run of `gap_hours` hours without the measure between two hours with it, whether or
+    not the other measure came. `method` is 'weather_group' where `peers` of the turbine's group
+    reported the measure in that hour and its wind has followed theirs (`correlation`); otherwise it
+    is 'straight_line'. No estimate leaves the range that the turbine itself has reported.
     """
-    pairs = with_next_reading(by_series(groups.hours, WIND_AND_POWER, largest=groups.most_hours), WIND_AND_POWER)
-    outages = bridge_gaps(pairs, WIND_AND_POWER).where(F.col("gap_rows") >= long_outage_hours)
-    estimates = []
-    for name in WIND_AND_POWER.values:
-        line = f"{name}_intercept + {name}_slope * try_divide({name}_sum, {name}_count)"
-        estimates.append(f"if({line} IS NULL, {name}, least(greatest({line}, {name}_min), {name}_max)) AS {name}")
-    peers = "coalesce(greatest(wind_speed_count, power_output_count), 0)"
+    return reduce(DataFrame.union, (_rebuild(groups, name, long_outage_hours) for name in WIND_AND_POWER.values))
+
+
+def _rebuild(groups: WeatherGroups, name: str, long_outage_hours: int) -> DataFrame:
+    spec = WIND_AND_POWER.with_values(name)
+    known = by_series(groups.hours.where(F.isnotnull(name)), spec, largest=groups.most_hours)
+    outages = bridge_gaps(with_next_reading(known, spec), spec).where(F.col("gap_rows") >= long_outage_hours)
+    line = f"{name}_intercept + {name}_slope * try_divide({name}_sum, {name}_count)"
     return groups.weather.join(groups.members.join(outages, "left"), "left").selectExpr(
         "turbine_id",
         "ts AS hour_ts",
+        f"'{name}' AS measure_name",
         "gap_rows AS gap_hours",
-        *estimates,
-        f"{peers} AS peers",
+        f"if({line} IS NULL, {name}, least(greatest({line}, {name}_min), {name}_max)) AS estimate",
+        f"coalesce({name}_count, 0) AS peers",
         "correlation",
-        f"if({peers} > 0, 'weather_group', 'straight_line') AS method",
+        f"if({line} IS NULL, 'straight_line', 'weather_group') AS method",
     )

@@ -1,25 +1,28 @@
 """Learning which turbines stand in the same weather.
 
 Nothing says where a turbine stands, and comparing all pairs would not scale. Instead each turbine's
-wind over each few days is reduced to a sketch: the sides on which it lies of 60 random planes
-(Charikar, 2002). Series that rise and fall together differ in few of these bits. Turbines that share a
-band of bits are compared with the first among them, and linked to it if their sketches agree over
-all the time that they have in common.
+wind over each few days is reduced to a sketch: the sides on which it lies of 64 random planes. Series
+that rise and fall together differ in few of these bits, so when the sketches are sorted, in several
+orders of their bits, they soon come to lie next to each other (Charikar, 2002). Such neighbours are
+linked if their measured winds correlate, and a group is all that can be reached along links.
+Nothing here depends on the size of the fleet.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import as_columns, named
-from tsquality.functions.time import DAY, step_number
+from tsquality.functions.time import DAY, micros, micros_between, step_number
+from tsquality.operators.components import connected_components
+from tsquality.operators.fill import sample_at_clock_steps, with_next_reading
 from tsquality.operators.grid import step_means
 from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
+from tsquality.operators.keys import by_series
 from tsquality.series import WIND_AND_POWER
 from tsquality.workspace import checkpoint, materialize_with
 
@@ -28,13 +31,21 @@ LEAST_SHARED_HOURS = 24
 LEAST_CORRELATION = 0.7
 
 _PERIOD = 3 * DAY
-_PLANES = 60
+_PLANES = 64
 
-# The bits in which two sketches may differ to suggest a link, and on average to confirm it. Of 60 bits,
-# unrelated series differ in about 30, and series with a correlation of 0.75 in about 14.
-_BITS_TO_SUGGEST = 10
-_BITS_TO_CONFIRM = 14
+# The sketches are sorted once from every fourth bit on. So many leading bits choose the task that sorts them.
+_ROTATION = 4
+_LEADING_BITS = 8
 
+# The bits in which two sketches may differ to suggest a link, and on average to have it checked. Of 64 bits,
+# unrelated series differ in about 32, and series with a correlation of 0.7 in about 16.
+_BITS_TO_SUGGEST = 11
+_BITS_TO_CHECK = 16
+
+# One false link would merge two groups, so a correlation must exceed the least by so many standard errors.
+_CAUTION = 6
+
+_WINDS = WIND_AND_POWER.with_values("wind_speed_z")
 _VALUES = WIND_AND_POWER.values
 
 
@@ -43,13 +54,15 @@ class WeatherGroups:
     """What was learned from the `hours`, the turbines' hourly means, of which none has more than `most_hours`.
 
     `weather` holds per group and hour the `<measure>_sum` and `<measure>_count` of its turbines'
-    standardised values. `members` holds the turbines that demonstrably follow their `weather_group`,
-    each with the line (`<measure>_intercept`, `<measure>_slope`) from the group's mean to its own values.
+    standardised values. `turbines` are those with peers, each with its `weather_group` and the line
+    (`<measure>_intercept`, `<measure>_slope`) from the others' mean to its own values. `members` are
+    those among them that follow this line closely enough to be rebuilt from it.
     """
 
     hours: DataFrame
     most_hours: int
     weather: Lookup
+    turbines: DataFrame
     members: Lookup
 
 
@@ -58,13 +71,17 @@ def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
     hours, fleet = materialize_with(
         _standardised_hours(readings), turbines="count_if(ts = first_ts)", most_hours="coalesce(max(hours), 0)"
     )
-    sketches = _sketches(hours)
-    links = _confirmed_links(_suggested_links(sketches, fleet["turbines"]), sketches)
-    grouped = Lookup.of(_groups(links), ["turbine_id"]).join(hours, largest=fleet["most_hours"])
+    winds = hours.select(*_WINDS.columns).dropna()
+    sketches = _sketches(by_series(winds, _WINDS, largest=fleet["most_hours"]))
+    links = _confirmed_links(_suggested_links(sketches, fleet["turbines"]), sketches, winds)
+    groups = Lookup.of(connected_components(links).toDF("turbine_id", "weather_group"), ["turbine_id"])
+    grouped = groups.join(hours, largest=fleet["most_hours"])
     totals = {f"{name}_{total}": f"{total}({name}_z)" for name in _VALUES for total in ("sum", "count")}
     weather = Lookup.of(grouped.groupBy("weather_group", "ts").agg(*named(totals)), ["weather_group", "ts"])
-    members = Lookup.of(_fit_to_peers(weather.join(grouped, largest=fleet["turbines"])), ["turbine_id"])
-    return WeatherGroups(hours, fleet["most_hours"], weather, members)
+    turbines = checkpoint(_fit_to_peers(weather.join(grouped, largest=fleet["turbines"])))
+    trusted = f"shared_hours >= {LEAST_SHARED_HOURS} AND wind_speed_slope > 0 AND correlation >= {LEAST_CORRELATION}"
+    members = Lookup.of(turbines.where(trusted), ["turbine_id"])
+    return WeatherGroups(hours, fleet["most_hours"], weather, turbines, members)
 
 
 def _standardised_hours(readings: DataFrame) -> DataFrame:
@@ -75,58 +92,63 @@ def _standardised_hours(readings: DataFrame) -> DataFrame:
     return hours.with_columns(scores).rows.drop(*moments)
 
 
-def _sketches(hours: DataFrame) -> DataFrame:
-    """A `sketch` per turbine and `period`. A hash of the hour tells, bit by bit, its sign in each plane's normal."""
-    winds = hours.where("wind_speed_z IS NOT NULL").withColumn("signs", F.xxhash64("ts"))
-    sketch = " + ".join(
+def _sketches(winds: Groups) -> DataFrame:
+    """A `sketch` per turbine and `period`. A hash of the hour tells, bit by bit, its sign in each plane's normal.
+
+    Gaps shorter than a period are bridged, so that a turbine that reports rarely is sketched like its peers.
+    """
+    is_near = micros_between("ts", "_next.ts") < micros(_PERIOD)
+    pairs = with_next_reading(winds, _WINDS).withColumn("_next", F.when(is_near, F.col("_next")))
+    hours = sample_at_clock_steps(pairs, _WINDS, micros(_PERIOD)).withColumn("signs", F.xxhash64("ts"))
+    sketch = " | ".join(
         f"shiftleft(bigint(2 * sum(wind_speed_z * getbit(signs, {plane})) > sum(wind_speed_z)), {plane})"
         for plane in range(_PLANES)
     )
-    periods = winds.groupBy("turbine_id", step_number("ts", _PERIOD).alias("period"))
-    sketches = periods.agg(*named({"sketch": sketch, "hours": "count(*)"}))
-    return checkpoint(sketches.where(F.col("hours") >= LEAST_SHARED_HOURS).drop("hours"))
+    periods = hours.groupBy("turbine_id", step_number("ts", _PERIOD).alias("period"))
+    return checkpoint(periods.agg(*named({"sketch": sketch, "hours": "count(*)"})))
 
 
 def _suggested_links(sketches: DataFrame, turbines: int) -> DataFrame:
-    """Turbines with the `leader`s whose sketch they came close to. Bands widen with the fleet, to stay selective."""
-    bits = min(max(math.ceil(math.log2(turbines + 1)) + 3, 10), _PLANES // 2)
-    bands = sketches.selectExpr("*", f"explode(sequence(0, {_PLANES - bits}, {bits // 2})) AS start").selectExpr(
-        "turbine_id", "sketch", f"xxhash64(period, start, shiftright(sketch, start) & {2**bits - 1}) AS band"
+    """Each turbine with any `peer` whose sketch is close to its own and one of the next two in some order."""
+    rotated = (
+        sketches.selectExpr("*", f"explode(sequence(0, {_PLANES - 1}, {_ROTATION})) AS start")
+        .selectExpr("turbine_id", "period", "start", "shiftleft(sketch, start) | (sketch >>> -start) AS bits")
+        .selectExpr("*", f"xxhash64(period, start, bits >>> {_PLANES - _LEADING_BITS}) AS part")
+        .selectExpr("turbine_id", "bits", "part")
     )
-    first = {"leader": "min(turbine_id)", "leader_sketch": "min_by(sketch, turbine_id)"}
-    compared = Groups.of(bands, ["band"], largest=turbines).aggregate(first).rows
-    close = compared.where(f"turbine_id != leader AND bit_count(sketch ^ leader_sketch) <= {_BITS_TO_SUGGEST}")
-    return checkpoint(close.select("turbine_id", "leader").distinct())
-
-
-def _confirmed_links(suggested: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Per turbine, the smallest of its suggested leaders that it stays close to over their common periods."""
-    leaders = sketches.selectExpr("turbine_id AS leader", "period", "sketch AS leader_sketch")
-    return checkpoint(
-        Lookup.of(leaders, ["leader", "period"])
-        .join(suggested.join(sketches.hint("merge"), "turbine_id"))
-        .groupBy("turbine_id", "leader")
-        .agg(F.expr("avg(bit_count(sketch ^ leader_sketch)) AS different_bits"))
-        .where(F.col("different_bits") <= _BITS_TO_CONFIRM)
-        .groupBy("turbine_id")
-        .agg(F.expr("min(leader) AS leader"))
+    in_order = Groups.of(rotated, ["part"], ["bits", "turbine_id"], largest=turbines)
+    following = in_order.with_columns({"own": "struct(turbine_id, bits)"}).neighbours("own").neighbours("own_after")
+    close = following.rows.selectExpr("own", "explode(array(own_after, own_after_after)) AS other").where(
+        f"bit_count(own.bits ^ other.bits) <= {_BITS_TO_SUGGEST}"
     )
+    pair = "own.turbine_id, other.turbine_id"
+    return close.selectExpr(f"greatest({pair}) AS turbine_id", f"least({pair}) AS peer").distinct()
+
 
+def _confirmed_links(suggested: DataFrame, sketches: DataFrame, winds: DataFrame) -> DataFrame:
+    """The pairs whose sketches stay close over their common periods, and whose measured hours then correlate."""
+    shared = "least(hours, peer_hours)"
+    distance = f"sum({shared} * bit_count(sketch ^ peer_sketch)) / sum({shared})"
+    close = _pairs_where(suggested, sketches, "period", f"{distance} <= {_BITS_TO_CHECK}")
+    both = "wind_speed_z, peer_wind_speed_z"
+    correlation = f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
+    least = f"tanh(atanh({LEAST_CORRELATION}) + {_CAUTION} / sqrt(count(*)))"
+    return _pairs_where(close, winds, "ts", f"count(*) >= {LEAST_SHARED_HOURS} AND {correlation} >= {least}")
 
-def _groups(links: DataFrame) -> DataFrame:
-    """Each linked turbine's `weather_group`, named after its leader, or its leader's leader if there is one."""
-    onward = Lookup.of(links.selectExpr("turbine_id AS leader", "leader AS next_leader"), ["leader"])
-    followers = onward.join(links, "left").selectExpr("turbine_id", "coalesce(next_leader, leader) AS weather_group")
-    with_leaders = followers.selectExpr("explode(array(turbine_id, weather_group)) AS turbine_id", "weather_group")
-    return with_leaders.groupBy("turbine_id").agg(F.expr("min(weather_group) AS weather_group"))
+
+def _pairs_where(pairs: DataFrame, rows: DataFrame, time: str, condition: str) -> DataFrame:
+    """The pairs for which an aggregate holds over the two turbines' `rows` of equal `time`."""
+    values = (f"{name} AS peer_{name}" for name in rows.columns if name not in ("turbine_id", time))
+    peers = rows.selectExpr("turbine_id AS peer", time, *values)
+    both = pairs.join(rows.hint("merge"), "turbine_id").join(peers.hint("merge"), ["peer", time])
+    return both.groupBy("turbine_id", "peer").agg(F.expr(condition).alias("holds")).where("holds").drop("holds")
 
 
 def _fit_to_peers(hours: DataFrame) -> DataFrame:
-    """Per trusted turbine, a line from the mean of its group's other turbines to each of its own measures."""
+    """Per turbine, a line from the mean of its group's other turbines to each of its own measures."""
     peers = {f"{name}_peers": f"try_divide({name}_sum - {name}_z, {name}_count - 1)" for name in _VALUES}
     fit = {"shared_hours": "count(wind_speed_peers)", "correlation": "sqrt(regr_r2(wind_speed, wind_speed_peers))"}
     for name in _VALUES:
         fit |= {f"{name}_{part}": f"regr_{part}({name}, {name}_peers)" for part in ("slope", "intercept")}
         fit |= {f"{name}_{end}": f"{end}({name})" for end in ("min", "max")}
-    trusted = f"shared_hours >= {LEAST_SHARED_HOURS} AND wind_speed_slope > 0 AND correlation >= {LEAST_CORRELATION}"
-    return hours.withColumns(as_columns(peers)).groupBy("turbine_id", "weather_group").agg(*named(fit)).where(trusted)
+    return hours.withColumns(as_columns(peers)).groupBy("turbine_id", "weather_group").agg(*named(fit))

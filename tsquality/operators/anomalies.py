@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.functions.numbers import exceeds
-from tsquality.functions.time import DAY, micros, step_number
+from tsquality.functions.time import DAY, micros, step_number, utc_date
 from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
-from tsquality.operators.keys import Readings, by_day
-from tsquality.operators.summary import DATE, with_date
+from tsquality.operators.keys import DAY_KEY, Readings, by_day
+from tsquality.operators.summary import DATE
 from tsquality.series import SeriesSpec
 
 SIDES = ("high", "low", "both")
@@ -50,10 +50,10 @@ class AnomalyRule:
 
 
 def with_day_moments(readings: Readings, spec: SeriesSpec, target: str) -> DataFrame:
-    """Add `day_mean` and `day_deviation` of `target` over the row's series and UTC day."""
+    """Add `_day_mean` and `_day_deviation` of `target` over the row's series and UTC day."""
     moments = _moments(target)
     rows = by_day(readings, spec).aggregate(moments).rows
-    return rows.selectExpr("*", "_mean AS day_mean", f"{_DEVIATION} AS day_deviation").drop(DATE, *moments)
+    return rows.selectExpr("*", "_mean AS _day_mean", f"{_DEVIATION} AS _day_deviation").drop(DAY_KEY, *moments)
 
 
 def flag_within_day(readings: Readings, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
@@ -62,17 +62,19 @@ def flag_within_day(readings: Readings, spec: SeriesSpec, rule: AnomalyRule = An
     No value among n can lie more than (n - 1) / sqrt(n) deviations from their mean, so at factor 2
     a day of five values or fewer never flags.
     """
+    spec.require_free(rule.flag)
     rows = with_day_moments(readings, spec, rule.target)
-    return rows.withColumn(rule.flag, rule.holds("day_mean", "day_deviation")).drop("day_mean", "day_deviation")
+    return rows.withColumn(rule.flag, rule.holds("_day_mean", "_day_deviation")).drop("_day_mean", "_day_deviation")
 
 
 def flag_by_summaries(
     rows: DataFrame, summaries: DataFrame, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule()
 ) -> DataFrame:
     """Judge each value by the given daily summaries. Rows without a summary are not flagged."""
-    keys, mean, deviation = [*spec.keys, DATE], f"avg_{rule.target}", f"stddev_{rule.target}"
-    joined = Lookup.of(summaries.select(*keys, mean, deviation), keys).join(with_date(rows, spec), "left")
-    return joined.select(*rows.drop(rule.flag).columns, rule.holds(mean, deviation).alias(rule.flag))
+    moments = (f"{DATE} AS {DAY_KEY}", f"avg_{rule.target} AS _mean", f"stddev_{rule.target} AS _deviation")
+    days = Lookup.of(summaries.selectExpr(*spec.keys, *moments), [*spec.keys, DAY_KEY])
+    joined = days.join(rows.withColumn(DAY_KEY, utc_date(spec.time)), "left")
+    return joined.select(*rows.drop(rule.flag).columns, rule.holds("_mean", "_deviation").alias(rule.flag))
 
 
 def clip_days(readings: Readings, spec: SeriesSpec, rule: AnomalyRule = AnomalyRule(), passes: int = 5) -> DataFrame:
@@ -83,6 +85,7 @@ def clip_days(readings: Readings, spec: SeriesSpec, rule: AnomalyRule = AnomalyR
     """
     if rule.side != "high":
         raise ValueError("clipping tests the high side only")
+    spec.require_free("round_no", "threshold")
     moments = _moments(f"if(round_no IS NULL, {rule.target}, NULL)")
     limit = rule.threshold("_mean", _DEVIATION)
     flagged = exceeds(F.col(rule.target), limit)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
-from tsquality.functions.time import DAY, step_number
+from tsquality.functions.time import DAY, micros, step_number
 from tsquality.operators.anomalies import AnomalyRule, flag_within_day
 from tsquality.operators.columns import finite_values
 from tsquality.operators.fill import interpolate
@@ -37,7 +37,7 @@ def clean_series(
     row of a repeated key; pass None if keys are unique. `largest` is a known bound on a series' rows.
     """
     series = by_series(finite_values(rows, spec.values), spec, merge, largest)
-    on_steps, seen = materialize_with(readings_on_steps(series, spec), longest="coalesce(max(step_count), 0)")
+    on_steps, seen = materialize_with(readings_on_steps(series, spec), longest="coalesce(max(_step_count), 0)")
     return CleanedSeries(spec, on_steps, find_fences(on_steps, spec.values), seen["longest"])
 
 
@@ -55,13 +55,13 @@ class CleanedSeries:
 
     @cached_property
     def grid(self) -> DataFrame:
-        """One row per series and step with the values as they came, and whether the step was `observed`."""
-        return with_absent_steps(self.on_steps, self.spec)
+        """One row per series and step with the values as they came, and whether the step was `_observed`."""
+        return with_absent_steps(self.on_steps, self.spec, "_observed", self.longest * micros(self.spec.step))
 
     @cached_property
     def rows(self) -> DataFrame:
         """One row per series and step with the cleaned values and no other columns."""
-        return self.clean(self.grid.drop("observed"))
+        return self.clean(self.grid.drop("_observed"))
 
     def with_origins(self) -> DataFrame:
         """`rows` with a column `<value>_origin` that tells each value's state before filling."""
@@ -69,11 +69,12 @@ class CleanedSeries:
         places = {
             f"{name}_origin": F.when(self.fence(name).admits(name), ORIGINS.index("observed"))
             .when(F.isnotnull(name), ORIGINS.index("outlier"))
-            .when(F.col("observed"), ORIGINS.index("missing_value"))
+            .when(F.col("_observed"), ORIGINS.index("missing_value"))
             .otherwise(ORIGINS.index("missing_row"))
             for name in self.spec.values
         }
-        filled = self.clean(self.grid.withColumns(places).drop("observed"))
+        self.spec.require_free(*places)
+        filled = self.clean(self.grid.withColumns(places).drop("_observed"))
         return filled.withColumns({name: F.expr(f"array{ORIGINS}[{name}]") for name in places})
 
     def clean(self, grid: DataFrame) -> DataFrame:
@@ -108,15 +109,15 @@ class CleanedSeries:
         """
         names = self.spec.values
         series = self.on_steps.groupBy(*self.spec.keys).agg(
-            *named({name: f"max({name})" for name in ("step_count", "input_rows", "input_nulls")}),
+            *named({name: f"max({name})" for name in ("_step_count", "_input_rows", "_input_nulls")}),
             *named({f"_present_{name}": f"count({name})" for name in names}),
             *named({f"_kept_{name}": F.count_if(self.fence(name).admits(name)) for name in names}),
         )
         stages = {
-            "input": ("input_rows", ["input_nulls"]),
-            "gridded": ("step_count", [f"step_count - _present_{name}" for name in names]),
-            "outliers_removed": ("step_count", [f"step_count - _kept_{name}" for name in names]),
-            "filled": ("step_count", [f"if(_kept_{name} = 0, step_count, 0)" for name in names]),
+            "input": ("_input_rows", ["_input_nulls"]),
+            "gridded": ("_step_count", [f"_step_count - _present_{name}" for name in names]),
+            "outliers_removed": ("_step_count", [f"_step_count - _kept_{name}" for name in names]),
+            "filled": ("_step_count", [f"if(_kept_{name} = 0, _step_count, 0)" for name in names]),
         }
         cells = ", ".join(
             f"'{stage}', coalesce(sum({rows}), 0), coalesce(sum({' + '.join(nulls)}), 0)"

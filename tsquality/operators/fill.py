@@ -7,10 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.names import named
 from tsquality.functions.numbers import TOLERANCE
-from tsquality.functions.time import add_steps, micros_between, step_number, step_start, steps_between
-from tsquality.operators.grid import repeat_rows
+from tsquality.functions.time import add_steps, just_before, micros_between, step_number, step_start, steps_between
+from tsquality.operators.grid import may_hold_long_gap, repeat_rows
 from tsquality.operators.keys import Readings, by_series
 from tsquality.series import SeriesSpec
 
@@ -42,13 +41,14 @@ def interpolate(
     """
     series = by_series(readings, spec)
     placed = series.numbered("_at") if position is None else series.with_columns({"_at": position})
-    places = {f"_{name}_at": f"if({name} IS NULL, NULL, _at)" for name in spec.values}
-    filled = {}
+    sources, places, filled = {}, {}, {}
     for name in spec.values:
-        start, end = F.expr(f"{name}_before"), F.expr(f"{name}_after")
-        done, length = F.expr(f"_at - _{name}_at_before"), F.expr(f"_{name}_at_after - _{name}_at_before")
+        value, place = f"_{name}_value", f"_{name}_at"
+        sources[value], places[place] = name, f"if({name} IS NULL, NULL, _at)"
+        start, end = F.expr(f"{value}_before"), F.expr(f"{value}_after")
+        done, length = F.expr(f"_at - {place}_before"), F.expr(f"{place}_after - {place}_before")
         filled[name] = F.coalesce(name, blend(start, end, done, length), start, end)
-    surrounded = placed.with_columns(places).neighbours(*spec.values, *places)
+    surrounded = placed.with_columns(places).neighbours(*places, **sources)
     return surrounded.rows.withColumns(filled).select(*series.columns)
 
 
@@ -64,51 +64,50 @@ def fill_directions(readings: Readings, spec: SeriesSpec, name: str) -> DataFram
 
 
 def with_next_reading(readings: Readings, spec: SeriesSpec) -> DataFrame:
-    """The series' columns, and the following reading's as `next_time` and `next_<value>`."""
-    following = {"next_time": spec.time, **{f"next_{name}": name for name in spec.values}}
-    series = by_series(readings, spec).with_columns({"_reading": F.struct(*named(following))})
-    return series.neighbours("_reading").rows.select(*spec.columns, "_reading_after.*")
+    """The series' columns, and the following reading's time and values in the struct `_next`."""
+    series = by_series(readings, spec).with_columns({"_reading": F.struct(spec.time, *spec.values)})
+    return series.neighbours("_reading").rows.selectExpr(*spec.columns, "_reading_after AS _next")
 
 
-def bridge_gaps(pairs: DataFrame, spec: SeriesSpec) -> DataFrame:
+def bridge_gaps(pairs: DataFrame, spec: SeriesSpec, span_micros: int | None = None) -> DataFrame:
     """Create the rows missing within the pairs of `with_next_reading`, at whole steps after the earlier reading.
 
     Values are linear in time between the two readings; `gap_rows` counts the rows created in a gap.
+    `span_micros` is a known bound on the time within a pair.
     """
-    gaps = pairs.withColumn("gap_rows", steps_between(spec.time, _just_before("next_time"), spec.step))
-    steps = repeat_rows(gaps, F.col("gap_rows"), "_index")
+    spec.require_free("gap_rows")
+    gaps = pairs.withColumn("gap_rows", steps_between(spec.time, just_before(f"_next.{spec.time}"), spec.step))
+    steps = repeat_rows(gaps, F.col("gap_rows"), "_index", may_hold_long_gap(spec.step, span_micros))
     return steps.withColumn("_step", add_steps(spec.time, "_index + 1", spec.step)).select(
         *spec.keys, F.expr(f"_step AS {spec.time}"), *_values_at_step(spec), "gap_rows"
     )
 
 
-def sample_at_clock_steps(pairs: DataFrame, spec: SeriesSpec) -> DataFrame:
+def sample_at_clock_steps(pairs: DataFrame, spec: SeriesSpec, span_micros: int | None = None) -> DataFrame:
     """Estimate the values at every full UTC step from the pairs of `with_next_reading`, linear in time.
 
     `prev_ts` and `next_ts` are the readings used; both are the step itself if a reading lies on it.
+    `span_micros` is a known bound on the time within a pair.
     """
     # Each reading answers for the steps from its own time up to just before the next reading.
-    passed = step_number(_just_before(spec.time), spec.step)
-    reached = step_number(f"coalesce({_just_before('next_time')}, {spec.time})", spec.step)
-    steps = repeat_rows(pairs.withColumn("_passed", passed), reached - passed, "_index")
+    passed = step_number(just_before(spec.time), spec.step)
+    reached = step_number(f"coalesce({just_before(f'_next.{spec.time}')}, {spec.time})", spec.step)
+    spread = may_hold_long_gap(spec.step, span_micros)
+    steps = repeat_rows(pairs.withColumn("_passed", passed), reached - passed, "_index", spread)
     return steps.withColumn("_step", step_start("_passed + _index + 1", spec.step)).select(
         *spec.keys,
         F.expr(f"_step AS {spec.time}"),
         *_values_at_step(spec),
         F.expr(f"{spec.time} AS prev_ts"),
-        F.expr(f"if(_step = {spec.time}, _step, next_time) AS next_ts"),
+        F.expr(f"if(_step = {spec.time}, _step, _next.{spec.time}) AS next_ts"),
     )
 
 
 def _values_at_step(spec: SeriesSpec) -> list[Column]:
     """The values at the instant `_step` within a pair of readings. If one of the two is null, the other."""
-    done, length = micros_between(spec.time, "_step"), micros_between(spec.time, "next_time")
+    done, length = micros_between(spec.time, "_step"), micros_between(spec.time, f"_next.{spec.time}")
     values = []
     for name in spec.values:
-        start, end = F.expr(name), F.expr(f"next_{name}")
+        start, end = F.expr(name), F.expr(f"_next.{name}")
         values.append(F.coalesce(F.when(done > 0, straight_line(start, end, done, length)), start, end).alias(name))
     return values
-
-
-def _just_before(time: str) -> str:
-    return f"timestamp_micros(unix_micros({time}) - 1)"

@@ -6,11 +6,13 @@ those are generated in place, so gridding needs no shuffle beyond the one that g
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import Expressions
-from tsquality.functions.time import add_steps, floor_time, micros, micros_between
+from tsquality.functions.time import DAY, add_steps, floor_time, micros, micros_between
 from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
 from tsquality.operators.keys import AVERAGE, Merge, Readings, by_series, merge_times
@@ -19,24 +21,38 @@ from tsquality.series import SeriesSpec
 # Steps are generated this many at a time, so that no gap has to fit in one array.
 _CHUNK = 8192
 
+# A gap of more steps, as a wrong clock leaves, is generated by many tasks.
+_LONG_GAP = 100_000
+
+
+def may_hold_long_gap(step: timedelta, span_micros: int | None = None) -> bool:
+    """Whether series of this span, or of any if it is unknown, need `repeat_rows` to spread their gaps.
+
+    Days never do: a thousand years of them are little work for one task.
+    """
+    return step < DAY and (span_micros is None or span_micros > _LONG_GAP * micros(step))
 
-def repeat_rows(rows: DataFrame, count: Column, index: str) -> DataFrame:
-    """Repeat each row `count` times, numbering the copies from 0 in the column `index`."""
-    chunks = f"if(_count <= {_CHUNK}, array(0L), sequence(0L, _count - 1, {_CHUNK}))"
+
+def repeat_rows(rows: DataFrame, count: Column, index: str, spread: bool = False) -> DataFrame:
+    """Repeat each row `count` times, numbering the copies from 0 in the column `index`.
+
+    With `spread`, the chunks of very large counts are dealt out to all tasks before their copies are made.
+    """
+    starts = f"if(_count <= {_CHUNK}, array(0L), sequence(0L, _count - 1, {_CHUNK}))"
     copies = f"if(_count = 1, array(0L), sequence(_from, least(_from + {_CHUNK}, _count) - 1))"
-    return (
-        rows.withColumn("_count", count)
-        .where("_count > 0")
-        .selectExpr("*", f"explode({chunks}) AS _from")
-        .selectExpr("* EXCEPT (_count, _from)", f"explode({copies}) AS {index}")
-    )
+    chunks = rows.withColumn("_count", count).where("_count > 0").selectExpr("*", f"explode({starts}) AS _from")
+    if spread:
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        dealt = chunks.where(f"_count > {_LONG_GAP}").repartition(tasks, *chunks.columns)
+        chunks = chunks.where(f"_count <= {_LONG_GAP}").union(dealt)
+    return chunks.selectExpr("* EXCEPT (_count, _from)", f"explode({copies}) AS {index}")
 
 
 def readings_on_steps(readings: Readings, spec: SeriesSpec) -> DataFrame:
-    """The readings that lie on a step of their series, each with the number of `absent_steps` after it.
+    """The readings that lie on a step of their series, each with the number of `_absent_steps` after it.
 
-    A series' first reading also tells the series' `step_count`, and its `input_rows` and their
-    `input_nulls` before the off-step ones dropped out. These three are null in the other rows.
+    A series' first reading also tells the series' `_step_count`, and its `_input_rows` and their
+    `_input_nulls` before the off-step ones dropped out. These three are null in the other rows.
     """
     instant, step = f"unix_micros({spec.time})", f"{micros(spec.step)}L"
     totals = {
@@ -46,28 +62,31 @@ def readings_on_steps(readings: Readings, spec: SeriesSpec) -> DataFrame:
         "_nulls": "sum({})".format(" + ".join(f"int({name} IS NULL)" for name in spec.values) or "0"),
     }
     on_steps = by_series(readings, spec).aggregate(totals).where(f"({instant} - _first) % {step} = 0")
-    return on_steps.recount().neighbours(spec.time).rows.selectExpr(
+    return on_steps.recount().neighbours(_time=spec.time).rows.selectExpr(
         *spec.columns,
-        f"(coalesce(unix_micros({spec.time}_after) - 1, _last) - {instant}) div {step} AS absent_steps",
-        f"if({instant} = _first, (_last - _first) div {step} + 1, NULL) AS step_count",
-        f"if({instant} = _first, _rows, NULL) AS input_rows",
-        f"if({instant} = _first, _nulls, NULL) AS input_nulls",
+        f"(coalesce(unix_micros(_time_after) - 1, _last) - {instant}) div {step} AS _absent_steps",
+        f"if({instant} = _first, (_last - _first) div {step} + 1, NULL) AS _step_count",
+        f"if({instant} = _first, _rows, NULL) AS _input_rows",
+        f"if({instant} = _first, _nulls, NULL) AS _input_nulls",
     )
 
 
-def with_absent_steps(on_steps: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Complete `readings_on_steps` to the whole grid. Absent steps hold nulls and are not `observed`."""
-    return repeat_rows(on_steps, F.expr("absent_steps + 1"), "_later").select(
+def with_absent_steps(on_steps: DataFrame, spec: SeriesSpec, flag: str, span_micros: int | None) -> DataFrame:
+    """Complete `readings_on_steps` to the whole grid. Absent steps hold nulls, and false in the column `flag`."""
+    spread = may_hold_long_gap(spec.step, span_micros)
+    return repeat_rows(on_steps, F.expr("_absent_steps + 1"), "_later", spread).select(
         *spec.keys,
         add_steps(spec.time, "_later", spec.step).alias(spec.time),
         *(F.expr(f"if(_later = 0, {name}, NULL) AS {name}") for name in spec.values),
-        F.expr("_later = 0 AS observed"),
+        F.expr("_later = 0").alias(flag),
     )
 
 
-def align_to_grid(readings: Readings, spec: SeriesSpec) -> DataFrame:
-    """One row per step, and whether it was `observed`. Off-step readings drop out; no step follows the latest."""
-    return with_absent_steps(readings_on_steps(readings, spec), spec)
+def align_to_grid(readings: Readings, spec: SeriesSpec, flag: str = "observed") -> DataFrame:
+    """One row per step, with a `flag` for those observed. Off-step readings drop out; no step follows the latest."""
+    spec.require_free(flag)
+    series = by_series(readings, spec)
+    return with_absent_steps(readings_on_steps(series, spec), spec, flag, series.extent)
 
 
 def per_clock_step(readings: Readings, spec: SeriesSpec, aggregates: Expressions) -> Groups:
@@ -79,7 +98,7 @@ def per_clock_step(readings: Readings, spec: SeriesSpec, aggregates: Expressions
 def resample(readings: Readings, spec: SeriesSpec, merge: Merge = AVERAGE) -> DataFrame:
     """One row per UTC clock interval, empty ones included. It merges `row_count` readings, so that none is lost."""
     intervals = per_clock_step(readings, spec, {**merge.of(spec.values), "row_count": "count(*)"})
-    grid = align_to_grid(intervals, spec.with_values(*spec.values, "row_count"))
+    grid = align_to_grid(intervals, spec.with_values(*spec.values, "row_count"), flag="_observed")
     return grid.selectExpr(*spec.columns, "coalesce(row_count, 0) AS row_count")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import Expressions, as_columns, named
-from tsquality.operators.skew import find_hot_groups, small_group_rows
+from tsquality.operators.skew import measure_groups, small_group_rows
 from tsquality.workspace import checkpoint, materialize, materialize_with
 
 Step = Callable[[DataFrame], DataFrame]
@@ -43,14 +43,24 @@ class Groups:
     slices: int = 1
     descending: bool = False
     hot_is_stored: bool = False
+    extent: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), largest: int | None = None) -> Groups:
-        """Group `rows`. This counts the groups, unless `largest` vouches that all are small."""
-        found = find_hot_groups(rows, keys, largest)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        largest: int | None = None,
+        extent: Column | None = None,
+    ) -> Groups:
+        """Group `rows`. Unless `largest` vouches that all are small, this counts them and takes their `extent`."""
+        found, widest = measure_groups(rows, keys, largest, extent)
+        groups = cls(tuple(keys), tuple(order), rows, extent=widest)
         if found is None:
-            return cls(tuple(keys), tuple(order), rows)
-        return cls(tuple(keys), tuple(order), rows.where(~found.condition), rows.where(found.condition), found.slices)
+            return groups
+        ordinary, hot = rows.where(~found.condition), rows.where(found.condition)
+        return replace(groups, ordinary=ordinary, hot=hot, slices=found.slices)
 
     @property
     def columns(self) -> list[str]:
@@ -117,10 +127,14 @@ class Groups:
         """Add the row's place in its group, from 0."""
         return self.sum_before({name: "1"})
 
-    def neighbours(self, *names: str) -> Groups:
-        """Add `<name>_before` and `<name>_after`: the nearest non-null values in other rows of the group."""
-        before = {f"{name}_before": name for name in names}
-        after = {f"{name}_after": name for name in names}
+    def neighbours(self, *names: str, **renamed: str) -> Groups:
+        """Add `<name>_before` and `<name>_after`: the nearest non-null values in other rows of the group.
+
+        A column given by keyword lends that keyword, instead of its own name, to the two.
+        """
+        sources = {name: name for name in names} | renamed
+        before = {f"{name}_before": source for name, source in sources.items()}
+        after = {f"{name}_after": source for name, source in sources.items()}
         windowed = self._nearest(before, after)
         if self.slices == 1:
             return windowed

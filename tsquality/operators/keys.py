@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import Expressions, as_columns, named
+from tsquality.functions.time import micros_between, utc_date
 from tsquality.operators.groups import Groups
-from tsquality.operators.summary import DATE, with_date
 from tsquality.series import SeriesSpec
 
 # One row per key and time: either a plain DataFrame, or what `by_series` or `by_day` made of one.
 Readings = DataFrame | Groups
 
+# The column in which `by_day` keeps the UTC date.
+DAY_KEY = "_date"
+
 
 class RepeatedKeyError(ValueError):
     """Rows that must be unique share a key."""
@@ -63,19 +66,22 @@ def by_series(rows: Readings, spec: SeriesSpec, merge: Merge | None = None, larg
     """The keyed rows as one group per series, in time order. `largest` is a known bound on a series' rows.
 
     `merge` makes one row of a repeated key and keeps only the series' columns. It shares the shuffle
-    and the sort of whatever is done with the groups next.
+    and the sort of whatever is done with the groups next. Their `extent` is the longest series' time span.
     """
     if isinstance(rows, DataFrame):
-        rows = Groups.of(keyed(rows, spec), spec.keys, [spec.time], largest)
+        is_timed = (spec.time, "timestamp") in rows.dtypes
+        span = micros_between(f"min({spec.time})", f"max({spec.time})") if is_timed else None
+        rows = Groups.of(keyed(rows, spec), spec.keys, [spec.time], largest, span)
     return rows if merge is None else merge_times(rows, merge.of(spec.values), merge.version)
 
 
 def by_day(rows: Readings, spec: SeriesSpec, merge: Merge | None = None, largest: int | None = None) -> Groups:
-    """`by_series` with one group per series and UTC day, which is added as `stat_date`."""
+    """`by_series` with one group per series and UTC day, which is added as `DAY_KEY`."""
+    day = {DAY_KEY: utc_date(spec.time)}
     if isinstance(rows, DataFrame):
-        rows = Groups.of(with_date(keyed(rows, spec), spec), [*spec.keys, DATE], [spec.time], largest)
-    elif DATE not in rows.keys:
-        rows = rows.transform(lambda part: with_date(part, spec)).subdivide([DATE], [spec.time])
+        rows = Groups.of(keyed(rows, spec).withColumns(day), [*spec.keys, DAY_KEY], [spec.time], largest)
+    elif DAY_KEY not in rows.keys:
+        rows = rows.with_columns(day).subdivide([DAY_KEY], [spec.time])
     return by_series(rows, spec, merge)
 
 

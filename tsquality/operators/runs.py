@@ -15,6 +15,7 @@ from tsquality.operators.keys import Readings, by_series
 from tsquality.series import SeriesSpec
 
 _WHOLE_DAY = 2**24 - 1
+_NULL_RUN_COLUMNS = ("prev_value", "next_value", "diff", "missing_seq", "change", "group_identifier", "cum_sum", "step")
 
 
 def describe_null_runs(readings: Readings, spec: SeriesSpec, name: str) -> DataFrame:
@@ -26,18 +27,19 @@ def describe_null_runs(readings: Readings, spec: SeriesSpec, name: str) -> DataF
     `cum_sum`: the row's place in its run of nulls. `step`: the increase per row within that run.
     A null is filled with `prev_value + step * cum_sum`.
     """
+    spec.require_free(*_NULL_RUN_COLUMNS)
     series = by_series(readings, spec)
     described = (
         series.numbered("_at")
         .aggregate({"_length": "count(*)"})
         .with_columns({"_known": f"if({name} IS NULL, NULL, _at)"})
-        .neighbours("_known", name)
+        .neighbours("_known", _value=name)
         .with_columns({"_opened": "coalesce(_known_before, -1)", "_closed": "coalesce(_known_after, _length)"})
         .with_columns({"change": f"int(({name} IS NULL) != (_opened < _at - 1))"})
         .sum_before({"_changes": "change"})
     )
-    before = f"coalesce({name}, {name}_before, {name}_after)"
-    after = f"coalesce({name}, {name}_after, {name}_before)"
+    before = f"coalesce({name}, _value_before, _value_after)"
+    after = f"coalesce({name}, _value_after, _value_before)"
     return described.rows.selectExpr(
         *series.columns,
         f"{before} AS prev_value",
@@ -60,12 +62,12 @@ def constant_runs(readings: Readings, spec: SeriesSpec) -> DataFrame:
     opens, closes, runs = {}, {}, {}
     for name in spec.values:
         as_before, as_after = (f"({name} = _values_{side}.{name})" for side in ("before", "after"))
-        opens[f"_open_{name}"] = f"if({as_after} AND {as_before} IS NOT TRUE, struct(_at, {spec.time}), NULL)"
-        closes[f"_close_{name}"] = f"if({as_before} AND {as_after} IS NOT TRUE, {spec.time}, NULL)"
+        opens[f"_{name}_open"] = f"if({as_after} AND {as_before} IS NOT TRUE, struct(_at, {spec.time}), NULL)"
+        closes[f"_{name}_close"] = f"if({as_before} AND {as_after} IS NOT TRUE, {spec.time}, NULL)"
         runs[name] = {
-            "start_ts": f"_open_{name}_before.{spec.time}",
-            "end_ts": f"_close_{name}",
-            "reading_count": f"_at - _open_{name}_before._at + 1",
+            "start_ts": f"_{name}_open_before.{spec.time}",
+            "end_ts": f"_{name}_close",
+            "reading_count": f"_at - _{name}_open_before._at + 1",
             "value": name,
         }
     borders = (

@@ -8,14 +8,14 @@ does not grow with the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tsquality.functions.names import quoted
+from tsquality.functions.names import named, quoted
 from tsquality.workspace import observed
 
 SMALL_GROUP_SETTING = "spark.tsquality.smallGroupRows"
@@ -35,31 +35,40 @@ class HotGroups(NamedTuple):
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> HotGroups | None:
-    """Count the groups in one pre-aggregated pass over the key columns. None if no group is hot.
+    """The hot groups that `measure_groups` finds."""
+    return measure_groups(rows, keys, largest)[0]
 
-    `largest`, a known bound on the rows of a group, may save that pass. A single integer key is
-    compared as it is, so that the condition reaches the scan. Other groups are told apart by a hash
-    of their keys; a collision only sends an ordinary group the way of the hot ones.
+
+def measure_groups(
+    rows: DataFrame, keys: Sequence[str], largest: int | None = None, extent: Column | None = None
+) -> tuple[HotGroups | None, int | None]:
+    """Count the groups in one pre-aggregated pass. Returns the hot ones, if any, and the greatest `extent`.
+
+    `extent` is a further aggregate per group. `largest`, a known bound on the rows of a group, may
+    save the pass. A single integer key is compared as it is, so that the condition reaches the scan.
+    Other groups are told apart by a hash of their keys; a collision only sends an ordinary group the
+    way of the hot ones.
     """
     spark = rows.sparkSession
     small = small_group_rows(spark)
     if largest is not None and largest <= small:
-        return None
+        return None, None
     is_number = len(keys) == 1 and isinstance(rows.select(*keys).schema[0].dataType, IntegralType)
     label = quoted(keys[0]) if is_number else f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes, seen = observed(rows.groupBy(F.expr(f"{label} AS label")).count(), rows="sum(count)")
+    per_group = named({"size": "count(*)", "extent": "bigint(NULL)" if extent is None else extent})
+    groups = rows.groupBy(F.expr(f"{label} AS label")).agg(*per_group)
+    sizes, seen = observed(groups, rows="coalesce(sum(size), 0)", extent="max(extent)")
     # Fewer groups than tasks can exceed a fair share, so this misses none.
-    candidates = dict(sizes.where(f"count > {small}").orderBy(F.desc("count")).take(_tasks(spark)))
+    candidates = sizes.orderBy(F.desc("size")).take(_tasks(spark))
     if not candidates:
-        return None
-    limit = max(small, _fair_share(spark, seen.get["rows"]))
-    hot = {group: size for group, size in candidates.items() if size > limit}
+        return None, 0
+    measured = seen.get
+    limit = max(small, _fair_share(spark, measured["rows"]))
+    hot = {group.label: group.size for group in candidates if group.size > limit}
     if not hot:
-        return None
+        return None, measured["extent"]
     slices = math.ceil(_SLICES_PER_TASK * sum(hot.values()) / limit)
-    listed = ", ".join(f"{group}L" for group in hot if group is not None)
-    cases = [f"({label} IS NOT NULL AND {label} IN ({listed}))"] * bool(listed) + [f"{label} IS NULL"] * (None in hot)
-    return HotGroups(F.expr(" OR ".join(cases)), slices)
+    return HotGroups(_is_among(label, hot), slices), measured["extent"]
 
 
 def small_group_rows(spark: SparkSession) -> int:
@@ -67,6 +76,13 @@ def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
+def _is_among(label: str, values: Collection[int | None]) -> Column:
+    """A condition that is never null, so that it and its opposite divide all rows."""
+    numbers = [value for value in values if value is not None]
+    listed = F.expr(label).isNotNull() & F.expr(label).isin(numbers)
+    return listed | F.expr(label).isNull() if None in values else listed
+
+
 def _fair_share(spark: SparkSession, row_count: int) -> int:
     per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
     return max(math.ceil(row_count / _tasks(spark)), min(per_core, _QUICK_ROWS))

@@ -45,7 +45,8 @@ def interpolate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_to_clock_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine's power at the same full hours, estimated from readings at any times."""
     known = message_series(spark, data_dir, POWER).where("power_output IS NOT NULL")
-    return sample_at_clock_steps(with_next_reading(known, POWER), POWER).withColumnRenamed("ts", "hour_ts")
+    hours = sample_at_clock_steps(with_next_reading(known, POWER), POWER, known.extent)
+    return hours.withColumnRenamed("ts", "hour_ts")
 
 
 def fill_direction_circular(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tsquality.sources.layouts import SERIES, SUMMARIES, Layout
 from tsquality.sources.messages import NEWEST_MESSAGE, current_series
 from tsquality.sources.parquet_table import ParquetTable
 from tsquality.sources.snapshot import read_table
-from tsquality.workspace import materialize, new_folder
+from tsquality.sources.store import Store
+from tsquality.workspace import concurrently, materialize, new_folder
 
 
 def keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,12 @@ def copy_of_summaries(spark: SparkSession, data_dir: str) -> ParquetTable:
     return _working_copy(spark, data_dir, "stored_summaries", SUMMARIES)
 
 
+def copy_of_store(spark: SparkSession, data_dir: str) -> Store:
+    """Working copies of both stored tables."""
+    copies = concurrently(spark, lambda: copy_of_series(spark, data_dir), lambda: copy_of_summaries(spark, data_dir))
+    return Store(*copies)
+
+
 def _working_copy(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> ParquetTable:
     table = ParquetTable(spark, new_folder(spark, name), layout)
     table.append(read_table(spark, data_dir, name), rebalance=False)

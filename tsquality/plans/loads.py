@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tsquality.functions.names import named
 from tsquality.functions.time import utc_date, week_start
 from tsquality.jobs.ingest import NewReadings, ingest
+from tsquality.jobs.ledger import LINE_COUNTS, Ledger
 from tsquality.jobs.load import Batch, Load, LoadSettings, clean_new
 from tsquality.operators.incremental import latest_times
-from tsquality.plans.inputs import copy_of_series, copy_of_summaries, delivery_folder, new_quarantine
+from tsquality.plans.inputs import copy_of_store, delivery_folder, new_quarantine
 from tsquality.series import TURBINES
-from tsquality.sources.csv_feed import unpack_deliveries
+from tsquality.sources.csv_feed import unpack_by_id, unpack_deliveries
 from tsquality.sources.snapshot import read_table
 from tsquality.sources.store import Store
 from tsquality.workspace import concurrently, new_folder
@@ -77,7 +78,8 @@ def load_reruns(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
 
     A line off the hourly steps that follows a turbine's last step is still new to the next run.
     """
-    load = _load_on_copies(spark, data_dir)
+    load = _load_with_ledger(spark, data_dir)
+    unpack_deliveries(read_table(spark, data_dir, "feed_files"), load.source, separately=True)
     reports = []
     for number in range(1, runs + 1):
         batch = load.run()
@@ -102,28 +104,33 @@ def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "feed_files").withColumn("week", week_start(utc_date("arrived_at")))
     # Without deliveries there is a single run on an empty folder, which reports no turbine.
     weeks = sorted(row.week for row in deliveries.select("week").distinct().collect()) or [None]
-    load = _load_on_copies(spark, data_dir, deliveries=deliveries.where(F.col("week") == weeks[0]))
+    load = _load_with_ledger(spark, data_dir)
     reports = []
     for week in weeks:
-        if reports:
-            unpack_deliveries(deliveries.where(F.col("week") == week), load.source)
+        unpack_deliveries(deliveries.where(F.col("week") == week), load.source, separately=True)
         reports.append(_work_per_turbine(load.run()).select(F.lit(week).cast("date").alias("week_start"), "*"))
     return reduce(DataFrame.union, reports)
 
 
-def _load_on_copies(
-    spark: SparkSession, data_dir: str, settings: LoadSettings = LoadSettings(), deliveries: DataFrame | None = None
-) -> Load:
-    """A load from a folder of the snapshot's (or the given) deliveries into copies of its tables."""
-    if deliveries is None:
-        deliveries = read_table(spark, data_dir, "feed_files")
-    series, summaries, source = concurrently(
-        spark,
-        lambda: copy_of_series(spark, data_dir),
-        lambda: copy_of_summaries(spark, data_dir),
-        lambda: delivery_folder(deliveries),
-    )
-    return Load(source, Store(series, summaries), new_quarantine(spark), settings)
+def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load, and report what became of each file's lines and whether later loads can skip the file."""
+    deliveries, load = read_table(spark, data_dir, "feed_files"), _load_with_ledger(spark, data_dir)
+    file_id = unpack_by_id(deliveries, load.source)
+    load.run()
+    return load.ledger.accounts.read().select(file_id, *LINE_COUNTS, "settled")
+
+
+def _load_on_copies(spark: SparkSession, data_dir: str, settings: LoadSettings = LoadSettings()) -> Load:
+    """A load from a folder of the snapshot's deliveries into copies of its tables."""
+    deliveries = read_table(spark, data_dir, "feed_files")
+    store, source = concurrently(spark, lambda: copy_of_store(spark, data_dir), lambda: delivery_folder(deliveries))
+    return Load(source, store, new_quarantine(spark), settings)
+
+
+def _load_with_ledger(spark: SparkSession, data_dir: str) -> Load:
+    """A load with a new ledger into copies of the snapshot's tables, from a folder that is yet to be filled."""
+    source, ledger = new_folder(spark, "deliveries"), Ledger.at(spark, new_folder(spark, "ledger"))
+    return Load(source, copy_of_store(spark, data_dir), new_quarantine(spark), ledger=ledger)
 
 
 def _ingest(spark: SparkSession, data_dir: str, require_key: bool) -> NewReadings:

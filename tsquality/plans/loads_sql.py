@@ -74,3 +74,17 @@ runs AS (
     FROM (SELECT DISTINCT date_trunc('week', arrived_at)::DATE AS week_start FROM all_lines)), {_PROGRESS}
 SELECT week_start, turbine_id, new_lines, appended_rows, first_ts, mark AS last_ts
 FROM runs JOIN progress USING (run_no) WHERE new_lines > 0"""
+
+_FATES = ("rejected", "known", "late", "loaded", "pending", "off_step")
+
+DELIVERY_LEDGER = f"""WITH {_NEW}, {grid("averaged")},
+fates AS (
+    SELECT file_id, CASE WHEN s.ts IS NOT NULL THEN 'known' WHEN u.ts <= mark THEN 'late'
+        WHEN g.ts IS NOT NULL THEN 'loaded' WHEN u.ts > last_step THEN 'pending' ELSE 'off_step' END AS fate
+    FROM usable u LEFT JOIN marks USING (turbine_id)
+    LEFT JOIN (SELECT turbine_id, max(ts) AS last_step FROM grid GROUP BY ALL) USING (turbine_id)
+    LEFT JOIN stored s ON s.turbine_id = u.turbine_id AND s.ts = u.ts
+    LEFT JOIN grid g ON g.turbine_id = u.turbine_id AND g.ts = u.ts
+    UNION ALL SELECT file_id, 'rejected' FROM lines WHERE reason IS NOT NULL)
+SELECT file_id, {each("count(*) FILTER (fate = '@') AS @_lines", _FATES)}, pending_lines = 0 AS settled
+FROM feed_files LEFT JOIN fates USING (file_id) GROUP BY file_id"""

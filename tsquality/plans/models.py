@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.models.clusters import cluster_turbines
+from tsquality.models.drift import wind_drift
 from tsquality.models.forecast import forecast_next_hour
 from tsquality.models.holdout import last_week_start
 from tsquality.models.joint_spread import mahalanobis_scores
@@ -26,6 +27,11 @@ def turbine_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_offsets(plausible_readings(spark, data_dir, WIND))
 
 
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each turbine's wind sensor reads lower or higher for the same power, in m/s per day."""
+    return wind_drift(plausible_readings(spark, data_dir, WIND_AND_POWER))
+
+
 def power_model_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power expected from the wind in the last seven days, learned from the days before."""
     readings = plausible_readings(spark, data_dir, WIND_AND_POWER)
@@ -49,9 +55,18 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def weather_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turbines whose winds rise and fall together, and how closely each follows the rest of its group."""
-    members = learn_weather_groups(_whole_history(spark, data_dir)).members
-    return members.rows.select("turbine_id", "weather_group", "shared_hours", "correlation")
+    """Each turbine's group of those whose winds rise and fall together, and how closely it follows the others.
+
+    A turbine without peers is a group of its own, with no shared hours and no correlation.
+    """
+    readings = _whole_history(spark, data_dir)
+    fitted = learn_weather_groups(readings).turbines
+    return readings.select("turbine_id").distinct().join(fitted, "turbine_id", "left").selectExpr(
+        "turbine_id",
+        "coalesce(weather_group, turbine_id) AS weather_group",
+        "coalesce(shared_hours, 0) AS shared_hours",
+        "correlation",
+    )
 
 
 def long_gap_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:

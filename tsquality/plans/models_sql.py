@@ -1,6 +1,6 @@
 """The results of the models that have exactly one right answer, stated for DuckDB."""
 
-from tsquality.plans.inputs_sql import READINGS, fenced
+from tsquality.plans.inputs_sql import READINGS, at_rank, fenced
 
 TURBINE_OFFSETS = f"""WITH RECURSIVE {READINGS}, {fenced("readings")},
 sweeps AS (
@@ -26,3 +26,13 @@ SELECT turbine_id, ts, wind_speed, power_output,
     CASE WHEN n >= 3 AND xx > 0 AND yy > 0 AND xy * xy <= 0.999999 * xx * yy
         THEN (yy * x * x - 2 * xy * x * y + xx * y * y) / (xx * yy - xy * xy) END AS score
 FROM pairs"""
+
+SENSOR_DRIFT = f"""WITH {READINGS}, {fenced("readings")},
+used AS (
+    SELECT *, floor(10 * power_output + 1e-9) AS bin FROM fenced WHERE wind_speed IS NOT NULL AND power_output > 1e-9),
+bins AS (SELECT turbine_id, bin, {at_rank("wind_speed", 50)} AS usual FROM used GROUP BY ALL),
+levels AS (
+    SELECT turbine_id, ts::DATE - DATE '1970-01-01' AS day_no, {at_rank("wind_speed - usual", 50)} AS residual
+    FROM used JOIN bins USING (turbine_id, bin) GROUP BY ALL)
+SELECT turbine_id, count(*) AS day_count, if(count(*) > 1, regr_slope(residual, day_no), NULL) AS drift_per_day
+FROM levels GROUP BY turbine_id"""

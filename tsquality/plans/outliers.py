@@ -16,7 +16,8 @@ from tsquality.workspace import materialize, write_table
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's exact quartiles and fences for each measure."""
-    return fence_table(spark, exact_fences(message_series(spark, data_dir).rows, MEASURES))
+    values = materialize(message_series(spark, data_dir).rows.select(*MEASURES))
+    return fence_table(spark, exact_fences(values, MEASURES))
 
 
 def outlier_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspected_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible values that several turbines report digit for digit, and that their loggers must mean as codes."""
+    """Impossible values that recur far more often than those around them, and that loggers must mean as codes."""
     readings = materialize(message_series(spark, data_dir).rows)
     return distributions.recurring_outliers(readings, exact_fences(readings, MEASURES))
 

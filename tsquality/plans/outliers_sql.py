@@ -48,9 +48,13 @@ shares AS (
     FROM sizes JOIN fleet USING (measure_name) LEFT JOIN own USING (turbine_id, measure_name, value))
 SELECT turbine_id, measure_name, value_count, max(abs(own_share - fleet_share)) AS distance FROM shares GROUP BY ALL"""
 
-SUSPECTED_ERROR_CODES = f"""WITH {_VALUES}
-SELECT measure_name, value AS code, count(*) AS reading_count, count(DISTINCT turbine_id) AS turbines,
-    min(ts) AS first_ts, max(ts) AS last_ts
-FROM measured JOIN ({_bounds("measure_name")}) USING (measure_name)
-WHERE value NOT BETWEEN lower_bound - (upper_bound - lower_bound) AND upper_bound + (upper_bound - lower_bound)
-GROUP BY ALL HAVING turbines >= 2"""
+SUSPECTED_ERROR_CODES = f"""WITH {_VALUES},
+far_out AS (
+    SELECT measure_name, value AS code, count(*) AS reading_count, count(DISTINCT turbine_id) AS turbines,
+        min(ts) AS first_ts, max(ts) AS last_ts
+    FROM measured JOIN ({_bounds("measure_name")}) USING (measure_name)
+    WHERE value NOT BETWEEN lower_bound - (upper_bound - lower_bound) AND upper_bound + (upper_bound - lower_bound)
+    GROUP BY ALL)
+SELECT * FROM far_out QUALIFY turbines >= 4 * (1 + coalesce(avg(turbines) OVER (
+    PARTITION BY measure_name ORDER BY (sign(code) * floor(5 * ln(1 + abs(code))))::BIGINT
+    RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING EXCLUDE CURRENT ROW), 0))"""

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tsquality.operators.columns import finite_values
-from tsquality.operators.summary import summarise_days
+from tsquality.operators.joins import Lookup
+from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
 from tsquality.plans.inputs import cleaned_messages, keyed_messages, message_series, plausible_readings
 from tsquality.reports import production
+from tsquality.reports.overview import overview, publish
 from tsquality.series import POWER, TURBINES, WIND_AND_POWER
+from tsquality.sources.report_files import read_report
 from tsquality.sources.snapshot import read_table
+from tsquality.workspace import new_folder
 
 
 def daily_summary(spark: SparkSession, data_dir: str, target: str = "power_output") -> DataFrame:
@@ -39,4 +43,22 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standstill_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a turbine stood still in good wind, and the energy that this cost."""
-    return production.standstill_days(cleaned_messages(spark, data_dir, WIND_AND_POWER))
+    return production.standstill_days(plausible_readings(spark, data_dir, WIND_AND_POWER))
+
+
+def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each turbine produced per day, and how much of it rests on bridged gaps."""
+    return production.daily_energy(plausible_readings(spark, data_dir, POWER))
+
+
+def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored series' daily and hourly CSV reports, and read them back with each line's position."""
+    folder, reports = new_folder(spark, "reports"), overview(read_table(spark, data_dir, "stored_readings"))
+    publish(reports, folder)
+    days, hours = (
+        read_report(spark, f"{folder}/{name}", reports[name].rows.schema, position)
+        for name, position in (("daily", "summary_line_no"), ("hourly", "line_no"))
+    )
+    lines = Lookup.of(days, ["turbine_id", DATE]).join(with_date(hours, TURBINES), "left")
+    own = ("line_no", "power_output", "is_anomaly")
+    return lines.select(*TURBINES.identity, *own, "summary_line_no", *statistic_names("power_output"))

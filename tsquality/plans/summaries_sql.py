@@ -1,6 +1,6 @@
 """The results of the summary queries, stated for DuckDB."""
 
-from tsquality.plans.inputs_sql import POWER_ONLY, READINGS, STATISTICS, STORED, at_rank, cleaned, fenced, grid
+from tsquality.plans.inputs_sql import POWER_ONLY, READINGS, STATISTICS, STORED, at_rank, cleaned, fenced, flagged
 
 DAILY_SUMMARY = f"""WITH {READINGS}
 SELECT turbine_id, ts::DATE AS stat_date, {STATISTICS}
@@ -34,11 +34,36 @@ SELECT turbine_id, floor((wind_direction + 15) / 30)::INTEGER % 12 AS sector, co
     count(*) / sum(count(*)) OVER (PARTITION BY turbine_id) AS share, {at_rank("wind_speed", 50)} AS median_speed
 FROM readings WHERE wind_direction BETWEEN 0 AND 360 AND wind_speed >= 0 GROUP BY turbine_id, sector"""
 
-STANDSTILL_LOSSES = f"""WITH {READINGS}, {grid("readings")}, {fenced("grid")},
+STANDSTILL_LOSSES = f"""WITH {READINGS}, {fenced("readings")},
+hours AS (
+    SELECT turbine_id, date_trunc('hour', ts) AS hour_ts, avg(wind_speed) + 1e-9 AS speed, avg(power_output) AS power
+    FROM fenced GROUP BY ALL),
 windy AS (
-    SELECT *, avg(power_output) FILTER (power_output > 0) OVER (PARTITION BY floor(2 * wind_speed)) AS expected
-    FROM fenced WHERE wind_speed >= 4 AND power_output IS NOT NULL)
-SELECT turbine_id, ts::DATE AS stat_date, count(*) AS windy_hours,
-    count(*) FILTER (power_output <= 0) AS standstill_hours,
-    coalesce(sum(expected) FILTER (power_output <= 0), 0) AS lost_energy
+    SELECT *, avg(power) FILTER (power > 1e-9) OVER (PARTITION BY floor(2 * speed)) AS expected
+    FROM hours WHERE speed >= 4 AND power IS NOT NULL)
+SELECT turbine_id, hour_ts::DATE AS stat_date, count(*) AS windy_hours,
+    count(*) FILTER (power <= 1e-9) AS standstill_hours,
+    coalesce(sum(expected) FILTER (power <= 1e-9), 0) AS lost_energy
 FROM windy GROUP BY ALL HAVING standstill_hours > 0"""
+
+DAILY_ENERGY = f"""WITH {READINGS}, {fenced("readings")},
+spans AS (
+    SELECT turbine_id, ts, power_output AS a, lead(ts) OVER later AS until, lead(power_output) OVER later AS b
+    FROM fenced WHERE power_output IS NOT NULL WINDOW later AS (PARTITION BY turbine_id ORDER BY ts)),
+days AS (SELECT *, unnest(range(ts::DATE::TIMESTAMP, until, INTERVAL 1 DAY)) AS midnight FROM spans),
+pieces AS (
+    SELECT turbine_id, midnight::DATE AS stat_date, epoch_us(until) - epoch_us(ts) AS whole,
+        epoch_us(greatest(ts, midnight)) - epoch_us(ts) AS opens,
+        epoch_us(least(until, midnight + INTERVAL 1 DAY)) - epoch_us(ts) AS closes, (closes - opens) / 3.6e9 AS hours,
+        hours * (a + (b - a) * opens / whole + a + (b - a) * closes / whole) / 2 AS energy
+    FROM days)
+SELECT turbine_id, stat_date, sum(hours) AS covered_hours, sum(energy) AS energy_mwh,
+    sum(if(whole > 5.4e9, hours, 0)) AS bridged_hours, sum(if(whole > 5.4e9, energy, 0)) AS bridged_mwh
+FROM pieces GROUP BY ALL"""
+
+ORDERED_REPORT = f"""WITH {STORED}, {flagged("stored_values")},
+days AS (SELECT turbine_id, ts::DATE AS stat_date, {STATISTICS} FROM stored GROUP BY ALL)
+SELECT s.turbine_id, ts, row_number() OVER (ORDER BY s.turbine_id, ts) AS line_no, s.power_output, f.is_anomaly,
+    dense_rank() OVER (ORDER BY s.turbine_id, stat_date) AS summary_line_no, d.* EXCLUDE (turbine_id, stat_date)
+FROM stored s JOIN flagged f USING (turbine_id, ts)
+JOIN days d ON d.turbine_id = s.turbine_id AND stat_date = ts::DATE"""

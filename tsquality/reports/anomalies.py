@@ -19,8 +19,8 @@ from tsquality.workspace import checkpoint
 def flag_both_sides(cleaned: CleanedSeries) -> DataFrame:
     """The cleaned power with the `side` on which it stands out from its day: 'high', 'low' or 'none'."""
     steps = with_day_moments(cleaned.days(cleaned.rows), POWER, "power_output")
-    side = "CASE WHEN NOT is_anomaly THEN 'none' WHEN power_output > day_mean THEN 'high' ELSE 'low' END"
-    flagged = steps.withColumn("is_anomaly", AnomalyRule(side="both").holds("day_mean", "day_deviation"))
+    side = "CASE WHEN NOT is_anomaly THEN 'none' WHEN power_output > _day_mean THEN 'high' ELSE 'low' END"
+    flagged = steps.withColumn("is_anomaly", AnomalyRule(side="both").holds("_day_mean", "_day_deviation"))
     return flagged.selectExpr(*POWER.columns, f"{side} AS side", "is_anomaly")
 
 

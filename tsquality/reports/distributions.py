@@ -20,7 +20,7 @@ from tsquality.operators.outliers import Fences, with_group_bounds
 from tsquality.operators.quantiles import by_value, ranked_values, value_counts
 from tsquality.operators.summary import DATE, with_date
 from tsquality.series import MEASURES, TURBINES
-from tsquality.workspace import checkpoint_with
+from tsquality.workspace import checkpoint, checkpoint_with
 
 # The size of the daily quantile sketches: a few kilobytes each, with a rank error below 0.01.
 DIGEST_SIZE = 400
@@ -58,10 +58,13 @@ def distance_from_fleet(readings: DataFrame) -> DataFrame:
     )
 
 
-def recurring_outliers(readings: DataFrame, fences: Fences, least_turbines: int = 2) -> DataFrame:
-    """The exact values far outside the fences that several turbines report, as error codes do and spikes do not.
+def recurring_outliers(readings: DataFrame, fences: Fences, excess: float = 4) -> DataFrame:
+    """The exact values far outside the fences that recur as error codes do and spikes do not.
 
-    Far means by more than the distance between the two fences, which leaves out strong winds.
+    Far means by more than the distance between the two fences, which leaves out strong winds. In a
+    large fleet spikes coincide too, but each only about as often as its neighbours, the other
+    values within some 30 %. A code comes from `excess` times as many turbines as they do on
+    average, plus `excess` more.
     """
     far_out = {}
     for name, fence in fences.items():
@@ -74,8 +77,16 @@ def recurring_outliers(readings: DataFrame, fences: Fences, least_turbines: int
         "first_ts": "min(ts)",
         "last_ts": "max(ts)",
     }
-    codes = values.groupBy("measure_name", F.col("value").alias("code")).agg(*named(seen))
-    return codes.where(F.col("turbines") >= least_turbines)
+    per_value = values.groupBy("measure_name", F.col("value").alias("code")).agg(*named(seen))
+    codes = checkpoint(per_value.withColumn("band", F.expr("bigint(sign(code) * floor(5 * ln(1 + abs(code))))")))
+    nearby = (
+        codes.withColumn("band", F.expr("explode(sequence(band - 1, band + 1))"))
+        .groupBy("measure_name", "band")
+        .agg(F.expr("count(*) AS near_values"), F.expr("sum(turbines) AS near_turbines"))
+    )
+    usual = F.expr("(near_turbines - turbines) / greatest(near_values - 1, 1)")
+    compared = Lookup.of(nearby, ["measure_name", "band"]).join(codes)
+    return compared.where(F.col("turbines") >= excess * (1 + usual)).select(*per_value.columns)
 
 
 def daily_digests(rows: DataFrame, target: str = "power_output") -> DataFrame:

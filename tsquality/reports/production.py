@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
-from tsquality.functions.time import HOUR, floor_time, utc_date, week_start
+from tsquality.functions.numbers import TOLERANCE
+from tsquality.functions.time import (
+    DAY,
+    HOUR,
+    floor_time,
+    just_before,
+    micros,
+    micros_between,
+    step_number,
+    step_start,
+    utc_date,
+    week_start,
+)
 from tsquality.operators.cleaning import CleanedSeries
 from tsquality.operators.columns import finite_values
+from tsquality.operators.fill import straight_line, with_next_reading
+from tsquality.operators.grid import repeat_rows, step_means
 from tsquality.operators.joins import Lookup
 from tsquality.operators.keys import Readings, by_series
-from tsquality.operators.outliers import remove_outliers
 from tsquality.operators.quantiles import percentile, ranked_values
 from tsquality.operators.summary import DATE, deviation, statistic_names, statistics, with_date
-from tsquality.series import TURBINES
-from tsquality.workspace import checkpoint
+from tsquality.series import POWER, TURBINES, WIND_AND_POWER
+from tsquality.workspace import checkpoint, materialize
 
 # Wind speeds are grouped in bins of 0.5 m/s. From this speed on, in m/s, a turbine should be running.
 _SPEED_BIN = "floor(2 * wind_speed)"
 RUNNING_SPEED = 4.0
 
+_LONGEST_MEASURED_SPAN = timedelta(minutes=90)
+
 
 def roll_up_power(series: DataFrame) -> DataFrame:
     """Power statistics at the `grain`s 'turbine_week', 'turbine', 'fleet_week' and 'fleet', from one shuffle."""
@@ -74,18 +91,48 @@ def wind_roses(readings: Readings) -> DataFrame:
     return roses.select("turbine_id", "sector", "reading_count", share.alias("share"), "median_speed")
 
 
-def standstill_days(cleaned: CleanedSeries, running_speed: float = RUNNING_SPEED) -> DataFrame:
+def daily_energy(readings: Readings) -> DataFrame:
+    """Per turbine and day: the `energy_mwh` under the straight lines between its power values, and their hours.
+
+    `bridged_hours` and `bridged_mwh` are the parts from values more than 90 minutes apart. Nothing
+    is extrapolated, and negative power subtracts.
+    """
+    pairs = with_next_reading(by_series(readings, POWER).where("power_output IS NOT NULL"), POWER)
+    first_day, last_day = step_number("ts", DAY), step_number(just_before("_next.ts"), DAY)
+    pieces = repeat_rows(pairs.withColumn("first_day", first_day), last_day - first_day + 1, "later").withColumns(
+        {
+            "opens": F.greatest("ts", step_start("first_day + later", DAY)),
+            "closes": F.least("_next.ts", step_start("first_day + later + 1", DAY)),
+        }
+    )
+    span, length = micros_between("ts", "_next.ts"), micros_between("opens", "closes")
+    middle = micros_between("ts", "opens") + length / 2
+    hours = length / micros(HOUR)
+    energy = hours * straight_line(F.col("power_output"), F.col("_next.power_output"), middle, span)
+    bridged = (span > micros(_LONGEST_MEASURED_SPAN)).cast("int")
+    totals = {
+        "covered_hours": F.sum(length) / micros(HOUR),
+        "energy_mwh": F.sum(energy),
+        "bridged_hours": F.sum(length * bridged) / micros(HOUR),
+        "bridged_mwh": F.sum(energy * bridged),
+    }
+    return pieces.groupBy("turbine_id", utc_date("opens").alias(DATE)).agg(*named(totals))
+
+
+def standstill_days(readings: Readings, running_speed: float = RUNNING_SPEED) -> DataFrame:
     """The turbine-days with hours of enough wind but no power, and the `lost_energy` of those hours in MWh.
 
-    Only measured hours within the fences count. An hour loses what running turbines make on average in its wind.
+    An hour is the mean of the readings in one clock hour, whenever they came; hours without any do not
+    count. It loses what running turbines make on average in its wind.
     """
-    windy = remove_outliers(cleaned.on_steps, cleaned.fences).where(F.col("wind_speed") >= running_speed)
-    hours = windy.where("power_output IS NOT NULL").withColumn("speed_bin", F.expr(_SPEED_BIN))
-    expected = hours.where("power_output > 0").groupBy("speed_bin").agg(F.expr("avg(power_output) AS expected_power"))
+    means = step_means(readings, WIND_AND_POWER).rows.withColumn("wind_speed", F.col("wind_speed") + TOLERANCE)
+    windy = means.where((F.col("wind_speed") >= running_speed) & F.isnotnull("power_output"))
+    hours = materialize(windy.selectExpr("*", f"{_SPEED_BIN} AS speed_bin", f"power_output <= {TOLERANCE} AS stands"))
+    expected = hours.where("NOT stands").groupBy("speed_bin").agg(F.expr("avg(power_output) AS expected_power"))
     per_day = {
         "windy_hours": "count(*)",
-        "standstill_hours": "count_if(power_output <= 0)",
-        "lost_energy": "coalesce(sum(if(power_output <= 0, expected_power, 0)), 0)",
+        "standstill_hours": "count_if(stands)",
+        "lost_energy": "coalesce(sum(if(stands, expected_power, 0)), 0)",
     }
     judged = with_date(Lookup.of(expected, ["speed_bin"]).join(hours, "left"), TURBINES)
     return judged.groupBy("turbine_id", DATE).agg(*named(per_day)).where("standstill_hours > 0")

@@ -41,6 +41,11 @@ class SeriesSpec:
         """Keys, time and values, in this order."""
         return [*self.identity, *self.values]
 
+    def require_free(self, *names: str) -> None:
+        """Raise `ValueError` if a column that an operator is about to return would replace one of the series'."""
+        if taken := {name.lower() for name in names}.intersection(map(str.lower, self.columns)):
+            raise ValueError(f"the result has its own column {min(taken)}, so the series' column needs another name")
+
     def with_values(self, *values: str) -> SeriesSpec:
         """The same series with other value columns."""
         return replace(self, values=values)

@@ -8,10 +8,11 @@ read as lines and checked against the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.series import MEASURES
+from tsquality.sources.inbox import watch
 
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
 
@@ -20,24 +21,51 @@ FEED_SCHEMA = {"ts": "timestamp", "turbine_id": "bigint", **dict.fromkeys(MEASUR
 
 # How a field of each declared type must be spelled, and the reason given for a line that departs from it.
 _INTEGER = r"-?\d{1,18}"
-_SPELLINGS = {
+SPELLINGS = {
     "timestamp": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
     "bigint": r"\d{1,18}",
     "double": rf"{_INTEGER}(?:\.\d+)?|NaN",
 }
-_REASONS = {"timestamp": "bad_timestamp", "bigint": "bad_turbine", "double": "bad_measure"}
+REASONS = {"timestamp": "bad_timestamp", "bigint": "bad_turbine", "double": "bad_measure"}
 
 _LONG_FILE_BYTES = 1_000_000
 
 
-def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """The data lines of all files in and below `folder`: `source_file` and `line_text`.
+def read_text(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """Every line of the files in and below `folder`: `source_file`, `split_start` and `line_text`.
 
     A byte order mark at the start of a file belongs to its encoding and is not read as text.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = watch(spark) if streaming else spark.read
     lines = reader.options(lineSep="\n", recursiveFileLookup="true", **options).text(folder)
-    return _data_lines(lines.selectExpr("_metadata.file_path AS source_file", "value AS line_text"))
+    return lines.selectExpr(
+        "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
+
+
+def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """The data lines of `read_text`: `source_file` and `line_text`."""
+    return data_lines(read_text(spark, folder, streaming, **options))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of `read_text`, of which none is opened: `source_file`, `file_bytes` and `modified_at`."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("_metadata.file_path", "length", "modificationTime").toDF(
+        "source_file", "file_bytes", "modified_at"
+    )
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Drop empty lines and headers, and the CR that ends a `line_text`."""
+    no_data = ["", "\r", HEADER, HEADER + "\r"]
+    return without_cr(lines.where(~F.col("line_text").isin(no_data)).drop("split_start"))
+
+
+def without_cr(lines: DataFrame) -> DataFrame:
+    """Drop the CR that ends a `line_text`."""
+    shortened = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return lines.withColumn("line_text", F.expr(shortened))
 
 
 def archived_lines(deliveries: DataFrame) -> DataFrame:
@@ -49,17 +77,23 @@ def archived_lines(deliveries: DataFrame) -> DataFrame:
     numbered = ["file_id", r"posexplode(split(content, '\n')) AS (place, line_text)"]
     short = _spread(deliveries.where(~is_long)).selectExpr(*numbered)
     long = deliveries.where(is_long).selectExpr(*numbered).repartition("file_id", F.expr("place div 1000"))
-    return _data_lines(short.union(long).selectExpr("file_id", "place + 1L AS line_no", "line_text"))
+    return data_lines(short.union(long).selectExpr("file_id", "place + 1L AS line_no", "line_text"))
 
 
-def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
+def unpack_deliveries(deliveries: DataFrame, folder: str, separately: bool = False) -> None:
     """Add files held as table rows to a delivery folder.
 
     Because headers may stand anywhere, each task writes its deliveries one after another into one
-    large CSV file instead of thousands of small ones.
+    large CSV file instead of thousands of small ones, unless they are wanted `separately`.
     """
-    texts = _spread(deliveries).select(F.concat(F.lit(HEADER + "\n"), "content"))
-    texts.write.mode("append").text(folder)
+    texts = _delivery_texts(deliveries).drop("file_id")
+    texts.write.mode("append").option("maxRecordsPerFile", int(separately)).text(folder)
+
+
+def unpack_by_id(deliveries: DataFrame, folder: str) -> Column:
+    """Write each delivery as a file below a new folder. Returns the `file_id` that a `source_file` there stands for."""
+    _delivery_texts(deliveries).write.partitionBy("file_id").text(folder)
+    return F.regexp_extract("source_file", r"/file_id=(-?\d+)/[^/]*$", 1).cast("bigint").alias("file_id")
 
 
 def parse_lines(lines: DataFrame, require_key: bool = True) -> DataFrame:
@@ -70,13 +104,13 @@ def parse_lines(lines: DataFrame, require_key: bool = True) -> DataFrame:
     whole line; only the lines that are not plainly good are looked at field by field.
     """
     fields = {name: f"fields[{place}]" for place, name in enumerate(FEED_SCHEMA)}
-    whole_line = ",".join(f"(?:{_SPELLINGS[kind]})?" for kind in FEED_SCHEMA.values())
+    whole_line = ",".join(f"(?:{SPELLINGS[kind]})?" for kind in FEED_SCHEMA.values())
     values = [f"if(_spelled, {_cast(fields[name], kind)}, NULL) AS {name}" for name, kind in FEED_SCHEMA.items()]
     verdicts = [
         "WHEN ts IS NOT NULL AND turbine_id IS NOT NULL THEN NULL",
         f"WHEN size(fields) != {len(fields)} THEN 'field_count'",
         *(
-            f"WHEN {fields[name]} != '' AND NOT {_is_valid(fields[name], kind)} THEN '{_REASONS[kind]}'"
+            f"WHEN {fields[name]} != '' AND NOT {_is_valid(fields[name], kind)} THEN '{REASONS[kind]}'"
             for name, kind in FEED_SCHEMA.items()
         ),
         "ELSE 'missing_key'" if require_key else "ELSE NULL",
@@ -115,7 +149,7 @@ def narrowest_type(field: str) -> str:
     """SQL for the first of 'integer', 'double', 'timestamp' and 'string' that a non-empty field fits."""
     return f"""CASE
         WHEN {_matches(field, _INTEGER)} THEN 'integer'
-        WHEN {_matches(field, _SPELLINGS["double"])} THEN 'double'
+        WHEN {_matches(field, SPELLINGS["double"])} THEN 'double'
         WHEN {_is_valid(field, "timestamp")} THEN 'timestamp'
         ELSE 'string' END"""
 
@@ -132,14 +166,11 @@ def _cast(field: str, kind: str) -> str:
 
 
 def _is_valid(field: str, kind: str) -> str:
-    return f"({_matches(field, _SPELLINGS[kind])} AND {_cast(field, kind)} IS NOT NULL)"
+    return f"({_matches(field, SPELLINGS[kind])} AND {_cast(field, kind)} IS NOT NULL)"
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and headers, and the CR that ends a `line_text`."""
-    no_data = ["", "\r", HEADER, HEADER + "\r"]
-    without_cr = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
-    return lines.where(~F.col("line_text").isin(no_data)).withColumn("line_text", without_cr)
+def _delivery_texts(deliveries: DataFrame) -> DataFrame:
+    return _spread(deliveries).select("file_id", F.concat(F.lit(HEADER + "\n"), "content").alias("text"))
 
 
 def _spread(deliveries: DataFrame) -> DataFrame:

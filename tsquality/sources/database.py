@@ -31,6 +31,7 @@ class Database:
     column_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     batch_size: int = 10_000
+    transaction_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.instant_type not in INSTANT_TYPES:
@@ -43,7 +44,8 @@ class Database:
         if "password_env" in properties:
             properties["password"] = os.environ[properties.pop("password_env")]
         own = {name: properties.pop(name) for name in ("url", "instant_type", "column_names") if name in properties}
-        own |= {name: int(properties.pop(name)) for name in ("connections", "batch_size") if name in properties}
+        sizes = ("connections", "batch_size", "transaction_rows")
+        own |= {name: int(properties.pop(name)) for name in sizes if name in properties}
         return cls(properties={name: str(value) for name, value in properties.items()}, **own)
 
     @property

@@ -1,29 +1,30 @@
 """A keyed table in a relational database, reached through JDBC.
 
 Spark commits a JDBC write task by task, and may run a task again whose rows are already committed.
-Changes therefore go to a staging table first, and from there to the table in one transaction.
+Changes therefore go to a staging table first. Appends and upserts move them on in transactions of
+bounded size that never divide a series, so a failure cannot leave a hole behind a series' latest row.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tsquality.functions.time import midnight, utc_date
+from tsquality.functions.names import quoted
+from tsquality.functions.time import DAY, micros, utc_date
 from tsquality.sources.database import Database
 from tsquality.sources.layouts import Layout
 from tsquality.workspace import new_name
 
-logger = logging.getLogger(__name__)
-
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
 
+_DIVISIBLE_TYPES = ("int", "bigint", "date", "timestamp")
+
 # Instants as microseconds and dates as days since the epoch, and back.
 _TO_COUNT = {"timestamp": F.unix_micros, "date": F.unix_date}
 _FROM_COUNT = {"timestamp": F.timestamp_micros, "date": F.date_from_unix_date}
@@ -51,24 +52,21 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All rows, fetched over several connections that each take a stretch of time."""
-        time = self._list(self.layout.split_by)
-        span = f"(SELECT MIN({time}) AS low, MAX({time}) AS high FROM {self.name}) span"
-        low, high = self._reader(span).load().first()
-        reader = self._reader(self.name)
-        if low != high:
-            reader = reader.options(partitionColumn=time, lowerBound=str(low), upperBound=str(high))
-        return self._from_database(reader.load())
+        return self._from_database(self._divided_by(self.layout.split_by))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows from the first to the last day of `rows`. The database does the filtering."""
+        """The stored rows of the days that `rows` fall in. The database filters them, for several connections."""
         name = self.layout.split_by
-        is_instant = self.layout.columns[name] == "timestamp"
-        day = F.unix_date(utc_date(name) if is_instant else F.col(name))
-        first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
-        dates = (f"date_from_unix_date({number})" for number in (first, last + 1))
-        start, end = (self._to_database(name, midnight(date) if is_instant else F.expr(date)) for date in dates)
-        stored = F.col(self._stored_name(name))
-        return self._from_database(self._reader(self.name).load().where((stored >= start) & (stored < end)))
+        day = F.unix_date(utc_date(name) if self.layout.columns[name] == "timestamp" else F.col(name))
+        days = {number for (number,) in rows.select(day.alias("day")).dropna().distinct().collect()}
+        following = {number + 1 for number in days}
+        stored = quoted(self._stored_name(name))
+        stretches = [
+            f"{stored} >= {self._start_of(first)} AND {stored} < {self._start_of(beyond)}"
+            for first, beyond in zip(sorted(days - following), sorted(following - days))
+        ]
+        leading = next(key for key in self.layout.key if self.layout.columns[key] in _DIVISIBLE_TYPES)
+        return self._from_database(self._divided_by(leading).where(" OR ".join(stretches) or "false"))
 
     def read_latest(self) -> DataFrame:
         """Each series' latest row. The database finds them, so one row per series is transferred."""
@@ -87,49 +85,60 @@ class JdbcTable:
     def write(self, rows: DataFrame, mode: str = "append") -> None:
         """Write in one of Spark's save modes, which apply if the table holds rows. Its definition is kept.
 
-        A row whose key is stored already makes an append fail.
+        All rows are stored or none. A row whose key is stored already makes an append fail.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-        if self.is_empty():
-            self._fill(rows)
-        elif mode == "append":
-            self.append(rows)
-        elif mode == "overwrite":
+        if mode == "overwrite":
             self.replace_all(rows)
+        elif mode == "append" or self.is_empty():
+            with self._staged(rows) as staging:
+                self._execute(self._insert(staging))
         elif mode == "error":
             raise ValueError(f"table {self.name} already holds rows")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows known to be new."""
         with self._staged(rows) as staging:
-            self._execute(self._insert(staging))
+            for within, borders in self._ranges(staging):
+                self._execute(f"{self._insert(staging)} WHERE {within}", values=borders)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, so that sending them again adds nothing."""
         known = f"EXISTS (SELECT 1 FROM {self.name} t WHERE {self._same_key('s', 't')})"
         with self._staged(rows) as staging:
-            self._execute(f"{self._insert(staging)} WHERE NOT {known}")
+            for within, borders in self._ranges(staging):
+                self._execute(f"{self._insert(staging)} WHERE {within} AND NOT {known}", values=borders)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, replacing those stored under the same keys."""
         with self._staged(rows) as staging:
-            self._execute(f"CREATE INDEX {new_name('staged')} ON {staging} ({self._list(*self.layout.key)})")
-            replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key('s', self.name)})"
-            self._execute(f"DELETE FROM {self.name} WHERE {replaced}", self._insert(staging))
+            for within, borders in self._ranges(staging):
+                replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {within} AND {self._same_key('s', self.name)})"
+                insert = f"{self._insert(staging)} WHERE {within}"
+                self._execute(f"DELETE FROM {self.name} WHERE {replaced}", insert, values=borders)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table, in one transaction."""
         with self._staged(rows) as staging:
             self._execute(f"DELETE FROM {self.name}", self._insert(staging))
 
-    def _fill(self, rows: DataFrame) -> None:
-        """An empty table has nothing to lose, so staging is only the second try, as after a repeated task."""
-        try:
-            self._send(rows, self.name)
-        except Py4JJavaError as error:
-            logger.warning("writing %s directly failed, trying through a staging table: %s", self.name, error.errmsg)
-            self.replace_all(rows)
+    def _ranges(self, staging: str) -> Iterator[tuple[str, list[Any]]]:
+        """Conditions and their values that divide the staged rows into whole series of about `transaction_rows`."""
+        self._execute(f"CREATE INDEX {new_name('staged')} ON {staging} ({self._list(*self.layout.key)})")
+        series = f"s.{self._list(self.layout.key[0])}"
+        one_range_on = f"ORDER BY {series} OFFSET {self.database.transaction_rows - 1} ROWS FETCH FIRST ROW ONLY"
+        rest, done = f"{series} IS NOT NULL", []
+        while True:
+            with self.database.transaction(self.spark) as connection:
+                query = f"SELECT {series} FROM {staging} s WHERE {rest} {one_range_on}"
+                found = _prepared(connection, query, done).executeQuery()
+                last = found.getObject(1) if found.next() else None
+            if last is None:
+                yield rest, done
+                return
+            yield f"{rest} AND {series} <= ?", [*done, last]
+            rest, done = f"{series} > ?", [last]
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
@@ -151,10 +160,29 @@ class JdbcTable:
         columns = self._list(*self.layout.columns)
         return f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s"
 
-    def _execute(self, *statements: str) -> None:
+    def _execute(self, *statements: str, values: Sequence[Any] = ()) -> None:
         with self.database.transaction(self.spark) as connection:
             for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+                _prepared(connection, statement, values).executeUpdate()
+
+    def _divided_by(self, name: str) -> DataFrame:
+        """The table as it is stored, with a partition per connection that takes a range of this column."""
+        column = self._list(name)
+        span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) span"
+        low, high = self._reader(span).load().first()
+        reader = self._reader(self.name)
+        if low != high:
+            reader = reader.options(partitionColumn=column, lowerBound=str(low), upperBound=str(high))
+        return reader.load()
+
+    def _start_of(self, day: int) -> str:
+        """SQL for the stored value at which the day with this number starts."""
+        name = self.layout.split_by
+        is_instant = self.layout.columns[name] == "timestamp"
+        count = day * micros(DAY) if is_instant else day
+        if self._is_counted(name):
+            return f"{count}L"
+        return f"timestamp_micros({count}L)" if is_instant else f"date_from_unix_date({count})"
 
     def _reader(self, relation: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.database.options, dbtable=relation)
@@ -191,3 +219,10 @@ class JdbcTable:
             return (_FROM_COUNT[self.layout.columns[name]](value) if self._is_counted(name) else value).alias(name)
 
         return self.layout.conform(stored.select(*map(restored, self.layout.columns)))
+
+
+def _prepared(connection: Any, statement: str, values: Sequence[Any]) -> Any:
+    prepared = connection.prepareStatement(statement)
+    for place, value in enumerate(values, 1):
+        prepared.setObject(place, value)
+    return prepared

@@ -22,12 +22,14 @@ def schema_text(columns: Mapping[str, str]) -> str:
 class Layout:
     """Column names with their SQL types, the columns that identify a row, and the one that splits the table.
 
-    A timestamp or date in `split_by` splits it by UTC day, any other column by value.
+    A timestamp or date in `split_by` splits it by UTC day, any other column by value. A key that
+    `is_primary` may neither repeat nor be null. Any other, as in a quarantine, only tells what is there already.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...]
     split_by: str | None = None
+    is_primary: bool = True
 
     @property
     def is_daily(self) -> bool:

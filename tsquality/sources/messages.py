@@ -19,7 +19,10 @@ MESSAGE_COLUMNS = {
     "received_at": "timestamp",
 }
 
-REJECTED_MESSAGES = Layout({**MESSAGE_COLUMNS, "reason": "string"}, key=("reading_id",))
+# A resent message keeps its time of first receipt, so only that day has to be searched for it.
+REJECTED_MESSAGES = Layout(
+    {**MESSAGE_COLUMNS, "reason": "string"}, key=("reading_id",), split_by="received_at", is_primary=False
+)
 
 # Of two messages for one turbine and time, the one with the higher number is right.
 NEWEST_MESSAGE = newest("reading_id")

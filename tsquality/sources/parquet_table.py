@@ -11,13 +11,15 @@ hold every date that a faulty clock may send.
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
 from tsquality.functions.time import utc_date
+from tsquality.operators.keys import require_unique
+from tsquality.sources.folders import live_folder, next_folder, settle, switch
 from tsquality.sources.layouts import Layout, schema_text
 from tsquality.workspace import list_folder, observed
 
@@ -31,17 +33,16 @@ class ParquetTable:
     layout: Layout
 
     def create(self) -> None:
-        """Create the folder, unless it exists."""
-        self._writer(self._blank_rows([])).mode("ignore").save(self.path)
+        """Create the folder, unless it exists. After a stopped `replace_all`, this gives it its name back."""
+        settle(self.spark, self.path)
+        self._writer(self._arranged(self._no_rows(), rebalance=False)).mode("ignore").save(self.path)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. The files of the others are not even listed."""
         chosen = self.partitions() if partitions is None else self.partitions().intersection(partitions)
         if not chosen:
-            return self._blank_rows([]).drop(self._partition_name)
-        folders = (f"{self.path}/{self._partition_name}={name}" for name in sorted(chosen))
-        rows = self.spark.read.schema(schema_text(self.layout.columns)).parquet(*folders)
-        return rows.where(F.isnotnull(self.layout.split_by or self.layout.key[0]))
+            return self._no_rows()
+        return self.spark.read.schema(schema_text(self.layout.columns)).parquet(*self._folders(chosen))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
@@ -50,7 +51,8 @@ class ParquetTable:
     def partitions(self, since: str | None = None) -> set[str]:
         """The names of the partitions present, or of a daily table those from a day on."""
         prefix = f"{self._partition_name}="
-        present = {name.removeprefix(prefix) for name in list_folder(self.spark, self.path) if name.startswith(prefix)}
+        names = list_folder(self.spark, self._folder)
+        present = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
         return {name for name in present if since is None or _calendar_order(name) >= _calendar_order(since)}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -60,10 +62,15 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows known to be new. Without `rebalance` there is no shuffle, but more and smaller files."""
-        self._writer(self._arranged(rows, rebalance)).mode("append").save(self.path)
+        self._writer(self._arranged(rows, rebalance)).mode("append").save(self._folder)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks, so that sending them again adds nothing."""
+        """Add the rows whose key the table lacks, so that sending them again adds nothing.
+
+        Raises `RepeatedKeyError`, and stores nothing, if `rows` themselves repeat a primary key.
+        """
+        if self.layout.is_primary:
+            require_unique(rows, self.layout.key)
         if self.partitions():
             rows = rows.join(self.read_near(rows).hint("merge"), list(self.layout.key), "left_anti")
         self.append(rows)
@@ -79,7 +86,7 @@ class ParquetTable:
         """Make `rows` the whole content of the partitions they fall in, and of those among `covering`.
 
         Spark replaces only the partitions that receive a row. A covered partition that is left
-        without any therefore gets a single row of nulls, which `read` passes over.
+        without any is therefore overwritten on its own, with a file of no rows.
         """
         covered = self.partitions().intersection(covering)
         if not covered:
@@ -88,12 +95,18 @@ class ParquetTable:
         names = F.collect_set(self._partition_name).cast("array<string>")
         arranged, written = observed(self._arranged(rows), names=names)
         self._replace_partitions(arranged)
-        if emptied := covered.difference(written.get["names"]):
-            self._replace_partitions(self._blank_rows(emptied))
+        for folder in self._folders(covered.difference(written.get["names"])):
+            self._no_rows().write.mode("overwrite").parquet(folder)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self.overwrite(rows, covering=self.partitions())
+        """Make `rows` the whole content of the table, in a new folder. The old one stays beside it as a backup."""
+        rebuilt = replace(self, path=next_folder(self.path))
+        rebuilt.append(rows)
+        switch(self.spark, self.path, rebuilt.path)
+
+    @property
+    def _folder(self) -> str:
+        return live_folder(self.spark, self.path)
 
     @property
     def _partition_name(self) -> str:
@@ -107,14 +120,20 @@ class ParquetTable:
             return F.lit("all")
         return utc_date(name) if self.layout.columns[name] == "timestamp" else F.col(name)
 
-    def _blank_rows(self, partitions: Collection[str]) -> DataFrame:
-        names = F.explode(F.lit(sorted(partitions)).cast("array<string>")).alias(self._partition_name)
+    def _folders(self, partitions: Collection[str]) -> list[str]:
+        prefix = f"{self._folder}/{self._partition_name}="
+        return [prefix + name for name in sorted(partitions)]
+
+    def _no_rows(self) -> DataFrame:
         nulls = {name: f"cast(NULL AS {kind})" for name, kind in self.layout.columns.items()}
-        return self.spark.range(1, numPartitions=1).select(*named(nulls), names).where(F.lit(bool(partitions)))
+        return self.spark.range(1, numPartitions=1).select(*named(nulls)).where("false")
 
     def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Rebalancing gathers each day's rows into files of a good size, and splits a large day."""
-        rows = self.layout.conform(rows).withColumn(self._partition_name, self.partition)
+        """A null key fails the write. Rebalancing gathers each day's rows into files of a good size."""
+        rows = self.layout.conform(rows)
+        for name in self.layout.key if self.layout.is_primary else ():
+            rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"the key column {name} must not be null")))
+        rows = rows.withColumn(self._partition_name, self.partition)
         return rows.hint("rebalance", self._partition_name) if rebalance else rows
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
@@ -122,7 +141,7 @@ class ParquetTable:
         return ordered.write.format("parquet").partitionBy(self._partition_name)
 
     def _replace_partitions(self, arranged: DataFrame) -> None:
-        self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._folder)
 
 
 def _calendar_order(day: str) -> list[int]:

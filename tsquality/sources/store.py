@@ -39,9 +39,13 @@ class Store:
         self.series.create()
         self.summaries.create()
 
-    def latest_times(self, with_values: bool = False) -> DataFrame:
-        """Each turbine's latest stored time, and on request the measures stored there."""
-        rows = self.series.read_latest() if isinstance(self.series, JdbcTable) else self.series.read()
+    def latest_times(self, with_values: bool = False, since: str | None = None) -> DataFrame:
+        """Each turbine's latest stored time, and on request the measures stored there.
+
+        Turbines without a row `since` that day may be left out, which saves reading the days before it.
+        """
+        series = self.series
+        rows = series.read_latest() if isinstance(series, JdbcTable) else series.read(series.partitions(since))
         return latest_times(rows, TURBINES, with_values)
 
     def row_counts(self, by: Sequence[str], **aggregates: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stream jobs whose results reach across days: the cleaned series, gap fills and reporting periods.
 
 A late or corrected value changes the fills from the value before it to the one after it. The jobs
-that fill find these two in a table with one row per turbine and day, and derive only what lies between.
+that fill find these two in their `Coverage`, and read and derive only what lies between.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import named
-from tsquality.functions.time import DAY, HOUR, add_steps, midnight, steps_between, utc_date
+from tsquality.functions.time import HOUR, add_steps, micros, midnight, utc_date
 from tsquality.operators.cleaning import CleanedSeries
 from tsquality.operators.columns import finite_values
 from tsquality.operators.fill import bridge_gaps, with_next_reading
 from tsquality.operators.grid import readings_on_steps, step_means
+from tsquality.operators.groups import Groups
 from tsquality.operators.incremental import after_marks
+from tsquality.operators.joins import Lookup
 from tsquality.operators.keys import keyed
 from tsquality.operators.runs import merge_periods, short_periods
 from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
@@ -26,7 +28,8 @@ from tsquality.series import MEASURES, POWER, TURBINES
 from tsquality.sources.layouts import Layout
 from tsquality.sources.messages import current_series, message_log, quarantine_messages
 from tsquality.streaming.baseline import fixed_marks_and_fences
-from tsquality.streaming.revision import TURBINE_DAY, Revision, calendars, is_inside
+from tsquality.streaming.coverage import RUNS, Coverage
+from tsquality.streaming.revision import TURBINE_DAY, Revision, calendars, is_inside, names_of, rows_on
 from tsquality.streaming.runner import POWER_ONLY, TIMES_ONLY, StreamJob
 from tsquality.workspace import checkpoint, checkpoint_with, concurrently, materialize
 
@@ -77,6 +80,8 @@ class ContinuousLoad(StreamJob):
         self.log = self.table("log", message_log(TURBINES))
         self.series = self.table("series", LIVE_SERIES)
         self.summaries = self.table("summaries", LIVE_SUMMARIES)
+        kinds = {"stored": "true", **{name: f"measured_{name} > 0" for name in MEASURES}}
+        self.coverage = Coverage(self.table("coverage", RUNS), self.summaries, kinds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = finite_values(after_marks(keyed(batch, TURBINES), self.marks, TURBINES), MEASURES)
@@ -95,9 +100,10 @@ class ContinuousLoad(StreamJob):
         cleaned = CleanedSeries(_STRETCHES, on_steps, self.fences, longest=revision.longest_hours + 2)
         steps = materialize(cleaned.flag(cleaned.with_origins().where(is_inside(F.col("ts")))))
         measured = named({f"measured_{name}": f"count_if({name}_origin = 'observed')" for name in MEASURES})
-        # The summaries tell a repeated batch what to derive, so they must change last.
         revision.replace(self.series, steps)
         revision.replace(self.summaries, summarise_days(steps, TURBINES, "power_output", *measured))
+        # The coverage tells a repeated batch what to derive, so it must change last.
+        self.coverage.revise(revision)
 
     def _revision(self, arrived: DataFrame) -> Revision:
         """The whole days that each changed day can affect.
@@ -108,19 +114,16 @@ class ContinuousLoad(StreamJob):
         """
         new_values = {f"new_{name}": F.count_if(self.fences[name].admits(name)) for name in MEASURES}
         changed = with_date(arrived, TURBINES).groupBy(*TURBINE_DAY).agg(*named(new_values))
-        landmarks = {"stored": f"if(is_stored, {DATE}, NULL)"}
-        firsts, lasts = [DATE, f"{DATE}_before"], [DATE, "if(stored_before IS NULL, last_day, NULL)"]
+        firsts, lasts = [DATE, f"{DATE}_before", "stored_before"], [DATE, "if(stored_before IS NULL, last_day, NULL)"]
         for name in MEASURES:
-            landmarks[name] = f"if(measured_{name} > 0, {DATE}, NULL)"
-            has_value = f"new_{name} > 0 OR measured_{name} > 0"
+            has_value = f"new_{name} > 0 OR had_{name}"
             firsts.append(f"if({has_value}, coalesce({name}_before, first_day), NULL)")
             lasts.append(f"if({has_value}, coalesce({name}_after, last_day), NULL)")
+        ends = {"first_day": f"min(least({DATE}, first_stored))", "last_day": f"max(greatest({DATE}, last_stored))"}
         reaches = (
-            calendars(self.summaries.read(), changed)
-            .with_columns(landmarks)
-            .neighbours(DATE, *landmarks)
-            .aggregate(_CALENDAR_ENDS)
-            .where("is_changing")
+            Groups(TURBINES.keys, (DATE,), self.coverage.around(changed))
+            .neighbours(DATE)
+            .aggregate(ends)
             .with_columns({"earliest": f"least({', '.join(firsts)})", "latest": f"greatest({', '.join(lasts)})"})
             .with_columns({"start_ts": midnight("earliest"), "end_ts": midnight("latest + 1 + int(latest = last_day)")})
         )
@@ -137,6 +140,7 @@ class GapFills(StreamJob):
         self.log = self.table("log", message_log(POWER))
         self.fills = self.table("fills", FILLS)
         self.last_known_hours = self.table("last_known_hours", LAST_KNOWN_HOURS)
+        self.coverage = Coverage(self.table("coverage", RUNS), self.last_known_hours, {"power": "true"})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = finite_values(keyed(batch, POWER), POWER.values)
@@ -147,12 +151,13 @@ class GapFills(StreamJob):
             return
         spec = _STRETCHES.with_values("power_output")
         known = with_next_reading(step_means(current_series(revision.inside(self.log), spec), spec), spec)
-        ends_day = ~utc_date("next_time").eqNullSafe(utc_date("ts"))
-        ends = checkpoint(known.where(ends_day | (F.col("next_time") > add_steps("ts", 1, HOUR))))
-        fills = bridge_gaps(ends, spec).withColumnsRenamed({"ts": "hour_ts", "gap_rows": "gap_hours"})
-        # The known hours tell a repeated batch what to derive, so they must change last.
-        revision.replace(self.fills, fills)
+        ends_day = ~utc_date("_next.ts").eqNullSafe(utc_date("ts"))
+        ends = checkpoint(known.where(ends_day | (F.col("_next.ts") > add_steps("ts", 1, HOUR))))
+        fills = bridge_gaps(ends, spec, revision.longest_hours * micros(HOUR))
+        revision.replace(self.fills, fills.withColumnsRenamed({"ts": "hour_ts", "gap_rows": "gap_hours"}))
+        # The known hours and their coverage tell a repeated batch what to derive, so they must change last.
         revision.replace(self.last_known_hours, ends.where(ends_day))
+        self.coverage.revise(revision)
 
     def _revision(self, arrived: DataFrame) -> Revision:
         """Around each changed day that has or had power: out to the last known hours of the nearest such days."""
@@ -161,7 +166,9 @@ class GapFills(StreamJob):
             "start_ts": F.coalesce("ts_before", midnight("first_day")),
             "end_ts": F.coalesce(add_steps("ts_after", 1, HOUR), midnight("last_day + 1")),
         }
-        days = calendars(with_date(self.last_known_hours.read(), POWER), changed).where("is_stored OR new_values > 0")
+        nearest = F.explode(F.array("power_before", DATE, "power_after")).alias(DATE)
+        known = rows_on(self.last_known_hours, self.coverage.around(changed).select("turbine_id", nearest))
+        days = calendars(known, changed).where("is_stored OR new_values > 0")
         reaches = days.neighbours("ts").aggregate(_CALENDAR_ENDS).where("is_changing").with_columns(reach)
         return Revision(merge_periods(reaches, TURBINES.keys))
 
@@ -179,12 +186,26 @@ class ReportingPeriods(StreamJob):
         arrived, reach = checkpoint_with(
             short_periods(keyed(batch, TURBINES), TURBINES, REPORTING_PAUSE),
             first_day=F.date_sub(utc_date("min(start_ts)"), 1).cast("string"),
-            whole_days=steps_between("min(start_ts)", "max(end_ts)", DAY),
         )
         if reach["first_day"] is None:
             return
-        # Periods are stored by the day they end, so those out of the batch's reach are never read.
-        days = self.periods.partitions(reach["first_day"])
-        most_periods = (reach["whole_days"] + 2 + len(days)) * (DAY // REPORTING_PAUSE)
-        periods = arrived.unionByName(self.periods.read(days))
-        self.periods.overwrite(merge_periods(periods, TURBINES.keys, REPORTING_PAUSE, most_periods), covering=days)
+        before = self._within_reach(arrived, reach["first_day"])
+        after = merge_periods(arrived.unionByName(before), TURBINES.keys, REPORTING_PAUSE)
+        signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+        changes = Lookup.of(
+            signed.groupBy(*PERIODS.columns).agg(F.expr("sum(change) AS change")).where("change != 0"),
+            PERIODS.columns,
+            days=names_of(self.periods.partition),
+        )
+        if days := changes.metrics["days"]:
+            added = changes.rows.where("change > 0").drop("change")
+            self.periods.overwrite(changes.join(self.periods.read(days), "anti").unionByName(added), covering=days)
+
+    def _within_reach(self, arrived: DataFrame, first_day: str) -> DataFrame:
+        """The stored periods that their turbine's arrivals may touch. Those that ended earlier are never read."""
+        spans = arrived.groupBy("turbine_id").agg(
+            add_steps("min(start_ts)", -1, REPORTING_PAUSE).alias("earliest"),
+            add_steps("max(end_ts)", 1, REPORTING_PAUSE).alias("latest"),
+        )
+        stored = self.periods.read(self.periods.partitions(first_day)).join(spans, "turbine_id")
+        return checkpoint(stored.where("end_ts >= earliest AND start_ts <= latest").select(*PERIODS.columns))

@@ -78,5 +78,5 @@ class AnomalyAlerts(PerDayJob):
 
     def derive(self, messages: DataFrame) -> DataFrame:
         readings = with_day_moments(current_days(messages, POWER), POWER, self.rule.target)
-        alerts = readings.where(self.rule.holds("day_mean", "day_deviation"))
-        return alerts.select(*POWER.columns, self.rule.threshold("day_mean", "day_deviation").alias("threshold"))
+        alerts = readings.where(self.rule.holds("_day_mean", "_day_deviation"))
+        return alerts.select(*POWER.columns, self.rule.threshold("_day_mean", "_day_deviation").alias("threshold"))

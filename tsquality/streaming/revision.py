@@ -27,12 +27,17 @@ class Revision:
         self._turbine_days = Lookup.of(
             last_hour.select("turbine_id", days, "start_ts", "end_ts"),
             ["turbine_id", "_day"],
-            days=_names_of(F.col("_day")),
+            days=names_of(F.col("_day")),
             longest_hours=F.max(steps_between("start_ts", "end_ts", HOUR)),
         )
         self.days: list[str] = self._turbine_days.metrics["days"]
         self.longest_hours: int | None = self._turbine_days.metrics["longest_hours"]
 
+    @property
+    def turbine_days(self) -> DataFrame:
+        """The turbines and days that the stretches reach into."""
+        return self._turbine_days.rows.selectExpr("turbine_id", f"_day AS {DATE}")
+
     def inside(self, table: ParquetTable) -> DataFrame:
         """The table's rows within the stretches, each with its stretch's `start_ts` and `end_ts`."""
         return self._with_stretches(table, "inner").where(is_inside(_time(table))).drop("_day")
@@ -41,7 +46,7 @@ class Revision:
         """Likewise the rows of the hour before each stretch and of the hour after it."""
         stretches = self._turbine_days.rows.where(F.col("_day") == utc_date("start_ts")).drop("_day")
         hours = stretches.withColumn("_hour", F.explode(F.array(add_steps("start_ts", -1, HOUR), "end_ts")))
-        wanted = Lookup.of(hours, ["turbine_id", "_hour"], days=_names_of(utc_date("_hour")))
+        wanted = Lookup.of(hours, ["turbine_id", "_hour"], days=names_of(utc_date("_hour")))
         rows = table.read(wanted.metrics["days"]).withColumn("_hour", floor_time(table.layout.split_by, HOUR))
         return wanted.join(rows).drop("_hour")
 
@@ -54,6 +59,12 @@ class Revision:
         return self._turbine_days.join(table.read(self.days).withColumn("_day", table.partition), how)
 
 
+def rows_on(table: ParquetTable, turbine_days: DataFrame) -> DataFrame:
+    """A daily table's rows of some turbines and days, with their `stat_date`. No other day is read."""
+    wanted = Lookup.of(turbine_days.dropna().distinct(), TURBINE_DAY, days=names_of(F.col(DATE)))
+    return wanted.join(table.read(wanted.metrics["days"]).withColumn(DATE, table.partition), "semi")
+
+
 def is_inside(time: Column) -> Column:
     """Whether a time lies within its row's stretch."""
     return (time >= F.col("start_ts")) & (time < F.col("end_ts"))
@@ -73,5 +84,6 @@ def _time(table: ParquetTable) -> Column:
     return midnight(name) if table.layout.columns[name] == "date" else F.col(name)
 
 
-def _names_of(day: Column) -> Column:
+def names_of(day: Column) -> Column:
+    """The aggregate that names the days as a daily table does."""
     return F.collect_set(day).cast("array<string>")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tsquality.series import TURBINES
+from tsquality.sources.inbox import watch
 from tsquality.sources.layouts import Layout, schema_text
 from tsquality.sources.messages import MESSAGE_COLUMNS
 from tsquality.sources.parquet_table import ParquetTable
@@ -41,7 +42,7 @@ class StreamJob(ABC):
     def read_inbox(self, inbox: str, **options: str) -> DataFrame:
         """The stream of a folder in which Parquet files of messages appear."""
         schema = schema_text({name: MESSAGE_COLUMNS[name] for name in self.message_columns})
-        return self.spark.readStream.schema(schema).options(**options).parquet(inbox)
+        return watch(self.spark).schema(schema).options(**options).parquet(inbox)
 
     def deliver(self, arrivals: DataFrame, inbox: str) -> None:
         """Add archived arrivals to an inbox, in the form that `read_inbox` reads."""

@@ -47,7 +47,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder of any Hadoop file system. A missing folder has none."""
-    files, path = _on_file_system(spark, folder)
+    files, path = on_file_system(spark, folder)
     return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
 
@@ -63,11 +63,12 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(token)
-        files, path = _on_file_system(spark, folder)
+        files, path = on_file_system(spark, folder)
         files.delete(path, True)
 
 
-def _on_file_system(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+def on_file_system(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a folder, and the folder's path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
