@@ -15,7 +15,7 @@ from tsquality.llm.quality import drop_low_quality
 from tsquality.llm.queries import WEIGHT_CYCLE, read_corpus_table
 from tsquality.llm.sharding import write_shards
 from tsquality.llm.simhash import drop_near_duplicates
-from tsquality.workspace import new_folder, write_table
+from tsquality.workspace import new_folder, scratch_space
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    A stage's own intermediate tables are removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, write_result) = STAGES
     for name, stage in earlier:
-        docs = write_table(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.schema(docs.schema).parquet(folder)
     return write_result(spark, docs, sf_dir)

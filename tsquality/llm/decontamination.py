@@ -60,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` hits no word."""
-    return matching(docs, document_key(), _Index.of(benchmark, rule).hits(docs).select("key"), "anti")
+    return matching(docs, _Index.of(benchmark, rule).hits(docs), "anti")
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

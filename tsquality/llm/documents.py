@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,24 +12,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tsquality.workspace import checkpoint
 
-def document_key(*also: str) -> Column:
+_BITMAP_WORDS = 2**20
+
+
+def document_key() -> Column:
     """A join key that tells documents apart even where `doc_id` is null or repeated.
 
-    It is never null and sorts by `doc_id`, nulls last. Rows share it only if they agree in id,
-    text and the columns named in `also`, so copies under different ids do not make it hot.
+    It is never null and sorts by `doc_id`, nulls last. Rows share it only if they agree in id and
+    text, so copies under different ids do not make it hot.
     """
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"), *also)
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """The semi or anti join of `docs`, by the expression `key`, with a table of one column.
+def matching(docs: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+    """The semi or anti join of `docs` with a stored table whose column `key` holds `document_key`s.
 
-    `keys` should be a stored table. Spark then broadcasts it only if its size allows, and
-    otherwise splits the partitions that repeated rows have made too large.
+    The keys grow with the corpus, so only a bitmap of their hashes is broadcast, whose size is
+    bounded. A text whose bit is not set has no match and stays in its task. The others are shuffled
+    and joined exactly, and Spark splits the partitions that repeated rows have made too large.
     """
-    aside = SetAside.of(docs, key=key)
-    return aside.restore(aside.rows.join(keys.toDF("key"), "key", how))
+    aside = SetAside.of(docs, key=document_key())
+    word, bit = F.pmod(F.xxhash64("key"), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(xxhash64(key) >>> 58))")
+    bitmap = checkpoint(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    marked = aside.rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = marked.where(is_set).join(keys.select("key").hint("merge"), "key", how)
+    return aside.restore(joined if how == "semi" else joined.unionByName(marked.where(~is_set)))
 
 
 def seeded_hash(seed: int) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tsquality.llm.documents import document_key, matching, per_text
+from tsquality.functions.names import named
+from tsquality.llm.documents import SetAside, per_text
 from tsquality.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from tsquality.operators.joins import Lookup
 from tsquality.workspace import materialize
@@ -67,13 +68,19 @@ def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFra
     Copies of a text count once in a model, so they cannot become its norm. Each row is judged by
     its own text, language and source alone, whatever its id and other columns. No rows give no rows.
     """
-    return _judged(docs, rule).select("key.doc_id", *COUNTS, "base_failed", "distance", "kept")
+    judged = _judged(docs.select("doc_id", *named(_measures())), rule)
+    return judged.select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
 
 def drop_low_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """The rows of `docs`, unchanged, that `judge_quality` keeps."""
-    rejected = materialize(_judged(docs, rule).where("NOT kept").select("key").distinct())
-    return matching(docs, document_key("lang", "source"), rejected, "anti")
+    """The rows of `docs`, unchanged, that `judge_quality` keeps. They are stored with their counts, not shuffled."""
+    aside = SetAside.of(docs, **_measures())
+    return aside.restore(_judged(aside.rows, rule).where("kept"))
+
+
+def _measures() -> dict[str, Column]:
+    counts = per_text(_counts, StructType([StructField(name, LongType()) for name in COUNTS]))
+    return {"origin": F.struct("lang", "source"), "text_hash": F.xxhash64("text"), "counts": counts}
 
 
 def _counts(data: bytes) -> tuple[int, ...]:
@@ -102,18 +109,12 @@ def _repeated_words(words: list[bytes]) -> int:
     return np.count_nonzero(np.convolve(repeats, (1, 1, 1)))
 
 
-def _judged(docs: DataFrame, rule: QualityRule) -> DataFrame:
-    """The texts are read once. Everything after that works on the stored counts."""
-    counts = per_text(_counts, StructType([StructField(name, LongType()) for name in COUNTS]))
-    keyed = docs.select(document_key("lang", "source").alias("key"), counts.alias("counts"))
+def _judged(rows: DataFrame, rule: QualityRule) -> DataFrame:
+    """`rows` hold the `_measures`. These are taken once, and everything after that works on the stored counts."""
+    fails = f"n_words < {rule.least_words} OR 100 * n_repeat_words > {rule.most_repeated_percent} * n_words"
     measured = (
-        materialize(keyed.select("key", "counts.*"))
-        .selectExpr(
-            "*",
-            "struct(key.lang, key.source) AS origin",
-            f"n_words < {rule.least_words} OR 100 * n_repeat_words > {rule.most_repeated_percent} * n_words"
-            " AS base_failed",
-        )
+        materialize(rows.select("*", "counts.*").drop("counts"))
+        .withColumn("base_failed", F.expr(fails))
         .selectExpr("*", *(f"CASE WHEN NOT base_failed THEN {sql} END AS {name}" for name, sql in _FEATURES.items()))
     )
     limit = chi_square_quantile(rule.confidence, len(_FEATURES)) ** 0.5
@@ -127,7 +128,7 @@ def _judged(docs: DataFrame, rule: QualityRule) -> DataFrame:
 
 def _models(passed: DataFrame, rule: QualityRule) -> Lookup:
     """For each `origin`, the model of the narrowest group around it that has enough documents."""
-    different = materialize(passed.select("origin", "key.text_hash", *_FEATURES).distinct().drop("text_hash"))
+    different = materialize(passed.select("origin", "text_hash", *_FEATURES).distinct().drop("text_hash"))
     models = fit_mcd(different.withColumn("group", _enclosing_groups()), list(_FEATURES), rule.support)
     usable = Lookup.of(models.where(f"n_points >= {rule.least_documents} OR group.level = 0"), ["group"])
     choices = usable.join(different.select("origin").distinct().withColumn("group", _enclosing_groups()))

@@ -62,11 +62,11 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
     """
     per_key = _with_leaders(docs, rule).groupBy("key", F.expr("key = leader AS leads")).count()
     doubled = materialize(per_key.where("NOT leads OR count > 1"))
-    single = matching(docs, document_key(), doubled.select("key"), "anti")
-    repeated_leaders = doubled.where("leads").select("key")
+    single = matching(docs, doubled, "anti")
+    repeated_leaders = doubled.where("leads")
     if repeated_leaders.isEmpty():
         return single
-    return single.union(_one_per_key(matching(docs, document_key(), repeated_leaders, "semi")))
+    return single.union(_one_per_key(matching(docs, repeated_leaders, "semi")))
 
 
 def _fingerprint(data: bytes, shingle_words: int) -> int:
