@@ -26,7 +26,8 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
 
     def log_ratio(gram):
         in_raw = (raw[gram] + 1) / (raw.total() + buckets)
-        return math.log((target[gram] + buckets * in_raw) / (target.total() + buckets) / in_raw)
+        smoothed = target[gram] + buckets * in_raw
+        return math.log(smoothed / (target.total() + buckets) / in_raw) + target[gram] / (2 * smoothed**2)
 
     corpora = (documents(spark, enumerate(corpus)) for corpus in (texts, wanted))
     found = frame_of(importance_resample(*corpora, ResamplingRule(0.5, buckets))).sort_values("doc_id")
@@ -34,11 +35,11 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    docs = documents(spark, [(n, "ab"[n % 2]) for n in range(20_000)])
+    docs = documents(spark, [(n, "ab"[n % 2]) for n in range(100_000)])
     target = documents(spark, [(n, "aaab"[n % 4]) for n in range(20_000)])
     found = frame_of(importance_resample(docs, target, ResamplingRule(0.05, buckets=64)))
-    assert found.selected.sum() == 1000
-    assert (found.doc_id[found.selected] % 2 == 0).mean() == pytest.approx(0.75, abs=0.04)
+    assert found.selected.sum() == 5000
+    assert (found.doc_id[found.selected] % 2 == 0).mean() == pytest.approx(0.75, abs=0.02)
 
 
 def test_held_out_labels_of_the_sample_are_recovered(spark, data_root):

@@ -110,8 +110,12 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 
 
 def _log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """The raw model gives every bucket one more n-gram. The target model starts from as many raw ones."""
+    """The raw model gives every bucket one more n-gram. The target model starts from as many raw ones.
+
+    The logarithm of a small count is too low on average, by half its variance. That is added back,
+    or a small target would hold every long document's length against it.
+    """
     prior = len(raw)
     raw_model = (raw + 1) / (raw.sum() + prior)
-    target_model = (target + prior * raw_model) / (target.sum() + prior)
-    return np.log(target_model / raw_model)
+    smoothed = target + prior * raw_model
+    return np.log(smoothed / smoothed.sum() / raw_model) + target / (2 * smoothed**2)
