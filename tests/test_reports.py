@@ -1,5 +1,9 @@
 """Reports against answers worked out by hand."""
 
+from statistics import mean, stdev
+
+import pytest
+
 from tests.building import START, frame, hour, power_rows, write_snapshot
 from tests.comparing import assert_rows, rows_of
 from tsquality import MEASURES
@@ -8,7 +12,7 @@ from tsquality.plans.outliers import suspected_error_codes
 from tsquality.plans.summaries import standstill_losses
 from tsquality.reports.coverage import delay_percentiles
 from tsquality.reports.distributions import recurring_outliers
-from tsquality.reports.production import daily_energy
+from tsquality.reports.production import daily_energy, roll_up_power
 
 
 def test_a_code_stands_out_from_spikes_however_often_these_coincide(spark):
@@ -48,3 +52,13 @@ def test_energy_follows_straight_lines_across_midnights(spark):
     readings = power_rows(spark, [(1, 20.5, 2.0), (1, 22, 0.0), (1, 23, None), (1, 48, 2.6), (2, 0, 1.0)])
     first, second = (hour(number).date() for number in (0, 24))
     assert_rows(daily_energy(readings), [(1, first, 3.5, 1.5 + 0.2, 2, 0.2), (1, second, 24, 33.6, 24, 33.6)])
+
+
+def test_weeks_of_unequal_size_merge_precisely_far_from_zero(spark):
+    values = {1: [99999.01] * 9 + [99999.02, 99999.04], 2: [6553.51] * 11, 3: [0.5]}
+    rows = [(turbine, 40 * place, value) for turbine, series in values.items() for place, value in enumerate(series)]
+    found = {row.turbine_id: row for row in roll_up_power(power_rows(spark, rows)).where("week_start IS NULL").collect()}
+    for turbine, series in {1: values[1], None: [value for _, _, value in rows]}.items():
+        expected = (len(series), min(series), max(series), mean(series), stdev(series))
+        assert found[turbine][3:] == pytest.approx(expected, rel=1e-12, abs=1e-10)
+    assert (found[2].stddev_power_output, found[3].stddev_power_output) == (0, None)

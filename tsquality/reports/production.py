@@ -38,17 +38,33 @@ RUNNING_SPEED = 4.0
 
 _LONGEST_MEASURED_SPAN = timedelta(minutes=90)
 
+_WEEK_MOMENTS = {
+    "n": "count(*)",
+    "lowest": "min(power_output)",
+    "highest": "max(power_output)",
+    "total": "sum(power_output)",
+    "squares": "var_pop(power_output) * count(*)",
+}
+
 
 def roll_up_power(series: DataFrame) -> DataFrame:
-    """Power statistics at the `grain`s 'turbine_week', 'turbine', 'fleet_week' and 'fleet', from one shuffle."""
+    """Power statistics at the `grain`s 'turbine_week', 'turbine', 'fleet_week' and 'fleet'.
+
+    Each reading is aggregated once, into its turbine's week. The coarser grains merge the weeks' moments.
+    """
     values = finite_values(series, ["power_output"]).where("power_output IS NOT NULL")
-    grain = "array('turbine_week', 'turbine', 'fleet_week', 'fleet')[int(grouping_id())]"
-    return (
-        values.withColumn("week_start", week_start(utc_date("ts")))
-        .cube("turbine_id", "week_start")
-        .agg(*named({"grain": grain, "value_count": "count(*)"}), *statistics("power_output"))
-        .select("grain", "turbine_id", "week_start", "value_count", *statistic_names("power_output"))
-    )
+    weeks = values.groupBy("turbine_id", week_start(utc_date("ts")).alias("week_start")).agg(*named(_WEEK_MOMENTS))
+    mean = "sum(total) / sum(n)"
+    # This equals sum(n * (the week's mean - mean)^2). Unlike a difference of squares, it stays precise far from zero.
+    between = f"greatest(0, regr_sxy(total, total / n) - {mean} * regr_sxy(n, total / n))"
+    spread = f"sqrt(try_divide(if(min(lowest) = max(highest), 0, sum(squares) + {between}), sum(n) - 1))"
+    merged = {
+        "grain": "array('turbine_week', 'turbine', 'fleet_week', 'fleet')[int(grouping_id())]",
+        "value_count": "sum(n)",
+        **dict(zip(statistic_names("power_output"), ("min(lowest)", "max(highest)", mean, spread))),
+    }
+    grains = weeks.cube("turbine_id", "week_start").agg(*named(merged))
+    return grains.select("grain", "turbine_id", "week_start", "value_count", *statistic_names("power_output"))
 
 
 def fleet_hours(cleaned: CleanedSeries) -> DataFrame:
