@@ -54,10 +54,11 @@ def test_energy_follows_straight_lines_across_midnights(spark):
     assert_rows(daily_energy(readings), [(1, first, 3.5, 1.5 + 0.2, 2, 0.2), (1, second, 24, 33.6, 24, 33.6)])
 
 
-def test_weeks_of_unequal_size_merge_precisely_far_from_zero(spark):
+def test_the_rollup_of_unequal_weeks_stays_precise_far_from_zero(spark):
     values = {1: [99999.01] * 9 + [99999.02, 99999.04], 2: [6553.51] * 11, 3: [0.5]}
     rows = [(turbine, 40 * place, value) for turbine, series in values.items() for place, value in enumerate(series)]
-    found = {row.turbine_id: row for row in roll_up_power(power_rows(spark, rows)).where("week_start IS NULL").collect()}
+    histories = roll_up_power(power_rows(spark, rows)).where("week_start IS NULL")
+    found = {row.turbine_id: row for row in histories.collect()}
     for turbine, series in {1: values[1], None: [value for _, _, value in rows]}.items():
         expected = (len(series), min(series), max(series), mean(series), stdev(series))
         assert found[turbine][3:] == pytest.approx(expected, rel=1e-12, abs=1e-10)
