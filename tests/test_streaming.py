@@ -218,6 +218,19 @@ def test_every_job_survives_a_repeat_of_each_batch(spark, tmp_path):
             outcome.result()
 
 
+def test_changes_many_days_apart_in_one_batch_give_the_whole_series(spark, folder, tmp_path):
+    chance, rows = random.Random(11), []
+    for reading_id in range(2400):
+        time = hour(chance.randrange(0, 24 * 14, 7) + chance.choice([0.5, *[0] * 12]))
+        measures = (chance.choice([None, 1e6, *[usual] * 4]) for usual in (8.0, 180.0, chance.uniform(1, 8)))
+        rows.append((reading_id, time, chance.randrange(100), *measures, hour(0)))
+    job = ContinuousLoad(spark, folder, frame(spark, SERIES.columns, HISTORY))
+    for batch in (rows[:1800], rows[1800:2100], rows[2100:]):
+        send(job, tmp_path / "inbox", batch)
+    snapshot = write_snapshot(tmp_path, turbine_readings=rows, stored_readings=HISTORY)
+    assert_same(job.series.read(), run_sql(streams_sql.STREAM_LOAD, snapshot))
+
+
 def stop_before_writing(job, table: ParquetTable, tmp_path, monkeypatch) -> str:
     """Run two batches, the second stopping once before it writes `table`. Returns a snapshot of all messages."""
     *earlier, last = sparse_batches(seed=10)

@@ -114,7 +114,8 @@ class ContinuousLoad(StreamJob):
         """
         new_values = {f"new_{name}": F.count_if(self.fences[name].admits(name)) for name in MEASURES}
         changed = with_date(arrived, TURBINES).groupBy(*TURBINE_DAY).agg(*named(new_values))
-        firsts, lasts = [DATE, f"{DATE}_before", "stored_before"], [DATE, "if(stored_before IS NULL, last_day, NULL)"]
+        firsts = [DATE, f"greatest({DATE}_before, stored_before)"]
+        lasts = [DATE, "if(stored_before IS NULL, last_day, NULL)"]
         for name in MEASURES:
             has_value = f"new_{name} > 0 OR had_{name}"
             firsts.append(f"if({has_value}, coalesce({name}_before, first_day), NULL)")
