@@ -95,14 +95,20 @@ def _with_notices(files: DataFrame) -> DataFrame:
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped `frequency` of each `term` in the lower-case `text` of each key."""
+    """The damped `frequency` of each `term` in each row's lower-case `text`.
+
+    Terms are counted as runs of the row's sorted array, so a task holds those of only one text at a time.
+    """
     words = F.regexp_extract_all(F.replace("text", F.lit("licenc"), F.lit("licens")), F.lit(_TOKEN), 0)
     pairs = "array_compact(transform(words, (word, place) -> word || ' ' || get(words, place + 1)))"
+    ends = "array_compact(transform(terms, (term, place) -> if(term = get(terms, place + 1), NULL, place)))"
+    runs = "transform(ends, (place, run) -> struct(terms[place] AS term, place - nvl(get(ends, run - 1), -1) AS n))"
     return (
         texts.select(*keys, words.alias("words"))
-        .selectExpr(*keys, f"explode(words || {pairs}) AS term")
-        .groupBy(*keys, "term")
-        .agg(F.expr("1 + ln(count(*)) AS frequency"))
+        .selectExpr(*keys, f"sort_array(words || {pairs}) AS terms")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr(*keys, f"inline({runs})")
+        .selectExpr(*keys, "term", "1 + ln(n) AS frequency")
     )
 
 
