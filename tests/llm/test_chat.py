@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from statistics import mean
 
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.building import LONG_TEXT, with_extras
-from tsquality.llm.chat import ChatTemplate, format_conversations
-from tsquality.llm.reply_trees import best_branches, link_turns
+from tsquality.llm.chat import ChatTemplate, format_conversations, format_logs
+from tsquality.llm.reply_trees import best_branches
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn int, role string, text string"
@@ -24,9 +25,9 @@ def read_back(formatted, template=ChatTemplate()):
     return {conv_id: (list(map(tuple, turns)), masked) for conv_id, turns, masked in rows.collect()}
 
 
-def test_best_branches_equal_those_of_all_paths(strained):
+def test_best_branches_equal_those_of_all_paths(session):
     chance, rows, expected = random.Random(4), [], []
-    for conv_id, (size, reach) in enumerate([(1, 1), (19, 1), (40, 3), (60, 60)]):
+    for conv_id, (size, reach) in enumerate([(1, 1), (19, 1), (40, 3), (60, 60), (16, 1)]):
         parents = [None, *(chance.randrange(max(0, node - reach), node) for node in range(1, size))]
         scores = chance.choices([None, 0.0, 1.0, 2.0], k=size)
         rows += [(conv_id, node, parents[node], "user", f"text {node}", scores[node]) for node in range(size)]
@@ -37,7 +38,7 @@ def test_best_branches_equal_those_of_all_paths(strained):
         means = {path[-1]: mean([scores[node] for node in path if scores[node] is not None] or [-1]) for path in paths}
         for branch, path in enumerate(sorted(paths, key=lambda path: (-means[path[-1]], -len(path), path[-1]))[:3], 1):
             expected += [(conv_id, branch, position, f"text {node}") for position, node in enumerate(path)]
-    found = best_branches(with_extras(frame(strained, MESSAGES, rows), "node", "branch", "depth"), branches=3)
+    found = best_branches(with_extras(frame(session, MESSAGES, rows), "node", "branch", "contents"), branches=3)
     assert rows_of(found.select("conv_id", "branch", "position", "text")) == expected
 
 
@@ -50,7 +51,7 @@ def test_better_reply_is_formatted_with_its_mask(spark):
     assert (found.leaf_id, found.score, found.loss_spans) == (3, 1.0, [(len(prompt), 7)])
 
 
-def test_broken_trees(spark):
+def test_broken_trees(session):
     rows = [
         (1, 1, 99, "user", "parent is missing", float("nan")),
         (1, 2, 1, "assistant", "lower version", 1.0),
@@ -62,7 +63,7 @@ def test_broken_trees(spark):
         (3, 1, 1, "user", "its own parent", None),
         (None, None, None, None, None, None),
     ]
-    assert read_back(format_conversations(frame(spark, MESSAGES, rows))) == {
+    assert read_back(format_conversations(frame(session, MESSAGES, rows))) == {
         1: ([("user", "parent is missing"), ("assistant", "higher version")], ["higher version"]),
         2: ([("user", "beside a cycle")], []),
         None: ([("", "")], []),
@@ -77,7 +78,7 @@ def test_any_text_survives_and_none_forges_a_marker(spark, template):
     texts = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(239)] + [LONG_TEXT]
     roles = ["user", "assistant", template.turn_end, "assistant"]
     turns = frame(spark, TURNS, [(n // 4, n % 4, roles[n % 4], text) for n, text in enumerate(texts)])
-    formatted = format_conversations(link_turns(turns), template)
+    formatted = format_logs(turns, template)
     conversations = [texts[first : first + 4] for first in range(0, len(texts), 4)]
     expected = {conv_id: (list(zip(roles, said)), said[1::2]) for conv_id, said in enumerate(conversations)}
     assert read_back(formatted, template) == expected
@@ -85,15 +86,29 @@ def test_any_text_survives_and_none_forges_a_marker(spark, template):
         assert [row.formatted.count(control) for control in template.controls] == [4, 4, 4, 0, 0, 0, 0, 0]
 
 
-def test_logs_keep_repeated_tied_and_null_turns(spark):
+def test_logs_keep_repeated_tied_and_null_turns(session):
     rows = [(None, None, "assistant", "last"), (None, 7, "user", "b"), *[(None, 7, "assistant", None)] * 2]
-    turns = [("assistant", ""), ("assistant", ""), ("user", "b"), ("assistant", "last")]
-    linked = link_turns(with_extras(frame(spark, TURNS, rows), "score", "message_id"))
-    assert read_back(format_conversations(linked)) == {None: (turns, ["", "", "last"])}
+    rows += [(None, 7, None, "c"), (None, 7, "user", "a")]
+    turns = [("assistant", ""), ("assistant", ""), ("user", "a"), ("user", "b"), ("", "c"), ("assistant", "last")]
+    logs = with_extras(frame(session, TURNS, rows), "score", "message_id")
+    assert read_back(format_logs(logs)) == {None: (turns, ["", "", "last"])}
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    messages = frame(spark, MESSAGES, [(1, n, n - 1, "user", "Hi", 0.0) for n in range(5)])
+    format_conversations(messages).explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", capsys.readouterr().out, re.MULTILINE)
+    assert sum(bool(re.search(r"\b(contents|text|piece|buf)#", columns)) for columns in shuffled) == 1
+
+
+def test_nothing_but_cycles_gives_no_conversations(spark):
+    rows = [(1, n, (n + 1) % 3, "user", "on a cycle", None) for n in range(3)] + [(1, 3, 0, "user", "below it", None)]
+    assert format_conversations(frame(spark, MESSAGES, rows)).count() == 0
 
 
 def test_no_messages_give_no_conversations(spark):
-    assert format_conversations(link_turns(frame(spark, TURNS, []))).count() == 0
+    assert format_logs(frame(spark, TURNS, [])).count() == 0
+    assert format_conversations(frame(spark, MESSAGES, [])).count() == 0
 
 
 def test_template_whose_markers_could_be_forged_is_refused():

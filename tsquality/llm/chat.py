@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsquality.llm.reply_trees import best_branches
+from tsquality.llm.reply_trees import best_branches, log_branches
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,30 @@ def format_conversations(
     A null role or text is empty. Texts are never shortened. Ties, repeated and null ids, missing
     parents, cycles, other columns and empty tables are treated as `best_branches` describes.
     """
+    return _formatted(best_branches(messages, branches), template)
+
+
+def format_logs(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """`format_conversations` for linear logs (`conv_id`, `turn`, `role`, `text`), each a tree with one path.
+
+    Every row is kept, also a repeated one. Null turns come last, and equal turns are ordered by
+    role and text, nulls last. `leaf_id` is the last turn, and `score` is null.
+    """
+    return _formatted(log_branches(turns), template)
+
+
+def _formatted(branches: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The branches come partitioned by conversation, so this adds no shuffle."""
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    turns = best_branches(messages, branches).withColumns(
+    turns = branches.withColumns(
         {"head": F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), "body": text}
     )
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
+    in_order = Window.partitionBy("conv_id", "branch").orderBy("position", *map(F.asc_nulls_last, ("role", "text")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     closing = len(template.turn_end)
     end = F.sum(F.length("head") + F.length("body") + closing).over(so_far) - closing
-    span = F.struct((end - F.length("body")).cast("int").alias("start"), F.length("body").alias("length"))
-    placed = turns.withColumns(
+    span = F.struct("start", F.length("body").alias("length"))
+    placed = turns.withColumn("start", (end - F.length("body")).cast("int")).withColumns(
         {
             "piece": F.concat("head", "body", F.lit(template.turn_end)),
             "span": F.when(F.col("role") == template.trained_role, span),
@@ -85,6 +100,6 @@ def format_conversations(
     path = ("conv_id", "branch", "leaf_id", "score")
     return (
         placed.groupBy(*path)
-        .agg(F.expr("sort_array(collect_list(struct(position, piece, span))) AS turns"))
+        .agg(F.expr("sort_array(collect_list(struct(start, piece, span))) AS turns"))
         .selectExpr(*path, "array_join(turns.piece, '') AS formatted", "array_compact(turns.span) AS loss_spans")
     )

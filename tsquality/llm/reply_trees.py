@@ -1,32 +1,20 @@
 """Choosing the best paths through trees of replies.
 
 Each self-join doubles the distance that a message has looked up its tree, so a depth of d takes
-about log d joins. Only ids and sums pass through them: no row holds a path, and no task a tree.
+about log d joins, and only messages that lie so deep take part in the later ones. Only ids and sums
+pass through them. The texts are shuffled once, to meet the paths that were chosen.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsquality.functions.numbers import finite
+from tsquality.operators.skew import find_hot_groups
 from tsquality.workspace import materialize_with
 
-_SUMS = ("depth", "score_sum", "scores")
-
-
-def link_turns(turns: DataFrame) -> DataFrame:
-    """Linear logs (`conv_id`, `turn`, `role`, `text`) as unscored trees in which each row answers the one before.
-
-    Every row is kept, also a repeated one. Null turns come last, and equal turns are ordered by
-    role and text, nulls last.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    return turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text").selectExpr(
-        "*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score"
-    )
+_MESSAGE = ("conv_id", "message_id")
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -47,53 +35,85 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     if branches < 1:
         raise ValueError("branches must be positive")
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-    version = F.struct(finite("score").alias("score"), parent_id.alias("parent_id"), "role", "text")
-    nodes, measured = materialize_with(
-        messages.groupBy("conv_id", "message_id")
-        .agg(F.max(version).alias("version"))
-        .select("conv_id", "message_id", "version.*")
-        .selectExpr(
-            "struct(conv_id, message_id AS id) AS node",
-            "CASE WHEN parent_id IS NOT NULL THEN struct(conv_id, parent_id AS id) END AS ancestor",
-            "score",
-            "role",
-            "text",
-        ),
-        replies="count(ancestor)",
-    )
-    rooted, jumps = _climb(nodes, measured["replies"])
-    leaves = rooted.join(nodes.selectExpr("ancestor AS node").distinct(), "node", "anti").selectExpr(
-        "node", "node.conv_id", "node.id AS leaf_id", "try_divide(score_sum, scores) AS score", "depth - 1 AS position"
+    link = (finite("score").alias("score"), parent_id.alias("parent_id"))
+    links = messages.groupBy(*_MESSAGE).agg(F.max(F.struct(*link)).alias("link")).select(*_MESSAGE, "link.*")
+    versions = messages.select(*_MESSAGE, F.array(F.struct(*link, "role", "text")).alias("contents"))
+    return _with_contents(_best_paths(links, branches), versions, F.max("contents"))
+
+
+def log_branches(turns: DataFrame) -> DataFrame:
+    """`best_branches` for linear logs (`conv_id`, `turn`, `role`, `text`), where each turn answers the one before.
+
+    A null turn comes last. Every row is kept, also a repeated one: the rows of one turn share its `position`.
+    """
+    said = turns.selectExpr("conv_id", "turn AS message_id", "array(struct(role, text)) AS contents")
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id")))
+    links = said.select(*_MESSAGE).distinct().withColumns({"parent_id": before, "score": F.lit(None).cast("double")})
+    return _with_contents(_best_paths(links, 1), said, F.flatten(F.collect_list("contents")))
+
+
+def _best_paths(links: DataFrame, branches: int) -> DataFrame:
+    """Each `place` that a message has on a chosen path. `links` has one `parent_id` and `score` per message."""
+    # The keys are never null. `is_message` tells what lies above a root from a message whose id is null.
+    nodes = links.selectExpr(
+        "struct(conv_id, message_id AS id, true AS is_message) AS node",
+        "struct(conv_id, parent_id AS id, parent_id IS NOT NULL AS is_message) AS ancestor",
+        "coalesce(score, 0) AS score_sum",
+        "bigint(score IS NOT NULL) AS scores",
     )
+    jumps, rootless = _jumps(nodes)
+    no_leaves = jumps[0].selectExpr("ancestor AS node").distinct().union(rootless.select("node"))
+    leaves = _climb(jumps[0].select("node").join(no_leaves, "node", "anti"), jumps)
     # Spark applies the limit within each task first, so a tree with very many leaves is not gathered.
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("position"), F.asc_nulls_last("leaf_id"))
     chosen = leaves.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
-    paths = _unfold(chosen, jumps).join(nodes.select("node", "role", "text"), "node")
-    return paths.select("conv_id", "branch", "leaf_id", "score", "position", "role", "text")
+    return _unfold(chosen, jumps).selectExpr(
+        "conv_id", "node.id AS message_id", "struct(branch, leaf_id, score, position) AS place"
+    )
 
 
-def _climb(nodes: DataFrame, replies: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The `_SUMS` from each node up to its root, and for k = 0, 1, ... the table of ancestors 2^k steps up."""
-    reached = nodes.selectExpr(
-        "node", "ancestor", "1L AS depth", "coalesce(score, 0) AS score_sum", "bigint(score IS NOT NULL) AS scores"
-    )
-    rooted, jumps, climbing_before = [reached.where("ancestor IS NULL")], [], None
-    # In a tree, every join brings some node to its root. If none arrives, only cycles are left.
-    while replies and replies != climbing_before:
-        climbing = reached.where("ancestor IS NOT NULL")
-        jumps.append(climbing.select("node", "ancestor"))
-        above = reduce(DataFrame.union, rooted, climbing).select(
-            F.struct("ancestor", *_SUMS).alias("above"), F.col("node").alias("ancestor")
-        )
-        reached, measured = materialize_with(
-            climbing.join(above, "ancestor", "left").selectExpr(
-                "node", "above.ancestor", *(f"{name} + coalesce(above.{name}, 0) AS {name}" for name in _SUMS)
+def _jumps(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For k = 0, 1, ... the chains of 2^k messages, and then the nodes whose chains never end.
+
+    A chain runs from its `node` up to just below its `ancestor`, and has the sums of its messages' scores.
+    """
+    jump, measured = materialize_with(nodes, chains="count(*)")
+    jumps = []
+    while True:
+        jumps.append(jump)
+        shorter = measured["chains"]
+        above = jump.selectExpr("struct(ancestor, score_sum, scores) AS above", "node AS ancestor")
+        jump, measured = materialize_with(
+            jump.where("ancestor.is_message")
+            .join(above, "ancestor")
+            .selectExpr(
+                "node", "above.ancestor", "score_sum + above.score_sum AS score_sum", "scores + above.scores AS scores"
             ),
-            replies="count(ancestor)",
+            chains="count(*)",
         )
-        rooted.append(reached.where("ancestor IS NULL"))
-        climbing_before, replies = replies, measured["replies"]
-    return reduce(DataFrame.union, rooted), jumps
+        # In a tree, some chain of every length ends at the root. If all can be doubled, only cycles are left.
+        if measured["chains"] in (0, shorter):
+            return jumps, jump
+
+
+def _climb(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """The `score` of each leaf's path and the leaf's `position` on it, from the longest chains that fit."""
+    climbed = leaves.selectExpr("node AS leaf", "node", "0L AS length", "0D AS total", "0L AS scored")
+    for power, jump in reversed(list(enumerate(jumps))):
+        climbed = climbed.join(jump, "node", "left").selectExpr(
+            "leaf",
+            "coalesce(ancestor, node) AS node",
+            f"length + if(ancestor IS NULL, 0, {2**power}) AS length",
+            "total + coalesce(score_sum, 0) AS total",
+            "scored + coalesce(scores, 0) AS scored",
+        )
+    return climbed.selectExpr(
+        "leaf AS node",
+        "leaf.conv_id",
+        "leaf.id AS leaf_id",
+        "try_divide(total, scored) AS score",
+        "length - 1 AS position",
+    )
 
 
 def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
@@ -102,9 +122,31 @@ def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     for power, jump in reversed(list(enumerate(jumps))):
         distance = 2**power
         paths = (
-            paths.join(jump, "node", "left")
+            paths.join(jump.select("node", "ancestor"), "node", "left")
             .withColumn("up", F.expr(f"explode(if(position >= {distance}, array(0L, {distance}L), array(0L)))"))
             .withColumns({"node": F.expr("if(up = 0, node, ancestor)"), "position": F.expr("position - up")})
             .drop("ancestor", "up")
         )
     return paths
+
+
+def _with_contents(paths: DataFrame, messages: DataFrame, merge: Column) -> DataFrame:
+    """The places on `paths` with the `role` and `text` of their `messages`, partitioned by conversation.
+
+    `merge` makes one array of the `contents` of the rows that share an id. A hot conversation is first
+    merged message by message across all tasks, so that only its chosen paths are gathered.
+    """
+
+    def on_paths(rows: DataFrame) -> DataFrame:
+        places = F.flatten(F.collect_list("places")).alias("places")
+        return rows.groupBy(*_MESSAGE).agg(merge.alias("contents"), places).where("size(places) > 0")
+
+    both = messages.unionByName(paths.selectExpr(*_MESSAGE, "array(place) AS places"), allowMissingColumns=True)
+    if hot := find_hot_groups(messages, ["conv_id"]):
+        both = both.where(~hot.condition).unionByName(on_paths(both.where(hot.condition)))
+    return (
+        on_paths(both.repartition("conv_id"))
+        .selectExpr("conv_id", "inline(places)", "contents")
+        .withColumn("content", F.explode("contents"))
+        .select("conv_id", "branch", "leaf_id", "score", "position", "content.role", "content.text")
+    )
