@@ -60,7 +60,7 @@ def expected():
     ]
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 8192), (4, 5), (3, 16), (7, 16), (0, 16)])
+@pytest.mark.parametrize(("distance", "block_size"), [(4, 8192), (4, 5), (4, 1), (3, 16), (7, 16), (1, 16), (0, 16)])
 def test_links_connect_what_all_close_pairs_connect(spark, distance, block_size):
     chance = random.Random(distance)
 

@@ -4,9 +4,10 @@ If two fingerprints differ in at most k bits and are cut into k // 2 + 1 segment
 differs in at most one bit. Each segment is therefore indexed under every variant with one bit
 made a wildcard, the variants are joined on equality, and the candidates are verified.
 
-Fingerprints with an equal segment are indexed together, in blocks of bounded size. The join so
-pairs blocks rather than fingerprints, and a crowded segment value is spread over many tasks. Each
-pair of blocks yields only a spanning forest of its links, never all of them.
+Only the distinct values of the segments are indexed, so the index stops growing with the corpus.
+The fingerprints that hold a value are kept apart from it, in blocks of bounded size, and travel only
+where two values meet. A crowded value is so spread over as many tasks as it has blocks. Each pair
+of blocks yields only a spanning forest of its links, never all of them.
 """
 
 from __future__ import annotations
@@ -20,37 +21,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.operators.joins import Lookup
+from tsquality.workspace import materialize
 
 _BITS = 64
+_BLOCK, _PARTNER_BLOCK = ["value", "low", "number"], ["partner", "low", "partner_number"]
 
 # So many members of a block are compared with the other block at a time.
 _STRIPE = 128
 
+# Up to so many comparisons are quicker in Spark than a call of Python is.
+_FEW_PAIRS = 512
+
 
 def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Links (`one`, `other`) that connect exactly what all the pairs within `max_distance` bits connect.
 
     `fingerprints` has the column `fingerprint`, without repeats or nulls.
     """
-    blocks = _blocks(fingerprints, max_distance // 2 + 1, block_size)
-    # A wildcard of 0 stands for the segment as it is. Equal segments meet only there, not under every variant.
-    wildcards = "array_append(transform(sequence(low, high), bit -> shiftleft(1L, bit)), 0L)"
-    variants = blocks.withColumn("wildcard", F.explode(F.expr(wildcards))).selectExpr(
-        "xxhash64(value & ~wildcard, wildcard, low) AS signature",
-        "wildcard = 0 AS is_whole",
-        "(value & wildcard) != 0 AS is_set",
-        "block",
+    segments = _segments(fingerprints, max_distance // 2 + 1)
+    values = materialize(
+        segments.groupBy("value", "low", "high").count().withColumn("blocks", F.ceil(F.col("count") / block_size))
     )
-    left = variants.where("NOT is_set").selectExpr("signature", "is_whole", "block AS a")
-    right = variants.where("is_set OR is_whole").selectExpr("signature", "block AS b")
-    # A bit that all of one block have and none of the other differs in every pair.
-    sure_differences = "bit_count((a.in_all & ~b.in_any) | (b.in_all & ~a.in_any))"
+    blocks = _blocks(segments, values)
+    some_link = f"exists(ones, one -> exists(others, other -> bit_count(one ^ other) BETWEEN 1 AND {max_distance}))"
     candidates = (
-        left.join(right.hint("merge"), "signature")
-        .where("NOT is_whole OR a.number < b.number OR (a.number = b.number AND size(a.members) > 1)")
-        .where(f"{sure_differences} <= {max_distance}")
-        .selectExpr("a.members AS ones", "b.members AS others")
-        .repartition(F.xxhash64("ones", "others"))
+        _meeting_values(values)
+        .withColumn("number", F.expr("explode(sequence(0, blocks - 1))"))
+        .join(blocks.toDF(*_BLOCK, "ones").hint("merge"), _BLOCK)
+        .withColumn("partner_number", F.expr("explode(sequence(if(value = partner, number, 0), partner_blocks - 1))"))
+        .join(blocks.toDF(*_PARTNER_BLOCK, "others").hint("merge"), _PARTNER_BLOCK)
+        .where(f"bigint(size(ones)) * size(others) > {_FEW_PAIRS} OR {some_link}")
+        .select("ones", "others")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,25 +66,41 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
     return candidates.mapInArrow(verify, "one long, other long")
 
 
-def _blocks(fingerprints: DataFrame, segments: int, block_size: int) -> DataFrame:
-    """Per segment (bits `low` to `high`) and its `value`, blocks of about `block_size` fingerprints at most."""
+def _segments(fingerprints: DataFrame, segments: int) -> DataFrame:
+    """Each `fingerprint` with the `value` of each of its segments, which has the bits `low` to `high`."""
     borders = pairwise(_BITS * segment // segments for segment in range(segments + 1))
     ranges = ", ".join(f"named_struct('low', {low}, 'high', {beyond - 1})" for low, beyond in borders)
-    cut = fingerprints.selectExpr("fingerprint", f"inline(array({ranges}))").withColumn(
+    return fingerprints.selectExpr("fingerprint", f"inline(array({ranges}))").withColumn(
         "value", F.expr(f"fingerprint & shiftleft(-1L, low) & shiftrightunsigned(-1L, {_BITS - 1} - high)")
     )
-    needed = cut.groupBy("value", "low").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+
+
+def _blocks(segments: DataFrame, values: DataFrame) -> DataFrame:
+    """The fingerprints of each segment value, dealt by a hash to its `blocks`."""
     return (
-        Lookup.of(needed.where("blocks > 1"), ["value", "low"])
-        .join(cut, "left")
-        .groupBy("value", "low", "high", F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1)) AS number"))
-        .agg(
-            F.expr("collect_list(fingerprint) AS members"),
-            F.expr("bit_and(fingerprint) AS in_all"),
-            F.expr("bit_or(fingerprint) AS in_any"),
-        )
-        .selectExpr("value", "low", "high", "struct(number, members, in_all, in_any) AS block")
+        Lookup.of(values.where("blocks > 1").select("value", "low", "blocks"), ["value", "low"])
+        .join(segments, "left")
+        .withColumn("number", F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1))"))
+        .groupBy(*_BLOCK)
+        .agg(F.collect_list("fingerprint"))
+    )
+
+
+def _meeting_values(values: DataFrame) -> DataFrame:
+    """Each `value` with the `partner`s that share a wildcard variant, and with itself if several hold it."""
+    # One number sorts far quicker than two. A collision only adds a candidate.
+    variants = values.withColumn("wildcard", F.expr("explode(sequence(low, high))")).selectExpr(
+        "*",
+        "getbit(value, wildcard) = 1 AS is_set",
+        "xxhash64(value & ~shiftleft(1L, wildcard), wildcard) AS signature",
+    )
+    partners = variants.where("is_set").selectExpr("signature", "blocks AS partner_blocks")
+    near = (
+        variants.where("NOT is_set")
+        .join(partners.hint("merge"), "signature")
+        .selectExpr("value", "low", "blocks", "value | shiftleft(1L, wildcard) AS partner", "partner_blocks")
     )
+    return near.union(values.where("count > 1").select("value", "low", "blocks", "value", "blocks"))
 
 
 def _spanning_links(ones: np.ndarray, others: np.ndarray, max_distance: int) -> np.ndarray:
