@@ -3,18 +3,24 @@
 Each stage takes (spark, docs, sf_dir), works on all that the stage before it kept, and returns rows
 of `docs` with their columns unchanged. Only the last adds columns. `sf_dir` is the folder that holds
 `documents.parquet` and `benchmark.parquet`. Every stage turns no rows into no rows.
+
+As a script, it takes that folder and a new one for the shards.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tsquality.llm.decontamination import drop_contaminated
 from tsquality.llm.mixing import cyclic_weights, mix_sources
 from tsquality.llm.quality import drop_low_quality
 from tsquality.llm.queries import WEIGHT_CYCLE, read_corpus_table
-from tsquality.llm.sharding import write_shards
+from tsquality.llm.sharding import ShardRule, shard_manifest, write_shards
 from tsquality.llm.simhash import drop_near_duplicates
+from tsquality.session import create_session
 from tsquality.workspace import new_folder, scratch_space
 
 
@@ -53,15 +59,45 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+    """Apply the stages to the folder's documents, and return the rows of the shards."""
+    _, last_stage = STAGES[-1]
+    return last_stage(spark, _before_sharding(spark, sf_dir), sf_dir)
+
+
+def publish(spark: SparkSession, sf_dir: str, folder: str, rule: ShardRule = ShardRule()) -> dict[str, int]:
+    """`run`, with the shards in `folder`, which must not exist yet. Returns their number, rows and bytes.
+
+    No intermediate table stays behind.
+    """
+    with scratch_space(spark):
+        manifest = shard_manifest(write_shards(_before_sharding(spark, sf_dir), folder, rule))
+    totals = ("count(*) AS shards", "coalesce(sum(shard_rows), 0) AS rows", "coalesce(sum(shard_bytes), 0) AS bytes")
+    return manifest.selectExpr(*totals).first().asDict()
+
+
+def _before_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages but the last. Each result is written as Parquet and read by the next stage.
 
     A stage's own intermediate tables are removed as soon as its result is written.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, write_result) = STAGES
-    for name, stage in earlier:
+    for name, stage in STAGES[:-1]:
         folder = new_folder(spark, name)
         with scratch_space(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.schema(docs.schema).parquet(folder)
-    return write_result(spark, docs, sf_dir)
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the result")
+    parser.add_argument("--shard-bytes", type=int, default=ShardRule.max_bytes, help="the most bytes in a shard")
+    arguments = parser.parse_args()
+    rule = ShardRule(arguments.shard_bytes)
+    print(json.dumps(publish(create_session("corpus-pipeline"), arguments.corpus, arguments.shards, rule)))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.building import ODD_DOCUMENTS, documents, prose, with_extras, write_corpus
-from tsquality.workspace import write_table
+from tsquality.llm.sharding import ShardRule
+from tsquality.workspace import shared_folder, write_table
 
 QUESTION = prose(700, 20)
 CLEAN = [(n, prose(n, 400), "xx", "web" if n % 4 else "news") for n in range(80)]
@@ -57,5 +59,15 @@ def test_sample_ends_without_copies(spark, sample_dir):
     assert len({row.text for row in different}) == len(different) > 50
 
 
+def test_published_shards_lie_in_the_given_folder_and_no_table_stays(spark, tmp_path):
+    corpus, shared = write_corpus(tmp_path, documents=CLEAN), Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    totals = corpus_pipeline.publish(spark, corpus, str(tmp_path / "shards"), ShardRule(max_bytes=50_000))
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
+    shards = {row.shard for row in rows}
+    assert totals == {"shards": len(shards), "rows": len(rows), "bytes": sum(row.n_bytes for row in rows)}
+    assert len(shards) > 3 and set(shared.iterdir()) == earlier
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
