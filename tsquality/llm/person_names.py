@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 
 class Script(NamedTuple):
-    """A script by its Unicode `name`, with common given names and the parts of invented family names.
+    """A script by its Unicode `name`, with common given names and the parts of invented names.
 
-    `feminine` is a pattern for the ending of a woman's family name, where the script's languages mark it.
+    `female_endings` and `male_endings` are for given names, and `endings` for family names. `feminine`
+    is a pattern for the ending of a woman's family name, where the script's languages mark it.
     """
 
     name: str
@@ -16,6 +17,8 @@ class Script(NamedTuple):
     male: tuple[str, ...]
     consonants: str
     vowels: str
+    female_endings: tuple[str, ...]
+    male_endings: tuple[str, ...]
     endings: tuple[str, ...]
     feminine: str = ""
     feminine_endings: tuple[str, ...] = ()
@@ -26,10 +29,9 @@ def _words(text: str) -> tuple[str, ...]:
 
 
 # Forms of address after which a capitalised word is a name.
-TITLES = _words(
-    """Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta
-    господин госпожа г-н г-жа κύριος κυρία"""
-)
+FEMALE_TITLES = _words("Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta госпожа г-жа κυρία")
+MALE_TITLES = _words("Mr Herr Herrn Monsieur Señor Sr господин г-н κύριος")
+TITLES = (*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof")
 
 LATIN = Script(
     "Latin",
@@ -45,6 +47,8 @@ LATIN = Script(
     ),
     consonants="bdfghklmnprstv",
     vowels="aeiou",
+    female_endings=_words("na lia rine tte"),
+    male_endings=_words("rio las bert dor"),
     endings=_words("ley ton man ner rd lez tti nsen"),
 )
 
@@ -54,6 +58,8 @@ CYRILLIC = Script(
     male=_words("Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Павел Сергей Юрий"),
     consonants="бвгдзклмнпрст",
     vowels="аеиоу",
+    female_endings=_words("на лия слава"),
+    male_endings=_words("мир слав рий"),
     endings=_words("нов лев кин нский"),
     feminine="(?:ова|ева|ёва|ина|ына|ая|вна)$",
     feminine_endings=_words("нова лева кина нская"),
@@ -65,6 +71,8 @@ GREEK = Script(
     male=_words("Αθανάσιος Βασίλειος Γεώργιος Γιάννης Δημήτρης Κωνσταντίνος Νίκος Παναγιώτης Χρήστος"),
     consonants="βγδζκλμνπρστ",
     vowels="αειο",
+    female_endings=_words("νία λένη"),
+    male_endings=_words("νίκος λής"),
     endings=_words("δάκης τίδης λόπουλος"),
     feminine="(?:ου|η|α)$",
     feminine_endings=_words("δάκη τίδη λοπούλου"),

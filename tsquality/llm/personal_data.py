@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsquality.llm.documents import SetAside
-from tsquality.llm.person_names import SCRIPTS, TITLES
+from tsquality.llm.person_names import FEMALE_TITLES, MALE_TITLES, SCRIPTS, TITLES
 from tsquality.llm.surrogates import assign_surrogates
 from tsquality.operators.joins import Lookup
 from tsquality.workspace import materialize
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# The letters of Thai, Lao, Japanese, Chinese and Korean, which may touch a value without being part of it.
+_UNSPACED = r"ก-໿ぁ-힣"
+_ALNUM = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_ALNUM})", f"(?!{_ALNUM})"
+
+_MAILBOX = rf"(?:{_ALNUM}[{_ALNUM}._%+-]{{0,63}}+|[{_UNSPACED}]{{1,64}}+)"
+_TOP_DOMAIN = rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2}})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk-"
@@ -19,7 +27,7 @@ _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk-"
 # The kinds that are known by their shape, in order of precedence. Card numbers need no valid check digit,
 # since a mistyped number still gives most of the real one away.
 _SHAPES = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    "email": rf"{_MAILBOX}@(?:(?:[{_ALNUM}-]{{1,63}}+|[{_UNSPACED}]{{1,63}}+)\.){{1,8}}{_TOP_DOMAIN}",
     "access_key": r"(?:AKIA|ASIA)[A-Z\d]{16}|(?:gh[pousr]_|xox[abprs]-|sk-)[\w-]{20,}+",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
@@ -54,7 +62,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     a common given name. A name or a secret found once is replaced throughout its document.
 
     A surrogate has its value's format, with valid check digits. A name keeps its script, and its
-    gender as far as the word itself shows it. One value has one surrogate in the whole corpus,
+    gender as far as the word or a title shows it. One value has one surrogate in the whole corpus,
     whatever its separators, and names are mapped word by word, so "Ms Weber" still refers to
     "Anna Weber". Different values never share a surrogate, and none is a value found in the corpus.
     The mapping cannot be recomputed without `key`. Spark's plans and the intermediate tables reveal
@@ -68,11 +76,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("the key must not be empty")
     aside = SetAside.of(docs, "text")
     scanned = materialize(
-        aside.rows.withColumns({"names": _names(), "secrets": _secrets()}).withColumns(
-            {"mentions": F.regexp_extract_all("text", _mention_pattern(), 0), "row": F.monotonically_increasing_id()}
-        )
+        aside.rows.withColumn("people", F.array_join(F.regexp_extract_all("text", F.lit(_PERSON), 0), "\n"))
+        .withColumns({"names": _names(), "secrets": _secrets()})
+        .withColumn("mentions", F.regexp_extract_all("text", _mention_pattern(), 0))
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    mentions = materialize(_with_entities(scanned.select("row", F.posexplode("mentions").alias("place", "mention"))))
+    mentions = materialize(_with_entities(_mentions(scanned)))
     replacements = (
         Lookup.of(assign_surrogates(mentions, key), ["kind", "value"])
         .join(mentions)
@@ -93,9 +102,14 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def _names() -> Column:
-    """The words of the people's names in a text."""
-    people = F.array_join(F.regexp_extract_all("text", F.lit(_PERSON), 0), " ")
-    return F.array_except(F.regexp_extract_all(people, F.lit(_NAME), 0), F.lit(list(TITLES)))
+    """The words of the names of a text's `people`."""
+    return F.array_except(F.regexp_extract_all("people", F.lit(_NAME), 0), F.lit(list(TITLES)))
+
+
+def _given_names(titles: Sequence[str]) -> Column:
+    """The names that stand between one of the titles and a family name."""
+    pattern = rf"(?m)^(?:{'|'.join(titles)})\.? (?:\S+\. )*+({_NAME})(?:-{_NAME})? "
+    return F.array_distinct(F.regexp_extract_all("people", F.lit(pattern), 1))
 
 
 def _secrets() -> Column:
@@ -110,6 +124,17 @@ def _mention_pattern() -> Column:
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
+def _mentions(scanned: DataFrame) -> DataFrame:
+    """Each `mention` with its `row`, its `place` there, and the `gender` on which that text's titles agree."""
+    is_female, is_male = (F.array_contains(names, F.col("mention")) for names in ("women", "men"))
+    gender = F.when(is_female & ~is_male, "female").when(is_male & ~is_female, "male")
+    return (
+        scanned.withColumns({"women": _given_names(FEMALE_TITLES), "men": _given_names(MALE_TITLES)})
+        .select("row", "women", "men", F.posexplode("mentions").alias("place", "mention"))
+        .select("row", "place", "mention", gender.alias("gender"))
+    )
+
+
 def _with_entities(mentions: DataFrame) -> DataFrame:
     """Divide each `mention` into its kept `opening` and its `rest`, and name its entity by `kind` and `value`."""
     mention, kind, rest = F.col("mention"), F.col("kind"), F.col("rest")

@@ -21,6 +21,20 @@ _ATTEMPTS_PER_LENGTH = 2
 
 _SHA256_BLOCK_BYTES = 64
 
+# For scripts without name lists, the first and last code point of a run of common letters.
+_LETTER_RUNS = {
+    "Hebrew": (0x05D0, 0x05EA),
+    "Arabic": (0x0627, 0x063A),
+    "Devanagari": (0x0915, 0x0939),
+    "Thai": (0x0E01, 0x0E2E),
+    "Hiragana": (0x304B, 0x3081),
+    "Katakana": (0x30AB, 0x30E1),
+    "Han": (0x4E00, 0x4E7F),
+    "Hangul": (0xAC00, 0xAC7F),
+}
+_ALPHABETS = {script.name: script.consonants + script.vowels for script in SCRIPTS}
+_ALPHABETS |= {name: "".join(map(chr, range(first, last + 1))) for name, (first, last) in _LETTER_RUNS.items()}
+
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct `kind` and `value` a `surrogate` that is neither another's nor any real value.
@@ -28,17 +42,23 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     Proposals follow from the HMAC-SHA256 of the entity under `key`. Where several entities propose
     the same surrogate, the smallest gets it and the others try again. Raises an error if a format
     has too few values left, rather than let two entities merge.
+
+    A column `gender` may mark a mention as a "female" or "male" given name. The more frequent mark
+    holds for the entity, and a tie leaves it unmarked.
     """
-    waiting = materialize(entities.select("kind", "value").distinct())
+    gender = F.col("gender") if "gender" in entities.columns else F.lit(None)
+    lead = F.count_if(gender == "female") - F.count_if(gender == "male")
+    marked = F.when(lead > 0, "female").when(lead < 0, "male")
+    waiting = materialize(entities.groupBy("kind", "value").agg(marked.alias("gender")))
     taken, settled = waiting.selectExpr("value AS surrogate"), []
     first_claim = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")) == 1
     for attempt in range(_MOST_ATTEMPTS):
         seeded = waiting.withColumn("digest", keyed_digest(F.concat_ws(":", F.lit(str(attempt)), "kind", "value"), key))
         proposal = _Proposal(extra=attempt // _ATTEMPTS_PER_LENGTH).by_kind()
-        proposed = seeded.select("kind", "value", proposal.alias("surrogate"))
+        proposed = seeded.select("kind", "value", "gender", proposal.alias("surrogate"))
         claims = proposed.unionByName(taken, allowMissingColumns=True).withColumn("granted", first_claim)
         judged, measured = materialize_with(claims.where("kind IS NOT NULL"), refused="count_if(NOT granted)")
-        settled.append(judged.where("granted").drop("granted"))
+        settled.append(judged.where("granted").select("kind", "value", "surrogate"))
         if not measured["refused"]:
             return reduce(DataFrame.union, settled)
         waiting, taken = judged.where("NOT granted"), taken.union(settled[-1].select("surrogate"))
@@ -55,7 +75,7 @@ def keyed_digest(message: Column, key: bytes) -> Column:
 
 @dataclass(frozen=True)
 class _Proposal:
-    """Expressions over the columns `kind`, `value` and `digest`. `extra` is the added room."""
+    """Expressions over the columns `kind`, `value`, `gender` and `digest`. `extra` is the added room."""
 
     extra: int
 
@@ -80,18 +100,21 @@ class _Proposal:
         choices = []
         for script in SCRIPTS:
             choices += [F.when(value.isin(*names), self._given_name(names)) for names in (script.female, script.male)]
-            choices.append(F.when(value.rlike(rf"^\p{{Is{script.name}}}"), self._family_name(value, script)))
-        return F.coalesce(*choices, self._family_name(value, LATIN))
+            choices.append(F.when(value.rlike(rf"^\p{{Is{script.name}}}"), self._invented_name(value, script)))
+        return F.coalesce(*choices, self._invented_name(value, LATIN))
 
     def _given_name(self, names: Sequence[str]) -> Column:
         """Another name of the list, or with more room a double name, of which there are always enough."""
         return F.initcap(F.concat(*(_pick(names, part) for part in range(min(2, 1 + self.extra)))))
 
-    def _family_name(self, value: Column, script: Script) -> Column:
+    def _invented_name(self, value: Column, script: Script) -> Column:
+        """A family name, or a given name if its `gender` is marked."""
         syllables = [consonant + vowel for consonant in script.consonants for vowel in script.vowels]
         ending = _pick(script.endings, -1)
         if script.feminine:
             ending = F.when(value.rlike(script.feminine), _pick(script.feminine_endings, -1)).otherwise(ending)
+        for gender, endings in (("female", script.female_endings), ("male", script.male_endings)):
+            ending = F.when(F.col("gender") == gender, _pick(endings, -1)).otherwise(ending)
         return F.initcap(F.concat(*(_pick(syllables, part) for part in range(2 + self.extra)), ending))
 
 
@@ -114,8 +137,8 @@ def _scrambled(value: Column) -> Column:
 
     def replace(character: Column, place: Column) -> Column:
         alphabet = F.when(character.rlike(r"\p{N}"), string.digits).when(is_hex, "abcdef")
-        for script in SCRIPTS:
-            alphabet = alphabet.when(character.rlike(rf"\p{{Is{script.name}}}"), script.consonants + script.vowels)
+        for script, letters in _ALPHABETS.items():
+            alphabet = alphabet.when(character.rlike(rf"\p{{Is{script}}}"), letters)
         alphabet = alphabet.when(character.rlike(r"\p{L}"), string.ascii_lowercase).otherwise(character)
         drawn = F.substr(alphabet, _draw(F.length(alphabet), place), F.lit(1))
         return F.when(character.rlike(r"\p{Lu}"), F.upper(drawn)).otherwise(drawn)
