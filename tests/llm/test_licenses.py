@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 
 from tests.building import frame
-from tests.llm.building import LONG_TEXT, with_extras
+from tests.llm.building import LONG_TEXT, prose, with_extras
 from tsquality.llm.license_templates import ALL_RIGHTS_RESERVED, default_templates
 from tsquality.llm.licenses import scan_licenses
 
@@ -41,6 +41,18 @@ TREE = [
     ("", "text", None, None, None),
 ]
 
+# The holders and the prose are made up for the test.
+SHARED_LINES = {
+    "Copyright (c) 2020 Acme Widget Corporation. Released under the MIT License.": "MIT",
+    "Photo by Jane Doe, taken in Rome. Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Photo by Jane Doe (CC BY-NC-SA 4.0), taken in Rome on a rainy day": "CC-BY-NC-SA-4.0",
+    "# This source code is licensed under the MIT license found in the\n# LICENSE file in the root directory.": "MIT",
+    "Acme ships its widgets under the GNU Lesser General\nPublic License, version 3, and sells support": "LGPL-3.0",
+    "Copyright 2020 Acme Widget Corporation of Rome, all rights reserved": ALL_RIGHTS_RESERVED,
+    "Acme ships its widgets under the Eclipse Public License, Version 2.0, and sells support": None,
+    "Jane Doe studied at MIT and got permission to renew a fishing license": None,
+}
+
 
 def test_files_take_their_own_notice_or_the_nearest_licence_file(session):
     files = with_extras(frame(session, FILES, [(None, *file[:2]) for file in TREE]), "license", "row", "directory")
@@ -48,6 +60,23 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(session):
     assert Counter(map(tuple, found)) == Counter((path, *finding) for path, _, *finding in TREE)
 
 
+def test_notice_that_shares_its_line_beats_the_licence_of_its_directory(spark):
+    rows = [(n, f"a/{n}", text) for n, text in enumerate(SHARED_LINES)]
+    found = scan_licenses(frame(spark, FILES, [*rows, (None, "a/LICENSE", "ISC License")])).where("doc_id >= 0")
+    expected = [(license, "header") if license else ("ISC", "inherited") for license in SHARED_LINES.values()]
+    assert [(row.license, row.origin) for row in found.orderBy("doc_id").collect()] == expected
+
+
+def test_template_that_is_a_notice_alone_is_also_one_amid_prose(spark):
+    templates, padding = default_templates(spark).collect(), prose(1, 30).replace("\n", " ")
+    rows = [(n, "alone", text) for n, (_, text) in enumerate(templates)]
+    rows += [(n, "amid", " ".join([padding, *text.split(), padding])) for n, (_, text) in enumerate(templates)]
+    found = {(row.doc_id, row.path): row.license for row in scan_licenses(frame(spark, FILES, rows)).collect()}
+    for n, (license, text) in enumerate(templates):
+        # This bare abbreviation has no cue.
+        assert found[n, "alone"] == found[n, "amid"] == (None if text == "MPL 2.0" else license), text
+
+
 def test_licence_file_at_the_top_rules_everything_and_ties_go_by_name(spark):
     templates = frame(spark, "license string, text string", [("B", "twin license"), ("A", "twin license"), (None, "x")])
     found = scan_licenses(frame(spark, FILES, [(1, "/LICENSE", "Twin License"), (2, "x/y/z", "")]), templates)

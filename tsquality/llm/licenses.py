@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from tsquality.workspace import materialize
 
 UNRECOGNISED = "NOASSERTION"
 
-# A notice is a line or a paragraph that has one of these in it.
+# A notice is a line, a sentence, a paragraph or a window of words that has one of these in it.
 _CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", "public domain")
 _CUES += ("creative commons", "cc by", "cc-by", "cc0", "gpl", "released under", "distributed under")
 
+# Matches a pair of words if a cue begins in the first.
+_CUE_START = r"^\S*(?:{})".format("|".join(" ".join(re.findall(r"[a-z]+|\d", cue)) for cue in _CUES))
+
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 
 # Paragraphs end at a line that is empty but for comment marks.
 _PARAGRAPH_END = r"\n[ \t\r#*/;%!<>-]*+\n"
+_SENTENCE_END = rf"{_PARAGRAPH_END}|[.!?](?=\s)"
 
 # Words and version numbers. Years say nothing about a licence.
 _TOKEN = r"\p{L}+|(?<!\d)\d{1,2}(?:\.\d)?(?!\d)"
@@ -34,6 +40,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
     the most matching text wins, then the first by name. A file without a notice inherits from the
     nearest directory at or above its own that has a licence file.
 
+    Notices are the lines, sentences and paragraphs with a cue such as "license" or "copyright", and
+    the windows of a template's length around every cue. So a notice is found whatever shares its
+    line, and across any breaks.
+
     Returns `doc_id`, `path`, `license`, `similarity`, `origin` ("header", "license_file" or
     "inherited") and `license_path`, the file that says so. The last four are null if none applies.
     A licence file that matches no template gives "NOASSERTION", which is inherited like a licence.
@@ -43,9 +53,13 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
     Other columns have no influence, and no rows give no rows.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
-    scanned = materialize(_with_notices(files))
+    known = templates.selectExpr("license", "lower(text) AS text", "xxhash64(lower(text)) AS template")
+    known = known.dropna().distinct()
+    licenses = known.select("license").distinct().count()
+    terms = materialize(_template_terms(known, licenses))
+    scanned = materialize(_with_notices(files, _window_shapes(known, terms)))
     notices = scanned.select("row", F.explode("notices").alias("text")).withColumn("notice", F.sha2("text", 256))
-    matches = _closest_templates(notices.select("notice", "text").dropDuplicates(["notice"]), templates)
+    matches = _closest_templates(notices.select("notice", "text").dropDuplicates(["notice"]), terms, licenses)
     recognised = Lookup.of(matches.where(F.col("finding.similarity") >= least_similarity), ["notice"])
     per_file = recognised.join(notices.drop("text")).groupBy("row").agg(F.expr("min(finding) AS finding"))
     unrecognised = F.when(F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0)))
@@ -69,42 +83,105 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
     )
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
+def _with_notices(files: DataFrame, shapes: Column) -> DataFrame:
     """The only pass over the texts. It keeps each file's place in the tree and its notices."""
 
     def has_cue(text: Column) -> Column:
         return F.exists(F.lit(list(_CUES)), lambda cue: F.contains(text, cue))
 
-    text = F.col("text")
-    passages = F.filter(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_END)), has_cue)
+    text, words = F.col("text"), F.col("words")
+    pieces = F.concat(*(F.split(text, end) for end in ("\n", _SENTENCE_END, _PARAGRAPH_END)))
+    passages = F.concat(F.filter(pieces, has_cue), _windows(words, shapes))
     is_license_file = F.col("is_license_file")
     notices = F.array_distinct(F.array_compact(F.array_append(passages, F.when(is_license_file, text))))
     return (
         files.selectExpr("doc_id", "path", "lower(text) AS text")
         .withColumn("parts", F.expr("array_remove(array_remove(split(path, '/'), ''), '.')"))
         .withColumn("is_license_file", F.coalesce(F.try_element_at("parts", F.lit(-1)), F.lit("")).rlike(_LICENSE_FILE))
+        .withColumn("words", F.when(is_license_file | has_cue(text), _words(text)))
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "path",
             F.expr("array_join(slice(parts, 1, greatest(size(parts) - 1, 0)), '/') AS directory"),
             "is_license_file",
-            F.when(is_license_file | has_cue(text), notices).alias("notices"),
+            F.when(words.isNotNull(), notices).alias("notices"),
         )
     )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(text, F.lit("licenc"), F.lit("licens")), F.lit(_TOKEN), 0)
+
+
+def _cue_places(words: Column) -> Column:
+    """The places, from 0, of the words in which a cue begins."""
+
+    def if_cue(word: Column, place: Column) -> Column:
+        return F.when(F.concat_ws(" ", word, F.get(words, place + 1)).rlike(_CUE_START), place)
+
+    return F.array_compact(F.transform(words, if_cue))
+
+
+def _window_shapes(templates: DataFrame, terms: DataFrame) -> Column:
+    """A constant map from a cue word to how templates lie around it: the words `before` it, `length` and `names`.
+
+    A template is placed by the cue words that it repeats least. Every copy of it has them, and they
+    leave the fewest ways to lay it on a text. Its `names` are its rarest words, such as "apache".
+    """
+    keys = ["license", "template"]
+    template = Window.partitionBy(*keys)
+    names = (
+        terms.where(~F.col("term").contains(" "))
+        .withColumn("highest", F.max("rarity").over(template))
+        .where("rarity = highest")
+        .select(*keys, "term")
+    )
+    shapes = (
+        templates.withColumn("words", _words(F.col("text")))
+        .withColumn("before", F.explode(_cue_places(F.col("words"))))
+        .selectExpr(*keys, "words[before] AS cue", "before", "size(words) AS length")
+        .withColumn("repeats", F.count("*").over(Window.partitionBy(*keys, "cue")))
+        .withColumn("fewest", F.min("repeats").over(template))
+        .where("repeats = fewest")
+        .join(names, keys)
+        .groupBy("cue", "before", "length")
+        .agg(F.expr("collect_set(term) AS names"))
+        .groupBy("cue")
+        .agg(F.expr("collect_list(struct(before, length, names)) AS shapes"))
+        .selectExpr("map_from_entries(collect_list(struct(cue, shapes))) AS by_cue")
+    )
+    return F.from_json(F.lit(shapes.select(F.to_json("by_cue")).first()[0]), shapes.schema["by_cue"].dataType)
+
+
+def _windows(words: Column, shapes: Column) -> Column:
+    """The stretches of `words` that templates cover when their cue is laid on the same word of the text.
+
+    A window must hold one of the template's names. Else it could leave out the very word that tells
+    two licences apart, and "Eclipse Public License, Version 2.0" would pass for Apache's.
+    """
+
+    def around(place: Column) -> Column:
+        def window(shape: Column) -> Column:
+            start = place - shape["before"]
+            covered = F.slice(words, F.greatest(start, F.lit(0)) + 1, shape["length"] + F.least(start, F.lit(0)))
+            return F.when(F.arrays_overlap(covered, shape["names"]), F.array_join(covered, " "))
+
+        return F.transform(F.try_element_at(shapes, F.get(words, place)), window)
+
+    return F.flatten(F.array_compact(F.transform(_cue_places(words), around)))
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped `frequency` of each `term` in each row's lower-case `text`.
 
     Terms are counted as runs of the row's sorted array, so a task holds those of only one text at a time.
     """
-    words = F.regexp_extract_all(F.replace("text", F.lit("licenc"), F.lit("licens")), F.lit(_TOKEN), 0)
     pairs = "array_compact(transform(words, (word, place) -> word || ' ' || get(words, place + 1)))"
     ends = "array_compact(transform(terms, (term, place) -> if(term = get(terms, place + 1), NULL, place)))"
     runs = "transform(ends, (place, run) -> struct(terms[place] AS term, place - nvl(get(ends, run - 1), -1) AS n))"
     return (
-        texts.select(*keys, words.alias("words"))
+        texts.select(*keys, _words(F.col("text")).alias("words"))
         .selectExpr(*keys, f"sort_array(words || {pairs}) AS terms")
         .selectExpr("*", f"{ends} AS ends")
         .selectExpr(*keys, f"inline({runs})")
@@ -112,31 +189,33 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _closest_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """The `finding` for each `notice` that shares a term with a template.
-
-    A term is rare if few licences use it, so a file's result does not depend on the other files.
-    The sparse products come from a join with the templates' inverted index.
-    """
-    known = templates.selectExpr("license", "lower(text) AS text").dropna().distinct()
-    licenses = known.select("license").distinct().count()
+def _rarity(users: Column, licenses: int) -> Column:
+    """A term is rare if few licences use it, so a file's result does not depend on the other files."""
+    return 1 + F.log((1 + licenses) / (1 + users))
 
-    def rarity(users: Column) -> Column:
-        return 1 + F.log((1 + licenses) / (1 + users))
 
+def _template_terms(templates: DataFrame, licenses: int) -> DataFrame:
+    """The `rarity` and `unit_weight` of each `term` in each `template` of a `license`."""
     length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("license", "template")))
-    index = (
-        _term_frequencies(known.withColumn("template", F.xxhash64("text")), "license", "template")
-        .withColumn("rarity", rarity(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
+    return (
+        _term_frequencies(templates, "license", "template")
+        .withColumn("rarity", _rarity(F.size(F.collect_set("license").over(Window.partitionBy("term"))), licenses))
         .withColumn("weight", F.expr("frequency * rarity"))
         .withColumn("unit_weight", F.col("weight") / length)
-        .groupBy("term", "rarity")
-        .agg(F.expr("collect_list(struct(license, template, unit_weight)) AS postings"))
     )
+
+
+def _closest_templates(notices: DataFrame, terms: DataFrame, licenses: int) -> DataFrame:
+    """The `finding` for each `notice` that has one of the templates' `terms`.
+
+    The sparse products come from a join with the templates' inverted index.
+    """
+    postings = F.expr("collect_list(struct(license, template, unit_weight)) AS postings")
+    index = terms.groupBy("term", "rarity").agg(postings)
     weighted = (
         Lookup.of(index, ["term"])
         .join(_term_frequencies(notices, "notice"), "left")
-        .withColumn("weight", F.col("frequency") * F.coalesce("rarity", rarity(F.lit(0))))
+        .withColumn("weight", F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), licenses)))
     )
     lengths = weighted.groupBy("notice").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     return (
