@@ -53,6 +53,26 @@ SHARED_LINES = {
     "Jane Doe studied at MIT and got permission to renew a fishing license": None,
 }
 
+# The paragraphs of a BSD 3-Clause licence file. Its holder is made up for the test.
+BSD_PARAGRAPHS = [
+    "Copyright (c) 2020, Acme Widget Corporation",
+    """Redistribution and use in source and binary forms, with or without modification,
+    are permitted provided that the following conditions are met:""",
+    """* Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer.""",
+    """* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """* Neither the name Acme nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.""",
+    """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+    OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+]
+
 
 def test_files_take_their_own_notice_or_the_nearest_licence_file(session):
     files = with_extras(frame(session, FILES, [(None, *file[:2]) for file in TREE]), "license", "row", "directory")
@@ -77,6 +97,15 @@ def test_template_that_is_a_notice_alone_is_also_one_amid_prose(spark):
         assert found[n, "alone"] == found[n, "amid"] == (None if text == "MPL 2.0" else license), text
 
 
+def test_full_text_decides_when_the_clauses_are_separate_paragraphs(spark):
+    three, two = "\n\n".join(BSD_PARAGRAPHS), "\n\n".join(BSD_PARAGRAPHS[:4] + BSD_PARAGRAPHS[5:])
+    rows = [(3, "three/LICENSE", three), (3, "three/x.py", ""), (3, "three.c", f"/* {three} */\n{prose(3, 900)}")]
+    rows += [(2, "two/LICENSE", two), (2, "two/x.py", ""), (2, "two.c", f"/* {two} */\n{prose(2, 900)}")]
+    found = scan_licenses(frame(spark, FILES, rows)).collect()
+    assert {row.path: row.license for row in found} == {path: f"BSD-{n}-Clause" for n, path, _ in rows}
+    assert min(row.similarity for row in found) > 0.9
+
+
 def test_licence_file_at_the_top_rules_everything_and_ties_go_by_name(spark):
     templates = frame(spark, "license string, text string", [("B", "twin license"), ("A", "twin license"), (None, "x")])
     found = scan_licenses(frame(spark, FILES, [(1, "/LICENSE", "Twin License"), (2, "x/y/z", "")]), templates)

@@ -1,7 +1,10 @@
-"""The built-in licence templates: short notices made by rule, and the standard wording of common licences."""
+"""The built-in licence templates: short notices made by rule, and the headers and full texts of common licences."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -76,11 +79,30 @@ _WORDING = {
     **{spdx: _GNU_HEADER.format(name, version) for spdx, (name, _, version) in _GNU.items()},
 }
 
+# Licences whose text is not in license_texts/, with the one that they differ from in only a few clauses, its name and
+# theirs. That text stands in under their name, since their files would otherwise pass for the more permissive licence.
+_VARIANTS = {
+    "AGPL-3.0": ("GPL-3.0", "GNU General", "GNU Affero General"),
+    **{
+        f"CC-{short}-4.0": (f"CC-{base}-4.0", f"{_COMMONS[base]} 4.0", f"{_COMMONS[short]} 4.0")
+        for short, base in {"BY-NC": "BY", "BY-NC-ND": "BY", "BY-ND": "BY", "BY-NC-SA": "BY-SA"}.items()
+    },
+}
+
+
+def _full_text(spdx: str) -> str:
+    """A licence's terms with its disclaimer."""
+    if spdx in _VARIANTS:
+        base, base_name, name = _VARIANTS[spdx]
+        return re.sub(r"\s+".join(map(re.escape, base_name.split())), name, _full_text(base), flags=re.IGNORECASE)
+    return (files(__package__) / "license_texts" / f"{spdx}.txt").read_text(encoding="utf-8")
+
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """Rows of `license` and `text`. Add rows, such as the SPDX list's full texts, to recognise more."""
     rows = [(spdx, phrase.format(name)) for spdx, names in _NAMES.items() for name in names for phrase in _PHRASES]
     rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES]
     rows += _WORDING.items()
+    rows += [(spdx, _full_text(spdx)) for spdx in _NAMES]
     rows += [(ALL_RIGHTS_RESERVED, f"{opening}All rights reserved") for opening in ("", "Copyright (c) ")]
     return spark.sql("SELECT inline(arrays_zip(?, ?)) AS (license, text)", list(map(list, zip(*rows))))

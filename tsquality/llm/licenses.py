@@ -208,13 +208,14 @@ def _template_terms(templates: DataFrame, licenses: int) -> DataFrame:
 def _closest_templates(notices: DataFrame, terms: DataFrame, licenses: int) -> DataFrame:
     """The `finding` for each `notice` that has one of the templates' `terms`.
 
-    The sparse products come from a join with the templates' inverted index.
+    The sparse products come from a join with the templates' inverted index. It does not grow with
+    the corpus, so it is always broadcast and the notices' terms are never shuffled to meet it.
     """
     postings = F.expr("collect_list(struct(license, template, unit_weight)) AS postings")
-    index = terms.groupBy("term", "rarity").agg(postings)
+    index = materialize(terms.groupBy("term", "rarity").agg(postings))
     weighted = (
-        Lookup.of(index, ["term"])
-        .join(_term_frequencies(notices, "notice"), "left")
+        _term_frequencies(notices, "notice")
+        .join(F.broadcast(index), "term", "left")
         .withColumn("weight", F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), licenses)))
     )
     lengths = weighted.groupBy("notice").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
