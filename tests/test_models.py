@@ -164,6 +164,11 @@ def test_sites_and_chains_stay_whole_among_many_unrelated_turbines(crowded_fleet
     assert found == [[1000, 1001, 1002, 1003], list(range(2000, 2006))]
 
 
+def test_the_joins_of_the_outages_do_not_sort_the_hours_again(crowded_fleet, capsys):
+    rebuild_outages(crowded_fleet[0]).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_an_outage_of_power_alone_is_rebuilt(crowded_fleet):
     groups, winds = crowded_fleet
     rebuilt = frame_of(rebuild_outages(groups)).sort_values("hour_ts")

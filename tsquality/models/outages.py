@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsquality.functions.time import steps_between
 from tsquality.models.weather_groups import WeatherGroups
 from tsquality.operators.fill import bridge_gaps, with_next_reading
-from tsquality.operators.keys import by_series
 from tsquality.series import WIND_AND_POWER
+from tsquality.workspace import materialize
 
 LONG_OUTAGE_HOURS = 6
 
@@ -28,8 +29,10 @@ def rebuild_outages(groups: WeatherGroups, long_outage_hours: int = LONG_OUTAGE_
 
 def _rebuild(groups: WeatherGroups, name: str, long_outage_hours: int) -> DataFrame:
     spec = WIND_AND_POWER.with_values(name)
-    known = by_series(groups.hours.where(F.isnotnull(name)), spec, largest=groups.most_hours)
-    outages = bridge_gaps(with_next_reading(known, spec), spec).where(F.col("gap_rows") >= long_outage_hours)
+    pairs = with_next_reading(groups.history.series(name), spec)
+    # Only the outages' ends are stored, so that looking for hot keys below does not sort all hours again.
+    ends = materialize(pairs.where(steps_between("ts", "_next.ts", spec.step) > long_outage_hours))
+    outages = bridge_gaps(ends, spec)
     line = f"{name}_intercept + {name}_slope * try_divide({name}_sum, {name}_count)"
     return groups.weather.join(groups.members.join(outages, "left"), "left").selectExpr(
         "turbine_id",

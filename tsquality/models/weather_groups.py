@@ -6,31 +6,39 @@ that rise and fall together differ in few of these bits, so when the sketches ar
 orders of their bits, they soon come to lie next to each other (Charikar, 2002). Such neighbours are
 linked if their measured winds correlate, and a group is all that can be reached along links.
 Nothing here depends on the size of the fleet.
+
+Hours are stored and shuffled as arrays, in one row per turbine and period. They become rows only
+within the task that works on them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import as_columns, named
-from tsquality.functions.time import DAY, micros, micros_between, step_number
+from tsquality.functions.time import DAY, HOUR, micros, micros_between, step_number, step_start
 from tsquality.operators.components import connected_components
 from tsquality.operators.fill import sample_at_clock_steps, with_next_reading
 from tsquality.operators.grid import step_means
 from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
 from tsquality.operators.keys import by_series
+from tsquality.operators.skew import partitioned, tasks_for
 from tsquality.series import WIND_AND_POWER
-from tsquality.workspace import checkpoint, materialize_with
+from tsquality.workspace import checkpoint, materialize, materialize_with, observed, write_table
 
 # A group stands in for a turbine only after this many shared hours with this correlation of wind.
 LEAST_SHARED_HOURS = 24
 LEAST_CORRELATION = 0.7
 
 _PERIOD = 3 * DAY
+_PERIOD_HOURS = _PERIOD // HOUR
 _PLANES = 64
 
 # The sketches are sorted once from every fourth bit on. So many leading bits choose the task that sorts them.
@@ -45,51 +53,107 @@ _BITS_TO_CHECK = 16
 # One false link would merge two groups, so a correlation must exceed the least by so many standard errors.
 _CAUTION = 6
 
+# In an array, so many values take the room of one row.
+_VALUES_PER_ROW = 6
+
 _WINDS = WIND_AND_POWER.with_values("wind_speed_z")
 _VALUES = WIND_AND_POWER.values
+_MOMENTS = {f"{name}_{moment}": f"{moment}({name})" for name in _VALUES for moment in ("avg", "stddev")}
+_TOTALS = {f"{name}_{total}": f"{total}({name}_z)" for name in _VALUES for total in ("sum", "count")}
+
+
+@dataclass(frozen=True)
+class History:
+    """The hourly means of so many `turbines`: `hour_count` in all, and no more than `most_hours` of one.
+
+    Each of the `period_count` rows of `periods` holds a turbine's `offsets`, its hours from the start
+    of the `period`, and per measure the `<measure>_values` there and the turbine's mean and deviation.
+    """
+
+    periods: DataFrame
+    turbines: int
+    period_count: int
+    hour_count: int
+    most_hours: int
+
+    def series(self, name: str) -> Groups:
+        """Per turbine, the hours that have a measure, or its `<measure>_z`."""
+        hours = _hours(partitioned(self.periods, ["turbine_id"], self.hour_count))
+        spec = WIND_AND_POWER.with_values(name)
+        return by_series(hours.select(*spec.columns).dropna(), spec, largest=self.most_hours)
 
 
 @dataclass(frozen=True)
 class WeatherGroups:
-    """What was learned from the `hours`, the turbines' hourly means, of which none has more than `most_hours`.
+    """What was learned from the `history`. `group_hours` are its hours by `weather_group` and time.
 
-    `weather` holds per group and hour the `<measure>_sum` and `<measure>_count` of its turbines'
-    standardised values. `turbines` are those with peers, each with its `weather_group` and the line
+    `turbines` are those with peers, each with its `weather_group` and the line
     (`<measure>_intercept`, `<measure>_slope`) from the others' mean to its own values. `members` are
     those among them that follow this line closely enough to be rebuilt from it.
     """
 
-    hours: DataFrame
-    most_hours: int
-    weather: Lookup
+    history: History
+    group_hours: Groups
     turbines: DataFrame
     members: Lookup
 
+    @cached_property
+    def weather(self) -> Lookup:
+        """Per group and hour, the `<measure>_sum` and `<measure>_count` of its turbines' standardised values."""
+        keys = self.group_hours.keys
+        totals = self.group_hours.transform(lambda hours: hours.groupBy(*keys).agg(*named(_TOTALS)))
+        return Lookup.of(totals.rows.drop("period"), ["weather_group", "ts"])
+
 
 def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
     """Group the turbines by their wind speeds, and fit each to the other turbines of its group."""
-    hours, fleet = materialize_with(
-        _standardised_hours(readings), turbines="count_if(ts = first_ts)", most_hours="coalesce(max(hours), 0)"
-    )
-    winds = hours.select(*_WINDS.columns).dropna()
-    sketches = _sketches(by_series(winds, _WINDS, largest=fleet["most_hours"]))
-    links = _confirmed_links(_suggested_links(sketches, fleet["turbines"]), sketches, winds)
+    history = _history(readings)
+    sketches = _sketches(history.series("wind_speed_z"))
+    close = _close_links(_suggested_links(sketches, history), sketches, history)
+    links = _confirmed_links(close, history)
     groups = Lookup.of(connected_components(links).toDF("turbine_id", "weather_group"), ["turbine_id"])
-    grouped = groups.join(hours, largest=fleet["most_hours"])
-    totals = {f"{name}_{total}": f"{total}({name}_z)" for name in _VALUES for total in ("sum", "count")}
-    weather = Lookup.of(grouped.groupBy("weather_group", "ts").agg(*named(totals)), ["weather_group", "ts"])
-    turbines = checkpoint(_fit_to_peers(weather.join(grouped, largest=fleet["turbines"])))
+    keys = ["weather_group", "period"]
+    periods = Groups.of(groups.join(history.periods, largest=history.most_hours), keys, largest=history.turbines)
+    hours = periods.transform(lambda rows: _hours(partitioned(rows, keys, history.hour_count)), hot_step=_hours)
+    group_hours = hours.subdivide(["ts"], order=["ts"])
+    turbines = checkpoint(_fit_to_peers(group_hours.aggregate(_TOTALS).rows))
     trusted = f"shared_hours >= {LEAST_SHARED_HOURS} AND wind_speed_slope > 0 AND correlation >= {LEAST_CORRELATION}"
     members = Lookup.of(turbines.where(trusted), ["turbine_id"])
-    return WeatherGroups(hours, fleet["most_hours"], weather, turbines, members)
+    return WeatherGroups(history, group_hours, turbines, members)
 
 
-def _standardised_hours(readings: DataFrame) -> DataFrame:
-    """The hourly means, and as `<measure>_z` their distance from the turbine's mean in deviations."""
-    moments = {f"{name}_{moment}": f"{moment}({name})" for name in _VALUES for moment in ("avg", "stddev")}
-    hours = step_means(readings, WIND_AND_POWER).aggregate({**moments, "hours": "count(*)", "first_ts": "min(ts)"})
-    scores = {f"{name}_z": f"try_divide({name} - {name}_avg, {name}_stddev)" for name in _VALUES}
-    return hours.with_columns(scores).rows.drop(*moments)
+def _history(readings: DataFrame) -> History:
+    whole = {**_MOMENTS, "hours": "count(*)", "first_period": F.min(step_number("ts", _PERIOD))}
+    offset = F.pmod(step_number("ts", HOUR), F.lit(_PERIOD_HOURS)).cast("tinyint").alias("offset")
+    arrays = {"offsets": "means.offset", **{f"{name}_values": f"means.{name}" for name in _VALUES}}
+
+    def pack(hours: DataFrame) -> DataFrame:
+        periods = hours.groupBy("turbine_id", step_number("ts", _PERIOD).alias("period"))
+        means = {"means": F.collect_list(F.struct(offset, *_VALUES)), **{name: F.max(name) for name in whole}}
+        return periods.agg(*named(means)).withColumns(as_columns(arrays)).drop("means")
+
+    periods, fleet = observed(
+        step_means(readings, WIND_AND_POWER).aggregate(whole).transform(pack).rows,
+        turbines="count_if(period = first_period)",
+        period_count="count(*)",
+        hour_count="coalesce(sum(size(offsets)), 0)",
+        most_hours="coalesce(max(hours), 0)",
+    )
+    return History(write_table(periods.drop("hours", "first_period"), "periods"), **fleet.get)
+
+
+def _hours(periods: DataFrame, names: Sequence[str] = _VALUES) -> DataFrame:
+    """A row per hour with its means, and as `<measure>_z` their distance from the turbine's mean in deviations."""
+    hours = periods.selectExpr("*", "posexplode(offsets) AS (place, offset)")
+    values = {"ts": step_start(f"period * {_PERIOD_HOURS} + offset", HOUR)}
+    for name in names:
+        values |= {name: f"{name}_values[place]", f"{name}_z": _score(name, "place")}
+    packed = ["offsets", *_MOMENTS, *(f"{name}_values" for name in names)]
+    return hours.withColumns(as_columns(values)).drop("place", *packed)
+
+
+def _score(name: str, place: str) -> str:
+    return f"try_divide(get({name}_values, {place}) - {name}_avg, {name}_stddev)"
 
 
 def _sketches(winds: Groups) -> DataFrame:
@@ -105,10 +169,10 @@ def _sketches(winds: Groups) -> DataFrame:
         for plane in range(_PLANES)
     )
     periods = hours.groupBy("turbine_id", step_number("ts", _PERIOD).alias("period"))
-    return checkpoint(periods.agg(*named({"sketch": sketch, "hours": "count(*)"})))
+    return materialize(periods.agg(*named({"sketch": sketch, "hours": "count(*)"})))
 
 
-def _suggested_links(sketches: DataFrame, turbines: int) -> DataFrame:
+def _suggested_links(sketches: DataFrame, history: History) -> DataFrame:
     """Each turbine with any `peer` whose sketch is close to its own and one of the next two in some order."""
     rotated = (
         sketches.selectExpr("*", f"explode(sequence(0, {_PLANES - 1}, {_ROTATION})) AS start")
@@ -116,7 +180,9 @@ def _suggested_links(sketches: DataFrame, turbines: int) -> DataFrame:
         .selectExpr("*", f"xxhash64(period, start, bits >>> {_PLANES - _LEADING_BITS}) AS part")
         .selectExpr("turbine_id", "bits", "part")
     )
-    in_order = Groups.of(rotated, ["part"], ["bits", "turbine_id"], largest=turbines)
+    parts = Groups.of(rotated, ["part"], ["bits", "turbine_id"], largest=history.turbines)
+    row_count = history.period_count * _PLANES // _ROTATION
+    in_order = parts.transform(lambda rows: partitioned(rows, parts.keys, row_count), hot_step=lambda rows: rows)
     following = in_order.with_columns({"own": "struct(turbine_id, bits)"}).neighbours("own").neighbours("own_after")
     close = following.rows.selectExpr("own", "explode(array(own_after, own_after_after)) AS other").where(
         f"bit_count(own.bits ^ other.bits) <= {_BITS_TO_SUGGEST}"
@@ -125,23 +191,51 @@ def _suggested_links(sketches: DataFrame, turbines: int) -> DataFrame:
     return close.selectExpr(f"greatest({pair}) AS turbine_id", f"least({pair}) AS peer").distinct()
 
 
-def _confirmed_links(suggested: DataFrame, sketches: DataFrame, winds: DataFrame) -> DataFrame:
-    """The pairs whose sketches stay close over their common periods, and whose measured hours then correlate."""
-    shared = "least(hours, peer_hours)"
-    distance = f"sum({shared} * bit_count(sketch ^ peer_sketch)) / sum({shared})"
-    close = _pairs_where(suggested, sketches, "period", f"{distance} <= {_BITS_TO_CHECK}")
-    both = "wind_speed_z, peer_wind_speed_z"
+def _close_links(suggested: DataFrame, sketches: DataFrame, history: History) -> DataFrame:
+    """The pairs whose sketches stay close over their common periods.
+
+    In a large fleet a turbine has hundreds of chance neighbours. So that its sketches do not travel
+    with each, the pairs are dealt into the cells of a square, by their one end's row and their other
+    end's column, and a turbine's sketches go once to each cell of its row and its column.
+    """
+    suggested, seen = materialize_with(suggested, pairs="count(*)")
+    row_count = seen["pairs"] * math.ceil(history.period_count / max(history.turbines, 1) / _VALUES_PER_ROW)
+    spark = suggested.sparkSession
+    side = math.ceil(math.sqrt(max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism)))
+    row, column = (f"pmod(hash({end}), {side})" for end in ("turbine_id", "peer"))
+    cross = f"flatten(transform(sequence(0, {side - 1}), at -> array({row} * {side} + at, at * {side} + {row})))"
+    found = "collect_list(struct(int(period) AS period, sketch, tinyint(hours) AS hours)) AS found"
+    turbines = sketches.groupBy("turbine_id").agg(F.expr(found))
+    arrays = "found.period AS periods, found.sketch AS bits, found.hours AS hours"
+    offered = turbines.selectExpr(
+        "turbine_id", "turbine_id AS peer", f"explode(array_distinct({cross})) AS cell", f"struct({arrays}) AS sketches"
+    )
+    dealt = suggested.selectExpr("*", f"{row} * {side} + {column} AS cell")
+    cells = partitioned(dealt.unionByName(offered, allowMissingColumns=True), ["cell"], row_count)
+    for name, end in {"own": "turbine_id", "other": "peer"}.items():
+        cells = cells.withColumn(name, F.first("sketches", ignorenulls=True).over(Window.partitionBy("cell", end)))
+    # The mean distance, weighted by the shared hours, is within the limit if the excesses add up to no more than 0.
+    match = "int(array_position(other.periods, period)) - 1"
+    distance = f"bit_count(own.bits[place] ^ get(other.bits, {match}))"
+    excess = f"least(own.hours[place], get(other.hours, {match})) * ({distance} - {_BITS_TO_CHECK})"
+    excesses = f"transform(own.periods, (period, place) -> coalesce({excess}, 0))"
+    is_close = f"aggregate({excesses}, 0L, (total, excess) -> total + excess) <= 0"
+    return cells.where(f"sketches IS NULL AND {is_close}").select("turbine_id", "peer")
+
+
+def _confirmed_links(close: DataFrame, history: History) -> DataFrame:
+    """The pairs whose measured hours correlate."""
+    packed = ["offsets", "wind_speed_values", "wind_speed_avg", "wind_speed_stddev"]
+    winds = history.periods.select("turbine_id", "period", *packed)
+    peers = winds.toDF("peer", "period", *(f"peer_{name}" for name in packed))
+    periods = close.join(winds.hint("merge"), "turbine_id").join(peers.hint("merge"), ["peer", "period"])
+    peer_score = _score("peer_wind_speed", "int(array_position(peer_offsets, offset)) - 1")
+    hours = _hours(periods, ["wind_speed"]).selectExpr("turbine_id", "peer", "wind_speed_z", f"{peer_score} AS peer_z")
+    both = "wind_speed_z, peer_z"
     correlation = f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
     least = f"tanh(atanh({LEAST_CORRELATION}) + {_CAUTION} / sqrt(count(*)))"
-    return _pairs_where(close, winds, "ts", f"count(*) >= {LEAST_SHARED_HOURS} AND {correlation} >= {least}")
-
-
-def _pairs_where(pairs: DataFrame, rows: DataFrame, time: str, condition: str) -> DataFrame:
-    """The pairs for which an aggregate holds over the two turbines' `rows` of equal `time`."""
-    values = (f"{name} AS peer_{name}" for name in rows.columns if name not in ("turbine_id", time))
-    peers = rows.selectExpr("turbine_id AS peer", time, *values)
-    both = pairs.join(rows.hint("merge"), "turbine_id").join(peers.hint("merge"), ["peer", time])
-    return both.groupBy("turbine_id", "peer").agg(F.expr(condition).alias("holds")).where("holds").drop("holds")
+    holds = F.expr(f"count(*) >= {LEAST_SHARED_HOURS} AND {correlation} >= {least}")
+    return hours.dropna().groupBy("turbine_id", "peer").agg(holds.alias("holds")).where("holds").drop("holds")
 
 
 def _fit_to_peers(hours: DataFrame) -> DataFrame:

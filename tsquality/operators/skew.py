@@ -21,6 +21,9 @@ from tsquality.workspace import observed
 SMALL_GROUP_SETTING = "spark.tsquality.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.tsquality.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # A task gets through this many rows in seconds. Up to here a group is split only if cores would idle.
 _QUICK_ROWS = 1_000_000
 
@@ -71,6 +74,28 @@ def measure_groups(
     return HotGroups(_is_among(label, hot), slices), measured["extent"]
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that can sort or aggregate so many rows in memory."""
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def is_large(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many rows need more than one task per core."""
+    return tasks_for(spark, row_count) > spark.sparkContext.defaultParallelism
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by `keys` into as many tasks as the work on `row_count` rows needs.
+
+    Spark sizes tasks by compressed bytes, and readings take many times as much room once they are sorted.
+    """
+    spark = rows.sparkSession
+    if not is_large(spark, row_count):
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(tasks_for(spark, row_count) / cores), *keys)
+
+
 def small_group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is never split."""
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
