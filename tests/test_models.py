@@ -164,6 +164,13 @@ def test_sites_and_chains_stay_whole_among_many_unrelated_turbines(crowded_fleet
     assert found == [[1000, 1001, 1002, 1003], list(range(2000, 2006))]
 
 
+def test_the_history_is_kept_as_one_row_per_turbine_and_three_days(crowded_fleet):
+    groups, winds = crowded_fleet
+    assert groups.history.periods.count() <= len(winds) * (720 // 72 + 1)
+    sparse = groups.history.series("wind_speed").rows.where("turbine_id = 1003")
+    assert_rows(sparse, [(1003, hour(number), 20 + winds[1003][number]) for number in range(0, 720, 4)])
+
+
 def test_the_joins_of_the_outages_do_not_sort_the_hours_again(crowded_fleet, capsys):
     rebuild_outages(crowded_fleet[0]).explain()
     assert "Window" not in capsys.readouterr().out
