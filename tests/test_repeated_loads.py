@@ -20,3 +20,8 @@ def files_listed_by(query, sql: str, spark, folder: Path) -> int:
 def test_a_week_adds_no_file_per_delivery(spark, tmp_path):
     files = files_listed_by(loads.scheduled_loads, loads_sql.SCHEDULED_LOADS, spark, tmp_path)
     assert 0 < files <= spark.sparkContext.defaultParallelism
+
+
+def test_reruns_list_no_file_per_delivery(spark, tmp_path):
+    files = files_listed_by(loads.load_reruns, loads_sql.LOAD_RERUNS, spark, tmp_path)
+    assert 0 < files <= spark.sparkContext.defaultParallelism

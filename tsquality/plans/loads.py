@@ -79,7 +79,7 @@ def load_reruns(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     A line off the hourly steps that follows a turbine's last step is still new to the next run.
     """
     load = _load_with_ledger(spark, data_dir)
-    unpack_deliveries(read_table(spark, data_dir, "feed_files"), load.source, separately=True)
+    unpack_deliveries(read_table(spark, data_dir, "feed_files"), load.source)
     reports = []
     for number in range(1, runs + 1):
         batch = load.run()
