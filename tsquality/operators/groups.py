@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import Expressions, as_columns, named
-from tsquality.operators.skew import measure_groups, small_group_rows
+from tsquality.operators.skew import is_large, measure_groups, partitioned, small_group_rows
 from tsquality.workspace import checkpoint, materialize, materialize_with
 
 Step = Callable[[DataFrame], DataFrame]
@@ -34,6 +34,7 @@ class Groups:
     `ordinary` and `hot` hold the rows of the two kinds of group; `hot` is None if there is no hot
     one. Its rows are cut into `slices` when an operation first needs their order, and with a single
     slice they get plain windows too. Once they are stored, reading them twice repeats no shuffle.
+    `row_count` is the number of rows that were grouped, if they were counted.
     """
 
     keys: tuple[str, ...]
@@ -44,6 +45,7 @@ class Groups:
     descending: bool = False
     hot_is_stored: bool = False
     extent: int | None = None
+    row_count: int = 0
 
     @classmethod
     def of(
@@ -55,12 +57,12 @@ class Groups:
         extent: Column | None = None,
     ) -> Groups:
         """Group `rows`. Unless `largest` vouches that all are small, this counts them and takes their `extent`."""
-        found, widest = measure_groups(rows, keys, largest, extent)
-        groups = cls(tuple(keys), tuple(order), rows, extent=widest)
-        if found is None:
-            return groups
-        ordinary, hot = rows.where(~found.condition), rows.where(found.condition)
-        return replace(groups, ordinary=ordinary, hot=hot, slices=found.slices)
+        found, widest, row_count = measure_groups(rows, keys, largest, extent)
+        ordinary = rows if found is None else rows.where(~found.condition)
+        if is_large(rows.sparkSession, row_count):
+            ordinary = partitioned(ordinary, keys, row_count)
+        groups = cls(tuple(keys), tuple(order), ordinary, extent=widest, row_count=row_count)
+        return groups if found is None else replace(groups, hot=rows.where(found.condition), slices=found.slices)
 
     @property
     def columns(self) -> list[str]:

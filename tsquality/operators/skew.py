@@ -37,15 +37,23 @@ class HotGroups(NamedTuple):
     slices: int
 
 
+class GroupSizes(NamedTuple):
+    """The `hot` groups, if any, the greatest `extent` and the `row_count` of all. Uncounted groups have none."""
+
+    hot: HotGroups | None = None
+    extent: int | None = None
+    row_count: int = 0
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> HotGroups | None:
     """The hot groups that `measure_groups` finds."""
-    return measure_groups(rows, keys, largest)[0]
+    return measure_groups(rows, keys, largest).hot
 
 
 def measure_groups(
     rows: DataFrame, keys: Sequence[str], largest: int | None = None, extent: Column | None = None
-) -> tuple[HotGroups | None, int | None]:
-    """Count the groups in one pre-aggregated pass. Returns the hot ones, if any, and the greatest `extent`.
+) -> GroupSizes:
+    """Count the groups in one pre-aggregated pass.
 
     `extent` is a further aggregate per group. `largest`, a known bound on the rows of a group, may
     save the pass. A single integer key is compared as it is, so that the condition reaches the scan.
@@ -55,7 +63,7 @@ def measure_groups(
     spark = rows.sparkSession
     small = small_group_rows(spark)
     if largest is not None and largest <= small:
-        return None, None
+        return GroupSizes()
     is_number = len(keys) == 1 and isinstance(rows.select(*keys).schema[0].dataType, IntegralType)
     label = quoted(keys[0]) if is_number else f"xxhash64({', '.join(map(quoted, keys))})"
     per_group = named({"size": "count(*)", "extent": "bigint(NULL)" if extent is None else extent})
@@ -64,14 +72,15 @@ def measure_groups(
     # Fewer groups than tasks can exceed a fair share, so this misses none.
     candidates = sizes.orderBy(F.desc("size")).take(_tasks(spark))
     if not candidates:
-        return None, 0
+        return GroupSizes(extent=0)
     measured = seen.get
     limit = max(small, _fair_share(spark, measured["rows"]))
     hot = {group.label: group.size for group in candidates if group.size > limit}
     if not hot:
-        return None, measured["extent"]
-    slices = math.ceil(_SLICES_PER_TASK * sum(hot.values()) / limit)
-    return HotGroups(_is_among(label, hot), slices), measured["extent"]
+        return GroupSizes(None, measured["extent"], measured["rows"])
+    hot_rows = sum(hot.values())
+    slices = max(math.ceil(_SLICES_PER_TASK * hot_rows / limit), tasks_for(spark, hot_rows))
+    return GroupSizes(HotGroups(_is_among(label, hot), slices), measured["extent"], measured["rows"])
 
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:

@@ -18,6 +18,7 @@ from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
 from tsquality.operators.outliers import Fences, with_group_bounds
 from tsquality.operators.quantiles import by_value, ranked_values, value_counts
+from tsquality.operators.skew import partitioned
 from tsquality.operators.summary import DATE, with_date
 from tsquality.series import MEASURES, TURBINES
 from tsquality.workspace import checkpoint, checkpoint_with
@@ -119,7 +120,8 @@ def _turbine_values(readings: DataFrame) -> Groups:
         return rows.select("turbine_id", values).where("value IS NOT NULL")
 
     turbines = Groups.of(readings, ["turbine_id"])
-    values = turbines.transform(lambda rows: unpivot(rows.repartition("turbine_id")), hot_step=unpivot)
+    value_count = len(MEASURES) * turbines.row_count
+    values = turbines.transform(lambda rows: unpivot(partitioned(rows, turbines.keys, value_count)), hot_step=unpivot)
     return values.subdivide(["measure_name"], ["value"])
 
 
