@@ -73,6 +73,12 @@ class Groups:
         """The rows of all groups."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE, _PLACE))
 
+    def apart(self) -> list[Groups]:
+        """The ordinary and the hot groups on their own. Unlike `rows`, this keeps the ordinary ones' partitioning."""
+        if self.hot is None:
+            return [self]
+        return [replace(self, hot=None, slices=1), replace(self, ordinary=self.ordinary.where("false"))]
+
     def transform(self, step: Step, hot_step: Step | None = None) -> Groups:
         """Apply a step that keeps the keys and the order. `hot_step` is its pre-aggregating form for hot groups."""
         changed = replace(self, ordinary=step(self.ordinary))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -36,6 +36,11 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        return self.size_bytes <= _broadcast_threshold(self.rows.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner", largest: int | None = None) -> DataFrame:
         """`rows.join(table, keys, how)` for an inner, left, semi or anti join.
 
@@ -43,14 +48,25 @@ class Lookup:
         sides are shuffled, except for the rows of hot keys: they stay where they are, and only
         their partners, one per hot key, are broadcast. `largest` is a known bound on a key's rows.
         """
+        return self._joined(rows, lambda part, table: part.join(table, self.keys, how), largest)
+
+    def unmatched(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """The `rows` that have no partner for which the `condition` holds, found in the same way."""
+        others = {name: f"_other_{name}" for name in self.keys}
+        matches = [condition, *(F.col(name) == F.col(other) for name, other in others.items())]
+        return self._joined(rows, lambda part, table: part.join(table.withColumnsRenamed(others), matches, "anti"))
+
+    def _joined(
+        self, rows: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], largest: int | None = None
+    ) -> DataFrame:
         table = self._keyed_like(rows)
         if self.size_bytes <= _broadcast_threshold(rows.sparkSession):
-            return rows.join(F.broadcast(table), self.keys, how)
+            return join(rows, F.broadcast(table))
         hot = find_hot_groups(rows, self.keys, largest)
         if hot is None:
-            return rows.join(table.hint("merge"), self.keys, how)
-        shuffled = rows.where(~hot.condition).join(table.hint("merge"), self.keys, how)
-        in_place = rows.where(hot.condition).join(F.broadcast(table.where(hot.condition)), self.keys, how)
+            return join(rows, table.hint("merge"))
+        shuffled = join(rows.where(~hot.condition), table.hint("merge"))
+        in_place = join(rows.where(hot.condition), F.broadcast(table.where(hot.condition)))
         return shuffled.unionByName(in_place)
 
     def _keyed_like(self, rows: DataFrame) -> DataFrame:

@@ -34,4 +34,4 @@ def fixed_marks_and_fences(stored: DataFrame, folder: str) -> tuple[Lookup, Fenc
     marks = ParquetTable(spark, f"{folder}/start_marks", START_MARKS)
     if not ParquetTable(spark, f"{folder}/fences", FENCES).partitions():
         marks.replace_all(latest_times(stored, TURBINES))
-    return Lookup.of(marks.read(), TURBINES.keys), fixed_fences(stored, folder)
+    return Lookup.of(marks.read(), TURBINES.keys, last_micros=f"unix_micros(max({MARK}))"), fixed_fences(stored, folder)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ from tsquality.operators.grid import readings_on_steps, step_means
 from tsquality.operators.groups import Groups
 from tsquality.operators.incremental import after_marks
 from tsquality.operators.joins import Lookup
-from tsquality.operators.keys import keyed
+from tsquality.operators.keys import by_series, keyed
 from tsquality.operators.runs import merge_periods, short_periods
 from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
 from tsquality.series import MEASURES, POWER, TURBINES
 from tsquality.sources.layouts import Layout
-from tsquality.sources.messages import current_series, message_log, quarantine_messages
+from tsquality.sources.messages import NEWEST_MESSAGE, current_series, message_log, quarantine_messages
 from tsquality.streaming.baseline import fixed_marks_and_fences
 from tsquality.streaming.coverage import RUNS, Coverage
 from tsquality.streaming.revision import TURBINE_DAY, Revision, calendars, is_inside, names_of, rows_on
@@ -84,7 +85,7 @@ class ContinuousLoad(StreamJob):
         self.coverage = Coverage(self.table("coverage", RUNS), self.summaries, kinds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = finite_values(after_marks(keyed(batch, TURBINES), self.marks, TURBINES), MEASURES)
+        arrived = finite_values(self._after_marks(keyed(batch, TURBINES)), MEASURES)
         revision, *_ = concurrently(
             self.spark,
             lambda: self._revision(arrived),
@@ -95,16 +96,29 @@ class ContinuousLoad(StreamJob):
             return
         # The steps next to a stretch keep the grid's phase, and lie on the lines to the values beyond them.
         borders = revision.borders(self.series).selectExpr(*_STRETCHES.columns, "0L AS reading_id")
-        readings = current_series(revision.inside(self.log).unionByName(borders), _STRETCHES)
-        on_steps = readings_on_steps(readings, _STRETCHES)
-        cleaned = CleanedSeries(_STRETCHES, on_steps, self.fences, longest=revision.longest_hours + 2)
-        steps = materialize(cleaned.flag(cleaned.with_origins().where(is_inside(F.col("ts")))))
-        measured = named({f"measured_{name}": f"count_if({name}_origin = 'observed')" for name in MEASURES})
+        readings = by_series(revision.grouped(self.log, finite_values(borders, MEASURES)), _STRETCHES, NEWEST_MESSAGE)
+        steps = materialize(reduce(DataFrame.union, (self._steps(part, revision) for part in readings.apart())))
+        measured = named({f"measured_{name}": f"count_if({name}_observed)" for name in MEASURES})
         revision.replace(self.series, steps)
         revision.replace(self.summaries, summarise_days(steps, TURBINES, "power_output", *measured))
         # The coverage tells a repeated batch what to derive, so it must change last.
         self.coverage.revise(revision)
 
+    def _after_marks(self, rows: DataFrame) -> DataFrame:
+        """The marks never move, so most rows come after all of them and need not be joined to their own."""
+        if self.marks.is_empty:
+            return rows
+        is_recent = F.col("ts") > F.timestamp_micros(F.lit(self.marks.metrics["last_micros"]))
+        return rows.where(is_recent).union(after_marks(rows.where(~is_recent.eqNullSafe(True)), self.marks, TURBINES))
+
+    def _steps(self, readings: Groups, revision: Revision) -> DataFrame:
+        """The cleaned and flagged steps within the stretches, with `<measure>_observed` for unfilled values."""
+        on_steps = readings_on_steps(readings, _STRETCHES)
+        cleaned = CleanedSeries(_STRETCHES, on_steps, self.fences, longest=revision.longest_hours + 2)
+        flagged = cleaned.flag(cleaned.with_origins().where(is_inside(F.col("ts"))))
+        observed = {f"{name}_observed": f"{name}_origin = 'observed'" for name in MEASURES}
+        return flagged.select(*LIVE_SERIES.columns, *named(observed))
+
     def _revision(self, arrived: DataFrame) -> Revision:
         """The whole days that each changed day can affect.
 

@@ -50,7 +50,8 @@ class Coverage:
 
     def revise(self, revision: Revision) -> None:
         """Follow a revision of the daily table. Doing so twice changes nothing."""
-        cleared = revision.turbine_days.select("turbine_id", F.explode(F.lit(list(self.kinds))), DATE, DATE, F.lit(-1))
+        kinds = F.explode(F.lit(list(self.kinds)))
+        cleared = revision.day_runs.select("turbine_id", kinds, "first_day", "last_day", F.lit(-1))
         before = self.runs.read().withColumn("weight", F.lit(1))
         self._store(before.union(cleared).union(self._days(revision.inside(self.daily))))
 
@@ -67,6 +68,7 @@ class Coverage:
         self.runs.overwrite(
             edges.groupBy("turbine_id", "kind", "day")
             .agg(F.expr("sum(rise) AS rise"))
+            .where("rise != 0")
             .withColumn("weight", F.sum("rise").over(in_order))
             .where("(weight > 0) != (weight - rise > 0)")
             .withColumns({"first_day": F.col("day"), "last_day": F.lead("day").over(in_order) - 1})

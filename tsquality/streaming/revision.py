@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsquality.functions.time import HOUR, add_steps, floor_time, midnight, steps_between, utc_date
+from tsquality.functions.time import (
+    HOUR,
+    add_steps,
+    floor_time,
+    hour_bit,
+    just_before,
+    midnight,
+    steps_between,
+    utc_date,
+)
 from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
+from tsquality.operators.skew import measure_groups, partitioned
 from tsquality.operators.summary import DATE
 from tsquality.sources.parquet_table import ParquetTable
 
@@ -22,41 +34,83 @@ class Revision:
     """
 
     def __init__(self, stretches: DataFrame) -> None:
-        last_hour = stretches.withColumn("_last", add_steps("end_ts", -1, HOUR))
-        days = F.explode(F.sequence(utc_date("start_ts"), utc_date("_last"))).alias("_day")
-        self._turbine_days = Lookup.of(
-            last_hour.select("turbine_id", days, "start_ts", "end_ts"),
-            ["turbine_id", "_day"],
-            days=names_of(F.col("_day")),
+        self._stretches = Lookup.of(
+            stretches.select("turbine_id", "start_ts", "end_ts"),
+            ["turbine_id"],
+            is_daily=F.bool_and(_first_day() == _last_day()),
             longest_hours=F.max(steps_between("start_ts", "end_ts", HOUR)),
         )
-        self.days: list[str] = self._turbine_days.metrics["days"]
-        self.longest_hours: int | None = self._turbine_days.metrics["longest_hours"]
+        days = self.day_runs.selectExpr("explode(sequence(first_day, last_day)) AS day")
+        self.days: list[str] = days.agg(names_of(F.col("day"))).first()[0]
+        self.longest_hours: int | None = self._stretches.metrics["longest_hours"]
 
     @property
-    def turbine_days(self) -> DataFrame:
-        """The turbines and days that the stretches reach into."""
-        return self._turbine_days.rows.selectExpr("turbine_id", f"_day AS {DATE}")
+    def day_runs(self) -> DataFrame:
+        """Each stretch's `turbine_id`, and the `first_day` and `last_day` that it reaches into."""
+        return self._stretches.rows.select("turbine_id", _first_day().alias("first_day"), _last_day().alias("last_day"))
 
     def inside(self, table: ParquetTable) -> DataFrame:
         """The table's rows within the stretches, each with its stretch's `start_ts` and `end_ts`."""
-        return self._with_stretches(table, "inner").where(is_inside(_time(table))).drop("_day")
+        stretches, rows = self._beside(table)
+        return stretches.join(rows).where(is_inside(_time(table))).drop("_day")
 
     def borders(self, table: ParquetTable) -> DataFrame:
         """Likewise the rows of the hour before each stretch and of the hour after it."""
-        stretches = self._turbine_days.rows.where(F.col("_day") == utc_date("start_ts")).drop("_day")
-        hours = stretches.withColumn("_hour", F.explode(F.array(add_steps("start_ts", -1, HOUR), "end_ts")))
-        wanted = Lookup.of(hours, ["turbine_id", "_hour"], days=names_of(utc_date("_hour")))
+        hours = self._stretches.rows.withColumn("_hour", F.explode(F.array(add_steps("start_ts", -1, HOUR), "end_ts")))
+        reach = {"days": names_of(utc_date("_hour")), "clock": F.bit_or(hour_bit("_hour"))}
+        wanted = Lookup.of(hours, ["turbine_id", "_hour"], **reach)
         rows = table.read(wanted.metrics["days"]).withColumn("_hour", floor_time(table.layout.split_by, HOUR))
-        return wanted.join(rows).drop("_hour")
+        return wanted.join(rows.where(hour_bit("_hour").bitwiseAND(wanted.metrics["clock"] or 0) != 0)).drop("_hour")
+
+    def grouped(self, table: ParquetTable, borders: DataFrame | None = None) -> Groups:
+        """The rows of `inside` and any `borders`, as one group per stretch in time order.
+
+        The rows are shuffled once, by turbine. That serves the join to the stretches and all windows over them.
+        """
+        rows = table.read(self.days).withColumn("_border_of", F.lit(None).cast("timestamp"))
+        hot, _, row_count = measure_groups(rows, ["turbine_id"])
+        if borders is not None:
+            rows = rows.unionByName(borders.withColumnRenamed("start_ts", "_border_of").drop("end_ts"))
+        belongs = F.coalesce(F.col("_border_of") == F.col("start_ts"), is_inside(_time(table)))
+
+        def placed(part: DataFrame, stretches: DataFrame) -> DataFrame:
+            return part.join(stretches, "turbine_id").where(belongs).drop("_border_of")
+
+        stretches, ordinary = self._stretches.rows, rows if hot is None else rows.where(~hot.condition)
+        if self._stretches.is_small:
+            stretches = F.broadcast(stretches)
+            ordinary = ordinary.join(stretches, "turbine_id").where(belongs).select(*rows.columns)
+        else:
+            stretches = stretches.hint("shuffle_hash")
+        ordinary = placed(partitioned(ordinary, ["turbine_id"], row_count), stretches)
+        groups = Groups(("turbine_id", "start_ts", "end_ts"), (table.layout.split_by,), ordinary)
+        if hot is None:
+            return groups
+        hot_rows = placed(rows.where(hot.condition), F.broadcast(self._stretches.rows.where(hot.condition)))
+        return replace(groups, hot=hot_rows, slices=hot.slices)
 
     def replace(self, table: ParquetTable, rows: DataFrame) -> None:
         """Put `rows` in place of the table's rows within the stretches."""
-        kept = self._with_stretches(table, "left").where(F.isnull("start_ts") | ~is_inside(_time(table)))
+        stretches, stored = self._beside(table)
+        kept = stretches.unmatched(stored, is_inside(_time(table)))
         table.overwrite(table.layout.conform(kept).union(table.layout.conform(rows)), covering=self.days)
 
-    def _with_stretches(self, table: ParquetTable, how: str) -> DataFrame:
-        return self._turbine_days.join(table.read(self.days).withColumn("_day", table.partition), how)
+    def _beside(self, table: ParquetTable) -> tuple[Lookup, DataFrame]:
+        """The stretches and the rows of their days. Stretches of single days are many, and are looked up by day."""
+        rows = table.read(self.days)
+        if not self._stretches.metrics["is_daily"]:
+            return self._stretches, rows
+        dated = self._stretches.rows.withColumn("_day", _first_day())
+        by_day = replace(self._stretches, rows=dated, keys=["turbine_id", "_day"])
+        return by_day, rows.withColumn("_day", table.partition)
+
+
+def _first_day() -> Column:
+    return utc_date("start_ts")
+
+
+def _last_day() -> Column:
+    return utc_date(just_before("end_ts"))
 
 
 def rows_on(table: ParquetTable, turbine_days: DataFrame) -> DataFrame:
