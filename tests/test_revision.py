@@ -7,6 +7,7 @@ from tests.comparing import rows_of
 from tsquality.series import POWER
 from tsquality.sources.messages import message_log
 from tsquality.sources.parquet_table import ParquetTable
+from tsquality.streaming import continuous
 from tsquality.streaming.revision import Revision
 
 
@@ -32,3 +33,17 @@ def test_the_join_to_the_stretches_and_their_windows_share_one_shuffle(spark, tm
     assert rows_of(numbered.select("reading_id", "number")) == [(0, 0), (23, 1), (48, 0), (95, 1)]
     bordered = revision.grouped(log, revision.borders(log)).numbered("number").rows
     assert rows_of(bordered.select("reading_id", "number")) == [(0, 0), (23, 1), (24, 2), (47, 0), (48, 1), (95, 2)]
+
+
+def test_gap_fills_shuffle_the_log_once(spark, tmp_path, capsys, monkeypatch):
+    session, shuffles, checkpoint = unbroadcast(spark), [], continuous.checkpoint
+
+    def counting(rows):
+        shuffles.append(shuffles_of_power(rows, capsys))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(continuous, "checkpoint", counting)
+    job = continuous.GapFills(session, str(tmp_path))
+    job.apply(messages(session, (1, 1, 22, 1.0), (2, 1, 24, 3.0)), 0)
+    assert shuffles == [1]
+    assert rows_of(job.fills.read()) == [(1, hour(23), 2, 1)]

@@ -27,7 +27,7 @@ from tsquality.operators.runs import merge_periods, short_periods
 from tsquality.operators.summary import DATE, statistic_names, summarise_days, with_date
 from tsquality.series import MEASURES, POWER, TURBINES
 from tsquality.sources.layouts import Layout
-from tsquality.sources.messages import NEWEST_MESSAGE, current_series, message_log, quarantine_messages
+from tsquality.sources.messages import NEWEST_MESSAGE, message_log, quarantine_messages
 from tsquality.streaming.baseline import fixed_marks_and_fences
 from tsquality.streaming.coverage import RUNS, Coverage
 from tsquality.streaming.revision import TURBINE_DAY, Revision, calendars, is_inside, names_of, rows_on
@@ -165,7 +165,8 @@ class GapFills(StreamJob):
         if not revision.days:
             return
         spec = _STRETCHES.with_values("power_output")
-        known = with_next_reading(step_means(current_series(revision.inside(self.log), spec), spec), spec)
+        readings = by_series(revision.grouped(self.log), spec, NEWEST_MESSAGE)
+        known = with_next_reading(step_means(readings, spec), spec)
         ends_day = ~utc_date("_next.ts").eqNullSafe(utc_date("ts"))
         ends = checkpoint(known.where(ends_day | (F.col("_next.ts") > add_steps("ts", 1, HOUR))))
         fills = bridge_gaps(ends, spec, revision.longest_hours * micros(HOUR))
