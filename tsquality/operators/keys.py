@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tsquality.functions.names import Expressions, as_columns, named
 from tsquality.functions.time import micros_between, utc_date
 from tsquality.operators.groups import Groups
+from tsquality.operators.skew import is_large, measure_groups, partitioned
 from tsquality.series import SeriesSpec
 
 # One row per key and time: either a plain DataFrame, or what `by_series` or `by_day` made of one.
@@ -108,13 +109,28 @@ def merge_times(series: Groups, aggregates: Expressions, version: str | None = N
 def merge_repeats(rows: DataFrame, spec: SeriesSpec, merge: Merge) -> DataFrame:
     """One row per key and time, with the merged values and the `row_count` behind it.
 
-    The result is partitioned by key and time, which suits a join on both.
+    The result is partitioned by key and time, which suits a join on both. Few keys repeat, so among
+    many versioned rows only the hot series are merged before the shuffle as well.
     """
-    return rows.groupBy(*spec.identity).agg(*named({**merge.of(spec.values), "row_count": "count(*)"}))
-
-
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise `RepeatedKeyError`, naming an example, if any key repeats."""
+    merged = merge.of(spec.values)
+    if merge.version:
+        hot, _, size = measure_groups(rows, spec.keys)
+        if is_large(rows.sparkSession, size):
+            kept = merge.of([*spec.values, merge.version])
+            counted = rows.selectExpr(*spec.identity, *kept, "1L AS row_count")
+            if hot:
+                collapsed = rows.where(hot.condition).groupBy(*spec.identity).agg(*named(kept), F.count("*"))
+                counted = counted.where(~hot.condition).union(collapsed)
+            keys = partitioned(counted, spec.identity, size).groupBy(*spec.identity)
+            return keys.agg(*named({**merged, "row_count": "sum(row_count)"}))
+    return rows.groupBy(*spec.identity).agg(*named({**merged, "row_count": "count(*)"}))
+
+
+def require_unique(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> None:
+    """Raise `RepeatedKeyError`, naming an example, if any key repeats. A known `row_count` saves counting."""
+    row_count = rows.count() if row_count is None else row_count
+    if is_large(rows.sparkSession, row_count):
+        rows = partitioned(rows, key, row_count)
     repeated = rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
     example = repeated.agg(F.min(F.struct("*"))).first()[0]
     if example is not None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tsquality.functions.names import named
 from tsquality.functions.time import utc_date
 from tsquality.operators.keys import require_unique
+from tsquality.operators.skew import is_large, partitioned
 from tsquality.sources.folders import live_folder, next_folder, settle, switch
 from tsquality.sources.layouts import Layout, schema_text
 from tsquality.workspace import list_folder, observed
@@ -69,10 +70,15 @@ class ParquetTable:
 
         Raises `RepeatedKeyError`, and stores nothing, if `rows` themselves repeat a primary key.
         """
+        key, row_count = list(self.layout.key), 0
         if self.layout.is_primary:
-            require_unique(rows, self.layout.key)
+            row_count = rows.count()
+            require_unique(rows, key, row_count)
         if self.partitions():
-            rows = rows.join(self.read_near(rows).hint("merge"), list(self.layout.key), "left_anti")
+            stored = self.read_near(rows)
+            if self.layout.is_primary and is_large(self.spark, both := row_count + stored.count()):
+                rows, stored = partitioned(rows, key, both), partitioned(stored, key, both)
+            rows = rows.join(stored.hint("merge"), key, "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
