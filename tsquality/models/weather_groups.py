@@ -8,7 +8,8 @@ linked if their measured winds correlate, and a group is all that can be reached
 Nothing here depends on the size of the fleet.
 
 Hours are stored and shuffled as arrays, in one row per turbine and period. They become rows only
-within the task that works on them.
+within the task that works on them. They are stored in buckets of turbines, so they travel only
+to meet those of other turbines: once to check the links, and once to fit the groups.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from tsquality.operators.fill import sample_at_clock_steps, with_next_reading
 from tsquality.operators.grid import step_means
 from tsquality.operators.groups import Groups
 from tsquality.operators.joins import Lookup
-from tsquality.operators.keys import by_series
-from tsquality.operators.skew import partitioned, tasks_for
+from tsquality.operators.keys import Readings, by_series
+from tsquality.operators.skew import kept_together, partitioned, tasks_for
 from tsquality.series import WIND_AND_POWER
-from tsquality.workspace import checkpoint, materialize, materialize_with, observed, write_table
+from tsquality.workspace import checkpoint, materialize, materialize_with
 
 # A group stands in for a turbine only after this many shared hours with this correlation of wind.
 LEAST_SHARED_HOURS = 24
@@ -78,9 +79,8 @@ class History:
 
     def series(self, name: str) -> Groups:
         """Per turbine, the hours that have a measure, or its `<measure>_z`."""
-        hours = _hours(partitioned(self.periods, ["turbine_id"], self.hour_count))
         spec = WIND_AND_POWER.with_values(name)
-        return by_series(hours.select(*spec.columns).dropna(), spec, largest=self.most_hours)
+        return by_series(_hours(self.periods).select(*spec.columns).dropna(), spec, largest=self.most_hours)
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ class WeatherGroups:
         return Lookup.of(totals.rows.drop("period"), ["weather_group", "ts"])
 
 
-def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
+def learn_weather_groups(readings: Readings) -> WeatherGroups:
     """Group the turbines by their wind speeds, and fit each to the other turbines of its group."""
     history = _history(readings)
     sketches = _sketches(history.series("wind_speed_z"))
@@ -122,24 +122,25 @@ def learn_weather_groups(readings: DataFrame) -> WeatherGroups:
     return WeatherGroups(history, group_hours, turbines, members)
 
 
-def _history(readings: DataFrame) -> History:
-    whole = {**_MOMENTS, "hours": "count(*)", "first_period": F.min(step_number("ts", _PERIOD))}
+def _history(readings: Readings) -> History:
     offset = F.pmod(step_number("ts", HOUR), F.lit(_PERIOD_HOURS)).cast("tinyint").alias("offset")
     arrays = {"offsets": "means.offset", **{f"{name}_values": f"means.{name}" for name in _VALUES}}
 
     def pack(hours: DataFrame) -> DataFrame:
         periods = hours.groupBy("turbine_id", step_number("ts", _PERIOD).alias("period"))
-        means = {"means": F.collect_list(F.struct(offset, *_VALUES)), **{name: F.max(name) for name in whole}}
+        means = {"means": F.collect_list(F.struct(offset, *_VALUES)), **{name: F.max(name) for name in _MOMENTS}}
         return periods.agg(*named(means)).withColumns(as_columns(arrays)).drop("means")
 
-    periods, fleet = observed(
-        step_means(readings, WIND_AND_POWER).aggregate(whole).transform(pack).rows,
-        turbines="count_if(period = first_period)",
-        period_count="count(*)",
-        hour_count="coalesce(sum(size(offsets)), 0)",
-        most_hours="coalesce(max(hours), 0)",
-    )
-    return History(write_table(periods.drop("hours", "first_period"), "periods"), **fleet.get)
+    packed = step_means(readings, WIND_AND_POWER).aggregate(_MOMENTS).transform(pack)
+    periods = kept_together(packed.rows, packed.keys, packed.row_count)
+    turbines = periods.groupBy("turbine_id").agg(*named({"periods": "count(*)", "hours": "sum(size(offsets))"}))
+    fleet = {
+        "turbines": "count(*)",
+        "period_count": "coalesce(sum(periods), 0)",
+        "hour_count": "coalesce(sum(hours), 0)",
+        "most_hours": "coalesce(max(hours), 0)",
+    }
+    return History(periods, **turbines.agg(*named(fleet)).first().asDict())
 
 
 def _hours(periods: DataFrame, names: Sequence[str] = _VALUES) -> DataFrame:
@@ -195,47 +196,67 @@ def _close_links(suggested: DataFrame, sketches: DataFrame, history: History) ->
     """The pairs whose sketches stay close over their common periods.
 
     In a large fleet a turbine has hundreds of chance neighbours. So that its sketches do not travel
-    with each, the pairs are dealt into the cells of a square, by their one end's row and their other
-    end's column, and a turbine's sketches go once to each cell of its row and its column.
+    with each, the turbines are dealt into blocks and the pairs into one cell for every two blocks.
+    A turbine's sketches go once to each cell of its block.
     """
     suggested, seen = materialize_with(suggested, pairs="count(*)")
-    row_count = seen["pairs"] * math.ceil(history.period_count / max(history.turbines, 1) / _VALUES_PER_ROW)
+    row_count = seen["pairs"] * _rows_per_turbine(history.period_count, history)
     spark = suggested.sparkSession
-    side = math.ceil(math.sqrt(max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism)))
-    row, column = (f"pmod(hash({end}), {side})" for end in ("turbine_id", "peer"))
-    cross = f"flatten(transform(sequence(0, {side - 1}), at -> array({row} * {side} + at, at * {side} + {row})))"
+    blocks = math.isqrt(2 * max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism))
+    own_block, peer_block = (f"pmod(hash({end}), {blocks})" for end in ("turbine_id", "peer"))
     found = "collect_list(struct(int(period) AS period, sketch, tinyint(hours) AS hours)) AS found"
     turbines = sketches.groupBy("turbine_id").agg(F.expr(found))
     arrays = "found.period AS periods, found.sketch AS bits, found.hours AS hours"
-    offered = turbines.selectExpr(
-        "turbine_id", "turbine_id AS peer", f"explode(array_distinct({cross})) AS cell", f"struct({arrays}) AS sketches"
-    )
-    dealt = suggested.selectExpr("*", f"{row} * {side} + {column} AS cell")
-    cells = partitioned(dealt.unionByName(offered, allowMissingColumns=True), ["cell"], row_count)
-    for name, end in {"own": "turbine_id", "other": "peer"}.items():
-        cells = cells.withColumn(name, F.first("sketches", ignorenulls=True).over(Window.partitionBy("cell", end)))
+    every_block = f"explode(sequence(0, {blocks - 1})) AS block"
+    offered = turbines.selectExpr("turbine_id", f"struct({arrays}) AS own", every_block)
+    dealt = suggested.selectExpr("*", f"{peer_block} AS block").unionByName(offered, allowMissingColumns=True)
+    cell = f"least({own_block}, block) * {blocks} + greatest({own_block}, block) AS cell"
+    cells = partitioned(dealt.selectExpr("turbine_id", "peer", "own", cell), ["cell"], row_count)
+    guests = cells.groupBy("cell", "turbine_id").agg(*named({"peers": "collect_list(peer)", "own": "first(own, true)"}))
+    periods = _with_peers(guests, ["cell"]).selectExpr("*", "posexplode(own.periods) AS (place, period)")
+    matched = periods.selectExpr("*", "int(array_position(other.periods, period)) - 1 AS other_place")
     # The mean distance, weighted by the shared hours, is within the limit if the excesses add up to no more than 0.
-    match = "int(array_position(other.periods, period)) - 1"
-    distance = f"bit_count(own.bits[place] ^ get(other.bits, {match}))"
-    excess = f"least(own.hours[place], get(other.hours, {match})) * ({distance} - {_BITS_TO_CHECK})"
-    excesses = f"transform(own.periods, (period, place) -> coalesce({excess}, 0))"
-    is_close = f"aggregate({excesses}, 0L, (total, excess) -> total + excess) <= 0"
-    return cells.where(f"sketches IS NULL AND {is_close}").select("turbine_id", "peer")
+    distance = "bit_count(own.bits[place] ^ get(other.bits, other_place))"
+    excess = f"least(own.hours[place], get(other.hours, other_place)) * ({distance} - {_BITS_TO_CHECK})"
+    pairs = matched.groupBy("cell", "turbine_id", "peer").agg(F.expr(f"sum(coalesce({excess}, 0)) AS excess"))
+    return pairs.where("excess <= 0").select("turbine_id", "peer")
 
 
 def _confirmed_links(close: DataFrame, history: History) -> DataFrame:
-    """The pairs whose measured hours correlate."""
-    packed = ["offsets", "wind_speed_values", "wind_speed_avg", "wind_speed_stddev"]
-    winds = history.periods.select("turbine_id", "period", *packed)
-    peers = winds.toDF("peer", "period", *(f"peer_{name}" for name in packed))
-    periods = close.join(winds.hint("merge"), "turbine_id").join(peers.hint("merge"), ["peer", "period"])
-    peer_score = _score("peer_wind_speed", "int(array_position(peer_offsets, offset)) - 1")
-    hours = _hours(periods, ["wind_speed"]).selectExpr("turbine_id", "peer", "wind_speed_z", f"{peer_score} AS peer_z")
+    """The pairs whose measured hours correlate.
+
+    All pairs of a turbine are checked at one `host`, its lowest peer. Turbines of one site mostly
+    choose the same, so their hours travel once instead of once for every pair.
+    """
+    asking = close.groupBy("turbine_id").agg(*named({"host": "min(peer)", "peers": "collect_list(peer)"}))
+    asking, seen = materialize_with(asking, ends="coalesce(sum(size(peers) + 1), 0)")
+    asked = asking.selectExpr("explode(peers) AS turbine_id", "host")
+    ends = asking.unionByName(asked, allowMissingColumns=True)
+    guests = ends.groupBy("turbine_id", "host").agg(F.expr("flatten(collect_list(peers)) AS peers"))
+    packed = F.struct("offsets", "wind_speed_values", "wind_speed_avg", "wind_speed_stddev").alias("own")
+    winds = history.periods.select("turbine_id", "period", packed).join(guests.hint("merge"), "turbine_id")
+    keys = ["host", "period"]
+    periods = _with_peers(partitioned(winds, keys, seen["ends"] * _rows_per_turbine(history.hour_count, history)), keys)
+    peer_score = _score("other.wind_speed", "int(array_position(other.offsets, offset)) - 1")
+    hours = _hours(periods.select("turbine_id", "peer", "period", "own.*", "other"), ["wind_speed"])
+    scores = hours.selectExpr("turbine_id", "peer", "wind_speed_z", f"{peer_score} AS peer_z").dropna()
     both = "wind_speed_z, peer_z"
     correlation = f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
     least = f"tanh(atanh({LEAST_CORRELATION}) + {_CAUTION} / sqrt(count(*)))"
     holds = F.expr(f"count(*) >= {LEAST_SHARED_HOURS} AND {correlation} >= {least}")
-    return hours.dropna().groupBy("turbine_id", "peer").agg(holds.alias("holds")).where("holds").drop("holds")
+    return scores.groupBy("turbine_id", "peer").agg(holds.alias("holds")).where("holds").drop("holds")
+
+
+def _with_peers(guests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per guest and `peer` among its `peers` that has the same `keys`. The peer's `own` values are `other`."""
+    pairs = guests.selectExpr(*keys, "turbine_id", "own", "explode(array_append(peers, turbine_id)) AS peer")
+    other = F.expr("first(if(peer = turbine_id, own, NULL), true)").over(Window.partitionBy("peer", *keys))
+    return pairs.withColumn("other", other).where("peer != turbine_id AND other IS NOT NULL")
+
+
+def _rows_per_turbine(value_count: int, history: History) -> int:
+    """The rows whose room a turbine's share of so many values takes in arrays."""
+    return math.ceil(value_count / max(history.turbines, 1) / _VALUES_PER_ROW)
 
 
 def _fit_to_peers(hours: DataFrame) -> DataFrame:

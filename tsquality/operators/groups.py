@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tsquality.functions.names import Expressions, as_columns, named
-from tsquality.operators.skew import is_large, measure_groups, partitioned, small_group_rows
+from tsquality.operators.skew import is_large, kept_together, measure_groups, partitioned, small_group_rows
 from tsquality.workspace import checkpoint, materialize, materialize_with
 
 Step = Callable[[DataFrame], DataFrame]
@@ -112,6 +112,13 @@ class Groups:
         is_small = seen["rows"] <= small_group_rows(hot.sparkSession)
         return replace(self, hot=hot, slices=1 if is_small else self.slices, hot_is_stored=True)
 
+    def stored(self) -> Groups:
+        """Compute the rows now and once. They stay grouped, so going on needs neither a new count nor a new shuffle."""
+        ordinary = kept_together(self.ordinary, self.keys, self.row_count)
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        return replace(self, ordinary=ordinary, hot=materialize(self.hot), hot_is_stored=True)
+
     def aggregate(self, aggregates: Expressions) -> Groups:
         """Add aggregates over the row's whole group."""
         groups = self if self.hot_is_stored else self.recount()

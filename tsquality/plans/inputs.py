@@ -47,6 +47,13 @@ def within_fences(series: Groups, spec: SeriesSpec) -> DataFrame:
     return remove_outliers(readings, exact_fences(readings, spec.values))
 
 
+def series_within_fences(series: Groups, spec: SeriesSpec) -> Groups:
+    """`within_fences` for work that goes on series by series: the rows stay grouped."""
+    stored = series.stored()
+    fences = exact_fences(stored.rows, spec.values)
+    return stored.transform(lambda rows: remove_outliers(rows, fences))
+
+
 def delivery_folder(deliveries: DataFrame) -> str:
     """A new folder that holds the deliveries as CSV files."""
     folder = new_folder(deliveries.sparkSession, "deliveries")

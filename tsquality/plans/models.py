@@ -14,7 +14,8 @@ from tsquality.models.offsets import WIND, fit_offsets
 from tsquality.models.outages import rebuild_outages
 from tsquality.models.power_model import predict_power
 from tsquality.models.weather_groups import learn_weather_groups
-from tsquality.plans.inputs import keyed_messages, plausible_readings, within_fences
+from tsquality.operators.groups import Groups
+from tsquality.plans.inputs import keyed_messages, plausible_readings, series_within_fences
 from tsquality.series import POWER, WIND_AND_POWER
 from tsquality.sources.messages import current_series
 from tsquality.sources.snapshot import read_table
@@ -61,7 +62,7 @@ def weather_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = _whole_history(spark, data_dir)
     fitted = learn_weather_groups(readings).turbines
-    return readings.select("turbine_id").distinct().join(fitted, "turbine_id", "left").selectExpr(
+    return readings.rows.select("turbine_id").distinct().join(fitted, "turbine_id", "left").selectExpr(
         "turbine_id",
         "coalesce(weather_group, turbine_id) AS weather_group",
         "coalesce(shared_hours, 0) AS shared_hours",
@@ -74,8 +75,8 @@ def long_gap_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_outages(learn_weather_groups(_whole_history(spark, data_dir)))
 
 
-def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _whole_history(spark: SparkSession, data_dir: str) -> Groups:
     """Stored rows and messages together, without outliers. A message supersedes the stored row of its time."""
     stored = read_table(spark, data_dir, "stored_readings").withColumn("reading_id", F.lit(_OLDER_THAN_ANY_MESSAGE))
     history = keyed_messages(spark, data_dir).unionByName(stored, allowMissingColumns=True)
-    return within_fences(current_series(history, WIND_AND_POWER), WIND_AND_POWER)
+    return series_within_fences(current_series(history, WIND_AND_POWER), WIND_AND_POWER)

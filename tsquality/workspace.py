@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -85,9 +85,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table is encoded for speed: instants as plain numbers, and no dictionaries.
     """
+    options = {"parquet.enable.dictionary": "false"}
+    return _with_plain_instants(rows, lambda plain: write_table(plain, "rows", **options))
+
+
+def materialize_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """`materialize` such that windows, aggregates and joins on the `keys` need not shuffle the result.
+
+    Spark keeps track of buckets only for a table in the catalog. Its entry is dropped at once, which leaves the files.
+    """
+    spark, name = rows.sparkSession, new_name("buckets")
+    # The catalog would look for a relative path in the warehouse.
+    files, path = on_file_system(spark, new_folder(spark, "buckets"))
+
+    def write(plain: DataFrame) -> DataFrame:
+        plain.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=files.makeQualified(path).toString())
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    return _with_plain_instants(rows, write)
+
+
+def _with_plain_instants(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
-    plain = rows.withColumns({name: F.unix_micros(name) for name in instants})
-    stored = write_table(plain, "rows", **{"parquet.enable.dictionary": "false"})
+    stored = store(rows.withColumns({name: F.unix_micros(name) for name in instants}))
     return stored.withColumns({name: F.timestamp_micros(name) for name in instants})
 
 
